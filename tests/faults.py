@@ -1,0 +1,24 @@
+"""Stopping a job at a chosen write, as a lost machine would."""
+
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+import pytest
+
+from tillbook.sources.files import Location
+from tillbook.sources.table import TableSpec
+
+
+@contextmanager
+def stopped_before_publishing(spec: TableSpec) -> Iterator[None]:
+    """Expect the block to fail once a load of this table is written, just before it would become visible."""
+    rename = Location.rename
+
+    def fail_for_table(source: Location, target: Location) -> None:
+        if f"/{spec.name}/load=" in target.path:
+            raise OSError("stopped on purpose")
+        rename(source, target)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped on purpose"):
+        patch.setattr(Location, "rename", fail_for_table)
+        yield

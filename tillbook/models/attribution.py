@@ -1,114 +1,128 @@
 """The sales that each ad campaign caused, with delayed effects.
 
-Orders do not name a campaign, so the effect is read from how a store's daily sales move with its spend:
+Orders do not name a campaign, so the effect is read from how a store's daily sales move with its spend. A day's
+spend keeps working for two weeks, fading geometrically (an adstock). Sales are a weekday pattern, a trend, and each
+campaign's working spend times its return. Campaigns' returns scatter about their store's, so a short or small
+campaign stays close to the store's return and a large one speaks for itself.
 
-1. A day's spend keeps working for two weeks, fading geometrically (an adstock).
-2. Per store, sales are regressed on that working spend, with weekday intercepts and a trend, once for each rate of
-   fading. The best fit gives the store's return on spend.
-3. Each campaign starts from that return, and moves towards what the fit leaves unexplained on its own days, as far
-   as its share of those days' spend and the noise in sales allow.
+A store may have any number of campaigns, but the fit needs only the sums of their day-by-day products (the dual form
+of ridge regression). Spark adds those up over all campaigns, and each store's fit is then no larger than its calendar.
 
 This is observational. Spend that is raised because sales are expected to rise gets credit that it has not earned.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillbook.functions.aggregates import ratio, total
-from tillbook.operators.calendar import fill_days
-from tillbook.operators.finance import STORE_DAY, ad_facts, per_day, sales_facts
+from tillbook.functions.aggregates import or_zero, total
+from tillbook.operators.finance import ad_facts, per_day, sales_facts
 from tillbook.operators.relational import lookup
+from tillbook.runtime import materialize, send_with_tasks
+
+send_with_tasks(__name__)
 
-DECAYS = (0.0, 0.2, 0.4, 0.6, 0.8)
 EFFECT_DAYS = 14
 
-# How far campaigns are believed to differ from their store's return before looking, as a share of that return.
-_CAMPAIGN_SPREAD = 0.5
-# Seven weekday intercepts, the trend and the return on spend.
-_PARAMETERS = 9
+# The candidates among which each store's likelihood chooses: the share of the effect left after a day, and the
+# variance that campaigns' differences add to daily sales, in multiples of the noise.
+_CARRYOVERS = (0.0, 0.2, 0.4, 0.6, 0.8)
+_SCATTERS = (0.0, 0.01, 0.03, 0.1, 0.3, 1.0, 3.0, 10.0, 100.0, 1000.0)
+_MIN_DAYS = 21
 
+_STORE_FIT = ("store_roas", "store_roas_error", "daily_carryover")
+_FIT_SCHEMA = f"store_id string, day int, weight double, {', '.join(f'{name} double' for name in _STORE_FIT)}"
 
-def campaign_attribution(orders: DataFrame, ad_spend: DataFrame, stores: DataFrame) -> DataFrame:
+
+def campaign_attribution(orders: DataFrame, ad_spend: DataFrame, stores: DataFrame, fit_days: int = 730) -> DataFrame:
     """Each campaign's spend, attributed sales and return on spend, with the store-level fit that they rest on.
 
-    The estimates are null for a store whose history is too short, or whose spend too steady, to tell anything.
+    Returns are learnt from a store's last ``fit_days``; older campaigns get the store's return. The estimates are
+    null for a store whose history is too short, or whose spend too steady, to tell anything.
     """
-    days = _best_fit(fill_days(per_day(sales_facts(orders, stores), ad_facts(ad_spend))))
-    spent = lookup(ad_spend.withColumnRenamed("spend_date", "business_date"), days, STORE_DAY)
+    day = F.unix_date("business_date")
+    age = F.max(day).over(Window.partitionBy("store_id")) - day
+    days = per_day(sales_facts(orders, stores), ad_facts(ad_spend)).withColumns({"day": day, "age": age})
+    spent = ad_spend.select("store_id", "campaign_id", F.unix_date("spend_date").alias("day"), "spend_minor")
+    by_store = days.where(F.col("age") < fit_days).groupBy("store_id").cogroup(_day_products(spent).groupBy("store_id"))
+    fits = materialize(by_store.applyInPandas(_fit_store, _FIT_SCHEMA))
+
     spend = F.col("spend_minor")
-    campaigns = spent.groupBy("store_id", "campaign_id").agg(
-        total(spend).alias("spend_minor"),
-        F.sum(spend * F.col("residual_ahead")).alias("evidence"),
-        F.sum(spend * F.col("working_ahead")).alias("crowding"),
-        *[F.max(name).alias(name) for name in ("decay", "store_roas", "store_roas_error", "noise")],
+    campaigns = (
+        lookup(spent, fits, ["store_id", "day"])
+        .groupBy("campaign_id", "store_id")
+        .agg(total(spend).alias("spend_minor"), F.sum(spend * F.col("weight")).alias("own_effect"))
     )
-    prior_variance = (_CAMPAIGN_SPREAD * F.greatest("store_roas", "store_roas_error")) ** 2
-    own_effect = ratio(F.col("evidence") * prior_variance, F.col("crowding") * prior_variance + F.col("noise"))
-    roas = _not_negative(F.col("store_roas") + F.coalesce(own_effect, F.lit(0.0)))
-    return campaigns.select(
+    roas = F.col("store_roas") + F.greatest(or_zero("own_effect"), -F.col("store_roas"))
+    return lookup(campaigns, fits.select("store_id", *_STORE_FIT).distinct(), ["store_id"]).select(
         "store_id",
         "campaign_id",
         "spend_minor",
         (roas * spend).alias("attributed_sales_minor"),
         F.when(spend != 0, roas).alias("roas"),
-        "store_roas",
-        "store_roas_error",
-        F.when(F.col("store_roas").isNotNull(), F.col("decay")).alias("daily_carryover"),
-    )
-
-
-def _best_fit(days: DataFrame) -> DataFrame:
-    """Each store-day with the store's best fit, and what a unit spent on that day goes on to meet."""
-    fit = Window.partitionBy("store_id", "decay")
-    by_day = fit.orderBy("business_date")
-    trials = days.withColumn("decay", F.explode(F.lit(list(DECAYS)))).withColumns(
-        {"day": F.unix_date("business_date"), "working": _faded("ad_spend_minor", by_day, F.lag)}
+        *_STORE_FIT,
     )
-    weekday = Window.partitionBy("store_id", "decay", F.weekday("business_date"))
-    centred = trials.withColumns(
-        {
-            short: F.col(name) - F.avg(name).over(weekday)
-            for short, name in (("t", "day"), ("x", "working"), ("y", "sales_minor"))
-        }
-    )
-
-    def product(left: str, right: str) -> Column:
-        return F.sum(F.col(left) * F.col(right)).over(fit)
 
-    def without_trend(name: str) -> Column:
-        return F.col(name) - F.col("t") * F.coalesce(ratio(product("t", name), product("t", "t")), F.lit(0.0))
 
-    sums = centred.withColumns({name: without_trend(name) for name in ("x", "y")}).withColumns(
-        {
-            "xx": product("x", "x"),
-            "xy": product("x", "y"),
-            "yy": product("y", "y"),
-            "freedom": F.count("*").over(fit) - _PARAMETERS,
-        }
+def _day_products(spent: DataFrame) -> DataFrame:
+    """For each store and two days, the sum over its campaigns of the one day's spend times the other's."""
+    # A campaign has one entry per day and account, so the calendar bounds its list.
+    campaigns = spent.groupBy("campaign_id", "store_id").agg(F.collect_list(F.struct("day", "spend_minor")).alias("of"))
+    partial = campaigns.select("store_id", "of.day", "of.spend_minor").mapInPandas(
+        _multiply_days, "store_id string, day int, other_day int, product double"
     )
-    xx, xy, yy = F.col("xx"), F.col("xy"), F.col("yy")
-    slope = F.when((F.col("freedom") > 0) & (xx >= 1), _not_negative(xy / xx))
-    noise = _not_negative(ratio(yy - slope * xy, "freedom"))
-    fitted = sums.withColumns(
-        {
-            "store_roas": slope,
-            "noise": noise,
-            "store_roas_error": F.sqrt(ratio(noise, xx)),
-            "residual": F.col("y") - slope * F.col("x"),
-        }
-    )
-    best_decay = F.min_by("decay", F.struct(F.isnull("noise"), "noise", "decay")).over(Window.partitionBy("store_id"))
-    best = fitted.withColumn("best_decay", best_decay).where(F.col("decay") == F.col("best_decay"))
-    ahead = [_faded(name, by_day, F.lead).alias(f"{name}_ahead") for name in ("residual", "working")]
-    return best.select(*STORE_DAY, "decay", "store_roas", "store_roas_error", "noise", *ahead)
-
-
-def _faded(name: str, by_day, neighbour) -> Column:
-    """The mean of a column over this day and its neighbours on one side, with weights that fade by ``decay``."""
-    decay = F.col("decay")
-    terms = [F.pow(decay, step) * neighbour(name, step, 0).over(by_day) for step in range(1, EFFECT_DAYS)]
-    return sum(terms, F.col(name)) * (1 - decay) / (1 - F.pow(decay, EFFECT_DAYS))
-
-
-def _not_negative(value: Column) -> Column:
-    return F.when(value < 0, 0.0).otherwise(value)
+    return partial.groupBy("day", "other_day", "store_id").agg(F.sum("product").alias("product"))
+
+
+def _multiply_days(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        for store_id, campaigns in batch.groupby("store_id"):
+            days, columns = np.unique(np.concatenate(campaigns["day"].tolist()), return_inverse=True)
+            rows = np.repeat(np.arange(len(campaigns)), campaigns["day"].map(len))
+            spend = np.zeros((len(campaigns), len(days)))
+            np.add.at(spend, (rows, columns), np.concatenate(campaigns["spend_minor"].tolist()))
+            products = spend.T @ spend
+            one, other = np.nonzero(products)
+            yield pd.DataFrame(
+                {"store_id": store_id, "day": days[one], "other_day": days[other], "product": products[one, other]}
+            )
+
+
+def _fit_store(days: pd.DataFrame, products: pd.DataFrame) -> pd.DataFrame:
+    """One row per day. Its ``weight`` is how far a unit spent on that day moves its campaign's return."""
+    calendar = np.arange(days["day"].min(), days["day"].max() + 1)
+    fit = pd.DataFrame({"store_id": days["store_id"].iloc[0], "day": calendar})
+    daily = days.set_index("day")[["sales_minor", "ad_spend_minor"]].reindex(calendar, fill_value=0)
+    table = products.pivot(index="day", columns="other_day", values="product").reindex(index=calendar, columns=calendar)
+    candidates = _candidate_fits(*daily.to_numpy(float).T, np.nan_to_num(table.to_numpy(float)))
+    _, *best = min(candidates, key=lambda candidate: candidate[0], default=[np.nan] * (2 + len(_STORE_FIT)))
+    return fit.assign(**dict(zip(("weight", *_STORE_FIT), best)))
+
+
+def _candidate_fits(sales: np.ndarray, spend: np.ndarray, products: np.ndarray) -> Iterator[tuple]:
+    """For each carryover and scatter: the restricted deviance, the day weights and the values of ``_STORE_FIT``."""
+    if len(sales) < _MIN_DAYS:
+        return
+    index = np.arange(len(sales))
+    pattern = np.column_stack([index[:, None] % 7 == np.arange(7), index])
+    beyond_pattern = np.linalg.qr(pattern, mode="complete").Q[:, pattern.shape[1] :].T
+    lag = index[:, None] - index
+
+    for carryover in _CARRYOVERS:
+        fading = np.where((lag >= 0) & (lag < EFFECT_DAYS), carryover ** np.abs(lag), 0)
+        effect = beyond_pattern @ fading / fading[-1].sum()
+        strengths, axes = np.linalg.eigh(effect @ products @ effect.T)
+        x, y = axes.T @ (effect @ spend), axes.T @ (beyond_pattern @ sales)
+        if x @ x < 1:
+            continue
+        for scatter in np.array(_SCATTERS) / strengths.mean():
+            trust = 1 / (1 + scatter * strengths.clip(0))
+            roas = max((trust * x) @ y / ((trust * x) @ x), 0.0)
+            residual = y - roas * x
+            noise = max(np.mean(trust * residual**2), 1.0)
+            weights = scatter * effect.T @ (axes @ (trust * residual))
+            deviance = len(y) * np.log(noise) - np.log(trust).sum()
+            yield deviance, weights, roas, np.sqrt(noise / ((trust * x) @ x)), carryover

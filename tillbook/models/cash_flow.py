@@ -48,7 +48,7 @@ def cash_flow_forecast(
     expected = materialize(project(history, FLOWS, first, last).groupBy(*STORE_DAY).agg(*by_flow))
 
     held = takings.where(F.col("delay").isNull())
-    arriving = _expected_payouts(stack([held, expected]), _delay_shares(takings), first)
+    arriving = _expected_payouts(stack([held, expected]), takings, first)
     flows = stack([expected, arriving.where(F.col("business_date") <= last)])
     sums = flows.groupBy(*STORE_DAY).agg(*totals(*FLOWS, "payouts_minor"))
     net = F.col("payouts_minor") - F.col("refunds_minor") - F.col("freight_minor") - F.col("ad_spend_minor")
@@ -69,22 +69,22 @@ def _takings(captures: DataFrame, payouts: DataFrame, stores: DataFrame, first:
     return settled.groupBy(*STORE_DAY, delay).agg(*totals("captures", "captured_minor", "fees_minor"))
 
 
-def _delay_shares(takings: DataFrame) -> DataFrame:
-    """How many captures waited each number of days, as one short list per store.
+def _expected_payouts(owed: DataFrame, takings: DataFrame, first: date) -> DataFrame:
+    """Spread what each store-day is owed over the usual delays that have not already passed.
 
-    A store that has had no payout yet takes the list of all stores together.
+    Delays are learnt per store and weekday, because a weekly payout makes the wait depend on the day of the capture.
+    Where there is nothing to learn from yet, the delays of all stores together stand in.
     """
-    counted = takings.groupBy("store_id", "delay").agg(*totals("captures"))
-    entry = F.when(F.col("delay").isNotNull(), F.struct("delay", "captures"))
-    own = counted.groupBy("store_id").agg(F.collect_list(entry).alias("own"))
-    shared = counted.groupBy("delay").agg(*totals("captures")).agg(F.collect_list(entry)).scalar()
-    return own.select("store_id", F.when(F.size("own") > 0, F.col("own")).otherwise(shared).alias("delays"))
+    weekday = F.weekday("business_date").alias("weekday")
+    settled = takings.where(F.col("delay").isNotNull())
+    # One entry per number of days, so the lists stay short.
+    listed = F.collect_list(F.struct("delay", "captures")).alias("delays")
+    own = settled.groupBy("store_id", weekday, "delay").agg(*totals("captures")).groupBy("store_id", "weekday").agg(listed)
+    shared = settled.groupBy("delay").agg(*totals("captures")).agg(listed).scalar()
 
-
-def _expected_payouts(owed: DataFrame, delays: DataFrame, first: date) -> DataFrame:
-    """Spread what each store-day is owed over the delays that have not already passed."""
     net = (F.col("captured_minor") - F.col("fees_minor")).alias("net")
-    options = owed.select(*STORE_DAY, net).join(delays, "store_id").select(*STORE_DAY, "net", F.inline("delays"))
+    waiting = owed.select(*STORE_DAY, weekday, net).join(own, ["store_id", "weekday"], "left")
+    options = waiting.withColumn("delays", F.coalesce("delays", shared)).select(*STORE_DAY, "net", F.inline("delays"))
     due = F.date_add("business_date", "delay")
     share = F.col("captures") / F.sum("captures").over(Window.partitionBy(*STORE_DAY))
     spread = options.where(due >= first).withColumn("payouts_minor", F.col("net") * share)

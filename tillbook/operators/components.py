@@ -6,11 +6,13 @@ cheaper than the last.
 """
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.operators.relational import lookup
-from tillbook.runtime import materialize
+from tillbook.runtime import materialize, send_with_tasks
+
+send_with_tasks(__name__)
 
 FINISH_BELOW_EDGES = 200_000
 
@@ -28,7 +30,7 @@ def connected_components(edges: DataFrame, finish_below: int = FINISH_BELOW_EDGE
         edges = materialize(_contract(edges, heads))
         contractions.append(heads)
 
-    labels = _finish(edges)
+    labels = edges.groupBy("store_id").applyInPandas(_union_find, "store_id string, node bigint, component bigint")
     for heads in reversed(contractions):
         inherited = lookup(heads, labels.withColumnRenamed("node", "head"), ["head", "store_id"])
         labels = inherited.select("store_id", "node", F.coalesce("component", "head").alias("component"))
@@ -36,7 +38,7 @@ def connected_components(edges: DataFrame, finish_below: int = FINISH_BELOW_EDGE
 
 
 def _choose_heads(edges: DataFrame, seed: int) -> DataFrame:
-    def ranked(end: str):
+    def ranked(end: str) -> Column:
         return F.struct(F.xxhash64(F.lit(seed), end).alias("rank"), F.col(end).alias("head"))
 
     offers = edges.select(
@@ -55,20 +57,16 @@ def _contract(edges: DataFrame, heads: DataFrame) -> DataFrame:
     return between.withColumns({"left": F.least("left", "right"), "right": F.greatest("left", "right")}).distinct()
 
 
-def _finish(edges: DataFrame) -> DataFrame:
-    # Defined in here so that it travels by value, and the executors need no copy of this package.
-    def union_find(part: pd.DataFrame) -> pd.DataFrame:
-        parent: dict[int, int] = {}
-
-        def root(node: int) -> int:
-            while parent.setdefault(node, node) != node:
-                parent[node] = parent[parent[node]]
-                node = parent[node]
-            return node
+def _union_find(edges: pd.DataFrame) -> pd.DataFrame:
+    parent: dict[int, int] = {}
 
-        for left, right in zip(part["left"].tolist(), part["right"].tolist()):
-            parent[root(left)] = root(right)
-        nodes = list(parent)
-        return pd.DataFrame({"store_id": part["store_id"].iloc[0], "node": nodes, "component": list(map(root, nodes))})
+    def root(node: int) -> int:
+        while parent.setdefault(node, node) != node:
+            parent[node] = parent[parent[node]]
+            node = parent[node]
+        return node
 
-    return edges.groupBy("store_id").applyInPandas(union_find, "store_id string, node bigint, component bigint")
+    for left, right in zip(edges["left"].tolist(), edges["right"].tolist()):
+        parent[root(left)] = root(right)
+    nodes = list(parent)
+    return pd.DataFrame({"store_id": edges["store_id"].iloc[0], "node": nodes, "component": list(map(root, nodes))})
