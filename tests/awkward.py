@@ -239,7 +239,8 @@ class _Draw(Random):
 
     def page(self) -> dict:
         resource = self.choice(["orders", "payments", "ads", "products", "customers", "velocity", "itl", "tracking"])
-        records = [self.pulled(resource) if self.random() < 0.95 else self.maybe(3, []) for _ in range(self.randrange(9))]
+        size = self.randrange(9)
+        records = [self.pulled(resource) if self.random() < 0.95 else self.maybe(3, []) for _ in range(size)]
         row = page(resource, records, store=self.store(NEW_SHOP), fetched_at=self.instant())
         row.update(page_id=self.randrange(10**4), body=self.corrupted(row["body"]))
         if self.random() < 0.15:

@@ -25,7 +25,7 @@ def expected(data_dir: str | Path, name: str) -> pa.Table:
 def assert_same(actual: DataFrame | pa.Table, wanted: DataFrame | pa.Table) -> None:
     """Both have the same column names, types and rows. Doubles may differ in their last digits."""
     actual, wanted = _plain(actual), _plain(wanted)
-    assert [(field.name, field.type) for field in actual.schema] == [(field.name, field.type) for field in wanted.schema]
+    assert actual.schema == wanted.schema
     assert actual.num_rows == wanted.num_rows
     for got, want in zip(_sorted_rows(actual), _sorted_rows(wanted)):
         assert got == want or all(map(_close, got, want)), f"{actual.column_names}: {got} instead of {want}"

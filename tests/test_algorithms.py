@@ -30,7 +30,8 @@ def test_percentiles_are_exact_at_any_bucket_width(spark, bucket):
     }
     rows = [(name, value) for name, values in groups.items() for value in [*values, None]] + [("empty", None)]
     fractions = {"least": 0.0, "median": 0.5, "high": 0.99, "most": 1.0}
-    result = exact_percentiles(frame(spark, "name string, value bigint", rows), ["name"], "value", fractions, bucket=bucket)
+    measured = frame(spark, "name string, value bigint", rows)
+    result = exact_percentiles(measured, ["name"], "value", fractions, bucket=bucket)
     assert {name: found for name, *found in result.collect()} == {
         name: pytest.approx(np.quantile(values, list(fractions.values())).tolist()) for name, values in groups.items()
     }
@@ -61,7 +62,8 @@ def test_components_of_chains_stars_and_loops(spark, finish_below):
     groups = [("a", list(range(100))), ("a", list(range(200, 260))), ("a", [-1, 2**62, 2**62 + 1]), ("b", [0, 200])]
     chain, star, loop, pair = (nodes for _, nodes in groups)
     links = [*pairwise(chain), *[(star[0], leaf) for leaf in star[1:]], *combinations(loop, 2), (1, 0)]
-    edges = frame(spark, "store_id string, left bigint, right bigint", [("b", *pair), *[("a", *link) for link in links]])
+    rows = [("b", *pair), *[("a", *link) for link in links]]
+    edges = frame(spark, "store_id string, left bigint, right bigint", rows)
     found = defaultdict(list)
     for store, component, node in rows_of(connected_components(edges, finish_below), "store_id", "component", "node"):
         found[store, component].append(node)
@@ -95,8 +97,8 @@ def test_bracket_matching_equals_the_greedy_rule(spark, steps):
     random = Random(steps)
 
     def side(name):
-        amounts = [100, 100, 100, 200, None]
-        return [(random.choice("aab"), name(n), random.choice(amounts), at(12 * random.randrange(steps))) for n in range(300)]
+        amounts, times = [100, 100, 100, 200, None], [at(12 * step) for step in range(steps)]
+        return [(random.choice("aab"), name(n), random.choice(amounts), random.choice(times)) for n in range(300)]
 
     orders, captures = side(int), side(str)
     result = match_nearest(
@@ -112,24 +114,21 @@ def tuples(data_dir, query: str) -> list[tuple]:
 
 
 def test_only_orphans_and_unpaid_live_orders_are_matched(spark, awkward_dir):
-    orders = tuples(
-        awkward_dir,
-        "SELECT store_id, order_id, total_minor, created_at FROM live_orders ANTI JOIN paid_orders USING (store_id, order_id)",
-    )
-    captures = tuples(
-        awkward_dir, "SELECT store_id, payment_id, amount_minor, event_ts FROM linked_captures WHERE linked_order IS NULL"
-    )
-    wanted = greedy_matches(orders, captures)
+    unpaid = """
+        SELECT store_id, order_id, total_minor, created_at
+        FROM live_orders ANTI JOIN paid_orders USING (store_id, order_id)"""
+    orphans = "SELECT store_id, payment_id, amount_minor, event_ts FROM linked_captures WHERE linked_order IS NULL"
+    wanted = greedy_matches(tuples(awkward_dir, unpaid), tuples(awkward_dir, orphans))
     assert any(order is not None for *_, order, _ in wanted)
     assert rows_of(match_orphan_payments(spark, awkward_dir), *MATCH_COLUMNS) == wanted
 
 
 def test_delivery_odds_equal_value_iteration(spark, awkward_dir):
     paths = {key: ["booked"] for key in tuples(awkward_dir, "SELECT store_id, shipping_partner, awb FROM shipments")}
-    scans = "SELECT store_id, shipping_partner, awb, event_ts, status_rank, status FROM all_scans WHERE status <> 'unknown'"
+    scans = "SELECT store_id, shipping_partner, awb, event_ts, status_rank, status FROM all_scans"
     for *key, _, _, status in sorted(tuples(awkward_dir, scans)):
         path = paths.get(tuple(key))
-        if path and path[-1] not in ("delivered", "returned"):
+        if path and status != "unknown" and path[-1] not in ("delivered", "returned"):
             path.append(status)
     following = defaultdict(list)
     for (_, courier, _), path in paths.items():
@@ -153,7 +152,7 @@ def test_long_and_repeated_baskets_count_in_full(spark):
     random = Random(3)
     baskets = [random.choices(range(150), k=size) for size in [0, 1, 2, 2, 3, 5, 33, 34, 65, 140, 400] * 2]
     baskets += [[1, 2, None]] * 30
-    rows = [("a", number, None, [{"product_id": product} for product in basket]) for number, basket in enumerate(baskets)]
+    rows = [("a", number, None, [{"product_id": item} for item in basket]) for number, basket in enumerate(baskets)]
     schema = "store_id string, order_id bigint, cancelled_at timestamp, line_items array<struct<product_id:bigint>>"
 
     sets = [sorted(set(basket) - {None}) for basket in baskets if basket]

@@ -43,5 +43,6 @@ def test_transit_percentiles_are_within_half_a_percent_of_their_rank(spark, data
         hours = truth[group]
         assert count == len(hours)
         for fraction, estimate in zip((0.5, 0.9, 0.99), percentiles):
-            lowest, highest = max(floor((fraction - 0.005) * count), 1), min(ceil((fraction + 0.005) * count) + 1, count)
+            lowest = max(floor((fraction - 0.005) * count), 1)
+            highest = min(ceil((fraction + 0.005) * count) + 1, count)
             assert hours[lowest - 1] <= estimate <= hours[highest - 1]

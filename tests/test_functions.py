@@ -30,7 +30,8 @@ def test_basis_points_go_down_to_the_integer_below(spark):
 
 def test_iso_text_needs_an_offset_and_a_real_date(spark):
     instant = datetime(2024, 3, 1, 4, 30, tzinfo=UTC)
-    readable = ["2024-03-01T10:00:00+05:30", "2024-03-01T04:30:00Z", "2024-03-01T10:00+0530", "2024-02-29T23:30:00.0-05"]
+    readable = ["2024-03-01T10:00:00+05:30", "2024-03-01T04:30:00Z"]
+    readable += ["2024-03-01T10:00+0530", "2024-02-29T23:30:00.0-05"]
     unreadable = ["2024-03-01T10:00:00", "2024-02-30T10:00:00Z", "2024-03-01", "01/03/2024 10:00", "now", "", None]
     assert_maps(spark, times.from_iso_text, {**dict.fromkeys(readable, instant), **dict.fromkeys(unreadable)})
 

@@ -37,7 +37,8 @@ def test_overlapping_batches_and_a_stop_between_writes_change_nothing(sample, na
     with stopped_before_publishing(written_late):
         view.start(sample.warehouse).awaitTermination()
     view.start(sample.warehouse).awaitTermination()
-    assert_same(view.read(sample.warehouse).select(expected(sample.path, name).column_names), expected(sample.path, name))
+    wanted = expected(sample.path, name)
+    assert_same(view.read(sample.warehouse).select(wanted.column_names), wanted)
 
 
 def test_a_lost_checkpoint_doubles_nothing(sample, tmp_path):

@@ -24,6 +24,7 @@ from tests.samples import (
     shipment,
 )
 from tillbook.jobs import cycle, onboarding, reconciliation, shipping_metrics, sync, webhook_loader
+from tillbook.operators.finance import GRAINS
 from tillbook.plans.finance import finance_summary
 from tillbook.plans.health import go_live_check
 from tillbook.sources import catalog
@@ -41,7 +42,7 @@ def test_an_order_travels_from_its_webhook_to_the_finance_report(spark, sample):
     load_orders(sample)
 
     summary = finance_summary(spark, sample.path)
-    assert rows_of(summary, "grain", "orders", "sales_minor") == [("day", 1, 1999), ("month", 1, 1999), ("week", 1, 1999)]
+    assert rows_of(summary, "grain", "orders", "sales_minor") == [(grain, 1, 1999) for grain in sorted(GRAINS)]
     quarantine = sample.warehouse.table(catalog.REJECTED_DELIVERIES).read()
     assert rows_of(quarantine, "store_id", "reason", "body") == [(OTHER_SHOP, "bad_signature", forged["body"])]
     assert rows_of(sample.warehouse.runs(), "store_id", "feed", "status", "rows_written") == [
@@ -69,8 +70,8 @@ def test_a_running_job_picks_up_a_payment_of_one_rupee_once(sample):
     sample.land("webhook_inbox", [])
     query = webhook_loader.start(sample.warehouse, webhook_loader.GATEWAY, Intake(every_seconds=1))
     try:
-        topics = ("payment.captured", "order.paid", "payment.failed")
-        sample.land("webhook_inbox", [delivery(topic, payment_body("p", amount=100), feed="payments") for topic in topics])
+        topics, body = ("payment.captured", "order.paid", "payment.failed"), payment_body("p", amount=100)
+        sample.land("webhook_inbox", [delivery(topic, body, feed="payments") for topic in topics])
         deadline = time.monotonic() + 120
         while sample.warehouse.payments().isEmpty() and time.monotonic() < deadline:
             query.processAllAvailable()
@@ -150,9 +151,11 @@ def test_a_store_can_go_live_after_one_cycle_even_an_interrupted_one(spark, samp
     cycle.run(sample.warehouse)
 
     warehouse = sample.warehouse
-    assert (SHOP, 1, 9_300, 1) in rows_of(cycle.store_totals(warehouse), "store_id", "orders", "net_cash_minor", "delivered")
+    totals = rows_of(cycle.store_totals(warehouse), "store_id", "orders", "net_cash_minor", "delivered")
+    assert (SHOP, 1, 9_300, 1) in totals
     assert rows_of(warehouse.payments(), "order_id") == rows_of(warehouse.shipments(), "order_id") == [(1,)]
     assert rows_of(reconciliation.summary(warehouse), "status", "findings") == [("matched", 1), ("shipped", 1)]
     assert rows_of(shipping_metrics.read(warehouse), "median_transit_hours") == [(30.0,)]
-    readiness = rows_of(go_live_check(spark, sample.path, as_of=datetime.now(UTC)), "store_id", "healthy_feeds", "ready")
+    checked = go_live_check(spark, sample.path, as_of=datetime.now(UTC))
+    readiness = rows_of(checked, "store_id", "healthy_feeds", "ready")
     assert readiness == sorted((store["store_id"], 6, store["store_id"] == SHOP) for store in STORES)

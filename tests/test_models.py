@@ -55,7 +55,9 @@ def test_return_risk_ranks_and_is_calibrated(spark, large_dir, tmp_path):
 
 def test_transit_times_beat_the_median_and_promises_hold(spark, large_dir):
     result = predictions.transit_time_model(spark, large_dir).toArrow()
-    actual = f"SELECT {', '.join(PARCEL)}, transit_hours AS actual_hours FROM tracked_shipments WHERE shipped_at >= {CUT}"
+    actual = f"""
+        SELECT store_id, shipping_partner, awb, transit_hours AS actual_hours
+        FROM tracked_shipments WHERE shipped_at >= {CUT}"""
     assert_same(result.select([*PARCEL, "actual_hours"]), run_sql(large_dir, actual))
     median = run_sql(large_dir, f"SELECT median(transit_hours) FROM tracked_shipments WHERE delivered_at < {CUT}")
     scored = result.to_pandas()
@@ -178,7 +180,7 @@ def test_steady_trade_gives_a_steady_cash_forecast(spark, sample):
 
     result = predictions.cash_flow_forecast(spark, sample.path, first=START.date(), days=10)
     assert rows_of(result, "business_date", "captured_minor", "payouts_minor", "cash_position_minor") == [
-        (START.date() + timedelta(days=day), pytest.approx(10_000), pytest.approx(9_800), pytest.approx(9_300 * (day + 1)))
+        (START.date() + timedelta(days=day), *map(pytest.approx, [10_000, 9_800, 9_300 * (day + 1)]))
         for day in range(10)
     ]
 

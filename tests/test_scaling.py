@@ -36,9 +36,8 @@ def test_the_order_fold_sheds_rows_before_the_shuffle_and_skips_unused_columns(c
 
 
 def test_the_finance_summary_joins_nothing_but_the_registry(cluster_like, awkward_dir):
-    assert set(re.findall(r"\w+Join|CartesianProduct", plan_of(finance.finance_summary(cluster_like, awkward_dir)))) == {
-        "BroadcastHashJoin"
-    }
+    plan = plan_of(finance.finance_summary(cluster_like, awkward_dir))
+    assert set(re.findall(r"\w+Join|CartesianProduct", plan)) == {"BroadcastHashJoin"}
 
 
 def test_facts_are_never_broadcast(cluster_like, awkward_dir):

@@ -70,7 +70,8 @@ def test_concurrent_writers_lose_nothing(spark, table, notes):
     assert rows_of(table.read(), "id") == [(0,), (1,), (2,), (3,)]
 
 
-def test_an_upsert_during_compaction_is_kept(table, notes, monkeypatch):
+@pytest.mark.parametrize("compact", [Table.compact, Table.compact_recent])
+def test_an_upsert_during_compaction_is_kept(table, notes, monkeypatch, compact):
     table.upsert(notes(("a", 1, "old")))
     write_text = Location.write_text
 
@@ -79,10 +80,21 @@ def test_an_upsert_during_compaction_is_kept(table, notes, monkeypatch):
         write_text(location, text)
 
     monkeypatch.setattr(Location, "write_text", upsert_first)
-    table.compact()
+    compact(table)
     assert content(table) == [("a", 1, "new"), ("a", 2, "new")]
 
 
+def test_compacting_recent_loads_leaves_the_history_where_it_is(spark, tmp_path, notes):
+    history = notes(("a", 1, "history"), ("a", 2, "history"))
+    table = Table(NOTES, Location(spark, str(tmp_path / "a folder, oddly named")), lambda: history)
+    for text in ("first", "second"):
+        table.upsert(notes(("a", 2, text)))
+        table.compact_recent()
+    assert len(table.live_loads()) == 1
+    assert content(table) == [("a", 1, "history"), ("a", 2, "second")]
+    assert rows_of(table.changes(), "text") == [("first",), ("second",)]
+
+
 def test_a_created_store_is_readable_without_the_library(spark, table):
     table.create_stores(["a/b"])
     (folder,) = Path(table.location.path).glob("load=*/store_id=*")

@@ -12,7 +12,7 @@ from tillbook.sources import catalog
 
 
 def test_the_backfill_changes_only_missing_ids_and_yields_to_the_gateway(sample):
-    sample.land("order_events", [order_event(1), order_event(2, order_ref="#twice"), order_event(3, order_ref="#twice")])
+    sample.land("order_events", [order_event(1), *[order_event(number, order_ref="#twice") for number in (2, 3)]])
     sample.land(
         "gateway_events",
         [
@@ -90,7 +90,8 @@ def test_a_refreshed_sales_report_equals_a_rebuild(sample):
 def test_exporting_a_period_again_replaces_that_period_only(sample):
     first_day, second_day = (date(2024, 4, 10),) * 2, (date(2024, 4, 11),) * 2
     midnight = 12.5
-    sample.land("order_events", [order_event(1, created_at=at(midnight - 0.001)), order_event(2, created_at=at(midnight))])
+    sample.land("order_events", [order_event(1, created_at=at(midnight - 0.001))])
+    sample.land("order_events", [order_event(2, created_at=at(midnight))])
     for period in (first_day, second_day):
         period_export.run(sample.warehouse, *period)
     sample.land("order_events", [order_event(1, 1, created_at=at(midnight)), order_event(3, store_id=OTHER_SHOP)])
@@ -114,13 +115,14 @@ def test_the_watchdog_alerts_once_per_check_time(sample):
     watchdog.run(sample.warehouse, at(0))
     health = watchdog.run(sample.warehouse, at(0))
     judged = {feed: state for store, feed, state in rows_of(health, "store_id", "feed", "health") if store == SHOP}
-    assert [judged[feed] for feed in ("orders", "itl", "payments", "ads")] == ["healthy", "stale", "failing", "never_run"]
+    assert judged.items() >= {"orders": "healthy", "itl": "stale", "payments": "failing", "ads": "never_run"}.items()
     assert sample.warehouse.table(watchdog.ALERTS).changes().count() == health.count() - 1
 
 
 def test_replaying_the_order_log_in_other_batches_leaves_the_same_table(sample):
     updated = order_event(1, 5, topic="orders/updated", received_at=at(90))
-    sample.land("order_events", [order_event(1), updated, order_event(1, 5, topic="orders/cancelled"), order_event(2, 40)])
+    cancelled = order_event(1, 5, topic="orders/cancelled")
+    sample.land("order_events", [order_event(1), updated, cancelled, order_event(2, 40)])
     table = sample.warehouse.without_history().table(catalog.ORDERS)
     for batches in (3, 2):
         migration.replay_log(table, sample.warehouse.inputs.read("order_events"), batches)

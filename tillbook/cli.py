@@ -143,7 +143,8 @@ def _add_table_jobs(command: Callable[..., argparse.ArgumentParser]) -> None:
     stores = command("onboard", "create and fill the tables of new stores", _onboard)
     stores.add_argument("stores", nargs="*", help="default: the registered stores without order history")
     tables = command("compact", "rewrite tables without superseded versions", _compact)
-    tables.add_argument("names", nargs="+", choices=GROWING_TABLES, metavar="TABLE", help=", ".join(GROWING_TABLES))
+    tables.add_argument("names", nargs="+", choices=GROWING_TABLES, metavar="TABLE", help="%(choices)s")
+    tables.add_argument("--recent", action="store_true", help="rewrite only the upserts since the last full compaction")
 
 
 def _add_reports(command: Callable[..., argparse.ArgumentParser]) -> None:
@@ -192,7 +193,11 @@ def _onboard(warehouse: Warehouse, options: Options) -> DataFrame:
 
 def _compact(warehouse: Warehouse, options: Options) -> None:
     for name in options.names:
-        warehouse.table(GROWING_TABLES[name]).compact()
+        table = warehouse.table(GROWING_TABLES[name])
+        if options.recent:
+            table.compact_recent()
+        else:
+            table.compact()
 
 
 def _dashboard(warehouse: Warehouse, options: Options) -> DataFrame:

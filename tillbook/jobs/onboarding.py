@@ -24,7 +24,7 @@ CORE_TABLES = (
 
 
 def new_stores(warehouse: Warehouse) -> list[str]:
-    """The registered stores without an order in the history. Loading does not change this, so a rerun finds the same."""
+    """The registered stores without an order in the history. A rerun after loading finds the same ones."""
     return stores_without(warehouse.stores(), warehouse.inputs.read("order_events"))
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.operators.finance import STORE_DAY, daily_sales, per_day, sales_facts
-from tillbook.operators.relational import lookup, stack
+from tillbook.operators.relational import lookup
 from tillbook.operators.state import ORDER_KEY, current_orders
 from tillbook.runtime import materialize
 from tillbook.sources.table import TableSpec
@@ -16,6 +16,7 @@ SALES_REPORT = TableSpec(
     "daily_sales_report",
     {"store_id": "string", "business_date": "date", "orders": "bigint", "sales_minor": "bigint"},
     STORE_DAY,
+    per_store=False,
 )
 
 
@@ -33,7 +34,7 @@ def refresh(warehouse: Warehouse, since: datetime) -> None:
     days = materialize(sales_facts(their_versions, stores).select(*STORE_DAY).distinct())
     facts = lookup(sales_facts(warehouse.orders(), stores), days, STORE_DAY, "left_semi")
     # Stacking the days themselves gives a day that has lost its last order a row of zeros, which hides the old one.
-    warehouse.table(SALES_REPORT).upsert(per_day(stack([facts, days])))
+    warehouse.table(SALES_REPORT).upsert(per_day(facts, days))
 
 
 def read(warehouse: Warehouse) -> DataFrame:

@@ -22,6 +22,7 @@ ALERTS = TableSpec(
         "failures_since_ok": "bigint",
     },
     (*STORE_FEED, "checked_at"),
+    per_store=False,
 )
 
 

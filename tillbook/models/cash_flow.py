@@ -14,7 +14,7 @@ from tillbook.models.forecast import project
 from tillbook.operators import finance
 from tillbook.operators.calendar import with_business_date
 from tillbook.operators.finance import STORE_DAY
-from tillbook.operators.relational import lookup, stack
+from tillbook.operators.relational import stack
 from tillbook.operators.state import PAYOUT_KEY
 from tillbook.runtime import materialize
 
@@ -57,11 +57,13 @@ def cash_flow_forecast(
 
 
 def _takings(captures: DataFrame, payouts: DataFrame, stores: DataFrame, first: date) -> DataFrame:
-    """Captures before ``first``, per store, day and ``delay`` in days until their payout, null if there was none yet."""
+    """Captures before ``first``, per store, day and ``delay`` in days until their payout, null without one."""
     paid = with_business_date(payouts, stores, "event_ts", "paid_on").where(F.col("paid_on") < first)
     taken = with_business_date(captures, stores, "event_ts").where(F.col("business_date") < first)
     batches = taken.groupBy(*PAYOUT_KEY, "business_date").agg(
-        F.count("*").alias("captures"), total("amount_minor").alias("captured_minor"), total("fee_minor").alias("fees_minor")
+        F.count("*").alias("captures"),
+        total("amount_minor").alias("captured_minor"),
+        total("fee_minor").alias("fees_minor"),
     )
     waited = F.datediff("paid_on", "business_date")
     delay = F.when(waited < 0, 0).otherwise(waited).alias("delay")
@@ -79,7 +81,8 @@ def _expected_payouts(owed: DataFrame, takings: DataFrame, first: date) -> DataF
     settled = takings.where(F.col("delay").isNotNull())
     # One entry per number of days, so the lists stay short.
     listed = F.collect_list(F.struct("delay", "captures")).alias("delays")
-    own = settled.groupBy("store_id", weekday, "delay").agg(*totals("captures")).groupBy("store_id", "weekday").agg(listed)
+    counted = settled.groupBy("store_id", weekday, "delay").agg(*totals("captures"))
+    own = counted.groupBy("store_id", "weekday").agg(listed)
     shared = settled.groupBy("delay").agg(*totals("captures")).agg(listed).scalar()
 
     net = (F.col("captured_minor") - F.col("fees_minor")).alias("net")

@@ -10,25 +10,27 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.operators.relational import stack
+from tillbook.runtime import materialize
 
 _HASHED_FEATURES = 2**12
-_RIDGE = 1e-4
-_TOLERANCE = 1e-4
+_RIDGE = 1e-3
+_TOLERANCE = 1e-3
 
 
 def train(examples: DataFrame, features: Sequence[str], label: str) -> PipelineModel:
     """Fit the boolean ``label``. Features are hashed, so nulls and categories never seen before are no problem.
 
-    One featureless example of each class is added. It changes nothing on real data, and lets a new installation
-    with no examples, or with only one class, still get a usable model.
+    Equal examples are merged into one with a weight. With coarse features, the solver's many passes then read a
+    table that hardly grows with the data. One featureless example of each class is added: it changes nothing on
+    real data, and gives a usable model even without examples, or with those of one class only.
     """
     priors = examples.sparkSession.range(2, numPartitions=1).select(F.col("id").cast("double").alias("label"))
     labelled = stack([examples.select(*features, F.col(label).cast("double").alias("label")), priors])
     stages = [
         FeatureHasher(inputCols=list(features), outputCol="features", numFeatures=_HASHED_FEATURES),
-        LogisticRegression(family="binomial", regParam=_RIDGE, tol=_TOLERANCE),
+        LogisticRegression(family="binomial", weightCol="count", regParam=_RIDGE, tol=_TOLERANCE),
     ]
-    return Pipeline(stages=stages).fit(labelled)
+    return Pipeline(stages=stages).fit(materialize(labelled.groupBy(*features, "label").count()))
 
 
 def score(model: PipelineModel, rows: DataFrame, name: str) -> DataFrame:

@@ -39,12 +39,12 @@ def project(daily: DataFrame, measures: Sequence[str], first: date, last: date)
     level = ratio(F.sum(weight * past).over(series), F.sum(weight * F.col("factor")).over(series))
     recent = F.sum(F.when(age <= BASELINE_DAYS, past)).over(series)
     fitted = relative.withColumn("factor", factor).withColumns({"level": level, "baseline": recent / BASELINE_DAYS})
-    return fitted.where((age <= 0) & F.col("level").isNotNull()).select(
-        *STORE_DAY, "measure", F.greatest(F.col("level") * F.col("factor"), F.lit(0.0)).alias("forecast"), "baseline", "actual"
-    )
+    forecast = F.greatest(F.col("level") * F.col("factor"), F.lit(0.0)).alias("forecast")
+    return fitted.where((age <= 0) & F.isnotnull("level")).select(*STORE_DAY, "measure", forecast, "baseline", "actual")
 
 
 def sales_forecast(sales: DataFrame, first: date, days: int = 14) -> DataFrame:
     """Each store's forecast sales for ``days`` from ``first``, beside the flat baseline and what really happened."""
     projected = project(sales, ["sales_minor"], first, first + timedelta(days=days - 1))
-    return projected.select(*STORE_DAY, *[F.col(name).alias(f"{name}_minor") for name in ("forecast", "baseline", "actual")])
+    amounts = [F.col(name).alias(f"{name}_minor") for name in ("forecast", "baseline", "actual")]
+    return projected.select(*STORE_DAY, *amounts)

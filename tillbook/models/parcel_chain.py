@@ -37,7 +37,8 @@ def delivery_odds(shipments: DataFrame, scans: DataFrame) -> DataFrame:
         F.max("position").alias("last"), F.bool_or(status_at(F.col("position")).isin(*CLOSED)).alias("closed")
     )
     on_the_way = shipments.join(ends, list(SHIPMENT_KEY), "left").where(~F.col("closed").eqNullSafe(True))
-    rated = on_the_way.withColumn("status", status_at(F.col("last"))).join(chances, ["shipping_partner", "status"], "left")
+    placed = on_the_way.withColumn("status", status_at(F.col("last")))
+    rated = placed.join(chances, ["shipping_partner", "status"], "left")
     return rated.select("store_id", "shipping_partner", "awb", "status", "delivery_chance").fillna(0.0)
 
 

@@ -26,6 +26,7 @@ def describe(orders: DataFrame, at: datetime) -> DataFrame:
     """The ``FEATURES`` and ``past_orders`` of everyone who had ordered before ``at``, and if they ``ordered_again``."""
     is_past = F.col("created_at") < at
     age_days = F.when(is_past, micros_between("created_at", F.lit(at)) / DAY)
+    faded = {name: F.sum(F.pow(0.5, age_days / days)) for name, days in _HALF_LIVES_DAYS.items()}
     customers = (
         known_buyers_orders(orders)
         .where(F.col("created_at") < at + HORIZON)
@@ -33,7 +34,7 @@ def describe(orders: DataFrame, at: datetime) -> DataFrame:
         .agg(
             F.count_if(is_past).alias("past_orders"),
             (F.count_if(is_past) > 1).cast("double").alias("came_back"),
-            *[F.log1p(F.sum(F.pow(0.5, age_days / days))).alias(name) for name, days in _HALF_LIVES_DAYS.items()],
+            *[F.round(F.log1p(count), 2).alias(name) for name, count in faded.items()],
             F.bool_or(~is_past).alias("ordered_again"),
         )
     )

@@ -7,23 +7,22 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.models import classifier
-from tillbook.operators.linking import link_to_orders, linked
+from tillbook.operators.linking import link_to_orders, per_order
 from tillbook.operators.relational import lookup
 from tillbook.operators.state import ORDER_KEY, SHIPMENT_KEY
 from tillbook.operators.tracking import CLOSED, shipment_status
 
-FEATURES = ("shipping_partner", "dest_zone", "payment", "log_total", "no_total", "log_weight", "no_weight")
+FEATURES = ("shipping_partner", "dest_zone", "payment", "value", "heaviness")
+
+_USUAL_TOTAL_MINOR = 100_000
+_USUAL_WEIGHT_GRAMS = 500
 
 
 def describe(shipments: DataFrame, orders: DataFrame, payments: DataFrame) -> DataFrame:
     """Each shipment's ``FEATURES``. Payments made after it was shipped are not looked at."""
-    attempts = (
-        linked(payments, orders)
-        .groupBy(*ORDER_KEY)
-        .agg(
-            F.min(F.when(F.col("status") == "captured", F.col("event_ts"))).alias("paid_at"),
-            F.min("event_ts").alias("tried_at"),
-        )
+    attempts = per_order(payments, orders).agg(
+        F.min(F.when(F.col("status") == "captured", F.col("event_ts"))).alias("paid_at"),
+        F.min("event_ts").alias("tried_at"),
     )
     payment = (
         F.when(F.col("order_id").isNull(), "no_order")
@@ -36,8 +35,8 @@ def describe(shipments: DataFrame, orders: DataFrame, payments: DataFrame) -> Da
         "shipped_at",
         "dest_zone",
         payment.alias("payment"),
-        *_logarithm("total_minor", "total"),
-        *_logarithm("weight_grams", "weight"),
+        _doublings("total_minor", _USUAL_TOTAL_MINOR).alias("value"),
+        _doublings("weight_grams", _USUAL_WEIGHT_GRAMS).alias("heaviness"),
     )
 
 
@@ -58,7 +57,6 @@ def score(model: PipelineModel, described: DataFrame) -> DataFrame:
     return classifier.score(model, described, "return_risk")
 
 
-def _logarithm(column: str, name: str) -> list[Column]:
-    """The logarithm of a size, and a flag that lets the model tell a missing size from a tiny one."""
-    value = F.when(F.col(column) > 0, F.log(column))
-    return [value.alias(f"log_{name}"), value.isNull().cast("double").alias(f"no_{name}")]
+def _doublings(column: str, usual: int) -> Column:
+    """How many times a size is doubled from the usual one, to the nearest whole number. A missing size is usual."""
+    return F.when(F.col(column) > 0, F.rint(F.log2(F.col(column) / usual))).otherwise(0.0)

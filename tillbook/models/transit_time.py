@@ -16,9 +16,10 @@ from tillbook.runtime import broadcast_if_small
 from tillbook.sources.table import TableSpec
 
 MODEL = TableSpec(
-    "models/transit_time",
+    "transit_time_model",
     {"lane": "string", "parcels": "bigint", "predicted_hours": "double", "promised_hours": "double"},
     ("lane",),
+    per_store=False,
 )
 
 # Times are counted in quarter hours, up to a year, which bounds what each lane's percentile has to remember.

@@ -42,7 +42,7 @@ def _count_together(items: DataFrame) -> DataFrame:
 
     size = F.size("products")
     starts = alike.withColumn("start", F.explode(F.sequence(F.lit(1), size - 1, F.lit(STRIP_PRODUCTS))))
-    strips = starts.withColumn("products", F.slice("products", F.col("start"), size)).repartition("store_id", "products")
+    strips = starts.withColumn("products", F.slice("products", F.col("start"), size)).repartition("products")
     firsts = strips.select("*", F.posexplode(F.slice("products", 1, STRIP_PRODUCTS)).alias("pos", "product_a"))
     together = firsts.withColumn("product_b", F.explode(F.slice("products", F.col("pos") + 2, size)))
     return together.groupBy("product_a", "product_b", "store_id").agg(F.sum("weight").alias("orders_both"))

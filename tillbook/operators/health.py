@@ -72,7 +72,7 @@ def store_readiness(stores: DataFrame, health: DataFrame, order_events: DataFram
         F.count_distinct("order_id").alias("webhook_orders"), F.min("received_at").alias("first_order_at")
     )
     checklist = (
-        stack([stores.select("store_id", F.lit(True).alias("registered")), health.select("store_id", "health"), first_orders])
+        stack([stores.withColumn("registered", F.lit(True)), health, first_orders])
         .groupBy("store_id")
         .agg(
             F.count("health").alias("expected_feeds"),

@@ -1,9 +1,10 @@
 """Finding the order of a payment or shipment: by its order id, else by a reference that only one order has."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tillbook.operators.relational import lookup
+from tillbook.operators.state import ORDER_KEY
 
 
 def link_to_orders(records: DataFrame, orders: DataFrame, *carried: str) -> DataFrame:
@@ -30,6 +31,11 @@ def linked(records: DataFrame, orders: DataFrame, *carried: str) -> DataFrame:
     return link_to_orders(records, orders, *carried).where(F.col("order_id").isNotNull())
 
 
+def per_order(records: DataFrame, orders: DataFrame) -> GroupedData:
+    """Group records by the order that they name, for a join to ``orders``, which then drops the ids that none has."""
+    return fill_order_ids(records, orders).groupBy(*ORDER_KEY)
+
+
 def fill_order_ids(records: DataFrame, orders: DataFrame) -> DataFrame:
     """Fill missing order ids from references, and add the ``outcome``: present, filled, ambiguous or unmatched.
 

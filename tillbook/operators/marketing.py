@@ -43,10 +43,11 @@ def top_campaigns(ad_spend: DataFrame, count: int = 5) -> DataFrame:
 def acquisition_cost(orders: DataFrame, ad_spend: DataFrame, stores: DataFrame) -> DataFrame:
     """Each week's ad spend against the customers who placed their first order in it."""
     week = period_of("business_date", "week").alias("week_start")
+    order = F.struct("created_at", "order_id", "total_minor")
     customer_weeks = (
         with_business_date(live(orders), stores, "created_at")
         .groupBy(*CUSTOMER_KEY, week)
-        .agg(total("total_minor").alias("sales"), F.min(F.struct("created_at", "order_id", "total_minor")).alias("first"))
+        .agg(total("total_minor").alias("sales"), F.min(order).alias("first"))
     )
     first_ever = F.min("first").over(Window.partitionBy(*CUSTOMER_KEY))
     sales = customer_weeks.withColumn("is_new", F.col("customer_id").isNotNull() & (F.col("first") == first_ever))

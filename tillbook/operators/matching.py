@@ -7,18 +7,19 @@ depth finds each capture's partner. That partner depends only on what happened w
 the timeline is cut into blocks of that length, each read together with the block before it.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.functions.times import HOUR, SECOND, period_number
 from tillbook.operators.linking import link_to_orders
 from tillbook.operators.relational import stack
 from tillbook.operators.state import ORDER_KEY, live
+from tillbook.runtime import materialize
 
 
 def match_orphan_payments(orders: DataFrame, captures: DataFrame, max_gap_hours: int = 48) -> DataFrame:
     """One row per orphan capture, with its number of candidate orders and the unpaid live order it gets, if any."""
-    placed = link_to_orders(captures, orders)
+    placed = materialize(link_to_orders(captures, orders).select(*ORDER_KEY, "payment_id", "amount_minor", "event_ts"))
     orphans = placed.where(F.col("order_id").isNull())
     unpaid = live(orders).join(placed.select(*ORDER_KEY).distinct(), list(ORDER_KEY), "left_anti")
     return match_nearest(unpaid, orphans, max_gap_hours * HOUR)
@@ -44,7 +45,7 @@ def match_nearest(orders: DataFrame, captures: DataFrame, max_gap: int) -> DataF
     so_far = block.orderBy(*sequence).rowsBetween(Window.unboundedPreceding, 0)
     depth = F.sum(F.when(is_order, 1).otherwise(-1)).over(so_far)
 
-    def orders_until(offset: int):
+    def orders_until(offset: int) -> Column:
         return F.count("order_id").over(block.orderBy("at").rangeBetween(Window.unboundedPreceding, offset))
 
     levelled = timeline.withColumns(

@@ -46,7 +46,7 @@ def payment_outcomes(payments: DataFrame, stores: DataFrame) -> DataFrame:
 def double_charges(orders: DataFrame, captures: DataFrame, refunds: DataFrame) -> DataFrame:
     """Each capture that repeats an earlier one's order and amount, with what is still to be given back."""
     charge = [*ORDER_KEY, "amount_minor"]
-    charges = linked(captures.where(F.col("amount_minor").isNotNull()), orders).select(*charge, "event_ts", "payment_id")
+    charges = linked(captures.where(F.isnotnull("amount_minor")), orders).select(*charge, "event_ts", "payment_id")
     repeated = (
         charges.groupBy(charge)
         .agg(F.min(F.struct("event_ts", "payment_id")).alias("first"), F.count("*").alias("charges"))

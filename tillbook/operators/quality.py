@@ -24,9 +24,9 @@ def missed_webhooks(events: DataFrame, entity: str, id_column: str, pushed_topic
 
 def new_shipments(pulled: DataFrame, shipments: DataFrame) -> DataFrame:
     """The first sighting of each pulled waybill that is not stored for that store and courier."""
-    first_seen = first_per_key(pulled, SHIPMENT_KEY, "fetched_at", "landed_id", "pos")
-    unseen = first_seen.join(shipments, list(SHIPMENT_KEY), "left_anti").withColumnRenamed("fetched_at", "first_seen_at")
-    return unseen.select(
+    sightings = pulled.withColumnRenamed("fetched_at", "first_seen_at")
+    first_seen = first_per_key(sightings, SHIPMENT_KEY, "first_seen_at", "landed_id", "pos")
+    return first_seen.join(shipments, list(SHIPMENT_KEY), "left_anti").select(
         "store_id", "shipping_partner", "awb", "order_id", "order_ref", "shipped_at", "freight_minor", "first_seen_at"
     )
 

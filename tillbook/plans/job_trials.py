@@ -49,9 +49,10 @@ def gateway_webhook_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the landed gateway webhooks, and return the payments, refunds and payouts tables as one list."""
     warehouse = Warehouse.for_trial(spark, data_dir)
     webhook_loader.start(warehouse, webhook_loader.GATEWAY).awaitTermination()
+    refunds = warehouse.refunds().withColumnRenamed("payment_id", "refunded_payment_id")
     tables = {
         "payment": warehouse.payments().withColumnRenamed("payment_id", "entity_id"),
-        "refund": warehouse.refunds().withColumnsRenamed({"refund_id": "entity_id", "payment_id": "refunded_payment_id"}),
+        "refund": refunds.withColumnRenamed("refund_id", "entity_id"),
         "payout": warehouse.payouts().withColumnRenamed("settlement_id", "entity_id"),
     }
     details = ["status", "event_ts", "amount_minor", "order_id", "fee_minor", "settlement_id", "refunded_payment_id"]

@@ -74,7 +74,7 @@ CUSTOMERS = TableSpec(
     state.current_customers,
 )
 
-HEALTH_LOG = TableSpec("health_log", HISTORY["feed_health_log"], ("run_id", "store_id"))
+HEALTH_LOG = TableSpec("health_log", HISTORY["feed_health_log"], ("run_id", "store_id"), per_store=False)
 REJECTED_DELIVERIES = TableSpec(
     "quarantined_deliveries",
     {

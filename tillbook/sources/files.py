@@ -2,6 +2,7 @@
 
 from dataclasses import dataclass
 
+from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -21,9 +22,13 @@ class Location:
 
     def names(self) -> list[str]:
         """The sorted names inside this folder, none if it does not exist."""
-        if not self.exists():
+        file_system, path = self._file_system(), self._hadoop_path()
+        if not file_system.exists(path):
             return []
-        return sorted(status.getPath().getName() for status in self._file_system().listStatus(self._hadoop_path()))
+        # The listing comes over as one text, "{path,path}", because a call to the JVM per entry would take seconds.
+        paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(file_system.listStatus(path))
+        listed = self._java("org.apache.commons.lang3.ArrayUtils").toString(paths)[1:-1]
+        return sorted(f",{listed}".split(f",{file_system.makeQualified(path).toString()}/")[1:])
 
     def rename(self, target: "Location") -> None:
         """Give this folder a name that is not in use."""
@@ -46,8 +51,11 @@ class Location:
         finally:
             stream.close()
 
-    def _hadoop_path(self):
-        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+    def _java(self, class_name: str) -> JavaClass:
+        return getattr(self.spark._jvm, class_name)
 
-    def _file_system(self):
+    def _hadoop_path(self) -> JavaObject:
+        return self._java("org.apache.hadoop.fs.Path")(self.path)
+
+    def _file_system(self) -> JavaObject:
         return self._hadoop_path().getFileSystem(self.spark._jsc.hadoopConfiguration())

@@ -1,9 +1,12 @@
-"""Parquet tables that take upserts, kept per store.
+"""Parquet tables that take upserts.
 
 Each write adds one folder, ``<table>/load=<number>-<kind>-<tag>/store_id=<store>/``, and a read picks the current
 version of each key. An upsert therefore costs as much as its own rows, however large the table is. A load is
 written under a hidden name and renamed when complete, so readers never see half of it and several jobs can write
-to a table at once. Nothing is deleted or overwritten: a ``base`` load lists the loads that it replaces.
+to a table at once.
+
+Nothing is deleted or overwritten. A ``delta`` load adds rows, a ``bundle`` load stands in for earlier deltas, and a
+``base`` load for all that came before it. The last two list the loads that they replace.
 """
 
 import uuid
@@ -21,6 +24,8 @@ from tillbook.sources.files import Location
 
 Transform = Callable[[DataFrame], DataFrame]
 
+# Loads with the same number sort in this order, so an upsert wins over a rewrite that ran beside it.
+_BASE, _BUNDLE, _DELTA = "base", "bundle", "delta"
 _REPLACED_LIST = "_replaces"
 _SMALL_LOAD_BYTES = 64 * 2**20
 _SMALL_LOAD_WRITERS = 8
@@ -31,7 +36,8 @@ class TableSpec:
     """What a table holds.
 
     ``fold`` turns versions into current rows; without one, the latest load of each key wins. ``prune`` drops the
-    versions that can no longer matter, and is needed only where a current row draws on several versions.
+    versions that can no longer matter, and is needed only where a current row draws on several versions. Tables that
+    are always read for all stores at once turn ``per_store`` off, and get one file per load instead of one per store.
     """
 
     name: str
@@ -39,6 +45,7 @@ class TableSpec:
     key: tuple[str, ...]
     fold: Transform | None = None
     prune: Transform | None = None
+    per_store: bool = True
 
     def current(self, versions: DataFrame) -> DataFrame:
         """One row per key."""
@@ -62,7 +69,7 @@ class Table:
         """The current rows. The frame keeps showing this moment, whatever is written later."""
         loads = self.live_loads()
         versions = self._versions(loads)
-        if len(loads) == 1 and _is_base(loads[0]) and not self.spec.prune:
+        if list(map(_kind, loads)) == [_BASE] and not self.spec.prune:
             return versions.drop("load")
         return self.spec.current(versions)
 
@@ -73,11 +80,11 @@ class Table:
     def versions_of(self, rows: DataFrame, key: Sequence[str] | None = None) -> DataFrame:
         """The stored versions that share their key, or the columns ``key``, with one of ``rows``."""
         columns = list(key or self.spec.key)
-        return self.versions().join(rows.select(columns), columns, "left_semi")
+        return self.versions().join(rows.select(columns).distinct(), columns, "left_semi")
 
     def changes(self) -> DataFrame:
         """Every row ever upserted, whether or not it was superseded or compacted since: the audit trail."""
-        return self._scan([name for name in self._loads() if not _is_base(name)]).drop("load")
+        return self._scan([name for name in self._loads() if _kind(name) == _DELTA]).drop("load")
 
     def live_loads(self) -> list[str]:
         """The names of the loads that make up the table now."""
@@ -94,12 +101,20 @@ class Table:
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows``, which have distinct keys, the whole table."""
-        self._write_base(rows, self._loads())
+        loads = self._loads()
+        self._publish(self._stage(rows), _BASE, loads, replaced=loads)
 
     def compact(self) -> None:
         """Rewrite history and loads as one load without superseded versions. Other jobs may keep upserting."""
         loads = self._loads()
-        self._write_base(self.spec.pruned(self._versions(self._live(loads))), loads)
+        self._publish(self._stage(self.spec.pruned(self._versions(self._live(loads)))), _BASE, loads, replaced=loads)
+
+    def compact_recent(self) -> None:
+        """As ``compact``, but only for the upserts since then. This is cheap enough to follow a running stream."""
+        loads = self._loads()
+        upserts = [name for name in loads if _kind(name) != _BASE]
+        recent = self._scan([name for name in self._live(loads) if _kind(name) != _BASE])
+        self._publish(self._stage(self.spec.pruned(recent)), _BUNDLE, loads, replaced=upserts)
 
     def create_stores(self, store_ids: Sequence[str]) -> None:
         """Give each store a folder with an empty file, so that any Parquet reader finds the schema there."""
@@ -109,20 +124,20 @@ class Table:
         no_rows = schemas.empty(self.location.spark, self.spec.schema).drop("store_id")
         for store_id in store_ids:
             no_rows.write.parquet((staged / f"store_id={_escape(store_id)}").path)
-        self._publish(staged, "delta", self._loads())
+        self._publish(staged, _DELTA, self._loads())
 
     def _loads(self) -> list[str]:
         return [name for name in self.location.names() if name.startswith("load=")]
 
     def _live(self, loads: list[str]) -> list[str]:
-        bases = [name for name in loads if _is_base(name)]
-        if not bases:
-            return loads
-        replaced = {*bases[:-1], *(self.location / bases[-1] / _REPLACED_LIST).read_text().split()}
+        replaced: set[str] = set()
+        for kind in (_BASE, _BUNDLE):
+            if rewrites := [name for name in loads if _kind(name) == kind]:
+                replaced.update(rewrites[:-1], (self.location / rewrites[-1] / _REPLACED_LIST).read_text().split())
         return [name for name in loads if name not in replaced]
 
     def _versions(self, loads: list[str]) -> DataFrame:
-        if self._history is None or any(map(_is_base, loads)):
+        if self._history is None or _BASE in map(_kind, loads):
             return self._scan(loads)
         history = schemas.conform(self._history(), {**self.spec.schema, "load": "string"})
         return stack([history, self._scan(loads)]) if loads else history
@@ -132,16 +147,11 @@ class Table:
         if not loads:
             return schemas.empty(spark, schema)
         reader = spark.read.schema(schemas.ddl(schema)).option("basePath", self.location.path)
-        return reader.parquet(*[(self.location / name).path for name in loads]).select(*schema)
-
-    def _write_base(self, rows: DataFrame, replaced: list[str]) -> None:
-        staged = self._stage(rows)
-        (staged / _REPLACED_LIST).write_text("\n".join(replaced))
-        self._publish(staged, "base", replaced)
+        return reader.parquet(*[(self.location / name).path for name in loads]).selectExpr(*schema)
 
     def _stage(self, rows: DataFrame) -> Location:
         rows, staged = schemas.conform(rows, self.spec.schema), self._staging_folder()
-        by_store = ["store_id"] if "store_id" in self.spec.schema else []
+        by_store = ["store_id"] if self.spec.per_store else []
         if by_store and estimated_bytes(rows) <= _SMALL_LOAD_BYTES:
             # Creating files is most of a small load's cost, and rebalancing would leave all of them to one task.
             rows = rows.repartition(_SMALL_LOAD_WRITERS, *by_store)
@@ -153,7 +163,9 @@ class Table:
     def _staging_folder(self) -> Location:
         return self.location / f"_staging-{uuid.uuid4().hex}"
 
-    def _publish(self, staged: Location, kind: str, earlier: list[str]) -> None:
+    def _publish(self, staged: Location, kind: str, earlier: list[str], replaced: list[str] | None = None) -> None:
+        if replaced is not None:
+            (staged / _REPLACED_LIST).write_text("\n".join(replaced))
         number = int(earlier[-1].removeprefix("load=").split("-")[0]) + 1 if earlier else 1
         staged.rename(self.location / f"load={number:010d}-{kind}-{uuid.uuid4().hex[:8]}")
 
@@ -163,11 +175,11 @@ def upsert_together(upserts: Sequence[tuple[Table, DataFrame]]) -> None:
     spark = upserts[0][0].location.spark
     folders = run_together(spark, [partial(table._stage, rows) for table, rows in upserts])
     for (table, _), staged in zip(upserts, folders):
-        table._publish(staged, "delta", table._loads())
+        table._publish(staged, _DELTA, table._loads())
 
 
-def _is_base(load: str) -> bool:
-    return "-base-" in load
+def _kind(load: str) -> str:
+    return load.split("-")[1]
 
 
 def _escape(value: str) -> str:

@@ -1,14 +1,14 @@
 """The live dashboard's daily sales and cash figures, corrected as edits, cancellations and late fees arrive."""
 
 from dataclasses import replace
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillbook.operators import finance, state
+from tillbook.operators.finance import capture_facts, refund_facts, sales_facts
 from tillbook.operators.relational import stack
+from tillbook.operators.state import captures
 from tillbook.sources import catalog
 from tillbook.sources.table import TableSpec
 from tillbook.sources.warehouse import Warehouse
@@ -21,11 +21,13 @@ DAILY_FINANCE = summary_spec(
     ["orders", "sales_minor", "captured_minor", "fees_minor", "refunds_minor"],
 )
 
+_UNUSED = ("line_items", "customer_id")
+
 
 def _own_copy(spec: TableSpec) -> TableSpec:
     """Other jobs fill the shared tables at their own pace, so the summary keeps the facts that it has counted."""
-    schema = {name: kind for name, kind in spec.schema.items() if name not in ("line_items", "customer_id")}
-    return replace(spec, name=f"{DAILY_FINANCE.name}_{spec.name}", schema=schema)
+    schema = {name: kind for name, kind in spec.schema.items() if name not in _UNUSED}
+    return replace(spec, name=f"{DAILY_FINANCE.name}_{spec.name}", schema=schema, per_store=False)
 
 
 COUNTED_ORDERS = _own_copy(catalog.ORDERS)
@@ -36,24 +38,17 @@ TABLES = (DAILY_FINANCE, COUNTED_ORDERS, COUNTED_PAYMENTS, COUNTED_REFUNDS)
 
 def start(warehouse: Warehouse, intake: Intake = Intake()) -> StreamingQuery:
     """Follow the order and gateway logs in one query, so that the summary has a single writer."""
-    is_order = F.col("is_order")
     events = stack(
-        intake.stream(warehouse, log).withColumn("is_order", F.lit(log == "order_events"))
+        intake.stream(warehouse, log).drop(*_UNUSED).withColumn("log", F.lit(log))
         for log in ("order_events", "gateway_events")
     )
 
     def update(batch: DataFrame, run: str) -> None:
         stores = warehouse.stores()
         contributions = [
-            Contribution(COUNTED_ORDERS, lambda rows: rows.where(is_order), partial(finance.sales_facts, stores=stores)),
-            Contribution(
-                COUNTED_PAYMENTS,
-                lambda rows: rows.where(~is_order),
-                lambda payments: finance.capture_facts(state.captures(payments), stores),
-            ),
-            Contribution(
-                COUNTED_REFUNDS, lambda rows: rows.where(~is_order), partial(finance.refund_facts, stores=stores)
-            ),
+            Contribution(COUNTED_ORDERS, lambda orders: sales_facts(orders, stores), _storefront),
+            Contribution(COUNTED_PAYMENTS, lambda payments: capture_facts(captures(payments), stores), _gateway),
+            Contribution(COUNTED_REFUNDS, lambda refunds: refund_facts(refunds, stores), _gateway),
         ]
         apply_batch(warehouse, DAILY_FINANCE, contributions, batch, run)
 
@@ -63,3 +58,11 @@ def start(warehouse: Warehouse, intake: Intake = Intake()) -> StreamingQuery:
 def read(warehouse: Warehouse) -> DataFrame:
     """The figures so far, per store and business date."""
     return read_summary(warehouse.table(DAILY_FINANCE))
+
+
+def _storefront(events: DataFrame) -> DataFrame:
+    return events.where(F.col("log") == "order_events")
+
+
+def _gateway(events: DataFrame) -> DataFrame:
+    return events.where(F.col("log") == "gateway_events")

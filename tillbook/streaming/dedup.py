@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillbook.operators.relational import first_per_key
-from tillbook.sources import schemas
+from tillbook.sources.schemas import LANDED
 from tillbook.sources.table import TableSpec
 from tillbook.sources.warehouse import Warehouse
 from tillbook.streaming.intake import Intake
@@ -23,7 +23,7 @@ def first_deliveries(deliveries: DataFrame) -> DataFrame:
     return first_per_key(told_apart, [*_EVENT, "_alone"], "received_at", "delivery_id").drop("_alone")
 
 
-FIRST_DELIVERIES = TableSpec("first_deliveries", schemas.LANDED["webhook_inbox"], _EVENT, first_deliveries)
+FIRST_DELIVERIES = TableSpec("first_deliveries", LANDED["webhook_inbox"], _EVENT, first_deliveries, per_store=False)
 TABLES = (FIRST_DELIVERIES,)
 
 

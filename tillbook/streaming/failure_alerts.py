@@ -28,15 +28,16 @@ COUNTED_ATTEMPTS = TableSpec(
     {**dict.fromkeys(_ATTEMPT, "string"), "slide": "timestamp", "failed": "boolean"},
     (*_ATTEMPT, "slide"),
     lambda reports: reports.groupBy(*_ATTEMPT, "slide").agg(F.bool_and("failed").alias("failed")),
+    per_store=False,
 )
 TABLES = (FAILURE_WINDOWS, COUNTED_ATTEMPTS)
 
 
 def start(warehouse: Warehouse, intake: Intake = Intake()) -> StreamingQuery:
     """Follow the gateway log. A payment is a failure in a window if nothing but failures report it there."""
-    attempts = Contribution(COUNTED_ATTEMPTS, _reports, _figures, entity=_ATTEMPT)
+    attempts = Contribution(COUNTED_ATTEMPTS, _figures, entity=_ATTEMPT)
     update = partial(apply_batch, warehouse, FAILURE_WINDOWS, [attempts])
-    return intake.start(warehouse, FAILURE_WINDOWS.name, intake.stream(warehouse, "gateway_events"), update)
+    return intake.start(warehouse, FAILURE_WINDOWS.name, _reports(intake.stream(warehouse, "gateway_events")), update)
 
 
 def read(warehouse: Warehouse, min_failures: int = 5, max_rate: float = 0.5) -> DataFrame:

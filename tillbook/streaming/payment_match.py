@@ -29,18 +29,21 @@ MATCHES = TableSpec(
         "paid_in_time": "boolean",
     },
     ORDER_KEY,
+    per_store=False,
 )
 SEEN_CREATIONS = TableSpec(
     "live_order_payments_creations",
     {**schemas.EVENT_ENVELOPE, "order_id": "bigint", "total_minor": "bigint"},
     ORDER_KEY,
     lambda creations: first_per_key(creations, ORDER_KEY, "event_ts", "event_id", "received_at"),
+    per_store=False,
 )
 SEEN_CAPTURES = TableSpec(
     "live_order_payments_captures",
     {"order_id": "bigint", "store_id": "string", "payment_id": "string", "event_ts": "timestamp"},
     (*ORDER_KEY, "payment_id", "event_ts"),
     lambda captures: captures.drop("load").distinct(),
+    per_store=False,
 )
 TABLES = (MATCHES, SEEN_CREATIONS, SEEN_CAPTURES)
 

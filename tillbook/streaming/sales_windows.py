@@ -25,6 +25,7 @@ COUNTED_CREATIONS = TableSpec(
     {**EVENT_ENVELOPE, "order_id": "bigint", "total_minor": "bigint"},
     ORDER_KEY,
     lambda creations: first_per_key(creations, ORDER_KEY, "received_at", "event_id"),
+    per_store=False,
 )
 TABLES = (HOURLY_SALES, COUNTED_CREATIONS)
 
@@ -35,11 +36,9 @@ def start(warehouse: Warehouse, intake: Intake = Intake(), lateness_hours: int =
     Lateness is read off each row's own two times. A watermark would make it depend on the batch boundaries.
     """
     in_time = micros_between("event_ts", "received_at") <= lateness_hours * HOUR
-    creations = Contribution(
-        COUNTED_CREATIONS, lambda events: events.where((F.col("topic") == "orders/create") & in_time), _figures
-    )
-    update = partial(apply_batch, warehouse, HOURLY_SALES, [creations])
-    return intake.start(warehouse, HOURLY_SALES.name, intake.stream(warehouse, "order_events"), update)
+    creations = intake.stream(warehouse, "order_events").where((F.col("topic") == "orders/create") & in_time)
+    update = partial(apply_batch, warehouse, HOURLY_SALES, [Contribution(COUNTED_CREATIONS, _figures)])
+    return intake.start(warehouse, HOURLY_SALES.name, creations.select(*COUNTED_CREATIONS.schema), update)
 
 
 def read(warehouse: Warehouse) -> DataFrame:

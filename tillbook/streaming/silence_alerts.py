@@ -18,6 +18,7 @@ SILENCES = TableSpec(
     "silence_alerts",
     {"store_id": "string", "feed": "string", "last_ok_at": "timestamp", "alert_at": "timestamp"},
     (*STORE_FEED, "last_ok_at"),
+    per_store=False,
 )
 TABLES = (SILENCES,)
 

@@ -23,19 +23,21 @@ from tillbook.sources.warehouse import Warehouse
 class Contribution:
     """One kind of entity that feeds a summary.
 
-    ``select`` picks its rows from a batch, ``facts`` stores and folds them, and ``figures`` turns folded rows into
-    the summary's key and any of its measures. Rows that share ``entity``, by default the key, are folded together.
+    ``facts`` stores and folds its rows, and ``figures`` turns folded rows into the summary's key and any of its
+    measures. ``select`` picks the rows from a mixed batch. Rows that share ``entity``, by default the key of
+    ``facts``, affect each other's figures.
     """
 
     facts: TableSpec
-    select: Transform
     figures: Transform
+    select: Transform = lambda batch: batch
     entity: tuple[str, ...] | None = None
 
 
 def summary_spec(name: str, key: Mapping[str, str], measures: Sequence[str]) -> TableSpec:
     """A table of integer sums. Each row also knows how many ``facts`` it holds and which ``run`` last changed it."""
-    return TableSpec(name, {**key, **dict.fromkeys([*measures, "facts"], "bigint"), "run": "string"}, tuple(key))
+    schema = {**key, **dict.fromkeys([*measures, "facts"], "bigint"), "run": "string"}
+    return TableSpec(name, schema, tuple(key), per_store=False)
 
 
 def read_summary(summary: Table) -> DataFrame:
