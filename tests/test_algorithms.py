@@ -148,12 +148,17 @@ def test_delivery_odds_equal_value_iteration(spark, awkward_dir):
     assert rows_of(result, *result.columns) == wanted
 
 
-def test_long_and_repeated_baskets_count_in_full(spark):
+def orders_of(spark, baskets: list[list]):
+    rows = [("a", number, None, [{"product_id": item} for item in basket]) for number, basket in enumerate(baskets)]
+    schema = "store_id string, order_id bigint, cancelled_at timestamp, line_items array<struct<product_id:bigint>>"
+    return frame(spark, schema, rows)
+
+
+@pytest.mark.parametrize("long_above", [40, 256])
+def test_long_and_repeated_baskets_count_in_full(spark, long_above):
     random = Random(3)
     baskets = [random.choices(range(150), k=size) for size in [0, 1, 2, 2, 3, 5, 33, 34, 65, 140, 400] * 2]
     baskets += [[1, 2, None]] * 30
-    rows = [("a", number, None, [{"product_id": item} for item in basket]) for number, basket in enumerate(baskets)]
-    schema = "store_id string, order_id bigint, cancelled_at timestamp, line_items array<struct<product_id:bigint>>"
 
     sets = [sorted(set(basket) - {None}) for basket in baskets if basket]
     alone = Counter(product for products in sets for product in products)
@@ -163,5 +168,11 @@ def test_long_and_repeated_baskets_count_in_full(spark):
         for (a, b), both in sorted(together.items())
         if both >= 2
     ]
-    result = products_bought_together(frame(spark, schema, rows))
+    result = products_bought_together(orders_of(spark, baskets), long_above=long_above)
     assert rows_of(result, *result.columns[1:]) == wanted
+
+
+def test_an_order_for_the_whole_catalogue_is_not_expanded_into_its_200_million_pairs(spark):
+    couples = [[product, product + 1] for product in range(0, 20_000, 2)]
+    result = products_bought_together(orders_of(spark, [list(range(20_000)), *couples]))
+    assert rows_of(result, "product_a", "product_b", "orders_both") == [(*couple, 2) for couple in couples]

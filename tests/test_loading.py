@@ -113,6 +113,8 @@ def test_a_courier_sync_resumes_and_leaves_the_other_courier_alone(sample):
         ("itl", "W2", 900),
         ("velocity", "W1", 500),
     ]
+    log = rows_of(sample.warehouse.runs(), "store_id", "finished_at", "status")
+    assert [status for store, _, status in log if store == SHOP] == ["error", "ok"]
 
 
 def test_logging_a_pull_again_replaces_its_row(sample):

@@ -5,8 +5,9 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillbook.operators.calendar import with_business_date
 from tillbook.operators.finance import STORE_DAY, daily_sales, per_day, sales_facts
-from tillbook.operators.relational import lookup
+from tillbook.operators.relational import sharing_key
 from tillbook.operators.state import ORDER_KEY, current_orders
 from tillbook.runtime import materialize
 from tillbook.sources.table import TableSpec
@@ -27,12 +28,16 @@ def publish(warehouse: Warehouse, cut: datetime) -> None:
 
 
 def refresh(warehouse: Warehouse, since: datetime) -> None:
-    """Rewrite the days on which an order with an event received from ``since`` on counts, or ever counted."""
+    """Rewrite the days on which an order with an event received from ``since`` on counts, or ever counted.
+
+    Only the orders that were ever on one of those days are folded again.
+    """
     events, stores = warehouse.log("order_events"), warehouse.stores()
-    changed_orders = events.where(F.col("received_at") >= since).select(*ORDER_KEY).distinct()
-    their_versions = lookup(events, changed_orders, ORDER_KEY, "left_semi")
-    days = materialize(sales_facts(their_versions, stores).select(*STORE_DAY).distinct())
-    facts = lookup(sales_facts(warehouse.orders(), stores), days, STORE_DAY, "left_semi")
+    dated = with_business_date(events, stores, "created_at")
+    changed = sharing_key(dated, events.where(F.col("received_at") >= since), ORDER_KEY)
+    days = materialize(changed.select(*STORE_DAY).distinct())
+    orders = current_orders(sharing_key(events, sharing_key(dated, days, STORE_DAY), ORDER_KEY))
+    facts = sharing_key(sales_facts(orders, stores), days, STORE_DAY)
     # Stacking the days themselves gives a day that has lost its last order a row of zeros, which hides the old one.
     warehouse.table(SALES_REPORT).upsert(per_day(facts, days))
 

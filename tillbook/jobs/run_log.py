@@ -1,7 +1,8 @@
 """The rows by which jobs report to the health log."""
 
 import uuid
-from collections.abc import Collection
+from collections.abc import Collection, Iterator
+from contextlib import contextmanager
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
@@ -32,8 +33,8 @@ def entries(
     reports = [schemas.empty(warehouse.spark, OUTCOME)]
     if outcomes is not None:
         reports.append(schemas.conform(outcomes, OUTCOME))
-    if feeds_of_all_stores and warehouse.inputs.has("stores"):
-        reports.append(warehouse.stores().select("store_id", F.explode(F.lit(list(feeds_of_all_stores))).alias("feed")))
+    if feeds_of_all_stores:
+        reports.append(_of_all_stores(warehouse, feeds_of_all_stores))
     rows = (
         stack(reports)
         .groupBy("store_id", "feed")
@@ -54,3 +55,24 @@ def record(
     """Write the ``entries`` of a run that has finished."""
     log, rows = entries(warehouse, run, outcomes, feeds_of_all_stores)
     log.upsert(rows)
+
+
+@contextmanager
+def failure_recorded(warehouse: Warehouse, feeds: Collection[str]) -> Iterator[None]:
+    """If the block fails, log that for ``feeds`` of every registered store before passing the error on.
+
+    Only the kind of error is logged, because its text may quote one store's data.
+    """
+    try:
+        yield
+    except Exception as error:
+        verdict = {"status": F.lit("error"), "message": F.lit(f"run aborted by {type(error).__name__}")}
+        record(warehouse, new_run(), _of_all_stores(warehouse, feeds).withColumns(verdict))
+        raise
+
+
+def _of_all_stores(warehouse: Warehouse, feeds: Collection[str]) -> DataFrame:
+    """Loading needs no registry, so there may be none."""
+    if not warehouse.inputs.has("stores"):
+        return schemas.empty(warehouse.spark, OUTCOME)
+    return warehouse.stores().select("store_id", F.explode(F.lit(list(feeds))).alias("feed"))

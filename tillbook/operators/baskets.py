@@ -1,33 +1,43 @@
 """Products that are bought together.
 
-Counting is kept to the combinations that can qualify. A product in too few baskets is in no frequent pair and is
-taken out first (Agrawal and Srikant, VLDB 1994), and baskets that are then alike are counted once, with a weight.
-Long baskets count in full, but are cut into strips that different tasks work on.
+Counting is exact, but kept to the combinations that can qualify. A product in too few baskets is in no frequent
+pair and is taken out first (Agrawal and Srikant, VLDB 1994). Baskets that are then alike are counted once, with a
+weight, in strips that different tasks work on. Short baskets yield a bounded number of combinations per line. A long
+basket is not expanded: it is probed for the pairs that short baskets hold, and adds pairs of its own only among
+the products that it shares with other long baskets.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.operators.relational import lookup
+from tillbook.functions.aggregates import or_zero
+from tillbook.operators.relational import lookup, stack
 from tillbook.operators.state import ORDER_KEY, PRODUCT_KEY, live
 from tillbook.runtime import materialize
 
+PAIR_KEY = ("product_a", "product_b", "store_id")
 STRIP_PRODUCTS = 32
 
 
-def products_bought_together(orders: DataFrame, min_orders: int = 2) -> DataFrame:
-    """The product pairs that at least ``min_orders`` of a store's live orders hold, with their lift."""
+def products_bought_together(orders: DataFrame, min_orders: int = 2, long_above: int = 256) -> DataFrame:
+    """The product pairs that at least ``min_orders`` of a store's live orders hold, with their lift.
+
+    A basket is long if it has more than ``long_above`` products. That affects the cost, never the result.
+    """
     contents = F.array_distinct(F.array_compact("line_items.product_id")).alias("products")
     baskets = materialize(live(orders).select(*ORDER_KEY, contents).where(F.size("products") > 0))
     items = baskets.select(*ORDER_KEY, F.size("products").alias("size"), F.explode("products").alias("product_id"))
-    frequent = items.groupBy(*PRODUCT_KEY).agg(F.count("*").alias("orders")).where(F.col("orders") >= min_orders)
+    frequent = _frequent_products(items, min_orders)
+
+    short, long = items.where(F.col("size").between(2, long_above)), items.where(F.col("size") > long_above)
+    pairs = _count_together(lookup(short, frequent, PRODUCT_KEY, "left_semi"))
+    if not long.isEmpty():
+        pairs = _add_long_baskets(materialize(pairs), long, min_orders)
 
-    candidates = lookup(items.where(F.col("size") > 1), frequent, PRODUCT_KEY, "left_semi")
-    pairs = _count_together(candidates).where(F.col("orders_both") >= min_orders)
+    pairs = pairs.where(F.col("orders_both") >= min_orders)
     for side in ("a", "b"):
         named = frequent.withColumnsRenamed({"product_id": f"product_{side}", "orders": f"orders_{side}"})
         pairs = lookup(pairs, named, [f"product_{side}", "store_id"], "inner")
-
     per_store = baskets.groupBy("store_id").agg(F.count("*").alias("baskets"))
     lift = F.col("orders_both") / F.col("orders_a") * F.col("baskets") / F.col("orders_b")
     return lookup(pairs, per_store, ["store_id"], "inner").select(
@@ -35,6 +45,10 @@ def products_bought_together(orders: DataFrame, min_orders: int = 2) -> DataFram
     )
 
 
+def _frequent_products(items: DataFrame, min_orders: int) -> DataFrame:
+    return items.groupBy(*PRODUCT_KEY).agg(F.count("*").alias("orders")).where(F.col("orders") >= min_orders)
+
+
 def _count_together(items: DataFrame) -> DataFrame:
     # A basket is no longer than the item list of the one row that it came from.
     baskets = items.groupBy(*ORDER_KEY).agg(F.sort_array(F.collect_list("product_id")).alias("products"))
@@ -45,4 +59,14 @@ def _count_together(items: DataFrame) -> DataFrame:
     strips = starts.withColumn("products", F.slice("products", F.col("start"), size)).repartition("products")
     firsts = strips.select("*", F.posexplode(F.slice("products", 1, STRIP_PRODUCTS)).alias("pos", "product_a"))
     together = firsts.withColumn("product_b", F.explode(F.slice("products", F.col("pos") + 2, size)))
-    return together.groupBy("product_a", "product_b", "store_id").agg(F.sum("weight").alias("orders_both"))
+    return together.groupBy(*PAIR_KEY).agg(F.sum("weight").alias("orders_both"))
+
+
+def _add_long_baskets(in_short: DataFrame, long: DataFrame, min_orders: int) -> DataFrame:
+    """A pair that both ways find gets its full count in long baskets from each, so only one of the two is added."""
+    holding_a, holding_b = (long.withColumnRenamed("product_id", name) for name in ("product_a", "product_b"))
+    half_held = in_short.join(holding_a, ["product_a", "store_id"])
+    probed = half_held.join(holding_b, ["product_b", *ORDER_KEY], "left_semi").groupBy(*PAIR_KEY).count()
+    shared = _count_together(lookup(long, _frequent_products(long, min_orders), PRODUCT_KEY, "left_semi"))
+    counts = stack([in_short, probed, shared.withColumnRenamed("orders_both", "count")])
+    return counts.groupBy(*PAIR_KEY).agg((or_zero(F.max("orders_both")) + or_zero(F.max("count"))).alias("orders_both"))

@@ -1,7 +1,7 @@
 """Each store's own calendar: business dates, periods and series without missing days."""
 
 from collections.abc import Sequence
-from datetime import date
+from datetime import UTC, date, datetime, time, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -17,7 +17,10 @@ def with_business_date(rows: DataFrame, stores: DataFrame, instant: str, name: s
 
 def filter_period(rows: DataFrame, stores: DataFrame, instant: str, first: date, last: date) -> DataFrame:
     """Keep the rows from ``first`` through ``last``, cut at each store's midnight, and add their business date."""
-    return with_business_date(rows, stores, instant).where(F.col("business_date").between(first, last))
+    # No zone is a whole day from UTC. Unlike the exact cut, these rough bounds can skip files and row groups.
+    start, end = (datetime.combine(day, time(), UTC) for day in (first - timedelta(days=1), last + timedelta(days=2)))
+    dated = with_business_date(rows.where(F.col(instant).between(start, end)), stores, instant)
+    return dated.where(F.col("business_date").between(first, last))
 
 
 def fill_gaps(series: DataFrame, key: Sequence[str], step: str, last: Column | None = None) -> DataFrame:

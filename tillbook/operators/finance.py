@@ -132,11 +132,10 @@ def store_totals(daily: DataFrame, counts: DataFrame, stores: DataFrame) -> Data
     return sums.select("store_id", *MEASURES, _net_cash(), *further)
 
 
-def dashboard_days(daily: DataFrame, shown_stores: DataFrame, first: date, last: date) -> DataFrame:
-    """The shown stores' figures and net cash for every date from ``first`` through ``last``, zero on empty days."""
-    days = days_of(shown_stores.select("store_id"), first, last).withColumn("shown", F.lit(True))
-    sums = stack([days, daily]).groupBy(*STORE_DAY).agg(F.max("shown").alias("shown"), *totals(*MEASURES))
-    return sums.where("shown").select(*STORE_DAY, *MEASURES, _net_cash())
+def dashboard_days(daily: DataFrame, stores: DataFrame, first: date, last: date) -> DataFrame:
+    """The stores' figures and net cash for every date from ``first`` through ``last``, zero on empty days."""
+    days = per_day(days_of(stores.select("store_id"), first, last), daily)
+    return days.where(F.col("business_date").between(first, last)).select(*STORE_DAY, *MEASURES, _net_cash())
 
 
 def finance_trend(sales: DataFrame, trailing_days: int = 7) -> DataFrame:

@@ -31,9 +31,9 @@ def order_history(events: DataFrame) -> DataFrame:
     )
 
 
-def recent_orders(orders: DataFrame, store_id: str, skip: int, size: int) -> DataFrame:
-    """One page of a store's orders, newest first. Each task passes on no more than ``skip + size`` of them."""
+def recent_orders(orders: DataFrame, skip: int, size: int) -> DataFrame:
+    """One page of one store's orders, newest first. Each task passes on no more than ``skip + size`` of them."""
     newest_first = [F.desc("created_at"), F.desc("order_id")]
-    leading = orders.where(F.col("store_id") == store_id).orderBy(*newest_first).limit(skip + size)
+    leading = orders.orderBy(*newest_first).limit(skip + size)
     numbered = leading.withColumn("row_no", F.row_number().over(Window.partitionBy("store_id").orderBy(*newest_first)))
     return numbered.where(F.col("row_no") > skip).select("store_id", "order_id", "row_no", *ORDER_FIELDS)

@@ -14,6 +14,11 @@ def active_store(stores: DataFrame, requested: str | None = None, saved: str | N
     return chosen["store_id"] if chosen else None
 
 
+def select_store(rows: DataFrame, stores: DataFrame, requested: str | None, saved: str | None) -> DataFrame:
+    """Keep the rows of the active store."""
+    return rows.where(F.col("store_id") == active_store(stores, requested, saved))
+
+
 def stores_without(stores: DataFrame, rows: DataFrame) -> list[str]:
     """The registered stores that have none of ``rows``. The registry bounds the length of the list."""
     unseen = stores.select("store_id").subtract(rows.select("store_id").distinct())

@@ -27,6 +27,11 @@ def lookup(rows: DataFrame, unique: DataFrame, key: Sequence[str], how: str = "l
     return rows.withColumn("_hash", hashed).join(unique.withColumn("_hash", hashed), ["_hash", *key], how).drop("_hash")
 
 
+def sharing_key(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The rows whose key also occurs in ``others``. A key may be hot on both sides."""
+    return lookup(rows, others.select(*key).distinct(), key, "left_semi")
+
+
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, by column name. A column that a frame lacks is null in its rows."""
     return reduce(lambda above, below: above.unionByName(below, allowMissingColumns=True), frames)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.operators import orders
-from tillbook.operators.registry import active_store
+from tillbook.operators.registry import select_store
 from tillbook.sources.warehouse import Warehouse
 
 
@@ -25,7 +25,7 @@ def recent_orders(
 ) -> DataFrame:
     """Show one page of the active store's newest orders."""
     warehouse = Warehouse(spark, data_dir, tables_dir)
-    return orders.recent_orders(warehouse.orders(), active_store(warehouse.stores(), requested, saved), skip, size)
+    return orders.recent_orders(select_store(warehouse.orders(), warehouse.stores(), requested, saved), skip, size)
 
 
 def current_fulfillments(spark: SparkSession, data_dir: str, tables_dir: str | None = None) -> DataFrame:

@@ -17,7 +17,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.operators.relational import first_per_key, stack
+from tillbook.operators.relational import first_per_key, sharing_key, stack
 from tillbook.runtime import estimated_bytes, run_together
 from tillbook.sources import schemas
 from tillbook.sources.files import Location
@@ -79,8 +79,7 @@ class Table:
 
     def versions_of(self, rows: DataFrame, key: Sequence[str] | None = None) -> DataFrame:
         """The stored versions that share their key, or the columns ``key``, with one of ``rows``."""
-        columns = list(key or self.spec.key)
-        return self.versions().join(rows.select(columns).distinct(), columns, "left_semi")
+        return sharing_key(self.versions(), rows, key or self.spec.key)
 
     def changes(self) -> DataFrame:
         """Every row ever upserted, whether or not it was superseded or compacted since: the audit trail."""
