@@ -45,7 +45,7 @@ def test_facts_are_never_broadcast(cluster_like, awkward_dir):
 
 
 def test_settings_beyond_the_size_limit_are_not_broadcast(cluster_like, awkward_dir, monkeypatch):
-    monkeypatch.setattr(runtime, "BROADCAST_LIMIT_BYTES", 1)
+    monkeypatch.setattr("tillbook.operators.relational.BROADCAST_LIMIT_BYTES", 1)
     assert "Broadcast" not in plan_of(finance.finance_trend(cluster_like, awkward_dir))
 
 

@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from tillbook.operators.calendar import filter_period
+from tillbook.operators.registry import with_currency
 from tillbook.operators.state import ORDER_KEY
 from tillbook.sources.table import Table, TableSpec
 from tillbook.sources.warehouse import Warehouse
@@ -26,7 +27,7 @@ def run(warehouse: Warehouse, first: date, last: date) -> None:
     """Export the orders created from ``first`` through ``last`` in each store's zone, replacing that period only."""
     stores = warehouse.stores()
     orders = filter_period(warehouse.orders(), stores, "created_at", first, last)
-    _table(warehouse, first, last).replace(orders.join(stores.select("store_id", "currency"), "store_id", "left"))
+    _table(warehouse, first, last).replace(with_currency(orders, stores))
 
 
 def read(warehouse: Warehouse, first: date, last: date) -> DataFrame:

@@ -12,9 +12,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.functions.times import DAY, period_number
+from tillbook.operators.relational import join_small
 from tillbook.operators.state import SHIPMENT_KEY
 from tillbook.operators.tracking import BOOKED, CLOSED, scan_position, status_at, time_at
-from tillbook.runtime import broadcast_if_small
 
 _CHANCES = pa.schema({"shipping_partner": pa.string(), "status": pa.string(), "delivery_chance": pa.float64()})
 
@@ -31,14 +31,14 @@ def delivery_odds(shipments: DataFrame, scans: DataFrame) -> DataFrame:
         for courier, counts in steps.items()
         for status, chance in absorption_chances(counts).items()
     ]
-    chances = broadcast_if_small(shipments.sparkSession.createDataFrame(pa.Table.from_pylist(rows, _CHANCES)))
+    chances = shipments.sparkSession.createDataFrame(pa.Table.from_pylist(rows, _CHANCES))
 
     ends = known.groupBy(*SHIPMENT_KEY).agg(
         F.max("position").alias("last"), F.bool_or(status_at(F.col("position")).isin(*CLOSED)).alias("closed")
     )
     on_the_way = shipments.join(ends, list(SHIPMENT_KEY), "left").where(~F.col("closed").eqNullSafe(True))
     placed = on_the_way.withColumn("status", status_at(F.col("last")))
-    rated = placed.join(chances, ["shipping_partner", "status"], "left")
+    rated = join_small(placed, chances, ["shipping_partner", "status"])
     return rated.select("store_id", "shipping_partner", "awb", "status", "delivery_chance").fillna(0.0)
 
 

@@ -10,9 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.times import HOUR
-from tillbook.operators.relational import lookup
+from tillbook.operators.relational import join_small
 from tillbook.operators.tracking import shipment_status
-from tillbook.runtime import broadcast_if_small
 from tillbook.sources.table import TableSpec
 
 MODEL = TableSpec(
@@ -52,10 +51,10 @@ def train(
 def predict(model: DataFrame, shipments: DataFrame) -> DataFrame:
     """Add ``predicted_hours`` and ``promised_hours`` from the narrowest lane that the model knows, else 0."""
     hours = ["predicted_hours", "promised_hours"]
-    known = broadcast_if_small(model.select("lane", F.struct(*hours).alias("offer")))
+    known = model.select("lane", F.struct(*hours).alias("offer"))
     rows = shipments.withColumn("best", F.lit(None))
     for lane in _lanes():
-        offered = lookup(rows.withColumn("lane", lane), known, ["lane"])
+        offered = join_small(rows.withColumn("lane", lane), known, ["lane"])
         rows = offered.withColumn("best", F.coalesce("best", "offer")).drop("offer")
     return rows.select(*shipments.columns, "best.*").fillna(0.0, hours)
 

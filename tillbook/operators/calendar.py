@@ -7,11 +7,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.functions.times import local_date
+from tillbook.operators.relational import join_small
 
 
 def with_business_date(rows: DataFrame, stores: DataFrame, instant: str, name: str = "business_date") -> DataFrame:
     """Add the date of the column ``instant`` in the store's zone, or in UTC for an unregistered store."""
-    zoned = rows.join(stores.select("store_id", "tz"), "store_id", "left")
+    zoned = join_small(rows, stores.select("store_id", "tz"), ["store_id"])
     return zoned.withColumn(name, local_date(instant, F.col("tz"))).drop("tz")
 
 

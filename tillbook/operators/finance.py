@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.aggregates import array_median, ratio, totals
 from tillbook.operators.calendar import days_of, fill_days, with_business_date
+from tillbook.operators.registry import with_currency
 from tillbook.operators.relational import stack
 from tillbook.operators.state import live
 
@@ -91,7 +92,7 @@ def finance_summary(daily: DataFrame, stores: DataFrame, grains: Sequence[str] =
     ]
     key = ["store_id", "grain", "period_start"]
     sums = daily.select("*", F.inline(F.array(*periods))).groupBy(key).agg(*totals(*MEASURES))
-    return sums.join(stores.select("store_id", "currency"), "store_id", "left").select(
+    return with_currency(sums, stores).select(
         *key,
         "currency",
         *MEASURES,
@@ -103,7 +104,7 @@ def finance_summary(daily: DataFrame, stores: DataFrame, grains: Sequence[str] =
 
 def store_rollup(daily: DataFrame, stores: DataFrame) -> DataFrame:
     """Figures per month, per store and per currency. Currencies are never added up, so unregistered stores drop out."""
-    priced = daily.join(stores.select("store_id", "currency"), "store_id")
+    priced = with_currency(daily, stores).where(F.col("currency").isNotNull())
     key = ["currency", "store_id", "month_start"]
     sums = (
         priced.withColumn("month_start", period_of("business_date", "month"))

@@ -3,6 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillbook.operators.relational import join_small
+
+
+def with_currency(rows: DataFrame, stores: DataFrame) -> DataFrame:
+    """Add each store's ``currency``, which is null for an unregistered store."""
+    return join_small(rows, stores.select("store_id", "currency"), ["store_id"])
+
 
 def active_store(stores: DataFrame, requested: str | None = None, saved: str | None = None) -> str | None:
     """The requested store if it is registered, else the saved one if that is, else the first in the registry.

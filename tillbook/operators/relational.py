@@ -6,6 +6,10 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillbook.runtime import estimated_bytes
+
+BROADCAST_LIMIT_BYTES = 16 * 2**20
+
 
 def first_per_key(rows: DataFrame, key: Sequence[str], *order: Column | str) -> DataFrame:
     """The first row of each key in ``order``.
@@ -27,6 +31,13 @@ def lookup(rows: DataFrame, unique: DataFrame, key: Sequence[str], how: str = "l
     return rows.withColumn("_hash", hashed).join(unique.withColumn("_hash", hashed), ["_hash", *key], how).drop("_hash")
 
 
+def join_small(rows: DataFrame, small: DataFrame, key: Sequence[str], how: str = "left") -> DataFrame:
+    """Join settings or a model, with one row per key. They are broadcast if their size allows it, else shuffled."""
+    if estimated_bytes(small) <= BROADCAST_LIMIT_BYTES:
+        return rows.join(F.broadcast(small), list(key), how)
+    return lookup(rows, small, key, how)
+
+
 def sharing_key(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataFrame:
     """The rows whose key also occurs in ``others``. A key may be hot on both sides."""
     return lookup(rows, others.select(*key).distinct(), key, "left_semi")

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.aggregates import or_zero
 from tillbook.functions.times import micros_between
+from tillbook.operators.relational import join_small
 from tillbook.operators.state import SHIPMENT_KEY
 
 # The status vocabulary. Of two scans at one instant, the status later in this list counts as the later scan.
@@ -27,7 +28,7 @@ _STATUS_BITS = (len(STATUSES) - 1).bit_length()
 def translate_codes(raw_scans: DataFrame, courier_codes: DataFrame) -> DataFrame:
     """Give each scan the status of its courier's code, or ``unknown``. Scans without a time are of no use."""
     timed = raw_scans.where(F.col("event_ts").isNotNull()).withColumn("code", F.upper(F.trim("code")))
-    return timed.join(courier_codes, ["shipping_partner", "code"], "left").select(
+    return join_small(timed, courier_codes, ["shipping_partner", "code"]).select(
         *SHIPMENT_KEY,
         "event_ts",
         F.coalesce("status", F.lit("unknown")).alias("status"),

@@ -5,7 +5,7 @@ import shutil
 import sys
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import TypeVar
@@ -13,10 +13,8 @@ from urllib.parse import urlsplit
 
 from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
-BROADCAST_LIMIT_BYTES = 16 * 2**20
 
 Result = TypeVar("Result")
 
@@ -47,14 +45,13 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def cached(*frames: DataFrame) -> Iterator[None]:
-    """Keep ``frames`` in the executors' caches for the block. Lost parts are recomputed from their lineage."""
+def cached(rows: DataFrame) -> Iterator[None]:
+    """Keep ``rows`` in the executors' caches for the block. Lost parts are recomputed from their lineage."""
     try:
-        run_together(frames[0].sparkSession, [frame.persist().count for frame in frames])
+        rows.persist().count()
         yield
     finally:
-        for frame in frames:
-            frame.unpersist()
+        rows.unpersist()
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -62,9 +59,17 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
-def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """Mark ``rows`` for broadcasting if their size allows it. Larger ones are joined through a shuffle."""
-    return F.broadcast(rows) if estimated_bytes(rows) <= BROADCAST_LIMIT_BYTES else rows
+@contextmanager
+def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for the block. A stream that is started in it keeps them for as long as it runs."""
+    earlier = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in earlier.items():
+            spark.conf.set(name, value)
 
 
 def run_together(spark: SparkSession, steps: Iterable[Callable[[], Result]]) -> list[Result]:

@@ -4,7 +4,6 @@ import re
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillbook.runtime import broadcast_if_small
 from tillbook.sources import schemas
 from tillbook.sources.files import Location
 
@@ -23,11 +22,10 @@ class InputFolder:
         return self._location(name).exists()
 
     def read(self, name: str) -> DataFrame:
-        """A whole table. History may be absent, as in a new installation. Settings are broadcast while small."""
+        """A whole table. History may be absent, as in a new installation."""
         if name in schemas.HISTORY and not self.has(name):
             return schemas.empty(self.spark, schemas.HISTORY[name])
-        rows = self.spark.read.schema(schemas.ddl(schemas.INPUTS[name])).parquet(self._location(name).path)
-        return broadcast_if_small(rows) if name in schemas.SETTINGS else rows
+        return self.spark.read.schema(schemas.ddl(schemas.INPUTS[name])).parquet(self._location(name).path)
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """A table as a stream of its files, oldest first."""

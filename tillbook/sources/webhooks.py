@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.signatures import hmac_key, hmac_sha256
-from tillbook.operators.relational import with_computed_once
+from tillbook.operators.relational import join_small, with_computed_once
 from tillbook.sources import layouts
 from tillbook.sources.layouts import Layout, parse_bodies
 
@@ -55,7 +55,7 @@ def verify_signatures(deliveries: DataFrame, store_feeds: DataFrame) -> DataFram
         .when(F.lower(signature) == hmac_sha256(F.col("key"), F.col("body")), "valid")
         .otherwise("invalid")
     )
-    return deliveries.join(keys, ["store_id", "feed"], "left").withColumn("verdict", verdict).drop("key")
+    return join_small(deliveries, keys, ["store_id", "feed"]).withColumn("verdict", verdict).drop("key")
 
 
 def screen(deliveries: DataFrame, store_feeds: DataFrame, entities: Collection[str] = tuple(ROUTES)) -> DataFrame:

@@ -49,9 +49,8 @@ def read(warehouse: Warehouse, min_failures: int = 5, max_rate: float = 0.5) ->
 
 def _reports(events: DataFrame) -> DataFrame:
     reports = events.where(F.col("topic").isin(*ROUTES["payment"].topics)).dropna(subset=list(_ATTEMPT))
-    return reports.withColumns(
-        {"slide": period_start("event_ts", SLIDE_MINUTES * MINUTE), "failed": F.col("topic") == "payment.failed"}
-    )
+    slide = period_start("event_ts", SLIDE_MINUTES * MINUTE)
+    return reports.select(*_ATTEMPT, slide.alias("slide"), (F.col("topic") == "payment.failed").alias("failed"))
 
 
 def _figures(slides: DataFrame) -> DataFrame:

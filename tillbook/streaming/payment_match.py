@@ -57,14 +57,13 @@ def start(warehouse: Warehouse, intake: Intake = Intake(), within_minutes: int =
 
     def update(batch: DataFrame, _run: str) -> None:
         is_creation = F.col("topic") == "orders/create"
-        sides = [
-            (warehouse.table(spec), spec.pruned(schemas.conform(batch.where(mine), spec.schema)))
-            for spec, mine in ((SEEN_CREATIONS, is_creation), (SEEN_CAPTURES, ~is_creation))
-        ]
-        with cached(*[rows for _, rows in sides]):
-            touched = stack(rows.select(*ORDER_KEY) for _, rows in sides)
-            known = [table.spec.current(stack([table.versions_of(touched, ORDER_KEY), rows])) for table, rows in sides]
-            upsert_together([*sides, (warehouse.table(MATCHES), match_payments(*known, within_minutes))])
+        with cached(batch):
+            sides, upserts = [], []
+            for spec, belongs in ((SEEN_CREATIONS, is_creation), (SEEN_CAPTURES, ~is_creation)):
+                table, arrived = warehouse.table(spec), batch.where(belongs).select(*spec.schema)
+                sides.append(spec.current(stack([table.versions_of(batch, ORDER_KEY), arrived])))
+                upserts.append((table, spec.pruned(arrived)))
+            upsert_together([*upserts, (warehouse.table(MATCHES), match_payments(*sides, within_minutes))])
 
     return intake.start(warehouse, MATCHES.name, events.select(*needed), update)
 

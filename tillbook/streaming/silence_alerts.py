@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillbook.operators.health import MISSED_CADENCES, STORE_FEED
+from tillbook.operators.relational import join_small
+from tillbook.runtime import overridden
 from tillbook.sources.table import TableSpec
 from tillbook.sources.warehouse import Warehouse
 from tillbook.streaming.intake import Intake
@@ -22,7 +24,12 @@ SILENCES = TableSpec(
 )
 TABLES = (SILENCES,)
 
-_MERGE_BEFORE_SHUFFLE = "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition"
+# Runs are merged into sessions before the shuffle, however many a feed logs. What is left, like the state, is about
+# one row per expected feed, so a few partitions are enough for any size of log.
+_STREAM_SETTINGS = {
+    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
+    "spark.sql.shuffle.partitions": "8",
+}
 
 
 def start(warehouse: Warehouse, intake: Intake = Intake(), disorder: str = "1 millisecond") -> StreamingQuery:
@@ -30,14 +37,13 @@ def start(warehouse: Warehouse, intake: Intake = Intake(), disorder: str = "1 mi
 
     The default is one tick of the watermark, because a success exactly at the deadline is still in time.
     """
-    # Without this, all runs of a feed that logs far more than the others would meet in one task.
-    warehouse.spark.conf.set(_MERGE_BEFORE_SHUFFLE, "true")
     runs = intake.stream(warehouse, "feed_health_log").withWatermark("finished_at", disorder)
 
     def record(alerts: DataFrame, _run: str) -> None:
         warehouse.table(SILENCES).upsert(alerts)
 
-    return intake.start(warehouse, SILENCES.name, silences(runs, warehouse.store_feeds()), record)
+    with overridden(warehouse.spark, _STREAM_SETTINGS):
+        return intake.start(warehouse, SILENCES.name, silences(runs, warehouse.store_feeds()), record)
 
 
 def read(warehouse: Warehouse) -> DataFrame:
@@ -47,7 +53,7 @@ def read(warehouse: Warehouse) -> DataFrame:
 
 def silences(runs: DataFrame, store_feeds: DataFrame) -> DataFrame:
     """The last success and the deadline of each session of an expected feed."""
-    expected = runs.join(store_feeds.select(*STORE_FEED, "cadence_minutes"), list(STORE_FEED), "left")
+    expected = join_small(runs, store_feeds.select(*STORE_FEED, "cadence_minutes"), STORE_FEED)
     # A gap of zero opens no session. Filtering those runs out instead would also hide them from the watermark.
     minutes = F.coalesce(F.when(F.col("status") == "ok", F.col("cadence_minutes") * MISSED_CADENCES), F.lit(0))
     session = F.session_window("finished_at", F.make_interval(mins=minutes))

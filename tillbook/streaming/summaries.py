@@ -67,14 +67,14 @@ def apply_batch(
     warehouse: Warehouse, spec: TableSpec, contributions: Sequence[Contribution], batch: DataFrame, run: str
 ) -> None:
     """Bring a summary and its fact tables up to date with one batch."""
-    arrived = [part.facts.pruned(schemas.conform(part.select(batch), part.facts.schema)) for part in contributions]
-    tables = [warehouse.table(part.facts) for part in contributions]
-    with cached(*arrived):
-        before, after = [], []
-        for part, table, rows in zip(contributions, tables, arrived):
-            known = table.versions_of(rows, part.entity)
+    with cached(batch):
+        before, after, new_facts = [], [], []
+        for part in contributions:
+            table, arrived = warehouse.table(part.facts), schemas.conform(part.select(batch), part.facts.schema)
+            known = table.versions_of(arrived, part.entity)
             before.append(part.figures(part.facts.current(known)))
-            after.append(part.figures(part.facts.current(stack([known, rows]))))
+            after.append(part.figures(part.facts.current(stack([known, arrived]))))
+            new_facts.append((table, part.facts.pruned(arrived)))
         summary = warehouse.table(spec)
         # The summary goes first: once the facts are stored, a replay would find no difference left to post.
-        upsert_together([(summary, changed_rows(summary, stack(before), stack(after), run)), *zip(tables, arrived)])
+        upsert_together([(summary, changed_rows(summary, stack(before), stack(after), run)), *new_facts])
