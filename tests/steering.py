@@ -1,9 +1,11 @@
-"""Stopping a job at a chosen write, as a lost machine would."""
+"""Steering jobs from a test: stopping one at a chosen write, as a lost machine would, or waiting for one."""
 
-from collections.abc import Iterator
+import time
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 import pytest
+from pyspark.sql.streaming import StreamingQuery
 
 from tillbook.sources.files import Location
 from tillbook.sources.table import TableSpec
@@ -22,3 +24,12 @@ def stopped_before_publishing(spec: TableSpec) -> Iterator[None]:
     with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped on purpose"):
         patch.setattr(Location, "rename", fail_for_table)
         yield
+
+
+def wait_until(query: StreamingQuery, done: Callable[[], bool], seconds: int = 120) -> None:
+    """Let a running stream work until ``done``, and until it has finished the batch that it is in."""
+    deadline = time.monotonic() + seconds
+    while not done():
+        assert time.monotonic() < deadline
+        query.processAllAvailable()
+    query.processAllAvailable()

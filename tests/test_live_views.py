@@ -1,4 +1,4 @@
-"""Live views end in the same state whatever the batches, the arrival order and the restarts."""
+"""Live views end in the same state whatever the batches, the arrival order and the restarts. Payloads are made up."""
 
 from random import Random
 
@@ -6,8 +6,10 @@ import pytest
 
 from tests.awkward import awkward_tables
 from tests.comparison import assert_same, expected, rows_of
-from tests.faults import stopped_before_publishing
-from tests.samples import OTHER_SHOP, UNREGISTERED, at, feed_run, order_event
+from tests.samples import OTHER_SHOP, SHOP, UNREGISTERED, at, delivery, feed_run, order_body, order_event, payment_body
+from tests.steering import stopped_before_publishing, wait_until
+from tillbook.jobs import run_log, webhook_loader
+from tillbook.sources import catalog
 from tillbook.streaming import daily_finance, dedup, failure_alerts, payment_match, sales_windows, silence_alerts
 from tillbook.streaming.intake import Intake
 
@@ -41,6 +43,41 @@ def test_overlapping_batches_and_a_stop_between_writes_change_nothing(sample, na
     assert_same(view.read(sample.warehouse).select(wanted.column_names), wanted)
 
 
+def test_live_figures_follow_what_the_webhook_job_loads(sample):
+    def figures_after(*deliveries: dict) -> list[tuple]:
+        sample.land("webhook_inbox", deliveries)
+        webhook_loader.start(sample.warehouse, ["order", "payment"]).awaitTermination()
+        sample.warehouse.table(catalog.ORDERS).compact_recent()
+        daily_finance.start(sample.warehouse).awaitTermination()
+        return rows_of(daily_finance.read(sample.warehouse), "store_id", "orders", "sales_minor", "captured_minor")
+
+    sample.land("order_events", [order_event(1)])
+    assert figures_after() == [(SHOP, 1, 10_000, 0)]
+    assert figures_after(
+        delivery("orders/cancelled", order_body(1, 1, cancelled_at=at(1).isoformat())),
+        delivery("orders/create", order_body(2, total="0.05")),
+        delivery("order.paid", payment_body("p", amount=5), feed="payments"),
+    ) == [(SHOP, 1, 5, 5)]
+
+
+def test_a_view_started_before_the_first_load_sees_that_load(sample):
+    query = sales_windows.start(sample.warehouse, Intake(every_seconds=1))
+    try:
+        sample.land("webhook_inbox", [delivery("orders/create", order_body(1))])
+        webhook_loader.start(sample.warehouse, webhook_loader.STOREFRONT).awaitTermination()
+        wait_until(query, lambda: not sales_windows.read(sample.warehouse).isEmpty())
+    finally:
+        query.stop()
+    assert rows_of(sales_windows.read(sample.warehouse), "store_id", "sales_minor") == [(SHOP, 10_000)]
+
+
+def test_silence_alerts_follow_the_runs_that_jobs_log(sample):
+    sample.land("feed_health_log", [feed_run(0)])
+    run_log.record(sample.warehouse, run_log.new_run(), feeds_of_all_stores=["ads"])
+    silence_alerts.start(sample.warehouse).awaitTermination()
+    assert rows_of(silence_alerts.read(sample.warehouse), "feed", "alert_at") == [("orders", at(2))]
+
+
 def test_a_lost_checkpoint_doubles_nothing(sample, tmp_path):
     sample.land("order_events", [order_event(1), order_event(2)])
     for checkpoints in ("first", "second"):

@@ -1,12 +1,10 @@
 """Webhook and sync jobs: first use, quarantine, health log, and resuming. Payloads and secrets are made up."""
 
-import time
 from datetime import UTC, datetime
 
 import pyarrow.parquet as pq
 
 from tests.comparison import rows_of
-from tests.faults import stopped_before_publishing
 from tests.samples import (
     IDLE_SHOP,
     NEW_SHOP,
@@ -23,6 +21,7 @@ from tests.samples import (
     secret_of,
     shipment,
 )
+from tests.steering import stopped_before_publishing, wait_until
 from tillbook.jobs import cycle, onboarding, reconciliation, shipping_metrics, sync, webhook_loader
 from tillbook.operators.finance import GRAINS
 from tillbook.plans.finance import finance_summary
@@ -72,9 +71,7 @@ def test_a_running_job_picks_up_a_payment_of_one_rupee_once(sample):
     try:
         topics, body = ("payment.captured", "order.paid", "payment.failed"), payment_body("p", amount=100)
         sample.land("webhook_inbox", [delivery(topic, body, feed="payments") for topic in topics])
-        deadline = time.monotonic() + 120
-        while sample.warehouse.payments().isEmpty() and time.monotonic() < deadline:
-            query.processAllAvailable()
+        wait_until(query, lambda: not sample.warehouse.payments().isEmpty())
     finally:
         query.stop()
     assert rows_of(sample.warehouse.payments(), "payment_id", "status", "amount_minor") == [("p", "captured", 100)]

@@ -6,7 +6,6 @@ from random import Random
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from tests.comparison import assert_same, rows_of, run_sql
@@ -46,11 +45,9 @@ def test_return_risk_ranks_and_is_calibrated(spark, large_dir, tmp_path):
     assert area_under_curve(known.return_risk, known.returned) >= 0.68
     assert known.return_risk.mean() == pytest.approx(known.returned.mean(), abs=0.04)
 
-    warehouse = Warehouse(spark, large_dir)
-    new = warehouse.shipments().where(F.col("shipped_at") >= TRAINING_CUT)
-    described = return_risk.describe(new, warehouse.orders(), warehouse.payments())
-    again = return_risk.score(PipelineModel.load(str(tmp_path / "model")), described)
-    assert_same(again.select(*PARCEL, "return_risk"), result.drop_columns("returned"))
+    later = predictions.return_risk_model(spark, large_dir, cut=START, model_dir=str(tmp_path / "model")).toArrow()
+    assert 0 < later.num_rows < result.num_rows
+    assert_same(later, result.join(later.select(list(PARCEL)), list(PARCEL), join_type="left semi"))
 
 
 def test_transit_times_beat_the_median_and_promises_hold(spark, large_dir):

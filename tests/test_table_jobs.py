@@ -3,8 +3,8 @@
 from datetime import date
 
 from tests.comparison import assert_same, rows_of
-from tests.faults import stopped_before_publishing
 from tests.samples import OTHER_SHOP, SHOP, at, feed_run, gateway_event, order_event, scan, shipment
+from tests.steering import stopped_before_publishing
 from tillbook.jobs import backfill, migration, period_export, reconciliation, restatement, shipping_metrics, watchdog
 from tillbook.operators.finance import daily_sales
 from tillbook.operators.registry import active_store

@@ -1,6 +1,6 @@
 """A logistic regression that is saved after training and can score new rows in a later session."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tillbook.operators.relational import stack
 from tillbook.runtime import materialize
+from tillbook.sources.files import Location
 
 _HASHED_FEATURES = 2**12
 _RIDGE = 1e-3
@@ -33,6 +34,15 @@ def train(examples: DataFrame, features: Sequence[str], label: str) -> PipelineM
     return Pipeline(stages=stages).fit(materialize(labelled.groupBy(*features, "label").count()))
 
 
+def load_or_train(location: Location, train_new: Callable[[], PipelineModel]) -> PipelineModel:
+    """The model saved at ``location``. If there is none yet, one is trained and saved there."""
+    if location.exists():
+        return PipelineModel.load(location.path)
+    model = train_new()
+    model.save(location.path)
+    return model
+
+
 def score(model: PipelineModel, rows: DataFrame, name: str) -> DataFrame:
     """Add the probability of the label as the column ``name``."""
     return model.transform(rows).select(*rows.columns, vector_to_array("probability")[1].alias(name))

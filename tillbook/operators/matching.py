@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.times import HOUR, SECOND, period_number
 from tillbook.operators.linking import link_to_orders
-from tillbook.operators.relational import stack
+from tillbook.operators.relational import sharing_key, stack
 from tillbook.operators.state import ORDER_KEY, live
 from tillbook.runtime import materialize
 
@@ -30,12 +30,12 @@ def match_nearest(orders: DataFrame, captures: DataFrame, max_gap: int) -> DataF
 
     Equal gaps go to the lower payment id, then to the lower order id.
     """
-    opening = orders.where(F.col("total_minor").isNotNull()).select(
+    opening = orders.select(
         "store_id", "order_id", F.col("total_minor").alias("amount_minor"), F.col("created_at").alias("event_ts")
     )
     closing = captures.select("store_id", "payment_id", "amount_minor", "event_ts")
     home = period_number("event_ts", max_gap)
-    timeline = stack([opening, closing]).select(
+    timeline = stack([sharing_key(opening, closing, ["amount_minor", "store_id"]), closing]).select(
         "*", F.unix_micros("event_ts").alias("at"), F.explode(F.array(home, home + 1)).alias("block")
     )
 

@@ -99,9 +99,9 @@ def current_shipments(versions: DataFrame) -> DataFrame:
     return first_per_key(versions, SHIPMENT_KEY, *_last_pull_first(), F.desc("order_id"))
 
 
-def distinct_scans(sightings: DataFrame) -> DataFrame:
-    """One row per waybill, time and status, with the time when a pull first showed it."""
-    return sightings.groupBy(*SCAN_KEY).agg(F.min("first_seen_at").alias("first_seen_at"))
+def distinct_scans(sightings: DataFrame, *further: Column) -> DataFrame:
+    """One row per waybill, time and status, with the time when a pull first showed it and ``further`` aggregates."""
+    return sightings.groupBy(*SCAN_KEY).agg(F.min("first_seen_at").alias("first_seen_at"), *further)
 
 
 def current_ad_spend(snapshots: DataFrame) -> DataFrame:

@@ -27,6 +27,7 @@ from tillbook.operators.finance import compare_reports
 from tillbook.operators.orders import ORDER_FIELDS
 from tillbook.operators.registry import active_store
 from tillbook.operators.relational import mark_changes, mark_new, stack
+from tillbook.operators.state import distinct_scans
 from tillbook.plans.defaults import AS_OF, CLOSED_FIRST, CLOSED_LAST, MONTH_FIRST, MONTH_LAST, PUBLISHED_AT
 from tillbook.sources import catalog
 from tillbook.sources.table import TableSpec
@@ -101,7 +102,10 @@ def itl_shipment_sync_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tracking_sync_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge both couriers' pulled scan histories, and return the scans table with the new scans marked."""
-    return _after_sync(spark, data_dir, "tracking").select(*catalog.SCANS.schema, "is_new")
+    warehouse = Warehouse.for_trial(spark, data_dir)
+    sync.run(warehouse, ["tracking"])
+    only_loaded = F.bool_and(F.col("load").isNotNull()).alias("is_new")
+    return distinct_scans(warehouse.scans(), only_loaded).select(*catalog.SCANS.schema, "is_new")
 
 
 def load_products(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,8 @@
 """Predictions and estimates.
 
-A trained model is saved under ``model_dir``, by default a new folder in the shared scratch space. Models learn only
-from what was known at their cut, so each result sets the prediction beside what then happened.
+Models learn only from what was known at their cut, so a result can set the prediction beside what then happened.
+A trained model is saved in ``model_dir``, by default a new folder in the shared scratch space. If that folder holds
+a model already, it is used as it is, to score the rows after the cut.
 """
 
 from datetime import date, datetime
@@ -10,8 +11,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.functions.times import HOUR
-from tillbook.models import attribution, cash_flow, forecast, parcel_chain, repeat_purchase, return_risk, segments
-from tillbook.models import transit_time
+from tillbook.models import (
+    attribution,
+    cash_flow,
+    forecast,
+    parcel_chain,
+    repeat_purchase,
+    return_risk,
+    segments,
+    transit_time,
+)
+from tillbook.models.classifier import load_or_train
 from tillbook.operators.finance import daily_sales
 from tillbook.operators.tracking import shipment_status
 from tillbook.plans.defaults import AS_OF, FORECAST_FIRST, TRAINING_CUT
@@ -38,8 +48,7 @@ def return_risk_model(
     """Learn from past parcels which new shipments will be returned, so that risky orders can be checked first."""
     warehouse = Warehouse(spark, data_dir, tables_dir)
     described = materialize(return_risk.describe(warehouse.shipments(), warehouse.orders(), warehouse.payments()))
-    model = return_risk.train(described, warehouse.scans(), cut)
-    model.save(model_dir or scratch_folder(spark, "return-risk"))
+    model = load_or_train(_model_folder(spark, model_dir), lambda: return_risk.train(described, warehouse.scans(), cut))
     new = return_risk.with_outcome(described.where(F.col("shipped_at") >= cut), warehouse.scans())
     return return_risk.score(model, new).select("store_id", "shipping_partner", "awb", "return_risk", "returned")
 
@@ -55,8 +64,9 @@ def transit_time_model(
     """Predict each new shipment's transit time, and a promise that nine in ten parcels will keep."""
     warehouse = Warehouse(spark, data_dir, tables_dir)
     shipments, scans = warehouse.shipments(), warehouse.scans()
-    model = Table(transit_time.MODEL, Location(spark, model_dir or scratch_folder(spark, "transit-time")))
-    model.replace(transit_time.train(shipments, scans, cut))
+    model = Table(transit_time.MODEL, _model_folder(spark, model_dir))
+    if not model.live_loads():
+        model.replace(transit_time.train(shipments, scans, cut))
     new = shipment_status(shipments.where(F.col("shipped_at") >= cut), scans)
     return transit_time.predict(model.read(), new.withColumn("actual_hours", F.col("transit") / HOUR)).select(
         "store_id", "shipping_partner", "awb", "predicted_hours", "promised_hours", "actual_hours"
@@ -73,8 +83,7 @@ def repeat_purchase_model(
 ) -> DataFrame:
     """Score how likely each customer is to order again within 30 days."""
     warehouse = Warehouse(spark, data_dir, tables_dir)
-    model = repeat_purchase.train(warehouse.orders(), cut)
-    model.save(model_dir or scratch_folder(spark, "repeat-purchase"))
+    model = load_or_train(_model_folder(spark, model_dir), lambda: repeat_purchase.train(warehouse.orders(), cut))
     scored = repeat_purchase.score(model, warehouse.orders(), cut)
     return scored.select("store_id", "customer_id", "past_orders", "repeat_chance", "ordered_again")
 
@@ -116,3 +125,7 @@ def cash_flow_forecast(
         first,
         days,
     )
+
+
+def _model_folder(spark: SparkSession, model_dir: str | None) -> Location:
+    return Location(spark, model_dir or scratch_folder(spark, "model"))

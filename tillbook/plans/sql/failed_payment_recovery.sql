@@ -7,5 +7,6 @@ WITH tried AS (
 )
 SELECT store_id, first_method AS pay_method, count(*) AS failed_orders, count(*) FILTER (waited <= 24) AS recovered,
     count(*) FILTER (waited <= 24 AND first_method <> paid_method) AS switched_method,
-    recovered / failed_orders AS recovery_rate, coalesce(sum(total_minor) FILTER (waited IS NULL), 0)::BIGINT AS lost_minor
+    recovered / failed_orders AS recovery_rate,
+        coalesce(sum(total_minor) FILTER (waited IS NULL), 0)::BIGINT AS lost_minor
 FROM tried JOIN latest_orders USING (store_id, order_id) WHERE first_status = 'failed' GROUP BY 1, 2

@@ -1,6 +1,7 @@
 WITH numbered AS (
     SELECT *, count(*) FILTER (status = 'ok') OVER (
-        PARTITION BY store_id, feed ORDER BY finished_at, run_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS spell
+        PARTITION BY store_id, feed ORDER BY finished_at, run_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+            AS spell
     FROM (SELECT DISTINCT * FROM feed_health_log)
 )
 SELECT store_id, feed, first(run_id ORDER BY finished_at, run_id) AS first_run_id, min(finished_at) AS started_at,

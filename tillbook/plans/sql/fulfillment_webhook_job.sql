@@ -4,4 +4,5 @@ FROM (SELECT * FROM fulfillment_events UNION ALL BY NAME SELECT * FROM landed_fu
 WINDOW fulfillment AS (PARTITION BY store_id, fulfillment_id)
 QUALIFY row_number() OVER (
     fulfillment
-    ORDER BY event_ts DESC, topic <> 'fulfillments/create' DESC, event_id DESC, received_at DESC, landed_id NULLS FIRST) = 1
+    ORDER BY event_ts DESC, topic <> 'fulfillments/create' DESC, event_id DESC, received_at DESC,
+        landed_id NULLS FIRST) = 1

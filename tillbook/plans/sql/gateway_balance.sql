@@ -5,7 +5,8 @@ WITH moves AS (
         UNION ALL BY NAME SELECT store_id, event_ts, amount_minor AS paid FROM all_payouts
     ) LEFT JOIN stores USING (store_id)
 ), calendar AS (
-    SELECT store_id, unnest(generate_series(min(business_date), max(business_date), INTERVAL 1 DAY))::DATE AS business_date
+    SELECT store_id, unnest(generate_series(min(business_date), max(business_date), INTERVAL 1 DAY))::DATE
+        AS business_date
     FROM moves GROUP BY store_id
 ), daily AS (
     SELECT store_id, business_date, coalesce(sum(taken), 0)::BIGINT AS taken, coalesce(sum(paid), 0)::BIGINT AS paid

@@ -6,5 +6,6 @@ SELECT store_id, date_trunc('week', business_date)::DATE AS week_start, count(*)
 FROM (
     SELECT *, cancelled_at IS NULL AS is_live, (epoch_us(shipped_at) - epoch_us(created_at)) / 3.6e9 AS to_ship,
         (epoch_us(delivered_at) - epoch_us(created_at)) / 3.6e9 AS to_deliver
-    FROM latest_orders LEFT JOIN paid_orders USING (store_id, order_id) LEFT JOIN order_parcels USING (store_id, order_id)
+    FROM latest_orders LEFT JOIN paid_orders USING (store_id, order_id)
+    LEFT JOIN order_parcels USING (store_id, order_id)
 ) GROUP BY ALL

@@ -1,7 +1,8 @@
 WITH reports AS (
     SELECT *, to_timestamp((floor(epoch(event_ts) / 1800) - unnest([0, 1, 2, 3])) * 1800) AS window_start
     FROM gateway_events
-    WHERE payment_id IS NOT NULL AND pay_method IS NOT NULL AND topic IN ('payment.failed', 'payment.captured', 'order.paid')
+    WHERE payment_id IS NOT NULL AND pay_method IS NOT NULL
+        AND topic IN ('payment.failed', 'payment.captured', 'order.paid')
 )
 SELECT pay_method, window_start, count(*) AS attempts, count(*) FILTER (failed) AS failures,
     failures / attempts AS failure_rate, failures >= 5 AND failure_rate > 0.5 AS alert

@@ -1,6 +1,7 @@
 WITH padded AS (
     SELECT store_id, feed, unhex(rpad(
-        CASE WHEN strlen(signing_secret) > 64 THEN sha256(signing_secret) ELSE hex(signing_secret) END, 128, '0'))::BIT AS bits
+        CASE WHEN strlen(signing_secret) > 64 THEN sha256(signing_secret) ELSE hex(signing_secret) END, 128,
+            '0'))::BIT AS bits
     FROM store_feeds WHERE signing_secret IS NOT NULL
 )
 SELECT d.*, CASE WHEN json_valid(body) THEN body::JSON END AS doc,

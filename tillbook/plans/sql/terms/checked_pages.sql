@@ -6,6 +6,7 @@ SELECT *,
         WHEN json_type(elements) IS DISTINCT FROM 'ARRAY' THEN 'missing_array' END AS reason
 FROM (
     SELECT DISTINCT *, CASE WHEN json_valid(body) THEN body::JSON END AS whole,
-        json_extract(whole, CASE resource WHEN 'velocity' THEN 'shipments' WHEN 'itl' THEN 'result' ELSE 'data' END) AS elements
+        json_extract(whole, CASE resource WHEN 'velocity' THEN 'shipments' WHEN 'itl' THEN 'result' ELSE 'data' END)
+            AS elements
     FROM api_pages
 )

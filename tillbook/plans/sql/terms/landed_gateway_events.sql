@@ -1,5 +1,6 @@
 SELECT landed_id, event_id, store_id, topic, event_ts, received_at,
-    CASE WHEN kind IN ('payment', 'payments') THEN own_id WHEN kind = 'refund' THEN item ->> 'payment_id' END AS payment_id,
+    CASE WHEN kind IN ('payment', 'payments') THEN own_id WHEN kind = 'refund'
+        THEN item ->> 'payment_id' END AS payment_id,
     CASE kind WHEN 'refund' THEN own_id END AS refund_id,
     CASE kind WHEN 'payout' THEN own_id ELSE item ->> 'settlement_id' END AS settlement_id,
     TRY_CAST(item ->> '$.notes.order_id' AS BIGINT) AS order_id, item ->> '$.notes.order_ref' AS order_ref,

@@ -1,4 +1,5 @@
-SELECT landed_id, event_id, store_id, topic, event_ts, received_at, own_id::BIGINT AS order_id, doc ->> 'name' AS order_ref,
+SELECT landed_id, event_id, store_id, topic, event_ts, received_at, own_id::BIGINT AS order_id,
+    doc ->> 'name' AS order_ref,
     TRY_CAST(doc ->> '$.customer.id' AS BIGINT) AS customer_id, created_at, amount_minor AS total_minor, cancelled_at,
     json_extract(doc, '$.items[*]') AS items,
     CASE topic WHEN 'orders/create' THEN 0 WHEN 'orders/cancelled' THEN 2 ELSE 1 END AS topic_rank

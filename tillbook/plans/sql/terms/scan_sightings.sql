@@ -10,5 +10,6 @@ WITH entries AS (
     FROM entries
 )
 SELECT store_id, s.shipping_partner, awb, event_ts, coalesce(c.status, 'unknown') AS status, fetched_at, landed
-FROM sighted s LEFT JOIN courier_codes c ON c.shipping_partner = s.shipping_partner AND c.code = upper(trim(s.code, ' '))
+FROM sighted s LEFT JOIN courier_codes c ON c.shipping_partner = s.shipping_partner
+    AND c.code = upper(trim(s.code, ' '))
 WHERE event_ts IS NOT NULL

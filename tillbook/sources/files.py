@@ -1,5 +1,6 @@
 """A folder on any file system that Spark can reach."""
 
+import re
 from dataclasses import dataclass
 
 from py4j.java_gateway import JavaClass, JavaObject
@@ -30,6 +31,15 @@ class Location:
         listed = self._java("org.apache.commons.lang3.ArrayUtils").toString(paths)[1:-1]
         return sorted(f",{listed}".split(f",{file_system.makeQualified(path).toString()}/")[1:])
 
+    def create_folder(self) -> None:
+        """Make sure that this folder exists."""
+        self._file_system().mkdirs(self._hadoop_path())
+
+    def pattern(self, names: str) -> str:
+        """A glob for the entries of this folder that match ``names``, whatever characters its own path has."""
+        literal = re.sub(r"([\\*?\[\]{}])", r"\\\1", self.path.rstrip("/"))
+        return f"{literal}/{names}"
+
     def rename(self, target: "Location") -> None:
         """Give this folder a name that is not in use."""
         if not self._file_system().rename(self._hadoop_path(), target._hadoop_path()):

@@ -1,8 +1,7 @@
 """The read-only input folder: settings, history and landed feeds, each as ``<name>.parquet``."""
 
-import re
-
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from tillbook.sources import schemas
 from tillbook.sources.files import Location
@@ -29,14 +28,15 @@ class InputFolder:
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """A table as a stream of its files, oldest first."""
-        reader = self.spark.readStream.schema(schemas.ddl(schemas.INPUTS[name]))
-        # By default Spark skips a file that is dated a week before the newest one, such as a restored backup.
-        reader = reader.option("maxFileAge", "36500d")
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        # A stream's plain path has to be a folder, while a pattern may match a single file too.
-        literal_root = re.sub(r"([\\*?\[\]{}])", r"\\\1", self._root.path.rstrip("/"))
-        return reader.parquet(f"{literal_root}/{{{name}.parquet}}")
+        reader = stream_reader(self.spark, schemas.INPUTS[name], files_per_batch)
+        # A stream's plain path has to be an existing folder, while a pattern may match a single file or nothing yet.
+        return reader.parquet(self._root.pattern(f"{{{name}.parquet}}"))
 
     def _location(self, name: str) -> Location:
         return self._root / f"{name}.parquet"
+
+
+def stream_reader(spark: SparkSession, schema: schemas.Schema, files_per_batch: int | None) -> DataStreamReader:
+    """A reader that takes every file once. By default Spark skips those dated a week before the newest."""
+    reader = spark.readStream.schema(schemas.ddl(schema)).option("maxFileAge", "36500d")
+    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader

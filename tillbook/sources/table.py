@@ -21,6 +21,7 @@ from tillbook.operators.relational import first_per_key, sharing_key, stack
 from tillbook.runtime import estimated_bytes, run_together
 from tillbook.sources import schemas
 from tillbook.sources.files import Location
+from tillbook.sources.inputs import stream_reader
 
 Transform = Callable[[DataFrame], DataFrame]
 
@@ -85,6 +86,16 @@ class Table:
         """Every row ever upserted, whether or not it was superseded or compacted since: the audit trail."""
         return self._scan([name for name in self._loads() if _kind(name) == _DELTA]).drop("load")
 
+    def follow(self, files_per_batch: int | None = None) -> DataFrame:
+        """The ``changes`` as a stream, which goes on with every later upsert."""
+        # Spark puts the columns that come from folder names last, and a stream cannot change its order later.
+        in_folders = ["load", "store_id"] if self.spec.per_store else ["load"]
+        in_files = {name: kind for name, kind in self.spec.schema.items() if name not in in_folders}
+        reader = stream_reader(self.location.spark, in_files | dict.fromkeys(in_folders, "string"), files_per_batch)
+        self.location.create_folder()
+        deltas = self.location.pattern(f"load=*-{_DELTA}-*")
+        return reader.option("basePath", self.location.path).parquet(deltas).select(*self.spec.schema)
+
     def live_loads(self) -> list[str]:
         """The names of the loads that make up the table now."""
         return self._live(self._loads())

@@ -14,15 +14,14 @@ from tillbook.sources.files import Location
 from tillbook.sources.inputs import InputFolder
 from tillbook.sources.table import Table, TableSpec
 
-# The input table from which each table starts, where it can be used as it is.
-_HISTORY = {
-    catalog.ORDERS.name: "order_events",
-    catalog.FULFILLMENTS.name: "fulfillment_events",
-    catalog.PAYMENTS.name: "gateway_events",
-    catalog.REFUNDS.name: "gateway_events",
-    catalog.PAYOUTS.name: "gateway_events",
-    catalog.AD_SPEND.name: "ad_snapshots",
-    catalog.SHIPMENTS.name: "shipments",
+# The tables that take over from each history table, in the same columns.
+_CONTINUED_IN = {
+    "order_events": (catalog.ORDERS,),
+    "fulfillment_events": (catalog.FULFILLMENTS,),
+    "gateway_events": (catalog.PAYMENTS, catalog.REFUNDS, catalog.PAYOUTS),
+    "ad_snapshots": (catalog.AD_SPEND,),
+    "shipments": (catalog.SHIPMENTS,),
+    "feed_health_log": (catalog.HEALTH_LOG,),
 }
 
 
@@ -116,17 +115,25 @@ class Warehouse:
 
     def log(self, name: str) -> DataFrame:
         """A history table such as ``order_events``, continued with all that was loaded since, repeats included."""
-        loaded = [self.table(spec).changes() for spec in catalog.FEED_TABLES if _HISTORY.get(spec.name) == name]
-        # Backfilled and imported rows did not land, so they are no news to the log.
-        landed = stack(loaded).where(F.col("landed_id").isNotNull())
-        return stack([self.inputs.read(name), landed]) if self._with_history else landed
+        loaded = [_news(self.table(spec).changes()) for spec in _CONTINUED_IN[name]]
+        return stack([self.inputs.read(name), *loaded] if self._with_history else loaded)
+
+    def follow_loads(self, name: str, files_per_batch: int | None = None) -> list[DataFrame]:
+        """Streams of the rows by which jobs continue an input table. Landed tables have none."""
+        return [_news(self.table(spec).follow(files_per_batch)) for spec in _CONTINUED_IN.get(name, ())]
 
     def _history(self, spec: TableSpec) -> DataFrame:
-        if spec.name in _HISTORY:
-            return self.inputs.read(_HISTORY[spec.name])
+        for name, specs in _CONTINUED_IN.items():
+            if spec in specs:
+                return self.inputs.read(name)
         if spec is catalog.SCANS:
             return translate_codes(self.inputs.read("tracking_scans"), self.inputs.read("courier_codes"))
-        # Products and customers have no history but the pages that lie beside the other tables'.
+        # Products and customers exist only in pulled pages, so those are their history.
         if self.inputs.has("api_pages"):
             return pages.records(self.inputs.read("api_pages"), spec.name)
         return schemas.empty(self.spark, spec.schema)
+
+
+def _news(changes: DataFrame) -> DataFrame:
+    """Backfilled and imported rows did not land, so they add nothing to a log."""
+    return changes.where(F.col("landed_id").isNotNull()) if "landed_id" in changes.columns else changes

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from tillbook.operators.relational import stack
 from tillbook.sources.inputs import InputFolder
 from tillbook.sources.warehouse import Warehouse
 
@@ -26,9 +27,9 @@ class Intake:
     every_seconds: int | None = None
 
     def stream(self, warehouse: Warehouse, table: str) -> DataFrame:
-        """The files of one input table as a stream."""
+        """The files of an input table as a stream. A history table goes on with whatever other jobs load."""
         folder = InputFolder(warehouse.spark, self.input_dir) if self.input_dir else warehouse.inputs
-        return folder.stream(table, self.files_per_batch)
+        return stack([folder.stream(table, self.files_per_batch), *warehouse.follow_loads(table, self.files_per_batch)])
 
     def start(self, warehouse: Warehouse, job: str, stream: DataFrame, handle: BatchHandler) -> StreamingQuery:
         """Pass each batch to ``handle``, with a name for the run. After a stop, a batch returns under the same name."""
