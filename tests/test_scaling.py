@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tests.samples import SHOP, START
 from tillbook import Warehouse, runtime
 from tillbook.jobs import dashboard
-from tillbook.operators.relational import lookup
+from tillbook.operators.relational import join_small, lookup
 from tillbook.plans import finance, ingestion, reconciliation
 from tillbook.sources import catalog
 
@@ -49,6 +49,13 @@ def test_settings_beyond_the_size_limit_are_not_broadcast(cluster_like, awkward_
     assert "Broadcast" not in plan_of(finance.finance_trend(cluster_like, awkward_dir))
 
 
+def test_a_summary_is_broadcast_by_its_measured_size(cluster_like, monkeypatch):
+    monkeypatch.setattr("tillbook.operators.relational.BROADCAST_LIMIT_BYTES", 1_000)
+    rows = cluster_like.range(10_000).withColumn("half", F.col("id") < 5_000)
+    assert "Broadcast" in plan_of(join_small(rows, rows.groupBy("half").count(), ["half"]))
+    assert "Broadcast" not in plan_of(join_small(rows, rows.groupBy("id").count(), ["id"]))
+
+
 @pytest.mark.parametrize("query", [ingestion.explode_order_items, ingestion.sync_orders])
 def test_bodies_are_parsed_in_the_jvm_and_not_again_for_each_filter(cluster_like, awkward_dir, query):
     plan = plan_of(query(cluster_like, awkward_dir))

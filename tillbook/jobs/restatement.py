@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillbook.operators.calendar import with_business_date
 from tillbook.operators.finance import STORE_DAY, daily_sales, per_day, sales_facts
-from tillbook.operators.relational import sharing_key
+from tillbook.operators.relational import join_small, sharing_key
 from tillbook.operators.state import ORDER_KEY, current_orders
 from tillbook.runtime import materialize
 from tillbook.sources.table import TableSpec
@@ -36,8 +36,8 @@ def refresh(warehouse: Warehouse, since: datetime) -> None:
     dated = with_business_date(events, stores, "created_at")
     changed = sharing_key(dated, events.where(F.col("received_at") >= since), ORDER_KEY)
     days = materialize(changed.select(*STORE_DAY).distinct())
-    orders = current_orders(sharing_key(events, sharing_key(dated, days, STORE_DAY), ORDER_KEY))
-    facts = sharing_key(sales_facts(orders, stores), days, STORE_DAY)
+    orders = current_orders(sharing_key(events, join_small(dated, days, STORE_DAY, "left_semi"), ORDER_KEY))
+    facts = join_small(sales_facts(orders, stores), days, STORE_DAY, "left_semi")
     # Stacking the days themselves gives a day that has lost its last order a row of zeros, which hides the old one.
     warehouse.table(SALES_REPORT).upsert(per_day(facts, days))
 

@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.operators.health import STORE_FEED, feed_health
+from tillbook.operators.health import STORE_FEED, feed_health, with_failure_counts
 from tillbook.runtime import materialize
 from tillbook.sources.table import TableSpec
 from tillbook.sources.warehouse import Warehouse
@@ -28,7 +28,9 @@ ALERTS = TableSpec(
 
 def run(warehouse: Warehouse, as_of: datetime) -> DataFrame:
     """Write the alerts for ``as_of`` that are not there yet, and return the health of all feeds."""
-    health = materialize(feed_health(warehouse.runs(), warehouse.store_feeds(), as_of))
+    runs = warehouse.runs()
+    judged = materialize(feed_health(runs, warehouse.store_feeds(), as_of))
+    health = materialize(with_failure_counts(judged, runs).drop("last_ok_run_id"))
     alerts = health.where(F.col("health") != "healthy").withColumn("checked_at", F.lit(as_of))
     warehouse.table(ALERTS).insert_missing(alerts)
     return health

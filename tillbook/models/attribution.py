@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.aggregates import or_zero, total
 from tillbook.operators.finance import ad_facts, per_day, sales_facts
-from tillbook.operators.relational import lookup
+from tillbook.operators.relational import join_small
 from tillbook.runtime import materialize, send_with_tasks
 
 send_with_tasks(__name__)
@@ -52,12 +52,12 @@ def campaign_attribution(orders: DataFrame, ad_spend: DataFrame, stores: DataFra
 
     spend = F.col("spend_minor")
     campaigns = (
-        lookup(spent, fits, ["store_id", "day"])
+        join_small(spent, fits, ["store_id", "day"])
         .groupBy("campaign_id", "store_id")
         .agg(total(spend).alias("spend_minor"), F.sum(spend * F.col("weight")).alias("own_effect"))
     )
     roas = F.col("store_roas") + F.greatest(or_zero("own_effect"), -F.col("store_roas"))
-    return lookup(campaigns, fits.select("store_id", *_STORE_FIT).distinct(), ["store_id"]).select(
+    return join_small(campaigns, fits.select("store_id", *_STORE_FIT).distinct(), ["store_id"]).select(
         "store_id",
         "campaign_id",
         "spend_minor",

@@ -3,32 +3,32 @@
 A parcel's path starts at ``booked``, follows its scans of known status and ends at the first that closes it.
 """
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Mapping
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from tillbook.functions.aggregates import totals
 from tillbook.functions.times import DAY, period_number
 from tillbook.operators.relational import join_small
 from tillbook.operators.state import SHIPMENT_KEY
-from tillbook.operators.tracking import BOOKED, CLOSED, scan_position, status_at, time_at
+from tillbook.operators.tracking import BOOKED, CLOSED, STATUSES, rank_at, scan_position, status_at, time_at
 
+Step = tuple[str, str]
+
+_ON_THE_WAY = [status for status in STATUSES[1:] if status not in CLOSED]
 _CHANCES = pa.schema({"shipping_partner": pa.string(), "status": pa.string(), "delivery_chance": pa.float64()})
 
 
 def delivery_odds(shipments: DataFrame, scans: DataFrame) -> DataFrame:
     """Each open parcel with the last status of its path and that status's chance of delivery."""
     known = scans.where(F.col("status") != "unknown").select(*SHIPMENT_KEY, scan_position().alias("position"))
-    # One row per courier with listed codes and pair of statuses, however many scans there are.
-    steps: dict[str, dict[tuple[str, str], int]] = defaultdict(dict)
-    for courier, source, target, count in _count_steps(shipments, known).collect():
-        steps[courier][source, target] = count
     rows = [
         {"shipping_partner": courier, "status": status, "delivery_chance": chance}
-        for courier, counts in steps.items()
+        for courier, counts in _count_steps(shipments, known).items()
         for status, chance in absorption_chances(counts).items()
     ]
     chances = shipments.sparkSession.createDataFrame(pa.Table.from_pylist(rows, _CHANCES))
@@ -42,7 +42,7 @@ def delivery_odds(shipments: DataFrame, scans: DataFrame) -> DataFrame:
     return rated.select("store_id", "shipping_partner", "awb", "status", "delivery_chance").fillna(0.0)
 
 
-def absorption_chances(steps: Mapping[tuple[str, str], int]) -> dict[str, float]:
+def absorption_chances(steps: Mapping[Step, int]) -> dict[str, float]:
     """Solve for the chance of reaching ``delivered`` from each status from which it can be reached at all."""
     hopeful = {"delivered"}
     while sources := {source for source, target in steps if target in hopeful} - hopeful:
@@ -56,32 +56,41 @@ def absorption_chances(steps: Mapping[tuple[str, str], int]) -> dict[str, float]
     return dict(zip(statuses, np.clip(np.linalg.solve(np.diag(leaving) - between, arriving), 0, 1).tolist()))
 
 
-def _count_steps(shipments: DataFrame, scans: DataFrame) -> DataFrame:
-    """Count steps day by day and then join the days up, so that no task sorts all scans of a hot waybill."""
-    position, parcel_day = F.col("position"), [*SHIPMENT_KEY, "day"]
-    closes = F.col("target").isin(*CLOSED)
-    in_day = Window.partitionBy(parcel_day).orderBy("position")
-    moves = (
-        scans.distinct()
-        .withColumns({"day": period_number(time_at(position), DAY), "target": status_at(position)})
-        .withColumn("source", F.lag("target").over(in_day))
-        .withColumn("closings", F.count_if(closes).over(in_day.rowsBetween(Window.unboundedPreceding, -1)))
-        .where(F.col("closings") == 0)
-        .groupBy(*parcel_day, "source", "target")
-        .agg(F.count("*").alias("steps"), F.max("position").alias("last"))
-    )
-    # A day has at most one entry per pair of statuses.
-    days = moves.groupBy(parcel_day).agg(
-        F.collect_list(F.struct("source", "target", "steps")).alias("moves"),
-        F.max("last").alias("last"),
-        F.bool_or(closes).alias("closes"),
-    )
-    by_day = Window.partitionBy(*SHIPMENT_KEY).orderBy("day")
-    paths = (
-        days.join(shipments, list(SHIPMENT_KEY), "left_semi")
-        .withColumn("day_before", F.lag(status_at(F.col("last")), default=BOOKED).over(by_day))
-        .withColumn("closings", F.count_if("closes").over(by_day.rowsBetween(Window.unboundedPreceding, -1)))
-        .where(F.col("closings") == 0)
-        .select("shipping_partner", "day_before", F.inline("moves"))
+def _count_steps(shipments: DataFrame, scans: DataFrame) -> dict[str, Counter[Step]]:
+    """Count each courier's steps week by week, and then those between weeks, so that a hot waybill is split up."""
+    position, closes = F.col("position"), status_at(F.col("position")).isin(*CLOSED)
+    inner_steps = {f"{source}_to_{target}": (source, target) for source in _ON_THE_WAY for target in STATUSES[1:]}
+
+    in_week = Window.partitionBy("week", *SHIPMENT_KEY).orderBy("position")
+    moves = scans.distinct().withColumn("week", period_number(time_at(position), 7 * DAY))
+    ranked = moves.withColumns({"source": F.lag(rank_at(position)).over(in_week), "target": rank_at(position)})
+    weeks = (
+        _until_closed(ranked, closes, in_week)
+        .groupBy("week", *SHIPMENT_KEY)
+        .agg(
+            status_at(F.min(position)).alias("first"),
+            status_at(F.max(position)).alias("last"),
+            *[F.count_if(_is_step(*step)).alias(name) for name, step in inner_steps.items()],
+        )
     )
-    return paths.groupBy("shipping_partner", F.coalesce("source", "day_before"), "target").agg(F.sum("steps"))
+    by_week = Window.partitionBy(*SHIPMENT_KEY).orderBy("week")
+    shipped = weeks.join(shipments, list(SHIPMENT_KEY), "left_semi")
+    entered = shipped.withColumn("before", F.lag("last", default=BOOKED).over(by_week))
+    paths = _until_closed(entered, F.col("last").isin(*CLOSED), by_week)
+
+    # One row per courier with listed codes and pair of statuses, however many scans there are.
+    entries = paths.groupBy("shipping_partner", "before", "first")
+    steps: dict[str, Counter[Step]] = defaultdict(Counter)
+    for row in entries.agg(F.count("*").alias("weeks"), *totals(*inner_steps)).collect():
+        steps[row.shipping_partner] += Counter({step: row[name] for name, step in inner_steps.items()})
+        steps[row.shipping_partner][row.before, row.first] += row.weeks
+    return steps
+
+
+def _until_closed(rows: DataFrame, closes: Column, in_order: WindowSpec) -> DataFrame:
+    earlier_closings = F.count_if(closes).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    return rows.withColumn("closings", earlier_closings).where(F.col("closings") == 0)
+
+
+def _is_step(source: str, target: str) -> Column:
+    return (F.col("source") == STATUSES.index(source)) & (F.col("target") == STATUSES.index(target))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.times import DAY, micros_between
 from tillbook.operators.customers import customer_totals
-from tillbook.operators.relational import lookup
+from tillbook.operators.relational import join_small
 from tillbook.runtime import materialize
 
 TRAITS = ("recency_days", "orders", "sales_minor")
@@ -60,7 +60,7 @@ def _standardized(customers: DataFrame) -> DataFrame:
         f"z_{trait}": F.coalesce(F.try_divide(log - F.col(f"mean_{trait}"), f"spread_{trait}"), F.lit(0.0))
         for trait, log in logs.items()
     }
-    return lookup(customers, scales, ["store_id"], "inner").withColumns(scores)
+    return join_small(customers, scales, ["store_id"], "inner").withColumns(scores)
 
 
 def _nearest(axes: list[Column], centres: np.ndarray) -> Column:

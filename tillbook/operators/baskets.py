@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.aggregates import or_zero
-from tillbook.operators.relational import lookup, stack
+from tillbook.operators.relational import join_small, lookup, stack
 from tillbook.operators.state import ORDER_KEY, PRODUCT_KEY, live
 from tillbook.runtime import materialize
 
@@ -40,7 +40,7 @@ def products_bought_together(orders: DataFrame, min_orders: int = 2, long_above:
         pairs = lookup(pairs, named, [f"product_{side}", "store_id"], "inner")
     per_store = baskets.groupBy("store_id").agg(F.count("*").alias("baskets"))
     lift = F.col("orders_both") / F.col("orders_a") * F.col("baskets") / F.col("orders_b")
-    return lookup(pairs, per_store, ["store_id"], "inner").select(
+    return join_small(pairs, per_store, ["store_id"], "inner").select(
         "store_id", "product_a", "product_b", "orders_both", "orders_a", "orders_b", lift.alias("lift")
     )
 

@@ -2,7 +2,7 @@
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.aggregates import ratio, totals
@@ -10,7 +10,7 @@ from tillbook.functions.times import DAY, HOUR, MINUTE, SECOND, micros_between
 from tillbook.operators.calendar import with_business_date
 from tillbook.operators.finance import STORE_DAY
 from tillbook.operators.quantiles import exact_percentiles
-from tillbook.operators.relational import first_per_key, lookup, stack
+from tillbook.operators.relational import first_per_key, join_small, stack
 from tillbook.operators.runs import collapse_runs
 from tillbook.runtime import materialize
 
@@ -23,46 +23,44 @@ FEEDS = ("orders", "ads", "payments", "velocity", "itl", "reconcile")
 MISSED_CADENCES = 2
 
 
-def allowed_silence() -> Column:
-    """How many microseconds a feed may go without a success."""
-    return F.col("cadence_minutes").cast("bigint") * (MISSED_CADENCES * MINUTE)
-
-
 def feed_health(runs: DataFrame, store_feeds: DataFrame, as_of: datetime) -> DataFrame:
     """Judge every expected feed as never_run, stale, failing or healthy, by the runs finished at ``as_of``."""
-    feed = list(STORE_FEED)
-    run, succeeded = F.struct("finished_at", "run_id"), F.col("status") == "ok"
-    finished = runs.where(F.col("finished_at") <= as_of)
+    run = F.struct("finished_at", "run_id")
     latest = (
-        stack([store_feeds.select(*feed, "cadence_minutes"), finished])
-        .groupBy(feed)
+        stack([store_feeds.select(*STORE_FEED, "cadence_minutes"), runs.where(F.col("finished_at") <= as_of)])
+        .groupBy(*STORE_FEED)
         .agg(
-            F.max("cadence_minutes").alias("cadence_minutes"),
+            (F.max("cadence_minutes").cast("bigint") * (MISSED_CADENCES * MINUTE)).alias("allowed_silence"),
             F.max(run).alias("last_run"),
-            F.max(F.when(succeeded, run)).alias("last_ok"),
+            F.max(F.when(F.col("status") == "ok", run)).alias("last_ok"),
         )
-        .where(F.col("cadence_minutes").isNotNull())
-    )
-    failures = (
-        lookup(finished.where(~succeeded), latest, feed, "inner")
-        .where(F.col("last_ok").isNull() | (run > F.col("last_ok")))
-        .groupBy(feed)
-        .agg(F.count_distinct("run_id").alias("failures_since_ok"))
     )
     silence = micros_between("last_ok.finished_at", F.lit(as_of))
     health = (
         F.when(F.col("last_run.run_id").isNull(), "never_run")
-        .when(F.col("last_ok").isNull() | (silence > allowed_silence()), "stale")
+        .when(F.col("last_ok").isNull() | (silence > F.col("allowed_silence")), "stale")
         .when(F.col("last_run") != F.col("last_ok"), "failing")
         .otherwise("healthy")
     )
-    judged = latest.select(
-        *feed,
+    return latest.where(F.col("allowed_silence").isNotNull()).select(
+        *STORE_FEED,
         health.alias("health"),
         F.col("last_run.finished_at").alias("last_run_at"),
         F.col("last_ok.finished_at").alias("last_ok_at"),
+        F.col("last_ok.run_id").alias("last_ok_run_id"),
+    )
+
+
+def with_failure_counts(health: DataFrame, runs: DataFrame) -> DataFrame:
+    """Add ``failures_since_ok`` to judged feeds: their runs since the last success, or all if none succeeded."""
+    after_last_ok = F.struct("finished_at", "run_id") > F.struct("last_ok_at", "last_ok_run_id")
+    failures = (
+        join_small(runs.where(F.col("status") != "ok"), health, STORE_FEED, "inner")
+        .where((F.col("last_ok_at").isNull() | after_last_ok) & (F.col("finished_at") <= F.col("last_run_at")))
+        .groupBy(*STORE_FEED)
+        .agg(F.count_distinct("run_id").alias("failures_since_ok"))
     )
-    return judged.join(failures, feed, "left").fillna(0, ["failures_since_ok"])
+    return health.join(failures, list(STORE_FEED), "left").fillna(0, ["failures_since_ok"])
 
 
 def store_readiness(stores: DataFrame, health: DataFrame, order_events: DataFrame, as_of: datetime) -> DataFrame:

@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillbook.functions.aggregates import or_zero, ratio, total
+from tillbook.functions.aggregates import or_zero, ratio, total, totals
 from tillbook.functions.money import basis_points
 from tillbook.functions.times import DAY, HOUR, SECOND, micros_between
 from tillbook.operators import state
@@ -14,7 +14,7 @@ from tillbook.operators.finance import STORE_DAY, per_day
 from tillbook.operators.linking import linked
 from tillbook.operators.quantiles import exact_percentiles
 from tillbook.operators.reconcile import refunds_per_payment
-from tillbook.operators.relational import lookup, stack
+from tillbook.operators.relational import join_small, lookup, stack
 from tillbook.operators.state import ORDER_KEY, PAYMENT_KEY, PAYOUT_KEY
 from tillbook.runtime import materialize
 
@@ -66,20 +66,23 @@ def double_charges(orders: DataFrame, captures: DataFrame, refunds: DataFrame) -
     )
 
 
-def outstanding_captures(captures: DataFrame, payouts: DataFrame) -> DataFrame:
-    """The captures that no payout has cleared. A payout of any amount clears all captures assigned to it."""
-    return lookup(captures, payouts.select(*PAYOUT_KEY), PAYOUT_KEY, "left_anti")
-
-
 def unsettled_aging(gateway_events: DataFrame, as_of: datetime) -> DataFrame:
-    """Age the captured money that was not paid out, by what had been received at ``as_of``."""
+    """Age the captured money that was not paid out, by what had been received at ``as_of``.
+
+    A payout of any amount clears all captures that are assigned to it.
+    """
     known = gateway_events.where(F.col("received_at") <= as_of)
-    outstanding = outstanding_captures(state.captures(state.current_payments(known)), state.current_payouts(known))
     age = micros_between("event_ts", F.lit(as_of))
     bucket = F.coalesce(*[F.when(age < days * DAY, f"under_{days}d") for days in AGE_LIMITS_DAYS], F.lit("older"))
+    batches = (
+        state.captures(state.current_payments(known))
+        .groupBy(*PAYOUT_KEY, bucket.alias("age_bucket"))
+        .agg(F.count("*").alias("captures"), total(net_amount()).alias("net_minor"), F.min("event_ts").alias("oldest"))
+    )
+    outstanding = batches.join(state.current_payouts(known), list(PAYOUT_KEY), "left_anti")
     reason = F.when(F.col("settlement_id").isNull(), "unassigned").otherwise("awaiting_payout")
-    return outstanding.groupBy("store_id", reason.alias("reason"), bucket.alias("age_bucket")).agg(
-        F.count("*").alias("captures"), total(net_amount()).alias("net_minor"), F.min("event_ts").alias("oldest_at")
+    return outstanding.groupBy("store_id", reason.alias("reason"), "age_bucket").agg(
+        *totals("captures", "net_minor"), F.min("oldest").alias("oldest_at")
     )
 
 
@@ -92,7 +95,7 @@ def gateway_fee_audit(captures: DataFrame, factor: float = 1.25) -> DataFrame:
     )
     method = ["store_id", "pay_method"]
     usual = exact_percentiles(rated, method, "rate_bp", {"usual_rate_bp": 0.5}, bucket=10)
-    compared = lookup(rated, usual, method, "inner")
+    compared = join_small(rated, usual, method, "inner")
     return compared.where(F.col("rate_bp") > factor * F.col("usual_rate_bp")).select(*rated.columns, "usual_rate_bp")
 
 

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from tillbook.functions.aggregates import or_zero, total, totals
 from tillbook.operators.calendar import filter_period
 from tillbook.operators.orders import order_lines
-from tillbook.operators.relational import lookup
+from tillbook.operators.relational import join_small
 from tillbook.operators.state import ORDER_KEY, PRODUCT_KEY, live
+from tillbook.runtime import materialize
 
 
 def sold_lines(orders: DataFrame) -> DataFrame:
@@ -61,9 +62,9 @@ def best_sellers(orders: DataFrame, min_percent: float = 2.0) -> DataFrame:
     Partial sums shrink the lines to the size of the catalogue before the shuffle, so the counts can be exact.
     """
     lines = sold_lines(orders).where(F.col("quantity") > 0)
-    sold = lines.groupBy(*PRODUCT_KEY).agg(F.sum("quantity").alias("units"))
+    sold = materialize(lines.groupBy(*PRODUCT_KEY).agg(F.sum("quantity").alias("units")))
     per_store = sold.groupBy("store_id").agg(F.sum("units").alias("store_units"))
-    shares = lookup(sold, per_store, ["store_id"], "inner")
+    shares = join_small(sold, per_store, ["store_id"], "inner")
     return shares.where(F.col("units") * 100.0 >= F.col("store_units") * min_percent).select(
         "store_id", "product_id", "units", "store_units"
     )

@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillbook.runtime import estimated_bytes
+from tillbook.runtime import estimated_bytes, materialize, measured_bytes
 
 BROADCAST_LIMIT_BYTES = 16 * 2**20
 
@@ -32,10 +32,15 @@ def lookup(rows: DataFrame, unique: DataFrame, key: Sequence[str], how: str = "l
 
 
 def join_small(rows: DataFrame, small: DataFrame, key: Sequence[str], how: str = "left") -> DataFrame:
-    """Join settings or a model, with one row per key. They are broadcast if their size allows it, else shuffled."""
-    if estimated_bytes(small) <= BROADCAST_LIMIT_BYTES:
-        return rows.join(F.broadcast(small), list(key), how)
-    return lookup(rows, small, key, how)
+    """Join settings or a summary, with one row per key: by broadcast if its size allows, else through a shuffle.
+
+    Spark takes a summary to be as large as its input, so one that seems too large is computed and measured first.
+    """
+    if estimated_bytes(small) > BROADCAST_LIMIT_BYTES:
+        small = materialize(small)
+        if measured_bytes(small) > BROADCAST_LIMIT_BYTES:
+            return lookup(rows, small, key, how)
+    return rows.join(F.broadcast(small), list(key), how)
 
 
 def sharing_key(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataFrame:

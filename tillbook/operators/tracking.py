@@ -45,9 +45,14 @@ def scan_position() -> Column:
     return F.shiftleft(F.unix_micros("event_ts"), _STATUS_BITS) + rank
 
 
+def rank_at(position: Column) -> Column:
+    """The place in ``STATUSES`` of the status in a scan position."""
+    return F.pmod(position, 2**_STATUS_BITS).cast("int")
+
+
 def status_at(position: Column) -> Column:
     """The status in a scan position, or ``booked`` where there is no scan."""
-    return F.coalesce(F.get(F.lit(list(STATUSES)), F.pmod(position, 2**_STATUS_BITS).cast("int")), F.lit(BOOKED))
+    return F.coalesce(F.get(F.lit(list(STATUSES)), rank_at(position)), F.lit(BOOKED))
 
 
 def time_at(position: Column) -> Column:

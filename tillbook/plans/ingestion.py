@@ -93,6 +93,16 @@ def sync_ad_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     return _pulled(spark, data_dir, "ads").select(*HISTORY["ad_snapshots"]).distinct()
 
 
+def sync_shipments_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Type the pulls of courier velocity as the distinct, tagged shipment versions that its sync adds."""
+    return pages.as_shipments(_pulled(spark, data_dir, "velocity")).select(*HISTORY["shipments"]).distinct()
+
+
+def sync_shipments_itl(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Type the pulls of courier itl as the distinct, tagged shipment versions that its sync adds."""
+    return pages.as_shipments(_pulled(spark, data_dir, "itl")).select(*HISTORY["shipments"]).distinct()
+
+
 def union_shipments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put both couriers' pulls into one shape, tagged with the courier, and keep the last pull of each waybill."""
     pulled = pages.as_shipments(_pulled(spark, data_dir, *pages.COURIERS))
