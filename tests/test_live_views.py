@@ -47,7 +47,7 @@ def test_live_figures_follow_what_the_webhook_job_loads(sample):
     def figures_after(*deliveries: dict) -> list[tuple]:
         sample.land("webhook_inbox", deliveries)
         webhook_loader.start(sample.warehouse, ["order", "payment"]).awaitTermination()
-        sample.warehouse.table(catalog.ORDERS).compact_recent()
+        sample.warehouse.table(catalog.ORDERS).bundle()
         daily_finance.start(sample.warehouse).awaitTermination()
         return rows_of(daily_finance.read(sample.warehouse), "store_id", "orders", "sales_minor", "captured_minor")
 

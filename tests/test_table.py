@@ -70,7 +70,7 @@ def test_concurrent_writers_lose_nothing(spark, table, notes):
     assert rows_of(table.read(), "id") == [(0,), (1,), (2,), (3,)]
 
 
-@pytest.mark.parametrize("compact", [Table.compact, Table.compact_recent])
+@pytest.mark.parametrize("compact", [Table.compact, Table.bundle])
 def test_an_upsert_during_compaction_is_kept(table, notes, monkeypatch, compact):
     table.upsert(notes(("a", 1, "old")))
     write_text = Location.write_text
@@ -84,15 +84,16 @@ def test_an_upsert_during_compaction_is_kept(table, notes, monkeypatch, compact)
     assert content(table) == [("a", 1, "new"), ("a", 2, "new")]
 
 
-def test_compacting_recent_loads_leaves_the_history_where_it_is(spark, tmp_path, notes):
+def test_upserts_are_bundled_as_they_pile_up(spark, tmp_path, notes, monkeypatch):
+    monkeypatch.setattr("tillbook.sources.table.BUNDLE_SIZE", 2)
     history = notes(("a", 1, "history"), ("a", 2, "history"))
     table = Table(NOTES, Location(spark, str(tmp_path / "a folder, oddly named")), lambda: history)
-    for text in ("first", "second"):
-        table.upsert(notes(("a", 2, text)))
-        table.compact_recent()
-    assert len(table.live_loads()) == 1
-    assert content(table) == [("a", 1, "history"), ("a", 2, "second")]
-    assert rows_of(table.changes(), "text") == [("first",), ("second",)]
+    upserts = [("a", 2, "first"), ("a", 3, "only"), ("a", 2, "second"), ("a", 4, "old"), ("a", 4, "new")]
+    for row in upserts:
+        table.upsert(notes(row))
+    assert [name.split("-")[1] for name in table.live_loads()] == ["bundle", "bundle", "delta"]
+    assert content(table) == [("a", 1, "history"), ("a", 2, "second"), ("a", 3, "only"), ("a", 4, "new")]
+    assert rows_of(table.changes(), *NOTES.schema) == sorted(upserts)
 
 
 def test_a_created_store_is_readable_without_the_library(spark, table):

@@ -25,10 +25,13 @@ from tillbook.sources.inputs import stream_reader
 
 Transform = Callable[[DataFrame], DataFrame]
 
+# This many upserts in a row are merged into a bundle by the job that writes the last of them.
+BUNDLE_SIZE = 100
+
 # Loads with the same number sort in this order, so an upsert wins over a rewrite that ran beside it.
 _BASE, _BUNDLE, _DELTA = "base", "bundle", "delta"
 _REPLACED_LIST = "_replaces"
-_SMALL_LOAD_BYTES = 64 * 2**20
+_SMALL_LOAD_BYTES = 8 * 2**20
 _SMALL_LOAD_WRITERS = 8
 
 
@@ -70,7 +73,7 @@ class Table:
         """The current rows. The frame keeps showing this moment, whatever is written later."""
         loads = self.live_loads()
         versions = self._versions(loads)
-        if list(map(_kind, loads)) == [_BASE] and not self.spec.prune:
+        if len(loads) == 1 and _of_kind(loads, _BASE) and not self.spec.prune:
             return versions.drop("load")
         return self.spec.current(versions)
 
@@ -79,12 +82,19 @@ class Table:
         return self._versions(self.live_loads())
 
     def versions_of(self, rows: DataFrame, key: Sequence[str] | None = None) -> DataFrame:
-        """The stored versions that share their key, or the columns ``key``, with one of ``rows``."""
-        return sharing_key(self.versions(), rows, key or self.spec.key)
+        """The stored versions that share their key, or the columns ``key``, with one of ``rows``.
+
+        Ids mostly rise with time, so the range of the leading column lets the scan skip the older files.
+        """
+        key, loads = key or self.spec.key, self.live_loads()
+        versions = self._versions(loads)
+        if loads:
+            versions = versions.where(F.col(key[0]).between(*rows.agg(F.min(key[0]), F.max(key[0])).first()))
+        return sharing_key(versions, rows, key)
 
     def changes(self) -> DataFrame:
         """Every row ever upserted, whether or not it was superseded or compacted since: the audit trail."""
-        return self._scan([name for name in self._loads() if _kind(name) == _DELTA]).drop("load")
+        return self._scan(_of_kind(self._loads(), _DELTA)).drop("load")
 
     def follow(self, files_per_batch: int | None = None) -> DataFrame:
         """The ``changes`` as a stream, which goes on with every later upsert."""
@@ -119,12 +129,11 @@ class Table:
         loads = self._loads()
         self._publish(self._stage(self.spec.pruned(self._versions(self._live(loads)))), _BASE, loads, replaced=loads)
 
-    def compact_recent(self) -> None:
-        """As ``compact``, but only for the upserts since then. This is cheap enough to follow a running stream."""
+    def bundle(self) -> None:
+        """Merge the upserts that are still loads of their own, so that a running stream does not slow reads down."""
         loads = self._loads()
-        upserts = [name for name in loads if _kind(name) != _BASE]
-        recent = self._scan([name for name in self._live(loads) if _kind(name) != _BASE])
-        self._publish(self._stage(self.spec.pruned(recent)), _BUNDLE, loads, replaced=upserts)
+        recent = self._scan(_of_kind(self._live(loads), _DELTA))
+        self._publish(self._stage(self.spec.pruned(recent)), _BUNDLE, loads, replaced=_of_kind(loads, _DELTA))
 
     def create_stores(self, store_ids: Sequence[str]) -> None:
         """Give each store a folder with an empty file, so that any Parquet reader finds the schema there."""
@@ -140,14 +149,14 @@ class Table:
         return [name for name in self.location.names() if name.startswith("load=")]
 
     def _live(self, loads: list[str]) -> list[str]:
-        replaced: set[str] = set()
-        for kind in (_BASE, _BUNDLE):
-            if rewrites := [name for name in loads if _kind(name) == kind]:
-                replaced.update(rewrites[:-1], (self.location / rewrites[-1] / _REPLACED_LIST).read_text().split())
+        bases = _of_kind(loads, _BASE)
+        replaced = set(bases[:-1])
+        for newest in bases[-1:] + _of_kind(loads, _BUNDLE)[-1:]:
+            replaced.update((self.location / newest / _REPLACED_LIST).read_text().split())
         return [name for name in loads if name not in replaced]
 
     def _versions(self, loads: list[str]) -> DataFrame:
-        if self._history is None or _BASE in map(_kind, loads):
+        if self._history is None or _of_kind(loads, _BASE):
             return self._scan(loads)
         history = schemas.conform(self._history(), {**self.spec.schema, "load": "string"})
         return stack([history, self._scan(loads)]) if loads else history
@@ -165,7 +174,7 @@ class Table:
         if by_store and estimated_bytes(rows) <= _SMALL_LOAD_BYTES:
             # Creating files is most of a small load's cost, and rebalancing would leave all of them to one task.
             rows = rows.repartition(_SMALL_LOAD_WRITERS, *by_store)
-        else:
+        elif by_store:
             rows = rows.hint("rebalance", *by_store)
         rows.write.partitionBy(by_store).parquet(staged.path)
         return staged
@@ -186,10 +195,13 @@ def upsert_together(upserts: Sequence[tuple[Table, DataFrame]]) -> None:
     folders = run_together(spark, [partial(table._stage, rows) for table, rows in upserts])
     for (table, _), staged in zip(upserts, folders):
         table._publish(staged, _DELTA, table._loads())
+    for table, _ in upserts:
+        if len(_of_kind(table._loads()[-BUNDLE_SIZE:], _DELTA)) == BUNDLE_SIZE:
+            table.bundle()
 
 
-def _kind(load: str) -> str:
-    return load.split("-")[1]
+def _of_kind(loads: list[str], kind: str) -> list[str]:
+    return [name for name in loads if name.split("-")[1] == kind]
 
 
 def _escape(value: str) -> str:
