@@ -33,6 +33,7 @@ STORES = [
     ]
 ]
 CADENCES = {"orders": 60, "ads": 360, "payments": 60, "velocity": 60, "itl": 60, "reconcile": 1440}
+ACCOUNTS = {(SHOP, "ads"): " ACT_1", (OTHER_SHOP, "ads"): "act_", (SHOP, "orders"): "https://Shop.example/"}
 CODES = {
     "PU": "picked_up",
     "IT": "in_transit",
@@ -78,7 +79,13 @@ class Sample:
         self.land(
             "store_feeds",
             [
-                {"store_id": store, "feed": feed, "cadence_minutes": minutes, "signing_secret": secret_of(store, feed)}
+                {
+                    "store_id": store,
+                    "feed": feed,
+                    "cadence_minutes": minutes,
+                    "account_ref": ACCOUNTS.get((store, feed)),
+                    "signing_secret": secret_of(store, feed),
+                }
                 for store in (SHOP, OTHER_SHOP, NEW_SHOP, IDLE_SHOP)
                 for feed, minutes in CADENCES.items()
             ],

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from tests.samples import frame, sign
 from tillbook.functions import identifiers, money, times
 from tillbook.functions.signatures import hmac_key, hmac_sha256
-from tillbook.sources.layouts import INTEGER, Field, Layout, parse_bodies
+from tillbook.sources.layouts import INTEGER, Field, Layout, parse_bodies, parsed
 
 
 def assert_maps(spark, function, cases: dict, kind: str = "string") -> None:
@@ -87,5 +87,5 @@ def test_a_misshapen_field_costs_only_itself_and_bad_syntax_the_whole_body(spark
     broken = ['{"id": 1', '{"id": 1}}', '{"id": 1}]', '{"id": 1},{}', '{"id": 1} x', "{'id': 1}", '{"id": tru}']
     cases = {**readable, **dict.fromkeys([*broken, '[{"id": 1}]', '"{}"', "null", "", None])}
     bodies = frame(spark, "kind string, body string", [("thing", body) for body in cases])
-    parsed = parse_bodies(bodies, "kind", {"thing": layout.shape()}).toArrow().to_pydict()
-    assert dict(zip(parsed["body"], parsed["parsed_thing"])) == cases
+    results = parse_bodies(bodies, "kind", {"thing": layout.shape()}).select("body", parsed("thing")).toArrow()
+    assert dict(zip(*results.to_pydict().values())) == cases

@@ -2,6 +2,7 @@
 
 import re
 from collections.abc import Iterator
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -83,6 +84,14 @@ def test_a_lookup_lets_spark_split_a_hot_key(cluster_like):
     assert "skew=true" in plan_of(joined)
 
 
+def test_intermediate_results_go_to_the_sessions_shared_folder(spark):
+    shared = Path(spark.conf.get(runtime.CHECKPOINT_SETTING))
+    before = set(shared.glob("*/rdd-*"))
+    kept = runtime.materialize(spark.range(3))
+    assert set(shared.glob("*/rdd-*")) - before
+    assert kept.count() == 3
+
+
 def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=runtime.CHECKPOINT_SETTING):

@@ -160,9 +160,11 @@ def _add_reports(command: Callable[..., argparse.ArgumentParser]) -> None:
     refresh = command("refresh-sales", "restate the published report", lambda w, o: restatement.refresh(w, o.since))
     refresh.add_argument("--since", type=instant, required=True, help="the cut, or the time of the last refresh")
 
-    query = command("query", "run a ready-made query", _query)
-    query.add_argument("name", choices=sorted(named_queries()), metavar="NAME", help="%(choices)s")
-    query.add_argument("parameters", nargs="*", metavar="PARAMETER=VALUE")
+    queries = command("query", "run a ready-made query", _query)
+    names = queries.add_subparsers(required=True, dest="name", metavar="NAME")
+    for name, query in sorted(named_queries().items()):
+        named = names.add_parser(name, help=query.__doc__.replace("%", "%%"))
+        named.add_argument("parameters", nargs="*", metavar="PARAMETER=VALUE", help=", ".join(_settable(query)))
 
 
 def _intake(options: Options) -> Intake:
@@ -199,13 +201,15 @@ def _dashboard(warehouse: Warehouse, options: Options) -> DataFrame:
     return dashboard.serve(warehouse, options.store, options.saved, options.first, options.last).sort("business_date")
 
 
-def _query(warehouse: Warehouse, options: Options) -> DataFrame:
-    query = named_queries()[options.name]
+def _settable(query: Callable[..., DataFrame]) -> dict[str, type]:
     declared = inspect.signature(query).parameters
-    settable = {name: each.annotation for name, each in declared.items() if each.kind is each.KEYWORD_ONLY}
-    readers = {int: int, date: date.fromisoformat, datetime: instant}
+    return {name: each.annotation for name, each in declared.items() if each.kind is each.KEYWORD_ONLY}
+
 
-    values = {"tables_dir": warehouse.tables_dir} if "tables_dir" in declared else {}
+def _query(warehouse: Warehouse, options: Options) -> DataFrame:
+    query = named_queries()[options.name]
+    settable, readers = _settable(query), {int: int, date: date.fromisoformat, datetime: instant}
+    values = {"tables_dir": warehouse.tables_dir} if "tables_dir" in inspect.signature(query).parameters else {}
     for parameter in options.parameters:
         name, _, text = parameter.partition("=")
         if name not in settable:

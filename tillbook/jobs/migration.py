@@ -12,8 +12,8 @@ from tillbook.sources.warehouse import Warehouse
 
 def import_store(warehouse: Warehouse, specs: Sequence[TableSpec], store_id: str | None) -> None:
     """Copy one store's rows of the given tables into that store's own folders."""
-    tables = [warehouse.table(spec) for spec in specs]
-    upsert_together([(table, table.versions().where(F.col("store_id") == store_id)) for table in tables])
+    tables, its_own = [warehouse.table(spec) for spec in specs], F.col("store_id") == store_id
+    upsert_together([(table, table.spec.pruned(table.versions().where(its_own))) for table in tables])
 
 
 def replay_log(table: Table, events: DataFrame, batches: int) -> None:

@@ -21,14 +21,19 @@ STATUSES = (
 )
 BOOKED = "booked"
 CLOSED = ("delivered", "returned")
+CODE_KEY = ("shipping_partner", "code")
 
 _STATUS_BITS = (len(STATUSES) - 1).bit_length()
 
 
+def with_clean_codes(raw_scans: DataFrame) -> DataFrame:
+    """The scans that have a time, with their codes written as in the code list."""
+    return raw_scans.where(F.col("event_ts").isNotNull()).withColumn("code", F.upper(F.trim("code")))
+
+
 def translate_codes(raw_scans: DataFrame, courier_codes: DataFrame) -> DataFrame:
-    """Give each scan the status of its courier's code, or ``unknown``. Scans without a time are of no use."""
-    timed = raw_scans.where(F.col("event_ts").isNotNull()).withColumn("code", F.upper(F.trim("code")))
-    return join_small(timed, courier_codes, ["shipping_partner", "code"]).select(
+    """Give each scan that has a time the status of its courier's code, or ``unknown``."""
+    return join_small(with_clean_codes(raw_scans), courier_codes, CODE_KEY).select(
         *SHIPMENT_KEY,
         "event_ts",
         F.coalesce("status", F.lit("unknown")).alias("status"),

@@ -12,6 +12,8 @@ from pyspark.sql.types import ArrayType, DataType, LongType, StringType, StructT
 
 from tillbook.functions import identifiers, money, payloads, times
 
+_PARSED = "parsed_{}"
+
 
 @dataclass(frozen=True)
 class Encoding:
@@ -63,9 +65,9 @@ class Layout:
             node.add(leaf, field.encoding.json_type)
         return root
 
-    def decode(self, parsed: Column) -> Column:
+    def decode(self, record: Column) -> Column:
         """The typed columns of a parsed record, as a struct."""
-        return F.struct(*[field.encoding.decode(_at(parsed, field.path)).alias(field.column) for field in self.fields])
+        return F.struct(*[field.encoding.decode(_at(record, field.path)).alias(field.column) for field in self.fields])
 
     def rejection(self, decoded: Column) -> Column:
         """Why a decoded record is unusable, or null."""
@@ -77,22 +79,26 @@ class Layout:
         return Encoding(ArrayType(self.shape()), lambda values: F.transform(values, lambda value: self.decode(value)))
 
 
-def parse_bodies(rows: DataFrame, kind: str, shapes: Mapping[str, StructType]) -> DataFrame:
-    """Parse each ``body`` by the shape for its value of the column ``kind``, into a column ``parsed_<value>``.
-
-    That column is null in rows of other kinds and where the body is not one complete JSON object.
-    """
-    body, parsed = F.col("body"), {value: f"parsed_{value}" for value in shapes}
-    attempts = {parsed[v]: F.when(F.col(kind) == v, payloads.attempt(body, shape)) for v, shape in shapes.items()}
-    repairs = {parsed[v]: payloads.repair(F.col(parsed[v]), shape) for v, shape in shapes.items()}
-    objects = {name: payloads.unwrap(F.col(name)) for name in parsed.values()}
+def parse_bodies(rows: DataFrame, kind_column: str, shapes: Mapping[str, StructType]) -> DataFrame:
+    """Parse each ``body`` by the shape for the row's kind. Get at the result with ``parsed``."""
+    attempts, repairs, objects = {}, {}, {}
+    for kind, shape in shapes.items():
+        name = _PARSED.format(kind)
+        attempts[name] = F.when(F.col(kind_column) == kind, payloads.attempt(F.col("body"), shape))
+        repairs[name] = payloads.repair(F.col(name), shape)
+        objects[name] = payloads.unwrap(F.col(name))
     return rows.withColumns(attempts).withColumns(repairs).withColumns(objects)
 
 
-def _at(parsed: Column, path: str) -> Column:
+def parsed(kind: str) -> Column:
+    """A parsed body. It is null in rows of other kinds, and where the body is not one complete JSON object."""
+    return F.col(_PARSED.format(kind))
+
+
+def _at(record: Column, path: str) -> Column:
     for name in path.split("."):
-        parsed = parsed[name]
-    return parsed
+        record = record[name]
+    return record
 
 
 def _under(parent: str, *fields: Field) -> list[Field]:

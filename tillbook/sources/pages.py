@@ -13,7 +13,7 @@ from pyspark.sql.types import ArrayType, StructType
 from tillbook.functions import money
 from tillbook.operators.relational import with_computed_once
 from tillbook.sources import layouts
-from tillbook.sources.layouts import Field, Layout, parse_bodies
+from tillbook.sources.layouts import Field, Layout, parse_bodies, parsed
 
 
 @dataclass(frozen=True)
@@ -45,6 +45,12 @@ def of_resources(pages: DataFrame, names: Collection[str]) -> DataFrame:
     return pages.where(F.col("resource").isin(*names))
 
 
+def with_verdicts(pages: DataFrame) -> DataFrame:
+    """Add the ``reason`` why each page is bad, null for a good one, without reading its records."""
+    unread = {name: replace(resource, layout=Layout()) for name, resource in RESOURCES.items()}
+    return _parse(pages, unread).select(*pages.columns, "reason")
+
+
 def screen(pages: DataFrame, names: Collection[str] = tuple(RESOURCES)) -> DataFrame:
     """One row per record of a good page, and one with a null ``pos`` per empty or bad page.
 
@@ -136,28 +142,32 @@ def _screen(pages: DataFrame, resources: Mapping[str, Resource]) -> DataFrame:
     return judged.select(*_ENVELOPE, "pos", "reason", evidence.alias("body"), *resources)
 
 
-def _split(pages: DataFrame, resources: Mapping[str, Resource]) -> DataFrame:
-    """Judge each page and give each of its records a row, in ``element`` under the name of the resource."""
+def _parse(pages: DataFrame, resources: Mapping[str, Resource]) -> DataFrame:
+    """Add each page's parsed body, and the ``reason`` why the page is bad if it is."""
     shapes = {name: StructType().add(each.array, ArrayType(each.layout.shape())) for name, each in resources.items()}
-    bodies = {name: F.col(f"parsed_{name}") for name in resources}
-    arrays = {name: bodies[name][resource.array] for name, resource in resources.items()}
     flaws = {
-        name: F.when(bodies[name].isNull(), "malformed_body").when(arrays[name].isNull(), "missing_array")
-        for name in resources
+        name: F.when(parsed(name).isNull(), "malformed_body").when(parsed(name)[each.array].isNull(), "missing_array")
+        for name, each in resources.items()
     }
     reason = (
         F.when(~F.col("http_status").eqNullSafe(200), "http_error")
         .when(~F.col("resource").isin(*resources), "unknown_resource")
         .otherwise(_by_resource(flaws))
     )
-    judged = parse_bodies(pages, "resource", shapes).withColumn("reason", reason)
+    return parse_bodies(pages, "resource", shapes).withColumn("reason", reason)
+
 
+def _split(pages: DataFrame, resources: Mapping[str, Resource]) -> DataFrame:
+    """Give each record of a good page a row, in ``element`` under the name of the resource.
+
+    All of a page's arrays but one are empty, so zipping them lets one generator serve every resource.
+    """
     is_good = F.col("reason").isNull()
-    side_by_side = F.arrays_zip(*[F.coalesce(array, F.array()).alias(name) for name, array in arrays.items()])
-    trimmed = judged.select(
-        *_ENVELOPE, "reason", F.when(~is_good, F.col("body")).alias("body"), F.when(is_good, side_by_side).alias("all")
+    arrays = [F.coalesce(parsed(name)[each.array], F.array()).alias(name) for name, each in resources.items()]
+    trimmed = _parse(pages, resources).withColumns(
+        {"body": F.when(~is_good, F.col("body")), "elements": F.when(is_good, F.arrays_zip(*arrays))}
     )
-    return trimmed.select(*_ENVELOPE, "reason", "body", F.posexplode_outer("all").alias("pos", "element"))
+    return trimmed.select(*_ENVELOPE, "reason", "body", F.posexplode_outer("elements").alias("pos", "element"))
 
 
 def _by_resource(choices: Mapping[str, Column]) -> Column:

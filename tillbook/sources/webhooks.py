@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tillbook.functions.signatures import hmac_key, hmac_sha256
 from tillbook.operators.relational import join_small, with_computed_once
 from tillbook.sources import layouts
-from tillbook.sources.layouts import Layout, parse_bodies
+from tillbook.sources.layouts import Layout, parse_bodies, parsed
 
 UNHANDLED = "unhandled"
 
@@ -70,11 +70,12 @@ def screen(deliveries: DataFrame, store_feeds: DataFrame, entities: Collection[s
     mine = kind.isin(*routes) | ((kind == UNHANDLED) & ~F.col("feed").isin(sorted(other_feeds)))
 
     verified = verify_signatures(route_topics(deliveries).where(mine), store_feeds)
-    parsed = parse_bodies(verified, "entity", {entity: route.layout.shape() for entity, route in routes.items()})
-    records = {entity: route.layout.decode(F.col(f"parsed_{entity}")) for entity, route in routes.items()}
-    decoded = with_computed_once(
-        parsed, {entity: F.when(F.col(f"parsed_{entity}").isNotNull(), record) for entity, record in records.items()}
-    )
+    shapes = {entity: route.layout.shape() for entity, route in routes.items()}
+    records = {
+        entity: F.when(parsed(entity).isNotNull(), route.layout.decode(parsed(entity)))
+        for entity, route in routes.items()
+    }
+    decoded = with_computed_once(parse_bodies(verified, "entity", shapes), records)
 
     reason = F.when(F.col("verdict") != "valid", "bad_signature").when(kind == UNHANDLED, "unhandled_topic")
     for entity, route in routes.items():
@@ -114,6 +115,6 @@ def events(deliveries: DataFrame, store_feeds: DataFrame, entity: str) -> DataFr
 def with_event_time(deliveries: DataFrame) -> DataFrame:
     """Add ``event_ts``, the time that a body gives in its endpoint's encoding, whatever its topic or signature."""
     clocks = {route.feed: Layout(route.layout.field("event_ts")) for route in ROUTES.values()}
-    parsed = parse_bodies(deliveries, "feed", {feed: clock.shape() for feed, clock in clocks.items()})
-    instants = [clock.decode(F.col(f"parsed_{feed}"))["event_ts"] for feed, clock in clocks.items()]
-    return parsed.select(*deliveries.columns, F.coalesce(*instants).alias("event_ts"))
+    bodies = parse_bodies(deliveries, "feed", {feed: clock.shape() for feed, clock in clocks.items()})
+    instants = [clock.decode(parsed(feed))["event_ts"] for feed, clock in clocks.items()]
+    return bodies.select(*deliveries.columns, F.coalesce(*instants).alias("event_ts"))
