@@ -21,6 +21,8 @@ MODEL = TableSpec(
     per_store=False,
 )
 
+_ALL_PARCELS = "all"
+
 # Times are counted in quarter hours, up to a year, which bounds what each lane's percentile has to remember.
 _STEPS_PER_HOUR = 4
 _MAX_STEPS = 366 * 24 * _STEPS_PER_HOUR
@@ -37,7 +39,7 @@ def train(
 
     quantiles = F.percentile("steps", [0.5, kept_share], F.col("count"))
     lanes = (
-        histogram.withColumn("lane", F.explode(F.array(*_lanes())))
+        histogram.withColumn("lane", F.explode(F.array(*_lanes(), F.lit(_ALL_PARCELS))))
         .groupBy("lane")
         .agg(
             F.sum("count").alias("parcels"),
@@ -45,7 +47,7 @@ def train(
             (quantiles[1] / _STEPS_PER_HOUR).alias("promised_hours"),
         )
     )
-    return lanes.where((F.col("parcels") >= min_parcels) | (F.col("lane") == _lanes()[-1]))
+    return lanes.where((F.col("parcels") >= min_parcels) | (F.col("lane") == _ALL_PARCELS))
 
 
 def predict(model: DataFrame, shipments: DataFrame) -> DataFrame:
@@ -56,10 +58,11 @@ def predict(model: DataFrame, shipments: DataFrame) -> DataFrame:
     for lane in _lanes():
         offered = join_small(rows.withColumn("lane", lane), known, ["lane"])
         rows = offered.withColumn("best", F.coalesce("best", "offer")).drop("offer")
-    return rows.select(*shipments.columns, "best.*").fillna(0.0, hours)
+    overall = known.where(F.col("lane") == _ALL_PARCELS).select("offer").scalar()
+    return rows.withColumn("best", F.coalesce("best", overall)).select(*shipments.columns, "best.*").fillna(0.0, hours)
 
 
 def _lanes() -> list[Column]:
-    """The names of a shipment's lanes, from the narrowest to the widest."""
+    """The names of a shipment's lane and of its zone."""
     zone = F.concat(F.lit("zone="), F.coalesce("dest_zone", F.lit("")))
-    return [F.concat(F.lit("courier="), "shipping_partner", F.lit(" "), zone), zone, F.lit("all")]
+    return [F.concat(F.lit("courier="), "shipping_partner", F.lit(" "), zone), zone]

@@ -75,7 +75,7 @@ def unsettled_aging(gateway_events: DataFrame, as_of: datetime) -> DataFrame:
     age = micros_between("event_ts", F.lit(as_of))
     bucket = F.coalesce(*[F.when(age < days * DAY, f"under_{days}d") for days in AGE_LIMITS_DAYS], F.lit("older"))
     batches = (
-        state.captures(state.current_payments(known))
+        state.current_payments(state.captures(known))
         .groupBy(*PAYOUT_KEY, bucket.alias("age_bucket"))
         .agg(F.count("*").alias("captures"), total(net_amount()).alias("net_minor"), F.min("event_ts").alias("oldest"))
     )

@@ -78,7 +78,7 @@ def decisive_payment_events(events: DataFrame) -> DataFrame:
 
 
 def captures(payments: DataFrame) -> DataFrame:
-    """The current payments that brought money in."""
+    """The payments that brought money in. Failures never affect a capture, so this may also precede the fold."""
     return payments.where(F.col("status") == "captured")
 
 

@@ -77,7 +77,7 @@ class Warehouse:
 
     def captures(self) -> DataFrame:
         """One row per captured payment."""
-        return state.captures(self.payments())
+        return state.current_payments(state.captures(self.table(catalog.PAYMENTS).versions()))
 
     def refunds(self) -> DataFrame:
         """One row per refund."""
