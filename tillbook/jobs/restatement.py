@@ -30,18 +30,25 @@ def publish(warehouse: Warehouse, cut: datetime) -> None:
 def refresh(warehouse: Warehouse, since: datetime) -> None:
     """Rewrite the days on which an order with an event received from ``since`` on counts, or ever counted.
 
-    Only the orders that were ever on one of those days are folded again.
+    Only the events of those days are folded again, and those of any other day to which one of their orders was dated.
     """
-    events, stores = warehouse.log("order_events"), warehouse.stores()
-    dated = with_business_date(events, stores, "created_at")
-    changed = sharing_key(dated, events.where(F.col("received_at") >= since), ORDER_KEY)
-    days = materialize(changed.select(*STORE_DAY).distinct())
-    orders = current_orders(sharing_key(events, join_small(dated, days, STORE_DAY, "left_semi"), ORDER_KEY))
-    facts = join_small(sales_facts(orders, stores), days, STORE_DAY, "left_semi")
+    stores = warehouse.stores()
+    events = with_business_date(warehouse.log("order_events"), stores, "created_at")
+    order_days = materialize(events.groupBy(*ORDER_KEY, "business_date").agg(F.max("received_at").alias("last_heard")))
+
+    def all_days_of(orders: DataFrame) -> DataFrame:
+        return sharing_key(order_days, orders, ORDER_KEY).select(*STORE_DAY).distinct()
+
+    touched = materialize(all_days_of(order_days.where(F.col("last_heard") >= since)))
+    orders = current_orders(_on_days(events, all_days_of(_on_days(order_days, touched))))
     # Stacking the days themselves gives a day that has lost its last order a row of zeros, which hides the old one.
-    warehouse.table(SALES_REPORT).upsert(per_day(facts, days))
+    warehouse.table(SALES_REPORT).upsert(per_day(_on_days(sales_facts(orders, stores), touched), touched))
 
 
 def read(warehouse: Warehouse) -> DataFrame:
     """The report as it stands. The frame keeps showing this edition after a refresh."""
     return warehouse.table(SALES_REPORT).read().where(F.col("orders") > 0)
+
+
+def _on_days(rows: DataFrame, days: DataFrame) -> DataFrame:
+    return join_small(rows, days, STORE_DAY, "left_semi")

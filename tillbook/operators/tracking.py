@@ -7,6 +7,7 @@ from tillbook.functions.aggregates import or_zero
 from tillbook.functions.times import micros_between
 from tillbook.operators.relational import join_small
 from tillbook.operators.state import SHIPMENT_KEY
+from tillbook.runtime import materialize
 
 # The status vocabulary. Of two scans at one instant, the status later in this list counts as the later scan.
 STATUSES = (
@@ -87,3 +88,25 @@ def shipment_status(shipments: DataFrame, scans: DataFrame) -> DataFrame:
         "transit": F.when(transit >= 0, transit),
     }
     return shipments.join(progress, list(SHIPMENT_KEY), "left").withColumns(added).drop("last_scan")
+
+
+def open_shipments(shipments: DataFrame, scans: DataFrame) -> DataFrame:
+    """The shipments that are not closed, with their ``status`` and the start of its unbroken run, ``status_since``.
+
+    That is the first scan of the status, unless the parcel left the status and came back to it. Only the scans of
+    those few parcels are looked at a second time.
+    """
+    key, position = list(SHIPMENT_KEY), F.col("position")
+    positions = scans.select(*key, scan_position().alias("position"))
+    of_each_status = [F.when(rank_at(position) == rank, position) for rank in range(len(STATUSES))]
+    spans = F.array(*[F.struct(F.max(own).alias("last"), F.min(own).alias("first")) for own in of_each_status])
+    newest_first = positions.groupBy(key).agg(F.sort_array(spans, asc=False).alias("spans"))
+    marks = newest_first.select(*key, F.col("spans")[0].alias("now"), F.col("spans")[1]["last"].alias("last_other"))
+    placed = shipments.join(marks, key, "left").withColumn("status", status_at(F.col("now.last")))
+    parcels = materialize(placed.where(~F.col("status").isin(*CLOSED)))
+
+    came_back = parcels.where(F.col("now.first") < F.col("last_other")).select(*key, "last_other")
+    final_runs = join_small(positions, came_back, key, "inner").where(position > F.col("last_other"))
+    returns = final_runs.groupBy(key).agg(F.min(position).alias("back_at"))
+    since = F.coalesce(time_at(F.coalesce("back_at", "now.first")), "shipped_at")
+    return parcels.join(returns, key, "left").select(*shipments.columns, "status", since.alias("status_since"))
