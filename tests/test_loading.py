@@ -12,6 +12,7 @@ from tests.samples import (
     SHOP,
     START,
     STORES,
+    UNREGISTERED,
     at,
     delivery,
     order_body,
@@ -30,8 +31,8 @@ from tillbook.sources import catalog
 from tillbook.streaming.intake import Intake
 
 
-def load_orders(sample) -> None:
-    webhook_loader.start(sample.warehouse, webhook_loader.STOREFRONT).awaitTermination()
+def load_orders(sample, intake: Intake = Intake()) -> None:
+    webhook_loader.start(sample.warehouse, webhook_loader.STOREFRONT, intake).awaitTermination()
 
 
 def test_an_order_travels_from_its_webhook_to_the_finance_report(spark, sample):
@@ -65,6 +66,17 @@ def test_a_webhook_job_stopped_between_its_writes_resumes_cleanly(sample):
     assert rows_of(sample.warehouse.runs(), "rows_written") == [(1,), (1,)]
 
 
+def test_deliveries_can_be_taken_again_once_their_secret_is_known(sample, tmp_path):
+    sample.land("webhook_inbox", [delivery("orders/create", order_body(1), store) for store in (SHOP, UNREGISTERED)])
+    load_orders(sample)
+    assert rows_of(sample.warehouse.orders(), "store_id") == [(SHOP,)]
+
+    feed = {"store_id": UNREGISTERED, "feed": "orders", "cadence_minutes": 60}
+    sample.land("store_feeds", [{**feed, "signing_secret": secret_of(UNREGISTERED, "orders")}])
+    load_orders(sample, Intake(checkpoint_dir=str(tmp_path / "again")))
+    assert rows_of(sample.warehouse.orders(), "store_id") == [(SHOP,), (UNREGISTERED,)]
+
+
 def test_a_running_job_picks_up_a_payment_of_one_rupee_once(sample):
     sample.land("webhook_inbox", [])
     query = webhook_loader.start(sample.warehouse, webhook_loader.GATEWAY, Intake(every_seconds=1))

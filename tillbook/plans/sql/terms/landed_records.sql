@@ -25,16 +25,15 @@ WITH picked AS (
         TRY_CAST(regexp_extract(doc ->> 'date', '^\d{4}-\d\d-\d\d$') AS DATE) AS spend_date,
         CASE WHEN kind IN ('payment', 'payments', 'refund', 'payout') THEN TRY_CAST(item ->> 'amount' AS BIGINT)
             ELSE TRY_CAST(TRY_CAST(regexp_extract(raw_amount, '^ *(-?\d+(\.\d+)?) *$', 1) AS DECIMAL(30, 2)) * 100
-                AS BIGINT)
-            END AS amount_minor
+                AS BIGINT) END AS amount_minor
     FROM picked
 )
 SELECT *,
     CASE WHEN json_type(doc) IS DISTINCT FROM 'OBJECT' THEN if(pos IS NULL, 'malformed_body', 'not_an_object')
         WHEN event_id IS NULL OR own_id IS NULL OR (kind = 'ads' AND (doc ->> 'account_id') IS NULL)
             OR (kind = 'tracking' AND (doc ->> 'partner') IS NULL) THEN 'missing_key'
-        WHEN kind = 'ads' THEN CASE WHEN spend_date IS NULL THEN 'bad_time' WHEN amount_minor IS NULL
-            THEN 'bad_amount' END
+        WHEN kind = 'ads'
+            THEN CASE WHEN spend_date IS NULL THEN 'bad_time' WHEN amount_minor IS NULL THEN 'bad_amount' END
         WHEN (kind <> 'tracking' AND event_ts IS NULL) OR (kind IN ('order', 'orders') AND created_at IS NULL)
             THEN 'bad_time' END AS reason
 FROM typed

@@ -26,10 +26,12 @@ class Location:
         file_system, path = self._file_system(), self._hadoop_path()
         if not file_system.exists(path):
             return []
-        # The listing comes over as one text, "{path,path}", because a call to the JVM per entry would take seconds.
         paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(file_system.listStatus(path))
+        if len(paths) == 0:
+            return []
+        # The listing comes over as one text, "{path,path}", because a call to the JVM per entry would take seconds.
         listed = self._java("org.apache.commons.lang3.ArrayUtils").toString(paths)[1:-1]
-        return sorted(f",{listed}".split(f",{file_system.makeQualified(path).toString()}/")[1:])
+        return sorted(f",{listed}".split(f",{paths[0].getParent().toString()}/")[1:])
 
     def create_folder(self) -> None:
         """Make sure that this folder exists."""
