@@ -57,19 +57,23 @@ def test_runs_do_not_depend_on_the_slices(spark, slice_hours):
     assert rows_of(result, "key", "run_no", "time", "tie", "state", "run_length", "next_run_at") == wanted
 
 
-@pytest.mark.parametrize("finish_below", [0, 60, 10**6])
-def test_components_of_chains_stars_and_loops(spark, finish_below):
+def test_components_of_chains_stars_and_loops(spark):
     groups = [("a", list(range(100))), ("a", list(range(200, 260))), ("a", [-1, 2**62, 2**62 + 1]), ("b", [0, 200])]
     chain, star, loop, pair = (nodes for _, nodes in groups)
     links = [*pairwise(chain), *[(star[0], leaf) for leaf in star[1:]], *combinations(loop, 2), (1, 0)]
     rows = [("b", *pair), *[("a", *link) for link in links]]
     edges = frame(spark, "store_id string, left bigint, right bigint", rows)
     found = defaultdict(list)
-    for store, component, node in rows_of(connected_components(edges, finish_below), "store_id", "component", "node"):
+    for store, component, node in rows_of(connected_components(edges, ["store_id"]), "store_id", "component", "node"):
         found[store, component].append(node)
     assert sorted((store, nodes) for (store, _), nodes in found.items()) == sorted(groups)
 
 
+def test_a_graph_without_edges_has_no_components(spark):
+    labels = connected_components(frame(spark, "left bigint, right bigint", []))
+    assert (labels.columns, labels.count()) == (["node", "component"], 0)
+
+
 def greedy_matches(orders: list[tuple], captures: list[tuple]) -> list[tuple]:
     """Go through all pairs from the closest to the farthest, and take each whose two sides are free."""
     pairs = sorted(

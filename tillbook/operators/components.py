@@ -5,68 +5,50 @@ constant share on average, long chains and huge stars alike, so the passes are l
 cheaper than the last.
 """
 
-import pandas as pd
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.operators.relational import lookup
-from tillbook.runtime import materialize, send_with_tasks
-
-send_with_tasks(__name__)
+from tillbook.runtime import materialize
 
-FINISH_BELOW_EDGES = 200_000
 
+def connected_components(edges: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+    """Label the integer nodes of ``(left, right)`` edges as ``(node, component)``, with some node of the component.
 
-def connected_components(edges: DataFrame, finish_below: int = FINISH_BELOW_EDGES) -> DataFrame:
-    """Label the nodes of ``(store_id, left, right)`` edges as ``(store_id, node, component)``.
-
-    Nodes are integers, no edge crosses stores, and the label is some node of the component. Once no more than
-    ``finish_below`` edges are left, each store's remainder is finished in a task, which saves the last passes.
+    The columns named in ``within`` keep separate graphs apart, such as those of different stores.
     """
     contractions = []
     edges = materialize(edges)
-    while edges.count() > finish_below:
-        heads = materialize(_choose_heads(edges, seed=len(contractions)))
-        edges = materialize(_contract(edges, heads))
+    while edges.count():
+        heads = materialize(_choose_heads(edges, within, seed=len(contractions)))
+        edges = materialize(_contract(edges, heads, within))
         contractions.append(heads)
 
-    labels = edges.groupBy("store_id").applyInPandas(_union_find, "store_id string, node bigint, component bigint")
+    last = contractions.pop() if contractions else _choose_heads(edges, within, seed=0)
+    labels = last.select(*within, "node", F.col("head").alias("component"))
     for heads in reversed(contractions):
-        inherited = lookup(heads, labels.withColumnRenamed("node", "head"), ["head", "store_id"])
-        labels = inherited.select("store_id", "node", F.coalesce("component", "head").alias("component"))
+        inherited = lookup(heads, labels.withColumnRenamed("node", "head"), ["head", *within])
+        labels = inherited.select(*within, "node", F.coalesce("component", "head").alias("component"))
     return labels
 
 
-def _choose_heads(edges: DataFrame, seed: int) -> DataFrame:
+def _choose_heads(edges: DataFrame, within: Sequence[str], seed: int) -> DataFrame:
     def ranked(end: str) -> Column:
         return F.struct(F.xxhash64(F.lit(seed), end).alias("rank"), F.col(end).alias("head"))
 
     offers = edges.select(
-        "store_id",
+        *within,
         F.least(ranked("left"), ranked("right")).alias("offer"),
         F.explode(F.array("left", "right")).alias("node"),
     )
-    return offers.groupBy("node", "store_id").agg(F.min("offer")["head"].alias("head"))
+    return offers.groupBy("node", *within).agg(F.min("offer")["head"].alias("head"))
 
 
-def _contract(edges: DataFrame, heads: DataFrame) -> DataFrame:
+def _contract(edges: DataFrame, heads: DataFrame, within: Sequence[str]) -> DataFrame:
     for end in ("left", "right"):
-        moved = lookup(edges, heads.withColumnRenamed("node", end), [end, "store_id"])
+        moved = lookup(edges, heads.withColumnRenamed("node", end), [end, *within])
         edges = moved.drop(end).withColumnRenamed("head", end)
     between = edges.where(F.col("left") != F.col("right"))
     return between.withColumns({"left": F.least("left", "right"), "right": F.greatest("left", "right")}).distinct()
-
-
-def _union_find(edges: pd.DataFrame) -> pd.DataFrame:
-    parent: dict[int, int] = {}
-
-    def root(node: int) -> int:
-        while parent.setdefault(node, node) != node:
-            parent[node] = parent[parent[node]]
-            node = parent[node]
-        return node
-
-    for left, right in zip(edges["left"].tolist(), edges["right"].tolist()):
-        parent[root(left)] = root(right)
-    nodes = list(parent)
-    return pd.DataFrame({"store_id": edges["store_id"].iloc[0], "node": nodes, "component": list(map(root, nodes))})

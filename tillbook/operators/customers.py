@@ -95,7 +95,7 @@ def customer_identities(customers: DataFrame, orders: DataFrame) -> DataFrame:
     with_sales = customers.join(customer_totals(orders), list(CUSTOMER_KEY), "left")
     accounts = materialize(with_sales.select(*CUSTOMER_KEY, "sales_minor", contacts.alias("contacts")))
 
-    labels = connected_components(_ties(accounts)).withColumnRenamed("node", "customer_id")
+    labels = connected_components(_ties(accounts), ["store_id"]).withColumnRenamed("node", "customer_id")
     labelled = accounts.join(labels, list(CUSTOMER_KEY), "left")
     members = materialize(
         labelled.select(*CUSTOMER_KEY, "sales_minor", F.coalesce("component", "customer_id").alias("component"))
