@@ -1,0 +1,17 @@
+"""Carrying a filter's verdicts back to the documents, without shuffling the texts that stay."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tillbook.llm.bloom import sparse_join
+
+
+def row_key(*deciding: Column) -> Column:
+    """Tells documents apart even where ids are null or reused: the id, and a hash of the text and of ``deciding``."""
+    return F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text", *deciding).alias("content"))
+
+
+def without_rejected(docs: DataFrame, key: Column, verdicts: DataFrame) -> DataFrame:
+    """The documents for which no row of ``verdicts`` has that ``key`` and a false ``kept``."""
+    rejected = verdicts.where(~F.col("kept")).select("key").distinct()
+    return sparse_join(docs, key, rejected).where(F.col("partner").isNull()).select("row.*")
