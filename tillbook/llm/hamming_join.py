@@ -42,8 +42,8 @@ class HammingJoin:
     def components(self, nodes: DataFrame, texts: DataFrame) -> DataFrame:
         """The rows of ``nodes`` that share a key with another, each with its ``component``.
 
-        ``nodes`` is materialized and has a unique non-negative ``node``, a ``signature``, ``n_shingles`` and the ``key``
-        under which ``texts`` holds its ``text``.
+        ``nodes`` is materialized and has a unique non-negative ``node``, a ``signature``, ``n_shingles`` and the
+        ``key`` under which ``texts`` holds its ``text``.
         """
         buckets = self._shared_buckets(nodes)
         neighbours = buckets.groupBy("node").agg(F.min("leader").alias("neighbourhood")).join(nodes, "node")

@@ -23,24 +23,24 @@ _BYTE_CLASSES = {
 }
 COUNTS = (
     *_BYTE_CLASSES,
-    *("n_words", "n_short_words", "n_distinct_words", "n_top_word", "n_repeat_words"),
-    *("n_lines", "n_dup_lines"),
+    *("n_words", "n_short_words", "n_distinct_words", "n_top_word", "n_echoes", "n_repeat_words"),
+    *("n_dup_lines", "line_chars", "dup_line_chars"),
 )
 
 
 def text_counts(text: Column | str = "text") -> Column:
     """A struct of ``COUNTS``, all 0 for a null or blank text.
 
-    ``n_top_word`` is how often the commonest word occurs. ``n_repeat_words`` counts the words inside any run of eight
-    that occurs twice or more. Lines end at a line feed and count only if they hold a word; ``n_dup_lines`` counts
-    those that equal an earlier one.
+    ``n_top_word`` is how often the commonest word occurs, and ``n_echoes`` how often a word equals the one before.
+    ``n_repeat_words`` counts the words inside any run of eight that occurs twice or more. Lines end at a line feed and
+    count only if they hold a word; ``n_dup_lines`` counts those that equal an earlier one.
     """
     return text_column(_count, f"struct<{', '.join(f'{name}: bigint' for name in COUNTS)}>", text)
 
 
 def shares(counts: Column) -> dict[str, Column]:
     """The counts as proportions between 0 and 1. Padding each whole keeps very short texts from looking extreme."""
-    chars, words, lines = counts["word_chars"] + 50, counts["n_words"] + 10, counts["n_lines"] + 10
+    chars, words = counts["word_chars"] + 50, counts["n_words"] + 10
     return {
         "symbols": counts["n_symbols"] / chars,
         "punctuation": counts["n_punctuation"] / chars,
@@ -49,8 +49,9 @@ def shares(counts: Column) -> dict[str, Column]:
         "word_starts": words / chars,
         "short_words": (counts["n_short_words"] + 4) / words,
         "top_word": counts["n_top_word"] / words,
+        "echoes": counts["n_echoes"] / words,
         "repeat_words": counts["n_repeat_words"] / words,
-        "dup_lines": counts["n_dup_lines"] / lines,
+        "dup_lines": counts["dup_line_chars"] / (counts["line_chars"] + 500),
     }
 
 
@@ -77,6 +78,7 @@ def _count_words(texts: pa.Array) -> dict[str, np.ndarray]:
         "n_short_words": words.totals((pc.utf8_length(vocabulary).to_numpy() <= SHORT_WORD)[words.values]),
         "n_distinct_words": np.bincount(distinct >> 32, minlength=len(words)),
         "n_top_word": top_uses,
+        "n_echoes": words.totals(np.diff(own_words, prepend=-1) == 0),
         "n_repeat_words": _count_repeated(Ragged(scramble(own_words.astype(np.uint64) + np.uint64(1)), words.offsets)),
     }
 
@@ -96,5 +98,10 @@ def _count_repeated(words: Ragged) -> np.ndarray:
 def _count_lines(texts: pa.Array) -> dict[str, np.ndarray]:
     lines, spellings = numbered_parts(pc.split_pattern(texts, "\n"))
     lines = lines.where((pc.binary_length(pc.ascii_trim_whitespace(spellings)).to_numpy() > 0)[lines.values])
-    distinct = np.bincount(np.unique(lines.owners() << 32 | lines.values) >> 32, minlength=len(lines))
-    return {"n_lines": lines.sizes(), "n_dup_lines": lines.sizes() - distinct}
+    chars, again = pc.utf8_length(spellings).to_numpy()[lines.values], np.ones(len(lines.values), bool)
+    again[np.unique(lines.owners() << 32 | lines.values, return_index=True)[1]] = False
+    return {
+        "n_dup_lines": lines.totals(again),
+        "line_chars": lines.totals(chars),
+        "dup_line_chars": lines.totals(chars * again),
+    }
