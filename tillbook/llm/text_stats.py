@@ -6,7 +6,6 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column
-from pyspark.sql import functions as F
 
 from tillbook.llm.text import Ragged, numbered_parts, scramble, split_words, text_column, window_hashes
 
