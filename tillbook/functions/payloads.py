@@ -3,18 +3,24 @@
 ``from_json`` alone does neither: it ignores whatever follows the first value, and one value of the wrong shape
 can cost it the fields around it. Reading takes three steps, each meant for a column of its own, so that a
 well-formed body is parsed exactly once: ``attempt``, ``repair`` and ``unwrap``.
+
+A body is parsed as the middle of an array of three, between two seals that carry its hash. No body holds its own
+hash, so both seals end up around a single element only if the body is exactly one complete value.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BooleanType, DataType, StringType, StructField, StructType, VariantType
+from pyspark.sql.types import ArrayType, DataType, LongType, StringType, StructField, StructType, VariantType
 
 _OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "flawed"}
+_SEAL = "body_seal"
 
 
 def attempt(body: Column, shape: StructType) -> Column:
     """Parse ``body`` on the assumption that it has the declared shape."""
-    return F.from_json(_wrap(body), _wrapper(shape).add("flawed", StringType()), _OPTIONS)
+    seal = F.concat(F.lit(f'{{"{_SEAL}":'), F.xxhash64(body).cast("string"), F.lit("}"))
+    sealed = F.concat(F.lit('{"parts":['), seal, F.lit(","), body, F.lit(","), seal, F.lit("]}"))
+    return F.from_json(sealed, _wrapper(shape).add("flawed", StringType()), _OPTIONS)
 
 
 def repair(attempted: Column, shape: StructType) -> Column:
@@ -25,18 +31,31 @@ def repair(attempted: Column, shape: StructType) -> Column:
     return F.when(attempted["flawed"].isNull(), attempted).otherwise(reparsed)
 
 
-def unwrap(repaired: Column) -> Column:
+def unwrap(repaired: Column, body: Column) -> Column:
     """The body as a struct, or null if it was not exactly one complete JSON object."""
-    return F.when(repaired["closed"] & (F.size(repaired["body"]) == 1), F.get(repaired["body"], 0))
+    opening, middle, closing = (F.get(repaired["parts"], place) for place in range(3))
+    sealed = (opening[_SEAL] == closing[_SEAL]) & (closing[_SEAL] == F.xxhash64(body))
+    return F.when(sealed & (F.size(repaired["parts"]) == 3), middle.dropFields(_SEAL))
+
+
+def text_of(value: Column) -> Column:
+    """A variant that is a string, or a number, as text. Objects, arrays and booleans give null."""
+    return F.when(~F.schema_of_variant(value).rlike("^(OBJECT|ARRAY|BOOLEAN)"), value.try_cast("string"))
+
+
+def raw_elements(body: Column, array: str) -> Column:
+    """The JSON of each element of a body's array, with all its fields in their order, less the white space."""
 
+    def as_json(written: Column, value: Column) -> Column:
+        unquoted = F.schema_of_variant(value) == "STRING"
+        return F.when(unquoted, F.to_json(value)).otherwise(F.coalesce(written, F.lit("null")))
 
-def _wrap(body: Column) -> Column:
-    """The parser reaches ``closed`` only if nothing is missing from the body and nothing trails it."""
-    return F.concat(F.lit('{"body":['), body, F.lit('],"closed":true}'))
+    written, values = (F.from_json(body, f"{array} array<{kind}>", _OPTIONS)[array] for kind in ("string", "variant"))
+    return F.zip_with(written, F.coalesce(values, F.array()), as_json)
 
 
 def _wrapper(shape: StructType) -> StructType:
-    return StructType([StructField("body", ArrayType(shape)), StructField("closed", BooleanType())])
+    return StructType([StructField("parts", ArrayType(StructType([*shape, StructField(_SEAL, LongType())])))])
 
 
 def _with_open_leaves(shape: DataType) -> DataType:

@@ -8,7 +8,7 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, LongType, StringType, StructType
+from pyspark.sql.types import ArrayType, DataType, LongType, StringType, StructType, VariantType
 
 from tillbook.functions import identifiers, money, payloads, times
 
@@ -23,13 +23,13 @@ class Encoding:
     decode: Callable[[Column], Column] = lambda value: value
 
 
-TEXT = Encoding(StringType())
+TEXT = Encoding(VariantType(), payloads.text_of)
 INTEGER = Encoding(LongType())
 MONEY_TEXT = Encoding(StringType(), money.from_decimal_text)
 ISO_TIME = Encoding(StringType(), times.from_iso_text)
 EPOCH_SECONDS = Encoding(LongType(), times.from_epoch_seconds)
 DATE_TEXT = Encoding(StringType(), times.from_date_text)
-WAYBILL = Encoding(StringType(), identifiers.waybill)
+WAYBILL = Encoding(VariantType(), lambda value: identifiers.waybill(payloads.text_of(value)))
 
 
 @dataclass(frozen=True)
@@ -86,7 +86,7 @@ def parse_bodies(rows: DataFrame, kind_column: str, shapes: Mapping[str, StructT
         name = _PARSED.format(kind)
         attempts[name] = F.when(F.col(kind_column) == kind, payloads.attempt(F.col("body"), shape))
         repairs[name] = payloads.repair(F.col(name), shape)
-        objects[name] = payloads.unwrap(F.col(name))
+        objects[name] = payloads.unwrap(F.col(name), F.col("body"))
     return rows.withColumns(attempts).withColumns(repairs).withColumns(objects)
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
-from tillbook.functions import money
+from tillbook.functions import money, payloads
 from tillbook.operators.relational import with_computed_once
 from tillbook.sources import layouts
 from tillbook.sources.layouts import Field, Layout, parse_bodies, parsed
@@ -51,13 +51,14 @@ def with_verdicts(pages: DataFrame) -> DataFrame:
     return _parse(pages, unread).select(*pages.columns, "reason")
 
 
-def screen(pages: DataFrame, names: Collection[str] = tuple(RESOURCES)) -> DataFrame:
+def screen(pages: DataFrame, names: Collection[str] = tuple(RESOURCES), *, evidence: bool = False) -> DataFrame:
     """One row per record of a good page, and one with a null ``pos`` per empty or bad page.
 
     Each row has a ``reason``, null unless the page is bad or the record unusable, and its typed record in a column
     named after its resource. Pages of resources outside ``names`` are bad. Split with ``usable`` and ``rejected``.
+    With ``evidence``, an unusable record has its own JSON as its ``body``, for which its page is parsed again.
     """
-    return _screen(pages, {name: RESOURCES[name] for name in names})
+    return _screen(pages, {name: RESOURCES[name] for name in names}, evidence)
 
 
 def usable(screened: DataFrame, *names: str) -> DataFrame:
@@ -69,7 +70,7 @@ def usable(screened: DataFrame, *names: str) -> DataFrame:
 
 
 def rejected(screened: DataFrame) -> DataFrame:
-    """Bad pages with their whole body, and unusable records with the declared fields that they had."""
+    """Bad pages with their whole body, and unusable records with the evidence that was kept of them."""
     return screened.where(F.col("reason").isNotNull()).select(*_ENVELOPE, "pos", "reason", "body")
 
 
@@ -124,8 +125,8 @@ def amounts(pages: DataFrame) -> DataFrame:
     return sent.distinct().withColumn("amount_minor", minor).withColumnRenamed("raw", "raw_amount")
 
 
-def _screen(pages: DataFrame, resources: Mapping[str, Resource]) -> DataFrame:
-    elements = _split(pages, resources)
+def _screen(pages: DataFrame, resources: Mapping[str, Resource], evidence: bool = False) -> DataFrame:
+    elements = _split(pages, resources, evidence)
     sent = {name: F.col("element")[name] for name in resources}
     decoded = with_computed_once(
         elements, {name: F.when(sent[name].isNotNull(), resources[name].layout.decode(sent[name])) for name in sent}
@@ -136,10 +137,10 @@ def _screen(pages: DataFrame, resources: Mapping[str, Resource]) -> DataFrame:
     }
     is_page = F.col("pos").isNull()
     judged = decoded.withColumn("reason", F.when(is_page, F.col("reason")).otherwise(_by_resource(flaws)))
-    evidence = F.when(is_page, F.col("body")).when(
-        F.col("reason").isNotNull(), F.coalesce(*[F.to_json(record) for record in sent.values()])
-    )
-    return judged.select(*_ENVELOPE, "pos", "reason", evidence.alias("body"), *resources)
+    body = F.when(is_page, F.col("body"))
+    if evidence:
+        body = body.when(F.col("reason").isNotNull(), F.col("element.raw"))
+    return judged.select(*_ENVELOPE, "pos", "reason", body.alias("body"), *resources)
 
 
 def _parse(pages: DataFrame, resources: Mapping[str, Resource]) -> DataFrame:
@@ -157,18 +158,28 @@ def _parse(pages: DataFrame, resources: Mapping[str, Resource]) -> DataFrame:
     return parse_bodies(pages, "resource", shapes).withColumn("reason", reason)
 
 
-def _split(pages: DataFrame, resources: Mapping[str, Resource]) -> DataFrame:
+def _split(pages: DataFrame, resources: Mapping[str, Resource], evidence: bool) -> DataFrame:
     """Give each record of a good page a row, in ``element`` under the name of the resource.
 
     All of a page's arrays but one are empty, so zipping them lets one generator serve every resource.
     """
     is_good = F.col("reason").isNull()
     arrays = [F.coalesce(parsed(name)[each.array], F.array()).alias(name) for name, each in resources.items()]
+    if evidence:
+        raw = [_raw_if_needed(parsed(name)[each.array], each) for name, each in resources.items()]
+        arrays.append(F.coalesce(*raw, F.array()).alias("raw"))
     trimmed = _parse(pages, resources).withColumns(
         {"body": F.when(~is_good, F.col("body")), "elements": F.when(is_good, F.arrays_zip(*arrays))}
     )
     return trimmed.select(*_ENVELOPE, "reason", "body", F.posexplode_outer("elements").alias("pos", "element"))
 
 
+def _raw_if_needed(elements: Column, resource: Resource) -> Column:
+    """The JSON of a page's elements if any of them is unusable."""
+    layout = resource.layout
+    flawed = F.exists(elements, lambda sent: sent.isNull() | layout.rejection(layout.decode(sent)).isNotNull())
+    return F.when(flawed, payloads.raw_elements(F.col("body"), resource.array))
+
+
 def _by_resource(choices: Mapping[str, Column]) -> Column:
     return F.coalesce(*[F.when(F.col("resource") == name, choice) for name, choice in choices.items()])
