@@ -1,128 +1,158 @@
 """The sales that each ad campaign caused, with delayed effects.
 
 Orders do not name a campaign, so the effect is read from how a store's daily sales move with its spend. A day's
-spend keeps working for two weeks, fading geometrically (an adstock). Sales are a weekday pattern, a trend, and each
-campaign's working spend times its return. Campaigns' returns scatter about their store's, so a short or small
-campaign stays close to the store's return and a large one speaks for itself.
+spend keeps working for two weeks, fading geometrically (an adstock). Sales are each campaign's working spend times
+its return, on top of a weekday pattern and a trend that are fitted anew for every eight weeks. Campaigns' returns
+scatter about their store's, and stores' about that of the whole group. So a small campaign stays close to its store,
+a young store close to the group, and a large one speaks for itself.
 
-A store may have any number of campaigns, but the fit needs only the sums of their day-by-day products (the dual form
-of ridge regression). Spark adds those up over all campaigns, and each store's fit is then no larger than its calendar.
+This is a ridge regression, which is solved by conjugate gradients without ever forming a matrix. Each step adds up
+the spend once by campaign and once by day, for all stores together. The calendar bounds every window.
 
-This is observational. Spend that is raised because sales are expected to rise gets credit that it has not earned.
+It is observational. Spend that is raised because sales are expected to rise gets credit that it has not earned.
 """
 
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillbook.functions.aggregates import or_zero, total
+from tillbook.functions.aggregates import or_zero, ratio, total
+from tillbook.operators.calendar import fill_gaps
 from tillbook.operators.finance import ad_facts, per_day, sales_facts
 from tillbook.operators.relational import join_small
-from tillbook.runtime import materialize, send_with_tasks
-
-send_with_tasks(__name__)
+from tillbook.runtime import materialize
 
 EFFECT_DAYS = 14
+SEASON_DAYS = 56
 
-# The candidates among which each store's likelihood chooses: the share of the effect left after a day, and the
-# variance that campaigns' differences add to daily sales, in multiples of the noise.
-_CARRYOVERS = (0.0, 0.2, 0.4, 0.6, 0.8)
-_SCATTERS = (0.0, 0.01, 0.03, 0.1, 0.3, 1.0, 3.0, 10.0, 100.0, 1000.0)
-_MIN_DAYS = 21
+# The shares of the effect left after a day, among which each store's fit chooses. Without evidence it is the first.
+_CARRYOVERS = (0.4, 0.2, 0.6, 0.0, 0.8)
+# A store's noise is taken as if one more day had missed its mean sales by this share, so that few days prove little.
+_PRIOR_NOISE = 0.3
+_TOLERANCE = 1e-3
+_STORE_DAY = ["store_id", "day"]
 
-_STORE_FIT = ("store_roas", "store_roas_error", "daily_carryover")
-_FIT_SCHEMA = f"store_id string, day int, weight double, {', '.join(f'{name} double' for name in _STORE_FIT)}"
 
-
-def campaign_attribution(orders: DataFrame, ad_spend: DataFrame, stores: DataFrame, fit_days: int = 730) -> DataFrame:
+def campaign_attribution(
+    orders: DataFrame, ad_spend: DataFrame, stores: DataFrame, store_spread: float = 2.0, campaign_spread: float = 1.0
+) -> DataFrame:
     """Each campaign's spend, attributed sales and return on spend, with the store-level fit that they rest on.
 
-    Returns are learnt from a store's last ``fit_days``; older campaigns get the store's return. The estimates are
-    null for a store whose history is too short, or whose spend too steady, to tell anything.
+    All days count. The spreads are the standard deviations of the returns of stores about the group's, and of
+    campaigns about their store's. Estimates are null only if no store's spend varies beyond its weekly pattern.
     """
-    day = F.unix_date("business_date")
-    age = F.max(day).over(Window.partitionBy("store_id")) - day
-    days = per_day(sales_facts(orders, stores), ad_facts(ad_spend)).withColumns({"day": day, "age": age})
-    spent = ad_spend.select("store_id", "campaign_id", F.unix_date("spend_date").alias("day"), "spend_minor")
-    by_store = days.where(F.col("age") < fit_days).groupBy("store_id").cogroup(_day_products(spent).groupBy("store_id"))
-    fits = materialize(by_store.applyInPandas(_fit_store, _FIT_SCHEMA))
+    day = F.unix_date("spend_date").alias("day")
+    spent = materialize(ad_spend.groupBy("campaign_id", "store_id", day).agg(total("spend_minor").alias("spend_minor")))
+    days = materialize(_fit_stores(per_day(sales_facts(orders, stores), ad_facts(ad_spend))))
+
+    fits = days.select("store_id", "carryover", "xx", "xy", "noise").dropDuplicates(["store_id"])
+    doubt = store_spread**2 * F.col("xx") + F.col("noise")
+    group_roas = fits.where(F.col("xx") >= 1).agg(F.sum(F.col("xy") / doubt) / F.sum(F.col("xx") / doubt)).first()[0]
+    weights = _solve(days, spent, group_roas or 0.0, store_spread**2, campaign_spread**2)
 
     spend = F.col("spend_minor")
     campaigns = (
-        join_small(spent, fits, ["store_id", "day"])
+        join_small(spent, weights, _STORE_DAY)
         .groupBy("campaign_id", "store_id")
-        .agg(total(spend).alias("spend_minor"), F.sum(spend * F.col("weight")).alias("own_effect"))
+        .agg(total(spend).alias("spend_minor"), F.sum(spend * F.col("weight")).alias("pull"))
     )
-    roas = F.col("store_roas") + F.greatest(or_zero("own_effect"), -F.col("store_roas"))
-    return join_small(campaigns, fits.select("store_id", *_STORE_FIT).distinct(), ["store_id"]).select(
+    store_pulls = weights.groupBy("store_id").agg(F.sum(F.col("ad_spend_minor") * F.col("weight")).alias("store_pull"))
+    store_roas = F.lit(group_roas) + store_spread**2 * F.col("store_pull")
+    roas = _not_negative(store_roas + campaign_spread**2 * F.col("pull"))
+    return join_small(campaigns, fits.join(store_pulls, "store_id"), ["store_id"]).select(
         "store_id",
         "campaign_id",
         "spend_minor",
         (roas * spend).alias("attributed_sales_minor"),
         F.when(spend != 0, roas).alias("roas"),
-        *_STORE_FIT,
+        _not_negative(store_roas).alias("store_roas"),
+        (store_spread * F.sqrt(F.col("noise") / doubt)).alias("store_roas_error"),
+        F.col("carryover").alias("daily_carryover"),
+    )
+
+
+def _fit_stores(daily: DataFrame) -> DataFrame:
+    """Each store's days under its best ``carryover``, from regressing sales ``y`` on all its working spend ``x``.
+
+    Quiet days count between a season's first and last active day, so a stray date brings no empty years with it.
+    """
+    day, store = F.unix_date("business_date"), Window.partitionBy("store_id")
+    season = F.floor((day - F.min(day).over(store)) / SEASON_DAYS)
+    dated = daily.select("store_id", season.alias("season"), day.alias("day"), "sales_minor", "ad_spend_minor")
+    filled = fill_gaps(dated, ["store_id", "season"], "day").fillna(0)
+    options = filled.select("*", F.posexplode(F.lit(list(_CARRYOVERS))).alias("preference", "carryover"))
+    options = options.withColumns({"x": _faded("ad_spend_minor"), "y": F.col("sales_minor").cast("double")})
+
+    x, y, xx, xy = map(F.col, ["x", "y", "xx", "xy"])
+    option = Window.partitionBy("store_id", "carryover")
+    summed = _beyond_pattern(options, "x", "y").withColumns(
+        {"xx": F.sum(x * x).over(option), "xy": F.sum(x * y).over(option)}
     )
+    explained = F.when((xx >= 1) & (xy > 0), xy * xy / xx).otherwise(0.0)
+    prior = (_PRIOR_NOISE * F.avg("sales_minor").over(option)) ** 2 + F.avg("ad_spend_minor").over(option) ** 2 + 1
+    noise = (F.sum(y * y).over(option) - explained + prior) / (F.sum("freedom").over(option) + 1)
+    place = F.dense_rank().over(store.orderBy(explained.desc(), "preference"))
+    return summed.withColumns({"noise": noise, "place": place}).where(F.col("place") == 1)
 
 
-def _day_products(spent: DataFrame) -> DataFrame:
-    """For each store and two days, the sum over its campaigns of the one day's spend times the other's."""
-    # A campaign has one entry per day and account, so the calendar bounds its list.
-    campaigns = spent.groupBy("campaign_id", "store_id").agg(F.collect_list(F.struct("day", "spend_minor")).alias("of"))
-    partial = campaigns.select("store_id", "of.day", "of.spend_minor").mapInPandas(
-        _multiply_days, "store_id string, day int, other_day int, product double"
+def _solve(days: DataFrame, spent: DataFrame, group_roas: float, store_variance: float, variance: float) -> DataFrame:
+    """Per store and day, the ``weight``: how far a unit spent then moves a return, per unit of its prior variance.
+
+    This is the dual form of the regression. Its unknowns are a number per day, whatever the number of campaigns.
+    """
+    store, campaign = Window.partitionBy("store_id"), Window.partitionBy("campaign_id", "store_id")
+    residual, direction, size, weight = map(F.col, ["residual", "direction", "size", "weight"])
+    spend, all_spend = F.col("spend_minor"), F.col("ad_spend_minor")
+    unexplained = F.col("y") - group_roas * F.col("x")
+    state = days.withColumns({"solution": F.lit(0.0), "residual": unexplained, "direction": unexplained})
+    state = state.withColumns({"size": F.sum(residual**2).over(store), "weight": _faded("direction", ahead=True)})
+    state = materialize(state.withColumn("goal", _TOLERANCE**2 * size))
+
+    while not state.where(size > F.col("goal")).isEmpty():
+        pulls = join_small(spent, state.select(*_STORE_DAY, weight), _STORE_DAY)
+        pulls = pulls.withColumn("pull", F.sum(spend * weight).over(campaign))
+        by_day = pulls.groupBy(_STORE_DAY).agg(F.sum(spend * F.col("pull")).alias("own"))
+        moved = variance * or_zero("own") + store_variance * all_spend * F.sum(all_spend * weight).over(store)
+        echoed = state.join(by_day, _STORE_DAY, "left").withColumn("echo", moved).withColumn("echo", _faded("echo"))
+
+        response = F.col("echo") + F.col("noise") * direction
+        step, new_size = F.col("step"), F.sum(residual**2).over(store)
+        state = materialize(
+            _beyond_pattern(echoed, "echo")
+            .withColumn("step", or_zero(ratio(size, F.sum(direction * response).over(store))))
+            .withColumns({"solution": F.col("solution") + step * direction, "residual": residual - step * response})
+            .withColumns({"direction": residual + or_zero(ratio(new_size, size)) * direction, "size": new_size})
+            .withColumn("weight", _faded("direction", ahead=True))
+            .select(state.columns)
+        )
+    return materialize(state.select(*_STORE_DAY, all_spend, _faded("solution", ahead=True).alias("weight")))
+
+
+def _faded(column: str, ahead: bool = False) -> Column:
+    """What a day gets from the two weeks up to it, or with ``ahead`` from those that its own spend still works on."""
+    carryover, days = F.col("carryover"), Window.partitionBy("store_id", "carryover").orderBy("day")
+    reach = days.rangeBetween(0, EFFECT_DAYS - 1) if ahead else days.rangeBetween(1 - EFFECT_DAYS, 0)
+    weighted = F.aggregate(
+        F.collect_list(F.struct("day", column)).over(reach),
+        F.lit(0.0),
+        lambda so_far, other: so_far + other[column] * carryover ** F.abs(other["day"] - F.col("day")),
     )
-    return partial.groupBy("day", "other_day", "store_id").agg(F.sum("product").alias("product"))
-
-
-def _multiply_days(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
-        for store_id, campaigns in batch.groupby("store_id"):
-            days, columns = np.unique(np.concatenate(campaigns["day"].tolist()), return_inverse=True)
-            rows = np.repeat(np.arange(len(campaigns)), campaigns["day"].map(len))
-            spend = np.zeros((len(campaigns), len(days)))
-            np.add.at(spend, (rows, columns), np.concatenate(campaigns["spend_minor"].tolist()))
-            products = spend.T @ spend
-            one, other = np.nonzero(products)
-            yield pd.DataFrame(
-                {"store_id": store_id, "day": days[one], "other_day": days[other], "product": products[one, other]}
-            )
-
-
-def _fit_store(days: pd.DataFrame, products: pd.DataFrame) -> pd.DataFrame:
-    """One row per day. Its ``weight`` is how far a unit spent on that day moves its campaign's return."""
-    calendar = np.arange(days["day"].min(), days["day"].max() + 1)
-    fit = pd.DataFrame({"store_id": days["store_id"].iloc[0], "day": calendar})
-    daily = days.set_index("day")[["sales_minor", "ad_spend_minor"]].reindex(calendar, fill_value=0)
-    table = products.pivot(index="day", columns="other_day", values="product").reindex(index=calendar, columns=calendar)
-    candidates = _candidate_fits(*daily.to_numpy(float).T, np.nan_to_num(table.to_numpy(float)))
-    _, *best = min(candidates, key=lambda candidate: candidate[0], default=[np.nan] * (2 + len(_STORE_FIT)))
-    return fit.assign(**dict(zip(("weight", *_STORE_FIT), best)))
-
-
-def _candidate_fits(sales: np.ndarray, spend: np.ndarray, products: np.ndarray) -> Iterator[tuple]:
-    """For each carryover and scatter: the restricted deviance, the day weights and the values of ``_STORE_FIT``."""
-    if len(sales) < _MIN_DAYS:
-        return
-    index = np.arange(len(sales))
-    pattern = np.column_stack([index[:, None] % 7 == np.arange(7), index])
-    beyond_pattern = np.linalg.qr(pattern, mode="complete").Q[:, pattern.shape[1] :].T
-    lag = index[:, None] - index
-
-    for carryover in _CARRYOVERS:
-        fading = np.where((lag >= 0) & (lag < EFFECT_DAYS), carryover ** np.abs(lag), 0)
-        effect = beyond_pattern @ fading / fading[-1].sum()
-        strengths, axes = np.linalg.eigh(effect @ products @ effect.T)
-        x, y = axes.T @ (effect @ spend), axes.T @ (beyond_pattern @ sales)
-        if x @ x < 1:
-            continue
-        for scatter in np.array(_SCATTERS) / strengths.mean():
-            trust = 1 / (1 + scatter * strengths.clip(0))
-            roas = max((trust * x) @ y / ((trust * x) @ x), 0.0)
-            residual = y - roas * x
-            noise = max(np.mean(trust * residual**2), 1.0)
-            weights = scatter * effect.T @ (axes @ (trust * residual))
-            deviance = len(y) * np.log(noise) - np.log(trust).sum()
-            yield deviance, weights, roas, np.sqrt(noise / ((trust * x) @ x)), carryover
+    return weighted * (1 - carryover) / (1 - carryover**EFFECT_DAYS)
+
+
+def _beyond_pattern(days: DataFrame, *columns: str) -> DataFrame:
+    """Take each season's weekday means and trend out of ``columns``. ``freedom`` is what that leaves of a day."""
+    season = Window.partitionBy("store_id", "carryover", "season")
+    weekday = Window.partitionBy("store_id", "carryover", "season", F.pmod("day", F.lit(7)))
+    centred = days.withColumn("drift", F.col("day")).withColumns(
+        {
+            **{name: F.col(name) - F.avg(name).over(weekday) for name in (*columns, "drift")},
+            "freedom": 1 - 1 / F.count("*").over(weekday),
+        }
+    )
+    drift = F.col("drift")
+    slopes = {name: ratio(F.sum(drift * F.col(name)).over(season), F.sum(drift**2).over(season)) for name in columns}
+    return centred.withColumns({name: F.col(name) - drift * or_zero(slope) for name, slope in slopes.items()})
+
+
+def _not_negative(value: Column) -> Column:
+    return F.when(value < 0, 0.0).otherwise(value)

@@ -1,13 +1,11 @@
-"""Customer segments by recency, frequency and spend.
-
-One pass sums the customers up on a fine grid of fixed size. k-means then runs on the weighted cells, which makes
-many restarts affordable where each iteration would otherwise be another pass over all customers.
-"""
+"""Customer segments by recency, frequency and spend, from k-means over all customers."""
 
 from datetime import datetime
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.times import DAY, micros_between
@@ -17,36 +15,20 @@ from tillbook.runtime import materialize
 
 TRAITS = ("recency_days", "orders", "sales_minor")
 
-# Cells are a fifth of a standard deviation wide and the outermost take all beyond them: at most 61 ** 3 cells.
-_CELLS_PER_DEVIATION = 5
-_OUTERMOST_CELL = 30
-_RESTARTS = 12
-_MAX_ITERATIONS = 100
-
 
 def customer_segments(orders: DataFrame, as_of: datetime, segments: int = 5) -> DataFrame:
     """Each customer's ``TRAITS`` at ``as_of`` and segment. Segments are numbered by rising spend."""
     recency = (micros_between("last_order_at", F.lit(as_of)) / DAY).alias("recency_days")
     totals = customer_totals(orders.where(F.col("created_at") < as_of))
     customers = materialize(totals.select("store_id", "customer_id", recency, "orders", "sales_minor"))
-    points = _standardized(customers)
-
-    axes = [F.col(f"z_{trait}") for trait in TRAITS]
-    limit = F.lit(_OUTERMOST_CELL)
-    cell = F.array(*[F.greatest(-limit, F.least(limit, F.floor(axis * _CELLS_PER_DEVIATION))) for axis in axes])
-    summed = points.groupBy(cell.alias("cell")).agg(F.count("*"), *[F.avg(axis) for axis in axes])
-    cells = np.array([row[1:] for row in sorted(summed.collect())]).reshape(-1, 1 + len(axes))
-    centres = weighted_kmeans(cells[:, 1:], cells[:, 0], segments) if len(cells) else np.zeros((1, len(axes)))
-    return points.select(*customers.columns, _nearest(axes, centres[np.argsort(centres[:, -1])]).alias("segment"))
-
+    if customers.isEmpty():
+        return customers.withColumn("segment", F.lit(0))
 
-def weighted_kmeans(points: np.ndarray, weights: np.ndarray, count: int) -> np.ndarray:
-    """The best centres of several runs of Lloyd's algorithm from k-means++ starts. The result is repeatable."""
-    if len(points) <= count:
-        return points
-    random = np.random.default_rng(0)
-    runs = [_settle(points, weights, _spread_start(points, weights, count, random)) for _ in range(_RESTARTS)]
-    return min(runs, key=lambda centres: weights @ _distances(points, centres).min(axis=1))
+    point = array_to_vector(F.array(*[f"z_{trait}" for trait in TRAITS])).alias("features")
+    points = materialize(_standardized(customers).select(*customers.columns, point))
+    model = KMeans(k=segments, maxIter=100, tol=0.005, seed=0).fit(points)
+    numbers = np.array(model.clusterCenters())[:, -1].argsort().argsort().tolist()
+    return model.transform(points).select(*customers.columns, F.lit(numbers)[F.col("prediction")].alias("segment"))
 
 
 def _standardized(customers: DataFrame) -> DataFrame:
@@ -61,37 +43,3 @@ def _standardized(customers: DataFrame) -> DataFrame:
         for trait, log in logs.items()
     }
     return join_small(customers, scales, ["store_id"], "inner").withColumns(scores)
-
-
-def _nearest(axes: list[Column], centres: np.ndarray) -> Column:
-    def distance(centre: list[float]) -> Column:
-        return sum(((axis - value) ** 2 for axis, value in zip(axes, centre)), F.lit(0.0))
-
-    options = [
-        F.struct(distance(centre).alias("distance"), F.lit(number).alias("number"))
-        for number, centre in enumerate(centres.tolist())
-    ]
-    return F.array_min(F.array(*options))["number"]
-
-
-def _spread_start(points: np.ndarray, weights: np.ndarray, count: int, random: np.random.Generator) -> np.ndarray:
-    chosen, odds = [], weights
-    for _ in range(count):
-        chosen.append(random.choice(len(points), p=odds / odds.sum()))
-        odds = weights * _distances(points, points[chosen]).min(axis=1)
-    return points[chosen]
-
-
-def _settle(points: np.ndarray, weights: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    for _ in range(_MAX_ITERATIONS):
-        shares = weights * (_distances(points, centres).argmin(axis=1) == np.arange(len(centres))[:, None])
-        mass = shares.sum(axis=1, keepdims=True)
-        moved = np.where(mass > 0, shares @ points / np.maximum(mass, 1), centres)
-        if np.allclose(moved, centres):
-            break
-        centres = moved
-    return centres
-
-
-def _distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    return ((points[:, None, :] - centres[None, :, :]) ** 2).sum(axis=2)

@@ -9,9 +9,11 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.functions.times import HOUR
+from tillbook.functions.times import HOUR, MINUTE
+from tillbook.operators.quantiles import exact_percentiles
 from tillbook.operators.relational import join_small
 from tillbook.operators.tracking import shipment_status
+from tillbook.runtime import materialize
 from tillbook.sources.table import TableSpec
 
 MODEL = TableSpec(
@@ -23,10 +25,6 @@ MODEL = TableSpec(
 
 _ALL_PARCELS = "all"
 
-# Times are counted in quarter hours, up to a year, which bounds what each lane's percentile has to remember.
-_STEPS_PER_HOUR = 4
-_MAX_STEPS = 366 * 24 * _STEPS_PER_HOUR
-
 
 def train(
     shipments: DataFrame, scans: DataFrame, cut: datetime, kept_share: float = 0.9, min_parcels: int = 20
@@ -34,19 +32,11 @@ def train(
     """The rows of ``MODEL``, from the parcels first delivered before ``cut``."""
     deliveries = scans.where((F.col("status") == "delivered") & (F.col("event_ts") < cut))
     timed = shipment_status(shipments, deliveries).where(F.col("transit").isNotNull())
-    steps = F.least(F.round(F.col("transit") / HOUR * _STEPS_PER_HOUR), F.lit(_MAX_STEPS)).alias("steps")
-    histogram = timed.groupBy("shipping_partner", "dest_zone", steps).count()
-
-    quantiles = F.percentile("steps", [0.5, kept_share], F.col("count"))
-    lanes = (
-        histogram.withColumn("lane", F.explode(F.array(*_lanes(), F.lit(_ALL_PARCELS))))
-        .groupBy("lane")
-        .agg(
-            F.sum("count").alias("parcels"),
-            (quantiles[0] / _STEPS_PER_HOUR).alias("predicted_hours"),
-            (quantiles[1] / _STEPS_PER_HOUR).alias("promised_hours"),
-        )
-    )
+    known = materialize(timed.select("shipping_partner", "dest_zone", "transit"))
+    by_lane = known.select("transit", F.explode(F.array(*_lanes(), F.lit(_ALL_PARCELS))).alias("lane"))
+    fractions = {"predicted_hours": 0.5, "promised_hours": kept_share}
+    hours = exact_percentiles(by_lane, ["lane"], "transit", fractions, bucket=15 * MINUTE, unit=HOUR)
+    lanes = by_lane.groupBy("lane").agg(F.count("*").alias("parcels")).join(hours, "lane")
     return lanes.where((F.col("parcels") >= min_parcels) | (F.col("lane") == _ALL_PARCELS))
 
 
