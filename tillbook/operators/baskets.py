@@ -17,6 +17,7 @@ from tillbook.runtime import materialize
 
 PAIR_KEY = ("product_a", "product_b", "store_id")
 STRIP_PRODUCTS = 32
+BASKETS_PER_PROBE = 256
 
 
 def products_bought_together(orders: DataFrame, min_orders: int = 2, long_above: int = 256) -> DataFrame:
@@ -34,10 +35,7 @@ def products_bought_together(orders: DataFrame, min_orders: int = 2, long_above:
     if not long.isEmpty():
         pairs = _add_long_baskets(materialize(pairs), long, min_orders)
 
-    pairs = pairs.where(F.col("orders_both") >= min_orders)
-    for side in ("a", "b"):
-        named = frequent.withColumnsRenamed({"product_id": f"product_{side}", "orders": f"orders_{side}"})
-        pairs = lookup(pairs, named, [f"product_{side}", "store_id"], "inner")
+    pairs = _with_orders_of_both(pairs.where(F.col("orders_both") >= min_orders), frequent)
     per_store = baskets.groupBy("store_id").agg(F.count("*").alias("baskets"))
     lift = F.col("orders_both") / F.col("orders_a") * F.col("baskets") / F.col("orders_b")
     return join_small(pairs, per_store, ["store_id"], "inner").select(
@@ -64,9 +62,37 @@ def _count_together(items: DataFrame) -> DataFrame:
 
 def _add_long_baskets(in_short: DataFrame, long: DataFrame, min_orders: int) -> DataFrame:
     """A pair that both ways find gets its full count in long baskets from each, so only one of the two is added."""
-    holding_a, holding_b = (long.withColumnRenamed("product_id", name) for name in ("product_a", "product_b"))
-    half_held = in_short.join(holding_a, ["product_a", "store_id"])
-    probed = half_held.join(holding_b, ["product_b", *ORDER_KEY], "left_semi").groupBy(*PAIR_KEY).count()
-    shared = _count_together(lookup(long, _frequent_products(long, min_orders), PRODUCT_KEY, "left_semi"))
-    counts = stack([in_short, probed, shared.withColumnRenamed("orders_both", "count")])
+    held = materialize(_frequent_products(long, 1))
+    shared = _count_together(lookup(long, held.where(F.col("orders") >= min_orders), PRODUCT_KEY, "left_semi"))
+    counts = stack([in_short, _probe(in_short, long, held), shared.withColumnRenamed("orders_both", "count")])
     return counts.groupBy(*PAIR_KEY).agg((or_zero(F.max("orders_both")) + or_zero(F.max("count"))).alias("orders_both"))
+
+
+def _probe(pairs: DataFrame, long: DataFrame, held: DataFrame) -> DataFrame:
+    """Count each pair in the long baskets. It visits those that hold its rarer product, a bounded share per task."""
+    shares = F.ceil(F.col("orders") / BASKETS_PER_PROBE)
+    a_is_rarer = F.col("orders_a") <= F.col("orders_b")
+    probes = (
+        _with_orders_of_both(pairs, held)
+        .select(
+            *PAIR_KEY,
+            F.when(a_is_rarer, F.col("product_a")).otherwise(F.col("product_b")).alias("product_id"),
+            F.when(a_is_rarer, F.col("product_b")).otherwise(F.col("product_a")).alias("other"),
+            F.least("orders_a", "orders_b").alias("orders"),
+        )
+        .withColumn("share", F.explode(F.sequence(F.lit(0), shares - 1)))
+    )
+    holders = lookup(long, held, PRODUCT_KEY, "inner").select(
+        *ORDER_KEY, "product_id", F.pmod(F.xxhash64("order_id"), shares).alias("share")
+    )
+    half_held = probes.join(holders, [*PRODUCT_KEY, "share"])
+    others = long.withColumnRenamed("product_id", "other")
+    return half_held.join(others, ["other", *ORDER_KEY], "left_semi").groupBy(*PAIR_KEY).count()
+
+
+def _with_orders_of_both(pairs: DataFrame, products: DataFrame) -> DataFrame:
+    """The pairs of two listed products, with the ``orders_a`` and ``orders_b`` that hold each."""
+    for side in ("a", "b"):
+        named = products.withColumnsRenamed({"product_id": f"product_{side}", "orders": f"orders_{side}"})
+        pairs = lookup(pairs, named, [f"product_{side}", "store_id"], "inner")
+    return pairs

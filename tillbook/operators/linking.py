@@ -41,7 +41,7 @@ def fill_order_ids(records: DataFrame, orders: DataFrame) -> DataFrame:
 
     An id that is present stays, even if no such order exists, and a reference that several orders share fills nothing.
     """
-    references = orders.groupBy("order_ref", "store_id").agg(
+    references = orders.groupBy(F.col("order_ref").alias("wanted_ref"), "store_id").agg(
         F.count("*").alias("matches"), F.min("order_id").alias("matched_id")
     )
     outcome = (
@@ -51,5 +51,6 @@ def fill_order_ids(records: DataFrame, orders: DataFrame) -> DataFrame:
         .otherwise("unmatched")
     )
     order_id = F.coalesce("order_id", F.when(F.col("matches") == 1, F.col("matched_id")))
-    matched = lookup(records, references, ["order_ref", "store_id"])
-    return matched.withColumns({"outcome": outcome, "order_id": order_id}).drop("matches", "matched_id")
+    asking = records.withColumn("wanted_ref", F.when(F.col("order_id").isNull(), F.col("order_ref")))
+    matched = lookup(asking, references, ["wanted_ref", "store_id"])
+    return matched.withColumns({"outcome": outcome, "order_id": order_id}).drop("wanted_ref", "matches", "matched_id")

@@ -3,19 +3,24 @@
 The rule is greedy: of all candidate pairs, take the closest in time whose two sides are still free, and repeat.
 No pair is ever listed, though. Along one amount's timeline the closest free pair is always an order directly
 followed by a capture, so the rule is that of matching brackets, with orders opening and captures closing. A running
-depth finds each capture's partner. That partner depends only on what happened within the longest allowed gap, so
-the timeline is cut into blocks of that length, each read together with the block before it.
+depth finds each capture's partner. A popular price makes a long timeline, so it is sorted in short slices, which are
+shifted by the totals of those before them.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillbook.functions.times import HOUR, SECOND, period_number
+from tillbook.functions.aggregates import or_zero
+from tillbook.functions.times import HOUR, SECOND
 from tillbook.operators.linking import link_to_orders
 from tillbook.operators.relational import sharing_key, stack
 from tillbook.operators.state import ORDER_KEY, live
 from tillbook.runtime import materialize
 
+_TIMELINE = ("amount_minor", "store_id")
+# What can happen at an instant, in this order. A capture's reach begins as long before it as the gap may be.
+_REACH, _ORDER, _CAPTURE = range(3)
+
 
 def match_orphan_payments(orders: DataFrame, captures: DataFrame, max_gap_hours: int = 48) -> DataFrame:
     """One row per orphan capture, with its number of candidate orders and the unpaid live order it gets, if any."""
@@ -25,43 +30,56 @@ def match_orphan_payments(orders: DataFrame, captures: DataFrame, max_gap_hours:
     return match_nearest(unpaid, orphans, max_gap_hours * HOUR)
 
 
-def match_nearest(orders: DataFrame, captures: DataFrame, max_gap: int) -> DataFrame:
+def match_nearest(orders: DataFrame, captures: DataFrame, max_gap: int, slice_length: int = HOUR) -> DataFrame:
     """Match captures one to one with earlier orders of the same amount, at most ``max_gap`` microseconds apart.
 
-    Equal gaps go to the lower payment id, then to the lower order id.
+    Equal gaps go to the lower payment id, then to the lower order id. ``slice_length`` affects only the cost.
     """
-    opening = orders.select(
-        "store_id", "order_id", F.col("total_minor").alias("amount_minor"), F.col("created_at").alias("event_ts")
-    )
-    closing = captures.select("store_id", "payment_id", "amount_minor", "event_ts")
-    home = period_number("event_ts", max_gap)
-    timeline = stack([sharing_key(opening, closing, ["amount_minor", "store_id"]), closing]).select(
-        "*", F.unix_micros("event_ts").alias("at"), F.explode(F.array(home, home + 1)).alias("block")
+    role, at = F.col("role"), F.col("at")
+    sequence = [at, role, F.col("payment_id"), F.desc("order_id")]
+    timeline = materialize(_timeline(orders, captures, max_gap).withColumn("slice", F.floor(at / slice_length)))
+
+    steps = {"opened": (role == _ORDER).cast("int"), "closed": (role == _CAPTURE).cast("int")}
+    earlier = Window.partitionBy(*_TIMELINE).orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
+    totals = timeline.groupBy(*_TIMELINE, "slice").agg(*[F.sum(step).alias(name) for name, step in steps.items()])
+    offsets = totals.withColumns({name: F.sum(name).over(earlier) for name in steps})
+    so_far = Window.partitionBy(*_TIMELINE, "slice").orderBy(*sequence).rowsBetween(Window.unboundedPreceding, 0)
+    counted = timeline.join(offsets, [*_TIMELINE, "slice"], "left").withColumns(
+        {name: or_zero(name) + F.sum(step).over(so_far) for name, step in steps.items()}
     )
+    levelled = counted.withColumn("level", F.when(role != _REACH, F.col("opened") - F.col("closed") + steps["closed"]))
 
-    is_order = F.col("payment_id").isNull()
-    block = Window.partitionBy("amount_minor", "block", "store_id")
-    sequence = [F.asc("at"), F.asc_nulls_first("payment_id"), F.desc("order_id")]
-    so_far = block.orderBy(*sequence).rowsBetween(Window.unboundedPreceding, 0)
-    depth = F.sum(F.when(is_order, 1).otherwise(-1)).over(so_far)
+    # On each level orders and captures alternate, so a capture's predecessor there is its opening bracket. Only the
+    # first and the last row of a level in a slice can have their partner outside it, and only those meet in one task.
+    in_slice = Window.partitionBy(*_TIMELINE, "slice", "level").orderBy(*sequence)
+    neighbour = F.when(role == _ORDER, F.lead(at).over(in_slice)).when(role == _CAPTURE, F.lag(at).over(in_slice))
+    grouped = levelled.withColumn("slice", F.when(neighbour.otherwise(at).isNotNull(), F.col("slice")))
+    on_level = Window.partitionBy(*_TIMELINE, "slice", "level").orderBy(*sequence)
+    gap = at - F.lag(at).over(on_level)
+    in_reach = (role == _CAPTURE) & (gap <= max_gap) & (F.lag(role).over(on_level) == _ORDER)
+    paired = grouped.withColumns(
+        {"partner": F.when(in_reach, F.lag("order_id").over(on_level)), "gap": F.when(in_reach, gap)}
+    )
+    return (
+        paired.where(role != _ORDER)
+        .groupBy("store_id", "payment_id", "amount_minor")
+        .agg(
+            (F.max("opened") - F.min("opened")).alias("candidates"),
+            F.max("partner").alias("order_id"),
+            (F.max("gap") / SECOND).alias("gap_seconds"),
+        )
+    )
 
-    def orders_until(offset: int) -> Column:
-        return F.count("order_id").over(block.orderBy("at").rangeBetween(Window.unboundedPreceding, offset))
 
-    levelled = timeline.withColumns(
-        {"level": depth + (~is_order).cast("int"), "candidates": orders_until(0) - orders_until(-max_gap - 1)}
-    )
-    # On each level orders and captures alternate, so a capture's predecessor there is its opening bracket.
-    on_level = Window.partitionBy("amount_minor", "block", "store_id", "level").orderBy(*sequence)
-    paired = levelled.withColumns(
-        {"partner": F.lag("order_id").over(on_level), "gap": F.col("at") - F.lag("at").over(on_level)}
+def _timeline(orders: DataFrame, captures: DataFrame, max_gap: int) -> DataFrame:
+    closing = captures.select(*_TIMELINE, "payment_id", F.unix_micros("event_ts").alias("at"))
+    opening = orders.select(
+        "store_id", "order_id", F.col("total_minor").alias("amount_minor"), F.unix_micros("created_at").alias("at")
     )
-    in_reach = F.col("gap") <= max_gap
-    return paired.where(~is_order & (F.col("block") == home)).select(
-        "store_id",
-        "payment_id",
-        "amount_minor",
-        "candidates",
-        F.when(in_reach, F.col("partner")).alias("order_id"),
-        F.when(in_reach, F.col("gap") / SECOND).alias("gap_seconds"),
+    return stack(
+        [
+            sharing_key(opening, closing, _TIMELINE).withColumn("role", F.lit(_ORDER)),
+            closing.withColumn("role", F.lit(_CAPTURE)),
+            closing.withColumns({"role": F.lit(_REACH), "at": F.col("at") - max_gap}),
+        ]
     )

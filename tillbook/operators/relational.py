@@ -2,6 +2,7 @@
 
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -25,10 +26,13 @@ def lookup(rows: DataFrame, unique: DataFrame, key: Sequence[str], how: str = "l
     """Join ``rows``, in which a key may be hot, to a frame with one row per key.
 
     Adaptive execution splits a hot partition only if both sides come straight from a shuffle, which a side just
-    grouped by the same key does not. Joining on the key's hash as well gives that side a shuffle of its own.
+    grouped by the same key does not. Joining on the key's hash as well gives that side a shuffle of its own. Rows
+    with a null in their key match nothing wherever they go, so they stay spread as they were.
     """
-    hashed = F.xxhash64(*key)
-    return rows.withColumn("_hash", hashed).join(unique.withColumn("_hash", hashed), ["_hash", *key], how).drop("_hash")
+    hashed = routed = F.xxhash64(*key)
+    if how in ("left", "left_anti"):
+        routed = F.when(reduce(or_, map(F.isnull, key)), F.spark_partition_id()).otherwise(hashed)
+    return rows.withColumn("_hash", routed).join(unique.withColumn("_hash", hashed), ["_hash", *key], how).drop("_hash")
 
 
 def join_small(rows: DataFrame, small: DataFrame, key: Sequence[str], how: str = "left") -> DataFrame:
@@ -48,6 +52,21 @@ def sharing_key(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataF
     return lookup(rows, others.select(*key).distinct(), key, "left_semi")
 
 
+def with_keys_of(rows: DataFrame, some: DataFrame, key: Sequence[str]) -> DataFrame:
+    """As ``sharing_key``, where ``some`` is cheap to read twice and ``rows`` is a long history.
+
+    Ids mostly rise with time, so the range of the leading column lets the scan skip files. If the keys prove small
+    enough to broadcast, the history is not shuffled at all.
+    """
+    keys = some.select(*key)
+    measured = keys.agg(F.min(key[0]), F.max(key[0]), F.sum(F.octet_length(F.to_json(F.struct("*"))))).toArrow()
+    lowest, highest, size = (column[0].as_py() for column in measured.columns)
+    in_range = rows.where(F.col(key[0]).between(lowest, highest))
+    if (size or 0) > BROADCAST_LIMIT_BYTES:
+        return sharing_key(in_range, keys, key)
+    return in_range.join(F.broadcast(keys), list(key), "left_semi")
+
+
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, by column name. A column that a frame lacks is null in its rows."""
     return reduce(lambda above, below: above.unionByName(below, allowMissingColumns=True), frames)
