@@ -10,7 +10,7 @@ from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime, timedelta, timezone
 from random import Random
 
-from tests.samples import CODES, NEW_SHOP, OTHER_SHOP, SHOP, UNREGISTERED, delivery, page
+from tests.samples import CODES, NEW_SHOP, OTHER_SHOP, SHOP, UNREGISTERED, delivery, page, sign
 
 _ANCHORS = [
     datetime(2024, 1, 20, 18, 30, tzinfo=UTC),
@@ -33,7 +33,7 @@ def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
     """The rows of all history and landed tables."""
     draw = _Draw(seed)
     event = ("store_id", "event_id", "received_at")
-    return {
+    tables = {
         "order_events": draw.rows(600, draw.order_event, event),
         "fulfillment_events": draw.rows(250, draw.fulfillment_event, event),
         "gateway_events": draw.rows(900, draw.gateway_event, event),
@@ -45,7 +45,12 @@ def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
         "feed_health_log": draw.rows(400, draw.feed_run, ("run_id",)),
         "webhook_inbox": draw.rows(900, draw.delivery, ("delivery_id",)),
         "api_pages": draw.rows(300, draw.page, ("page_id",)),
+        "cod_remittances": draw.rows(200, draw.remittance, ("line_id",)),
     }
+    tables["webhook_inbox"] += draw.rows(150, draw.formerly_signed_delivery, ("delivery_id",))
+    tables["api_pages"] += draw.rows(80, draw.error_page, ("page_id",))
+    tables["feed_health_log"] += draw.rows(60, draw.refused_run, ("run_id",))
+    return tables
 
 
 class _Draw(Random):
@@ -179,6 +184,32 @@ class _Draw(Random):
             "message": self.maybe("timeout", "refused"),
         }
 
+    def refused_run(self) -> dict:
+        return {**self.feed_run(), "run_id": -self.randrange(1, 10**6), "message": "401: Token Rejected"}
+
+    def remittance(self) -> dict:
+        return {
+            "line_id": self.randrange(10**6),
+            "store_id": self.store(),
+            "shipping_partner": self.choice(["velocity", "itl"]),
+            "awb": self.waybill(),
+            "collected_minor": self.amount(),
+            "fee_minor": self.maybe(0, 30),
+            "remitted_at": self.instant(),
+            "fetched_at": self.instant(),
+        }
+
+    def formerly_signed_delivery(self) -> dict:
+        row = self.delivery()
+        ids = {"delivery_id": -1 - row["delivery_id"], "event_id": self.maybe(f"e{self.randrange(50, 70)}")}
+        return {**row, **ids, "signature": sign("dummy-old", row["body"] or "")}
+
+    def error_page(self) -> dict:
+        row = self.page()
+        error = self.choice(["token rejected", "ACCESS TOKEN NOT MATCH", "Rate limit hit", "timed out", "oops"])
+        answer = {"http_status": self.maybe(200, 200, 400, 401, 403, 408, 429), "body": json.dumps({"error": error})}
+        return {**row, **answer, "page_id": -1 - row["page_id"]}
+
     def iso(self) -> object:
         zone = timezone(timedelta(minutes=self.choice([0, 330, -240])))
         good = self.instant().astimezone(zone).isoformat().replace("+00:00", "Z")

@@ -52,6 +52,8 @@ def _plain(result: DataFrame | pa.Table) -> pa.Table:
     def common(kind: pa.DataType) -> pa.DataType:
         if pa.types.is_timestamp(kind):
             return pa.timestamp("us", "UTC")
+        if pa.types.is_list(kind):
+            return pa.list_(kind.value_type)
         return pa.string() if pa.types.is_large_string(kind) or pa.types.is_string_view(kind) else kind
 
     return table.cast(pa.schema([(field.name, common(field.type)) for field in table.schema]))

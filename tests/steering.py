@@ -17,7 +17,7 @@ def stopped_before_publishing(spec: TableSpec) -> Iterator[None]:
     rename = Location.rename
 
     def fail_for_table(source: Location, target: Location) -> None:
-        if f"/{spec.name}/load=" in target.path:
+        if f"/{spec.name}/era=" in target.path:
             raise OSError("stopped on purpose")
         rename(source, target)
 

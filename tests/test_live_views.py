@@ -1,12 +1,27 @@
 """Live views end in the same state whatever the batches, the arrival order and the restarts. Payloads are made up."""
 
+import shutil
 from random import Random
 
 import pytest
 
 from tests.awkward import awkward_tables
 from tests.comparison import assert_same, expected, rows_of
-from tests.samples import OTHER_SHOP, SHOP, UNREGISTERED, at, delivery, feed_run, order_body, order_event, payment_body
+from tests.metering import metered
+from tests.samples import (
+    OTHER_SHOP,
+    SHOP,
+    TICK,
+    UNREGISTERED,
+    Sample,
+    at,
+    delivery,
+    feed_run,
+    gateway_event,
+    order_body,
+    order_event,
+    payment_body,
+)
 from tests.steering import stopped_before_publishing, wait_until
 from tillbook.jobs import run_log, webhook_loader
 from tillbook.sources import catalog
@@ -71,11 +86,61 @@ def test_a_view_started_before_the_first_load_sees_that_load(sample):
     assert rows_of(sales_windows.read(sample.warehouse), "store_id", "sales_minor") == [(SHOP, 10_000)]
 
 
-def test_silence_alerts_follow_the_runs_that_jobs_log(sample):
-    sample.land("feed_health_log", [feed_run(0)])
+@pytest.mark.parametrize("files_per_batch", [None, 1])
+def test_the_runs_that_jobs_log_move_the_clock_but_never_overtake_the_history(sample, files_per_batch):
+    for hour in range(4):
+        sample.land("feed_health_log", [feed_run(hour)])
     run_log.record(sample.warehouse, run_log.new_run(), feeds_of_all_stores=["ads"])
-    silence_alerts.start(sample.warehouse).awaitTermination()
-    assert rows_of(silence_alerts.read(sample.warehouse), "feed", "alert_at") == [("orders", at(2))]
+    silence_alerts.start(sample.warehouse, Intake(files_per_batch=files_per_batch)).awaitTermination()
+    raised = sample.warehouse.table(silence_alerts.SILENCES).changes()
+    assert rows_of(raised, "feed", "last_ok_at", "alert_at") == [("orders", at(3), at(5))]
+
+
+def test_a_view_misses_nothing_that_expired_while_it_was_stopped(sample):
+    orders = sample.warehouse.table(catalog.ORDERS)
+    for order_id in (1, 2):
+        orders.upsert(sample.rows(orders.spec, [order_event(order_id, landed_id=order_id)]))
+        orders.compact()
+        for path in orders.superseded_loads():
+            shutil.rmtree(path)
+        sales_windows.start(sample.warehouse).awaitTermination()
+        assert rows_of(sales_windows.read(sample.warehouse), "orders") == [(order_id,)]
+        assert sample.warehouse.log("order_events").count() == order_id
+
+
+def test_only_a_new_or_an_earlier_delivery_is_stored(sample):
+    for hours in (5, 6, 7, 4):
+        sample.land("webhook_inbox", [delivery("orders/create", {}, event_id="e", received_at=at(hours))] * 2)
+    dedup.start(sample.warehouse, Intake(files_per_batch=1)).awaitTermination()
+    assert rows_of(sample.warehouse.table(dedup.FIRST_DELIVERIES).changes(), "received_at") == [(at(4),), (at(5),)]
+    assert rows_of(dedup.read(sample.warehouse), "received_at") == [(at(4),)]
+
+
+@pytest.mark.parametrize("name", VIEWS)
+def test_a_small_batch_costs_about_the_same_on_ten_times_the_history(spark, tmp_path, name):
+    view, inputs, _ = VIEWS[name]
+
+    def land(sample: Sample, numbers: range) -> None:
+        keys = [(number, f"{Random(number).getrandbits(48):x}") for number in numbers]
+        rows = {
+            "order_events": (order_event(number, number / 10, created_at=at(number / 10)) for number, _ in keys),
+            "gateway_events": (gateway_event(key, number / 10, order_id=number) for number, key in keys),
+            "webhook_inbox": (delivery("orders/create", "{}", event_id=key) for _, key in keys),
+        }
+        for table in inputs:
+            sample.land(table, rows[table])
+
+    def cost(history: int) -> tuple[int, int]:
+        sample = Sample(spark, tmp_path / f"{history} rows")
+        land(sample, range(0, 2 * history, 2))
+        view.start(sample.warehouse).awaitTermination()
+        land(sample, range(0, 2 * history, history // 50 + 1))
+        with metered(spark, tmp_path / f"log-{history}") as tasks:
+            view.start(sample.warehouse).awaitTermination()
+        return sum(task.rows_scanned for task in tasks), sum(task.rows_sent for task in tasks)
+
+    for small, large in zip(cost(5_000), cost(50_000)):
+        assert 0 < large <= 1.5 * small
 
 
 def test_a_lost_checkpoint_doubles_nothing(sample, tmp_path):
@@ -92,7 +157,7 @@ def test_a_silence_is_reported_once_and_as_soon_as_its_deadline_has_passed(sampl
         return rows_of(sample.warehouse.table(silence_alerts.SILENCES).changes(), "last_ok_at", "alert_at")
 
     assert alerts_after(feed_run(0), feed_run(2, "error", store_id=OTHER_SHOP)) == []
-    assert alerts_after(feed_run(2), feed_run(4.001, "error", store_id=UNREGISTERED)) == [(at(2), at(4))]
+    assert alerts_after(feed_run(2), feed_run(4 + TICK, "error", store_id=UNREGISTERED)) == [(at(2), at(4))]
     assert alerts_after(feed_run(50, "error"), feed_run(51)) == [(at(2), at(4))]
 
 

@@ -49,7 +49,7 @@ def test_an_order_travels_from_its_webhook_to_the_finance_report(spark, sample):
         (SHOP, "orders", "ok", 1),
         (OTHER_SHOP, "orders", "error", 0),
     ]
-    assert [folder.name for folder in sample.tables.glob("orders/load=*/store_id=*")] == [f"store_id={SHOP}"]
+    assert [folder.name for folder in sample.tables.glob("orders/**/load=*/store_id=*")] == [f"store_id={SHOP}"]
     written = [str(pq.ParquetFile(file).read().to_pylist()) for file in sample.tables.rglob("part-*.parquet")]
     assert not any(secret_of(SHOP, "orders") in text for text in written)
 

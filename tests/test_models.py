@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.comparison import assert_same, rows_of, run_sql
-from tests.samples import OTHER_SHOP, SHOP, START, at, gateway_event, order_event, shipment
+from tests.samples import OTHER_SHOP, SHOP, START, at, gateway_event, order_event, refund, scan, shipment
 from tillbook import Warehouse
 from tillbook.models import forecast, repeat_purchase, return_risk, transit_time
 from tillbook.operators.finance import daily_sales
@@ -141,8 +141,16 @@ def test_parcel_models_score_without_anything_to_learn_from(spark, sample):
     assert rows_of(predictions.transit_time_model(spark, sample.path), "predicted_hours", "promised_hours") == [(0, 0)]
 
 
-def test_attribution_recovers_planted_returns_and_their_delay(spark, sample):
-    random, days, returns = Random(4), 240, {"strong": 5.0, "fair": 3.0, "weak": 1.0}
+def test_transit_times_are_learnt_however_long_they_are(spark, sample):
+    sample.land("shipments", [shipment("slow"), shipment("new", 20_000)])
+    sample.land("tracking_scans", [scan("slow", "DL", 12_000.1)])
+    predicted = predictions.transit_time_model(spark, sample.path, cut=at(15_000))
+    assert rows_of(predicted, "predicted_hours") == [(pytest.approx(12_000.1),)]
+
+
+@pytest.mark.parametrize(("days", "stray_days"), [(240, []), (120, [900]), (1_095, [])])
+def test_attribution_recovers_planted_returns_and_their_delay(spark, sample, days, stray_days):
+    random, returns = Random(4), {"strong": 5.0, "fair": 3.0, "weak": 1.0}
     spend = {name: [random.choice([0, 0, random.randrange(20_000)]) for _ in range(days)] for name in returns}
     fading = 0.6 ** np.arange(14) / (0.6 ** np.arange(14)).sum()
     caused = sum(roas * np.convolve(spend[name], fading)[:days] for name, roas in returns.items())
@@ -151,16 +159,18 @@ def test_attribution_recovers_planted_returns_and_their_delay(spark, sample):
         "order_events",
         [order_event(day, created_at=at(24 * day), total_minor=int(organic[day] + caused[day])) for day in range(days)],
     )
+    sample.land("order_events", [order_event(day, created_at=at(24 * day)) for day in stray_days])
     pulled = {"store_id": SHOP, "ad_account_id": "act_1", "fetched_at": START}
     snapshots = [
         {**pulled, "campaign_id": name, "spend_date": at(24 * day).date(), "spend_minor": amount}
         for name, amounts in spend.items()
         for day, amount in enumerate(amounts)
     ]
-    sample.land("ad_snapshots", [*snapshots, {**snapshots[0], "store_id": OTHER_SHOP, "campaign_id": "too new"}])
+    one_day_old = {**snapshots[0], "store_id": OTHER_SHOP, "campaign_id": "new", "spend_minor": 500}
+    sample.land("ad_snapshots", [*snapshots, one_day_old])
 
     found = {row.campaign_id: row for row in predictions.campaign_attribution(spark, sample.path).collect()}
-    assert found.pop("too new").attributed_sales_minor is None
+    assert found.pop("new").roas == pytest.approx(found["fair"].store_roas, abs=0.4)
     assert {row.daily_carryover for row in found.values()} == {0.6}
     assert {name: row.roas for name, row in found.items()} == pytest.approx(returns, abs=0.4)
     assert sum(row.attributed_sales_minor for row in found.values()) == pytest.approx(caused.sum(), rel=0.1)
@@ -182,6 +192,22 @@ def test_steady_trade_gives_a_steady_cash_forecast(spark, sample):
     ]
 
 
+def test_unshipped_orders_and_returning_parcels_move_the_cash_forecast(spark, sample):
+    """An order a day ships two days later at 5.00. Of two parcels sent back, one was refunded after three days."""
+    steady = [order_event(day, created_at=at(-24 * day)) for day in range(1, 45)]
+    backlog = [order_event(100 + number, created_at=at(-24)) for number in range(4)]
+    cancelled = order_event(200, created_at=at(-24), cancelled_at=at(-23))
+    sample.land("order_events", [*steady, *backlog, cancelled, order_event(300, created_at=at(1))])
+    sample.land("shipments", [shipment(f"W{day}", -24 * (day - 2), order_id=day) for day in range(3, 45)])
+    sample.land("tracking_scans", [scan("W40", "RT", -24 * 30), scan("W41", "RT", -24 * 30), scan("W9", "RT", -24)])
+    prepaid = [gateway_event(f"p{day}", -24 * day, order_id=day) for day in (9, 40, 41)]
+    sample.land("gateway_events", [*prepaid, {**refund("r", "p40", 10_000), "event_ts": at(-24 * 27)}])
+
+    result = predictions.cash_flow_forecast(spark, sample.path, first=START.date(), days=3)
+    costs = [row[1:] for row in rows_of(result, "business_date", "freight_minor", "refunds_minor")]
+    assert costs == [pytest.approx(day) for day in [(500, 0), (2_500, 0), (500, 5_000)]]
+
+
 @pytest.fixture(scope="module")
 def april_payouts(spark, large_dir) -> pd.DataFrame:
     """Per store and day: the payouts forecast, those really paid, and those paid four weeks earlier."""

@@ -1,7 +1,9 @@
 """Properties of the physical plans that decide whether a job holds up on a cluster."""
 
+import json
 import re
 from collections.abc import Iterator
+from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -9,13 +11,20 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tests.metering import metered
 from tests.samples import SHOP, START
 from tillbook import Warehouse, runtime
-from tillbook.jobs import dashboard
+from tillbook.functions.times import HOUR
+from tillbook.jobs import dashboard, period_export, restatement
+from tillbook.operators.baskets import products_bought_together
+from tillbook.operators.linking import link_to_orders
+from tillbook.operators.matching import match_nearest
 from tillbook.operators.relational import join_small, lookup
-from tillbook.plans import finance, ingestion, reconciliation
+from tillbook.plans import finance, ingestion, products, reconciliation
 from tillbook.sources import catalog
 
+MARCH = (date(2024, 3, 1), date(2024, 3, 31))
+
 
 def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
@@ -68,11 +77,66 @@ def test_bodies_are_parsed_in_the_jvm_and_not_again_for_each_filter(cluster_like
 def test_the_dashboard_reads_only_the_active_stores_folders(cluster_like, awkward_dir, tmp_path):
     warehouse = Warehouse(cluster_like, awkward_dir, tmp_path)
     warehouse.table(catalog.ORDERS).compact()
-    plan = plan_of(dashboard.serve(warehouse, SHOP, None, START.date(), START.date()))
+    plan = plan_of(dashboard.serve(warehouse, SHOP, None, *MARCH))
     scans = [line for line in plan.splitlines() if "FileScan" in line]
-    (own_folders,) = [scan for scan in scans if str(tmp_path) in scan]
-    assert re.search(rf"PartitionFilters: \[[^]]*= {SHOP}", own_folders)
-    assert all(f"EqualTo(store_id,{SHOP})" in scan for scan in scans if scan is not own_folders)
+    own_folders = [scan for scan in scans if str(tmp_path) in scan]
+    assert own_folders and all(re.search(rf"PartitionFilters: \[[^]]*= {SHOP}", scan) for scan in own_folders)
+    assert all(f"EqualTo(store_id,{SHOP})" in scan for scan in scans if scan not in own_folders)
+
+
+@pytest.mark.parametrize("job", ["dashboard", "export", "stock cover", "restatement"])
+def test_period_reports_find_their_orders_by_a_time_filter_at_the_scan(cluster_like, awkward_dir, tmp_path, job):
+    warehouse = Warehouse(cluster_like, awkward_dir, tmp_path / "tables")
+    run = {
+        "dashboard": lambda: dashboard.serve(warehouse, SHOP, None, *MARCH).collect(),
+        "export": lambda: period_export.run(warehouse, *MARCH),
+        "stock cover": lambda: products.stock_cover(cluster_like, awkward_dir).collect(),
+        "restatement": lambda: restatement.refresh(warehouse, START),
+    }[job]
+    with metered(cluster_like, tmp_path / "log"):
+        run()
+    events = map(json.loads, (tmp_path / "log" / "block").read_text().splitlines())
+    plans = [event.get("physicalPlanDescription", "") for event in events]
+    folding = [plan for plan in plans if "WindowGroupLimit" in plan and "order_events" in plan]
+    assert folding and all("GreaterThanOrEqual(created_at" in plan and "LeftSemi" in plan for plan in folding)
+
+
+@pytest.mark.parametrize("query", [reconciliation.reconcile_payments, reconciliation.order_ledger])
+def test_reconciliations_fold_the_orders_once_beforehand(cluster_like, awkward_dir, query):
+    assert "order_events" not in plan_of(query(cluster_like, awkward_dir))
+
+
+@pytest.mark.parametrize("hot", ["price", "null reference", "product"])
+def test_no_task_holds_most_of_a_stage(cluster_like, tmp_path, hot):
+    """The size from which Spark splits a join's partition is scaled down with the data. It never splits a window."""
+    cluster_like.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "16k")
+    cluster_like.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionFactor", "1.5")
+    cluster_like.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "16k")
+    cluster_like.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    number, is_hot = F.col("id"), F.col("id") % 3 == 0
+    items = F.when(number % 2 == 0, F.array(number % 997 + 1)).otherwise(F.array(-number, -number - 1, number % 997))
+    rows = cluster_like.range(0, 30_000, 1, 32).withColumns(
+        {
+            "store_id": F.lit(SHOP),
+            "order_id": number,
+            "order_ref": F.when(~is_hot, number.cast("string")),
+            "payment_id": number.cast("string"),
+            **dict.fromkeys(["total_minor", "amount_minor"], F.when(is_hot, 0).otherwise(number)),
+            **dict.fromkeys(["created_at", "event_ts"], F.timestamp_seconds(number * 5)),
+            "cancelled_at": F.lit(None).cast("timestamp"),
+            "line_items": F.transform(F.array_append(items, 0), lambda item: F.struct(item.alias("product_id"))),
+        }
+    )
+    run = {
+        "price": lambda: match_nearest(rows, rows, 48 * HOUR),
+        "null reference": lambda: link_to_orders(rows.withColumn("order_id", F.nullif(number, number)), rows),
+        "product": lambda: products_bought_together(rows, long_above=2),
+    }[hot]
+    with metered(cluster_like, tmp_path / "log") as tasks:
+        run().write.format("noop").mode("append").save()
+    stages = [[task.rows_received for task in tasks if task.stage == stage] for stage in {task.stage for task in tasks}]
+    large = [received for received in stages if sum(received) >= 10_000]
+    assert large and all(max(received) < 0.27 * sum(received) for received in large)
 
 
 def test_a_lookup_lets_spark_split_a_hot_key(cluster_like):

@@ -1,5 +1,7 @@
 """Tables: upserts, replays, replacement, compaction and what a reader sees meanwhile."""
 
+import shutil
+from dataclasses import replace
 from functools import partial
 from pathlib import Path
 
@@ -10,9 +12,11 @@ from pyspark.sql import functions as F
 from tests.comparison import assert_same, rows_of
 from tests.samples import frame
 from tillbook import Warehouse
+from tillbook.operators.relational import first_per_key
 from tillbook.runtime import run_together
 from tillbook.sources import catalog
 from tillbook.sources.files import Location
+from tillbook.sources.loads import FOLDER_SIZE, Loads, kind_of
 from tillbook.sources.table import Table, TableSpec
 
 NOTES = TableSpec("notes", {"store_id": "string", "id": "bigint", "text": "string"}, ("id", "store_id"))
@@ -91,14 +95,59 @@ def test_upserts_are_bundled_as_they_pile_up(spark, tmp_path, notes, monkeypatch
     upserts = [("a", 2, "first"), ("a", 3, "only"), ("a", 2, "second"), ("a", 4, "old"), ("a", 4, "new")]
     for row in upserts:
         table.upsert(notes(row))
-    assert [name.split("-")[1] for name in table.live_loads()] == ["bundle", "bundle", "delta"]
+    assert list(map(kind_of, table.live_loads())) == ["bundle2", "delta"]
     assert content(table) == [("a", 1, "history"), ("a", 2, "second"), ("a", 3, "only"), ("a", 4, "new")]
+
+
+def test_a_logged_table_keeps_every_upsert_when_superseded_loads_are_removed(spark, tmp_path, notes, monkeypatch):
+    monkeypatch.setattr("tillbook.sources.table.BUNDLE_SIZE", 2)
+    monkeypatch.setattr("tillbook.sources.loads.FOLDER_SIZE", 3)
+    spec = replace(NOTES, fold=lambda rows: first_per_key(rows, NOTES.key, F.desc("text")), logged=True)
+    table = Table(spec, Location(spark, str(tmp_path / "log")))
+    upserts = [("a", number % 2, f"version {number}") for number in range(6)]
+    for row in upserts[:5]:
+        table.upsert(notes(row))
+    table.compact()
+    table.upsert(notes(upserts[5]))
+    for path in table.superseded_loads():
+        shutil.rmtree(path)
+
+    assert sorted(kind_of(path.name) for path in tmp_path.rglob("load=*")) == ["base", "bundle1", "bundle2", "delta"]
+    assert content(table) == upserts[4:]
     assert rows_of(table.changes(), *NOTES.schema) == sorted(upserts)
 
 
+def test_after_a_thousand_upserts_a_write_lists_few_folders(table, monkeypatch):
+    """Only the folders matter here, so they stay empty and are handled without the JVM."""
+
+    def stage_no_rows(self: Table, _rows) -> Location:
+        staged = Loads(self.location).staging()
+        Path(staged.path).mkdir(parents=True)
+        return staged
+
+    def counted_names(folder: Location) -> list[str]:
+        names = sorted(path.name for path in Path(folder.path).glob("*"))
+        listed[folder.path] = len(names)
+        return names
+
+    monkeypatch.setattr(Table, "_stage", stage_no_rows)
+    monkeypatch.setattr(Location, "names", counted_names)
+    monkeypatch.setattr(Location, "read_text", lambda file: Path(file.path).read_text())
+    monkeypatch.setattr(Location, "rename", lambda folder, target: Path(folder.path).rename(target.path))
+    monkeypatch.setattr(Location, "create_folder", lambda folder: Path(folder.path).mkdir(parents=True, exist_ok=True))
+    monkeypatch.setattr("tillbook.sources.table.run_together", lambda _, steps: [step() for step in steps])
+    per_write = []
+    for _ in range(1_000):
+        listed = {}
+        table.upsert(None)
+        per_write.append(sum(listed.values()))
+    assert max(per_write) <= 2.5 * FOLDER_SIZE
+    assert list(map(kind_of, table.live_loads())) == ["bundle2"] * 3 + ["bundle1"] * 14 + ["delta"] * 8
+
+
 def test_a_created_store_is_readable_without_the_library(spark, table):
     table.create_stores(["a/b"])
-    (folder,) = Path(table.location.path).glob("load=*/store_id=*")
+    (folder,) = Path(table.location.path).glob("**/load=*/store_id=*")
     assert spark.read.parquet(str(folder)).dtypes == [("id", "bigint"), ("text", "string")]
     assert content(table) == []
 

@@ -2,10 +2,21 @@
 
 from datetime import date
 
+import pyarrow.parquet as pq
+
 from tests.comparison import assert_same, rows_of
 from tests.samples import OTHER_SHOP, SHOP, at, feed_run, gateway_event, order_event, scan, shipment
 from tests.steering import stopped_before_publishing
-from tillbook.jobs import backfill, migration, period_export, reconciliation, restatement, shipping_metrics, watchdog
+from tillbook.jobs import (
+    backfill,
+    dashboard,
+    migration,
+    period_export,
+    reconciliation,
+    restatement,
+    shipping_metrics,
+    watchdog,
+)
 from tillbook.operators.finance import daily_sales
 from tillbook.operators.registry import active_store
 from tillbook.sources import catalog
@@ -99,6 +110,19 @@ def test_exporting_a_period_again_replaces_that_period_only(sample):
 
     assert rows_of(period_export.read(sample.warehouse, *first_day), "order_id", "currency") == [(3, "USD")]
     assert rows_of(period_export.read(sample.warehouse, *second_day), "order_id", "currency") == [(2, "INR")]
+    period_export.run(sample.warehouse, *second_day)
+    plain = pq.read_table(period_export.folder(sample.warehouse, *second_day).path)
+    assert sorted(plain["order_id"].to_pylist()) == [1, 2]
+
+
+def test_an_order_that_moves_across_a_periods_edge_counts_once_on_its_new_side(sample):
+    moved_out = [order_event(1), order_event(1, 1, topic="orders/updated", created_at=at(24 * 40))]
+    moved_in = [order_event(2, created_at=at(-24 * 40)), order_event(2, 1, topic="orders/updated", total_minor=7)]
+    sample.land("order_events", [*moved_out, *moved_in])
+    captured_before = [gateway_event("early", -24 * 40), gateway_event("early")]
+    sample.land("gateway_events", [*captured_before, gateway_event("p"), gateway_event("p", 24 * 40, fee_minor=3)])
+    shown = dashboard.serve(sample.warehouse, SHOP, None, date(2024, 4, 10), date(2024, 4, 10))
+    assert rows_of(shown, "orders", "sales_minor", "captured_minor", "fees_minor") == [(1, 7, 10_000, 3)]
 
 
 def test_the_watchdog_alerts_once_per_check_time(sample):

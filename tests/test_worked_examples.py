@@ -5,23 +5,10 @@ from datetime import date
 import pytest
 
 from tests.comparison import rows_of
-from tests.samples import OTHER_SHOP, SHOP, START, at, gateway_event, order_event, scan, shipment
+from tests.samples import OTHER_SHOP, SHOP, ad_pull, at, gateway_event, order_event, payout, refund, scan, shipment
 from tillbook.plans import finance, orders, payments, predictions, reconciliation, setup_checks, shipping
 
 
-def refund(refund_id: str, payment_id: str, amount: int) -> dict:
-    return gateway_event(payment_id, 2, topic="refund.created", status=None, refund_id=refund_id, amount_minor=amount)
-
-
-def payout(settlement_id: str, amount: int) -> dict:
-    return gateway_event(None, 3, topic="settlement.processed", settlement_id=settlement_id, amount_minor=amount)
-
-
-def ad_pull(hours: float, amount: int, store: str = SHOP, account: str = "act_1") -> dict:
-    campaign_day = {"store_id": store, "ad_account_id": account, "campaign_id": "c", "spend_date": START.date()}
-    return {**campaign_day, "spend_minor": amount, "fetched_at": at(hours)}
-
-
 def test_nothing_counts_twice_however_often_it_is_reported(spark, sample):
     sample.land("order_events", [order_event(1, total_minor=9_000), *[order_event(1, 1, topic="orders/updated")] * 2])
     sample.land(

@@ -6,17 +6,22 @@ import pkgutil
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
 from importlib import import_module
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook import plans
 from tillbook.jobs import (
     backfill,
+    cash_on_delivery,
     cycle,
     dashboard,
+    live_dashboard,
+    lockouts,
     onboarding,
     period_export,
     reconciliation,
+    replay,
     restatement,
     shipping_metrics,
     sync,
@@ -27,7 +32,7 @@ from tillbook.session import build_session
 from tillbook.sources import catalog
 from tillbook.sources.warehouse import Warehouse
 from tillbook.streaming import daily_finance, dedup, failure_alerts, payment_match, sales_windows, silence_alerts
-from tillbook.streaming.intake import Intake
+from tillbook.streaming.intake import FILES_PER_BATCH, Intake
 
 Options = argparse.Namespace
 Action = Callable[[Warehouse, Options], DataFrame | None]
@@ -57,9 +62,11 @@ GROWING_TABLES = {
         watchdog.ALERTS,
         shipping_metrics.METRICS,
         restatement.SALES_REPORT,
+        *live_dashboard.TABLES,
         *[spec for view in LIVE_VIEWS.values() for spec in view.TABLES],
     )
 }
+REPLACED_TABLES = (*reconciliation.FINDINGS.values(), cash_on_delivery.FINDINGS, lockouts.LOCKOUTS)
 
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
@@ -119,13 +126,16 @@ def _add_loaders(command: Callable[..., argparse.ArgumentParser]) -> None:
     live = command("live", "keep a live view current", _follow)
     live.add_argument("view", choices=LIVE_VIEWS)
     whole = command("cycle", "load, backfill, measure and reconcile everything", lambda w, o: cycle.run(w, _intake(o)))
+    figures = command(
+        "refresh-dashboard", "load everything and keep daily figures", lambda w, o: live_dashboard.run(w, _intake(o))
+    )
 
-    for loader in (webhooks, pulls, live, whole):
+    for loader in (webhooks, pulls, live, whole, figures):
         loader.add_argument("--input", help="folder in which files land (default: DATA)")
         loader.add_argument("--checkpoints", help="folder for checkpoints (default: TABLES/checkpoints)")
-        loader.add_argument("--files-per-batch", type=int, help="take at most this many files at a time")
+        loader.add_argument("--files-per-batch", type=int, default=FILES_PER_BATCH, help="default: %(default)s")
         loader.set_defaults(every=None)
-    for loader in (webhooks, live):
+    for loader in (webhooks, live, figures):
         loader.add_argument("--every", type=int, metavar="SECONDS", help="keep running, and look this often")
 
 
@@ -133,13 +143,20 @@ def _add_table_jobs(command: Callable[..., argparse.ArgumentParser]) -> None:
     command("backfill", "fill missing order ids from order references", lambda w, o: backfill.run(w))
     command("quarantine", "quarantine unloadable deliveries", lambda w, o: webhook_loader.quarantine_all(w))
     command("log-pulls", "log the outcome of every landed pull", lambda w, o: sync.log_pulls(w))
+    command("lockouts", "write and close the alerts for refused tokens", _lockouts)
+    command("superseded", "print the folders that no table needs any more", _superseded)
 
     checks = command("reconcile", "replace the findings of all reconciliations", _reconcile)
     checks.add_argument("--tolerance", type=int, default=0, help="difference in hundredths that still matches")
+    cash = command("reconcile-cod", "replace the findings on cash on delivery", _reconcile_cash)
+    cash.add_argument("--days", type=int, default=cash_on_delivery.DAYS_ALLOWED, help="days that a courier may take")
+    replayed = command("replay", "judge the quarantined deliveries again, and load the genuine ones", _replay)
+    replayed.add_argument("--former-secrets", type=Path, metavar="FILE", help="a file with one secret per line")
     metrics = command("shipping-metrics", "build the shipping metrics", lambda w, o: shipping_metrics.run(w, o.since))
     metrics.add_argument("--since", type=instant, help="replace only the days touched by what was fetched since")
     feeds = command("watchdog", "judge all feeds and write alerts", lambda w, o: watchdog.run(w, o.as_of))
-    feeds.add_argument("--as-of", type=instant, default=datetime.now(UTC), help="time of the check (default: now)")
+    for timed in (feeds, cash):
+        timed.add_argument("--as-of", type=instant, default=datetime.now(UTC), help="time of the check (default: now)")
     stores = command("onboard", "create and fill the tables of new stores", _onboard)
     stores.add_argument("stores", nargs="*", help="default: the registered stores without order history")
     tables = command("compact", "rewrite tables without superseded versions", _compact)
@@ -150,6 +167,7 @@ def _add_reports(command: Callable[..., argparse.ArgumentParser]) -> None:
     shown = command("dashboard", "show one store's daily figures", _dashboard)
     shown.add_argument("--store", help="the requested store")
     shown.add_argument("--saved", help="the store to show if the requested one is not registered")
+    shown.add_argument("--recompute", action="store_true", help="do not use the figures kept by refresh-dashboard")
     exported = command("export", "export a period's orders", lambda w, o: period_export.run(w, o.first, o.last))
     for periodic in (shown, exported):
         periodic.add_argument("--first", type=date.fromisoformat, required=True, help="first business date")
@@ -186,6 +204,29 @@ def _reconcile(warehouse: Warehouse, options: Options) -> DataFrame:
     return reconciliation.summary(warehouse)
 
 
+def _reconcile_cash(warehouse: Warehouse, options: Options) -> DataFrame:
+    cash_on_delivery.run(warehouse, options.as_of, options.days)
+    return cash_on_delivery.read(warehouse)
+
+
+def _lockouts(warehouse: Warehouse, _options: Options) -> DataFrame:
+    lockouts.run(warehouse)
+    return lockouts.read(warehouse)
+
+
+def _replay(warehouse: Warehouse, options: Options) -> DataFrame:
+    """Secrets come from a file, because a command line shows in process lists and in the scheduler's logs."""
+    lines = options.former_secrets.read_text(encoding="utf-8").splitlines() if options.former_secrets else []
+    replay.run(warehouse, [secret for secret in lines if secret])
+    return replay.read(warehouse)
+
+
+def _superseded(warehouse: Warehouse, _options: Options) -> None:
+    for spec in (*GROWING_TABLES.values(), *REPLACED_TABLES):
+        for path in warehouse.table(spec).superseded_loads():
+            print(path)
+
+
 def _onboard(warehouse: Warehouse, options: Options) -> DataFrame:
     store_ids = options.stores or onboarding.new_stores(warehouse)
     onboarding.run(warehouse, store_ids)
@@ -198,7 +239,9 @@ def _compact(warehouse: Warehouse, options: Options) -> None:
 
 
 def _dashboard(warehouse: Warehouse, options: Options) -> DataFrame:
-    return dashboard.serve(warehouse, options.store, options.saved, options.first, options.last).sort("business_date")
+    is_kept = not options.recompute and warehouse.table(live_dashboard.DAYS).live_loads()
+    serve = live_dashboard.serve if is_kept else dashboard.serve
+    return serve(warehouse, options.store, options.saved, options.first, options.last).sort("business_date")
 
 
 def _settable(query: Callable[..., DataFrame]) -> dict[str, type]:

@@ -1,13 +1,14 @@
-"""Export the orders of an accounting period, in a folder per store."""
+"""Export the orders of an accounting period as plain Parquet, in a folder per store, for other tools to read."""
 
+import uuid
 from datetime import date
 
 from pyspark.sql import DataFrame
 
 from tillbook.operators.calendar import filter_period
 from tillbook.operators.registry import with_currency
-from tillbook.operators.state import ORDER_KEY
-from tillbook.sources.table import Table, TableSpec
+from tillbook.sources import schemas
+from tillbook.sources.files import Location
 from tillbook.sources.warehouse import Warehouse
 
 EXPORTED = {
@@ -23,17 +24,32 @@ EXPORTED = {
 }
 
 
+def folder(warehouse: Warehouse, first: date, last: date) -> Location:
+    """Where a period's export lies. It holds nothing but that export's ``store_id=<store>`` folders."""
+    return _exports(warehouse) / f"{first}_{last}"
+
+
 def run(warehouse: Warehouse, first: date, last: date) -> None:
-    """Export the orders created from ``first`` through ``last`` in each store's zone, replacing that period only."""
-    stores = warehouse.stores()
-    orders = filter_period(warehouse.orders(), stores, "created_at", first, last)
-    _table(warehouse, first, last).replace(with_currency(orders, stores))
+    """Export the orders created from ``first`` through ``last`` in each store's zone, replacing that period only.
+
+    The new export is complete before it takes the old one's place. The old one is kept under a hidden name, as a
+    record of what was handed over earlier.
+    """
+    stores, tag = warehouse.stores(), f"{first}_{last}-{uuid.uuid4().hex}"
+    orders = filter_period(warehouse.orders_near(first, last), stores, "created_at", first, last)
+    rows = schemas.conform(with_currency(orders, stores), EXPORTED).hint("rebalance", "store_id")
+    staged, target = _exports(warehouse) / f"_staging-{tag}", folder(warehouse, first, last)
+    rows.write.partitionBy("store_id").parquet(staged.path)
+    if target.exists():
+        target.rename(_exports(warehouse) / f"_replaced-{tag}")
+    staged.rename(target)
 
 
 def read(warehouse: Warehouse, first: date, last: date) -> DataFrame:
     """The latest export of a period."""
-    return _table(warehouse, first, last).read()
+    reader = warehouse.spark.read.schema(schemas.ddl(EXPORTED))
+    return reader.parquet(folder(warehouse, first, last).path).select(*EXPORTED)
 
 
-def _table(warehouse: Warehouse, first: date, last: date) -> Table:
-    return warehouse.table(TableSpec(f"order_exports/{first}_{last}", EXPORTED, ORDER_KEY))
+def _exports(warehouse: Warehouse) -> Location:
+    return Location(warehouse.spark, warehouse.tables_dir) / "order_exports"

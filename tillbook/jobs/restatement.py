@@ -5,9 +5,9 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.operators.calendar import with_business_date
+from tillbook.operators.calendar import filter_period, with_business_date
 from tillbook.operators.finance import STORE_DAY, daily_sales, per_day, sales_facts
-from tillbook.operators.relational import join_small, sharing_key
+from tillbook.operators.relational import join_small, with_keys_of
 from tillbook.operators.state import ORDER_KEY, current_orders
 from tillbook.runtime import materialize
 from tillbook.sources.table import TableSpec
@@ -30,17 +30,17 @@ def publish(warehouse: Warehouse, cut: datetime) -> None:
 def refresh(warehouse: Warehouse, since: datetime) -> None:
     """Rewrite the days on which an order with an event received from ``since`` on counts, or ever counted.
 
-    Only the events of those days are folded again, and those of any other day to which one of their orders was dated.
+    Only the orders with an event dated to one of those days are folded again. Both the new events and those of the
+    days are found by time filters at the scan.
     """
-    stores = warehouse.stores()
-    events = with_business_date(warehouse.log("order_events"), stores, "created_at")
-    order_days = materialize(events.groupBy(*ORDER_KEY, "business_date").agg(F.max("received_at").alias("last_heard")))
-
-    def all_days_of(orders: DataFrame) -> DataFrame:
-        return sharing_key(order_days, orders, ORDER_KEY).select(*STORE_DAY).distinct()
-
-    touched = materialize(all_days_of(order_days.where(F.col("last_heard") >= since)))
-    orders = current_orders(_on_days(events, all_days_of(_on_days(order_days, touched))))
+    stores, log = warehouse.stores(), warehouse.log("order_events")
+    heard_of = with_keys_of(log, log.where(F.col("received_at") >= since), ORDER_KEY)
+    touched = materialize(with_business_date(heard_of, stores, "created_at").select(*STORE_DAY).distinct())
+    first, last = touched.agg(F.min("business_date"), F.max("business_date")).first()
+    if first is None:
+        return
+    candidates = _on_days(filter_period(log, stores, "created_at", first, last), touched)
+    orders = current_orders(with_keys_of(log, candidates, ORDER_KEY))
     # Stacking the days themselves gives a day that has lost its last order a row of zeros, which hides the old one.
     warehouse.table(SALES_REPORT).upsert(per_day(_on_days(sales_facts(orders, stores), touched), touched))
 

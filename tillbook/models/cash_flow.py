@@ -2,30 +2,36 @@
 
 Captures, refunds, freight and ad spend follow their weekly patterns. Money reaches the bank only with a payout, so
 both the captures that the gateway still holds and those to come are spread over the store's usual payout delays.
+Some costs are known to be coming: the freight of unshipped orders, and the refunds for prepaid parcels that are on
+their way back. They take the place of the share of the pattern that such orders and parcels usually make up.
 """
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillbook.functions.aggregates import total, totals
+from tillbook.functions.aggregates import or_zero, ratio, total, totals
+from tillbook.models.backlog import Backlog
 from tillbook.models.forecast import project
 from tillbook.operators import finance
 from tillbook.operators.calendar import with_business_date
 from tillbook.operators.finance import STORE_DAY
-from tillbook.operators.relational import stack
-from tillbook.operators.state import PAYOUT_KEY
+from tillbook.operators.linking import per_order
+from tillbook.operators.relational import join_small, stack
+from tillbook.operators.state import ORDER_KEY, PAYMENT_KEY, PAYOUT_KEY, SHIPMENT_KEY
 from tillbook.runtime import materialize
 
 FLOWS = ("captured_minor", "fees_minor", "refunds_minor", "freight_minor", "ad_spend_minor")
 
 
 def cash_flow_forecast(
+    orders: DataFrame,
     captures: DataFrame,
     payouts: DataFrame,
     refunds: DataFrame,
     shipments: DataFrame,
+    scans: DataFrame,
     ad_spend: DataFrame,
     stores: DataFrame,
     first: date,
@@ -38,24 +44,87 @@ def cash_flow_forecast(
     """
     last = first + timedelta(days=days - 1)
     takings = materialize(_takings(captures, payouts, stores, first))
-    history = finance.per_day(
+    facts = finance.per_day(
         takings.select(*STORE_DAY, "captured_minor", "fees_minor"),
         finance.refund_facts(refunds, stores),
         finance.freight_facts(shipments, stores),
         finance.ad_facts(ad_spend),
     )
+    history = materialize(facts.where(F.col("business_date") < first))
     by_flow = [total(F.when(F.col("measure") == flow, F.col("forecast"))).alias(flow) for flow in FLOWS]
     expected = materialize(project(history, FLOWS, first, last).groupBy(*STORE_DAY).agg(*by_flow))
 
     held = takings.where(F.col("delay").isNull())
     arriving = _expected_payouts(stack([held, expected]), takings, first)
-    flows = stack([expected, arriving.where(F.col("business_date") <= last)])
+    progress = materialize(_order_progress(orders, captures, refunds, shipments, scans, stores, first))
+    coming = [arriving]
+    for flow, items in (("freight_minor", _to_ship(progress)), ("refunds_minor", _to_refund(progress))):
+        backlog = Backlog(items, first)
+        expected = _without_known_share(expected, flow, backlog, history)
+        coming.append(backlog.expected().withColumnRenamed("amount", flow))
+
+    flows = stack([expected, *coming]).where(F.col("business_date") <= last)
     sums = flows.groupBy(*STORE_DAY).agg(*totals(*FLOWS, "payouts_minor"))
     net = F.col("payouts_minor") - F.col("refunds_minor") - F.col("freight_minor") - F.col("ad_spend_minor")
     position = F.sum(net).over(Window.partitionBy("store_id").orderBy("business_date"))
     return sums.withColumns({"net_cash_minor": net, "cash_position_minor": position})
 
 
+def _order_progress(
+    orders: DataFrame,
+    captures: DataFrame,
+    refunds: DataFrame,
+    shipments: DataFrame,
+    scans: DataFrame,
+    stores: DataFrame,
+    first: date,
+) -> DataFrame:
+    """Per order, as known before ``first``: its money, and when it was placed, shipped, sent back and refunded."""
+
+    def known(rows: DataFrame, instant: str, name: str) -> DataFrame:
+        return with_business_date(rows, stores, instant, name).where(F.col(name) < first)
+
+    def earliest(*names: str) -> list[Column]:
+        return [F.min(name).alias(name) for name in names]
+
+    refunded = known(refunds, "event_ts", "refunded_on").groupBy(*PAYMENT_KEY).agg(*earliest("refunded_on"))
+    paid = known(captures, "event_ts", "paid_on").join(refunded, list(PAYMENT_KEY), "left")
+    way_back = known(scans.where(F.col("status").isin("returning", "returned")), "event_ts", "sent_back_on")
+    sent_back = way_back.groupBy(*SHIPMENT_KEY).agg(*earliest("sent_back_on"))
+    parcels = known(shipments, "shipped_at", "shipped_on").join(sent_back, list(SHIPMENT_KEY), "left")
+    steps = per_order(stack([paid, parcels]), orders).agg(
+        *totals("amount_minor", "freight_minor"), *earliest("shipped_on", "sent_back_on", "refunded_on")
+    )
+    placed = with_business_date(known(orders, "created_at", "ordered_on"), stores, "cancelled_at", "cancelled_on")
+    cancelled = F.coalesce(F.col("cancelled_on") < first, F.lit(False)).alias("cancelled")
+    return placed.select(*ORDER_KEY, "ordered_on", cancelled).join(steps, list(ORDER_KEY), "left")
+
+
+def _to_ship(progress: DataFrame) -> DataFrame:
+    """Every order that was or may yet be shipped. An unshipped one is priced at its store's mean freight."""
+    shipped = F.isnotnull("shipped_on")
+    usual = progress.where(shipped).groupBy("store_id").agg(F.avg("freight_minor").alias("usual"))
+    priced = join_small(progress.where(shipped | ~F.col("cancelled")), usual, ["store_id"], "inner")
+    amount = F.when(shipped, F.col("freight_minor")).otherwise(F.col("usual"))
+    return priced.withColumns({"business_date": F.col("ordered_on"), "due_on": F.col("shipped_on"), "amount": amount})
+
+
+def _to_refund(progress: DataFrame) -> DataFrame:
+    """Every prepaid order with a parcel that was sent back, at what was captured for it."""
+    returns = progress.where(F.isnotnull("sent_back_on") & (F.col("amount_minor") > 0))
+    names = {"sent_back_on": "business_date", "refunded_on": "due_on", "amount_minor": "amount"}
+    return returns.withColumnsRenamed(names)
+
+
+def _without_known_share(expected: DataFrame, flow: str, backlog: Backlog, history: DataFrame) -> DataFrame:
+    """Take out of a projected flow what the backlog accounts for, so that nothing counts twice."""
+    sums = stack([history, backlog.settled()]).groupBy("store_id")
+    explained = sums.agg(F.least(or_zero(ratio(total("amount"), total(flow))), F.lit(1.0)).alias("explained"))
+    shares = backlog.with_known_share(join_small(expected, explained, ["store_id"]))
+    unexplained = 1 - F.greatest("explained", F.lit(0.0)) * F.col("known_share")
+    return shares.withColumn(flow, F.col(flow) * unexplained).select(expected.columns)
+
+
 def _takings(captures: DataFrame, payouts: DataFrame, stores: DataFrame, first: date) -> DataFrame:
     """Captures before ``first``, per store, day and ``delay`` in days until their payout, null without one."""
     paid = with_business_date(payouts, stores, "event_ts", "paid_on").where(F.col("paid_on") < first)

@@ -16,11 +16,15 @@ def with_business_date(rows: DataFrame, stores: DataFrame, instant: str, name: s
     return zoned.withColumn(name, local_date(instant, F.col("tz"))).drop("tz")
 
 
+def near_period(instant: str, first: date, last: date) -> Column:
+    """Whether an instant lies in the period in any zone. Unlike the exact cut, this can skip files and row groups."""
+    start, end = (datetime.combine(day, time(), UTC) for day in (first - timedelta(days=1), last + timedelta(days=2)))
+    return F.col(instant).between(start, end)
+
+
 def filter_period(rows: DataFrame, stores: DataFrame, instant: str, first: date, last: date) -> DataFrame:
     """Keep the rows from ``first`` through ``last``, cut at each store's midnight, and add their business date."""
-    # No zone is a whole day from UTC. Unlike the exact cut, these rough bounds can skip files and row groups.
-    start, end = (datetime.combine(day, time(), UTC) for day in (first - timedelta(days=1), last + timedelta(days=2)))
-    dated = with_business_date(rows.where(F.col(instant).between(start, end)), stores, instant)
+    dated = with_business_date(rows.where(near_period(instant, first, last)), stores, instant)
     return dated.where(F.col("business_date").between(first, last))
 
 

@@ -10,7 +10,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillbook.functions.aggregates import array_median, ratio, totals
+from tillbook.functions.aggregates import array_median, or_zero, ratio, totals
 from tillbook.operators.calendar import days_of, fill_days, with_business_date
 from tillbook.operators.registry import with_currency
 from tillbook.operators.relational import stack
@@ -48,6 +48,11 @@ def ad_facts(ad_spend: DataFrame) -> DataFrame:
     )
 
 
+def remittance_facts(lines: DataFrame, stores: DataFrame) -> DataFrame:
+    """The cash on delivery of each remittance line, less the courier's fee, on the day the store was paid."""
+    return _facts(lines, stores, "remitted_at", cod_minor=or_zero("collected_minor") - or_zero("fee_minor"))
+
+
 def per_day(*facts: DataFrame) -> DataFrame:
     """Add up facts of any kinds per store and business date."""
     stacked = stack(facts)
@@ -133,10 +138,21 @@ def store_totals(daily: DataFrame, counts: DataFrame, stores: DataFrame) -> Data
     return sums.select("store_id", *MEASURES, _net_cash(), *further)
 
 
+def every_day(daily: DataFrame, stores: DataFrame, first: date, last: date) -> DataFrame:
+    """The stores' figures for every date from ``first`` through ``last``, zero on empty days."""
+    in_period = daily.where(F.col("business_date").between(first, last))
+    return per_day(days_of(stores.select("store_id"), first, last), in_period)
+
+
 def dashboard_days(daily: DataFrame, stores: DataFrame, first: date, last: date) -> DataFrame:
-    """The stores' figures and net cash for every date from ``first`` through ``last``, zero on empty days."""
-    days = per_day(days_of(stores.select("store_id"), first, last), daily)
-    return days.where(F.col("business_date").between(first, last)).select(*STORE_DAY, *MEASURES, _net_cash())
+    """The figures of ``every_day``, and net cash."""
+    return every_day(daily, stores, first, last).select(*STORE_DAY, *MEASURES, _net_cash())
+
+
+def with_total_cash(daily: DataFrame) -> DataFrame:
+    """Daily figures that include ``cod_minor``, with the net cash before and the total cash after it."""
+    netted = daily.select(*STORE_DAY, *MEASURES, _net_cash(), "cod_minor")
+    return netted.withColumn("total_cash_minor", F.col("net_cash_minor") + F.col("cod_minor"))
 
 
 def finance_trend(sales: DataFrame, trailing_days: int = 7) -> DataFrame:

@@ -5,20 +5,28 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.aggregates import total
 from tillbook.functions.identifiers import valid_ad_account
+from tillbook.operators.lockouts import refused_by_status, refused_by_text
 from tillbook.operators.relational import join_small
 from tillbook.operators.tracking import CODE_KEY, with_clean_codes
 
-PAGE_FAULTS = ("unauthorized", "throttled", "unavailable", "unreadable")
+PAGE_FAULTS = ("unauthorized", "throttled", "bad_request", "unavailable", "unreadable")
+# What the ``error`` field of an answer says when a vendor throttles a client, and when it is down.
+_THROTTLED_TEXT = "(?i)rate.?limit|too many requests|throttl"
+_UNAVAILABLE_TEXT = "(?i)unavailable|timed? ?out|maintenance"
 
 
 def api_diagnostics(judged_pages: DataFrame) -> DataFrame:
-    """How each store's pulls of each resource failed, when one last worked, and the ``diagnosis`` of the last page."""
-    status, reason = F.col("http_status"), F.col("reason")
+    """How each store's pulls of each resource failed, when one last worked, and the ``diagnosis`` of the last page.
+
+    Some vendors report errors under status 200, so the text of a bad page is read as well as its status.
+    """
+    status, reason, error = F.col("http_status"), F.col("reason"), F.get_json_object("body", "$.error")
     verdict = (
         F.when(reason.isNull(), "ok")
-        .when(status.isin(401, 403), "unauthorized")
-        .when(status == 429, "throttled")
-        .when(reason == "http_error", "unavailable")
+        .when(refused_by_status(status) | refused_by_text(F.col("body")), "unauthorized")
+        .when((status == 429) | error.rlike(_THROTTLED_TEXT), "throttled")
+        .when(status.between(400, 499) & (status != 408), "bad_request")
+        .when((reason == "http_error") | error.rlike(_UNAVAILABLE_TEXT), "unavailable")
         .otherwise("unreadable")
     )
     verdicts = judged_pages.select("page_id", "store_id", "resource", "fetched_at", verdict.alias("verdict")).distinct()

@@ -21,6 +21,9 @@ SCAN_KEY = (*SHIPMENT_KEY, "event_ts", "status")
 AD_SPEND_KEY = ("campaign_id", "spend_date", "ad_account_id", "store_id")
 PRODUCT_KEY = ("product_id", "store_id")
 CUSTOMER_KEY = ("customer_id", "store_id")
+REMITTANCE_KEY = ("line_id", "store_id")
+RUN_KEY = ("run_id", "store_id")
+DELIVERY_KEY = ("delivery_id", "store_id")
 
 _LOG_ORDER = ("event_ts", "event_id", "received_at", "landed_id")
 _FIXED_PAYMENT_FIELDS = ("status", "event_ts", "amount_minor", "pay_method", "order_ref")
@@ -119,6 +122,21 @@ def current_customers(records: DataFrame) -> DataFrame:
     return first_per_key(records, CUSTOMER_KEY, F.desc("updated_at"), *_last_pull_first())
 
 
+def remittance_lines(statements: DataFrame) -> DataFrame:
+    """Each line of the couriers' cash-on-delivery statements, once."""
+    return first_per_key(statements, REMITTANCE_KEY, "fetched_at")
+
+
+def current_runs(entries: DataFrame) -> DataFrame:
+    """The last report of each run. A run that is replayed reports again under its id."""
+    return first_per_key(entries, RUN_KEY, F.desc("finished_at"))
+
+
+def quarantined_deliveries(versions: DataFrame) -> DataFrame:
+    """Each refused delivery once. The mark of a replay outlasts a loader that refuses the delivery again."""
+    return first_per_key(versions, DELIVERY_KEY, F.col("replay_outcome").isNull(), F.desc("load"))
+
+
 def _newest_event_first(topic_rank: Column) -> list[Column]:
     return [F.desc("event_ts"), topic_rank.desc(), F.desc("event_id"), F.desc("received_at"), F.asc("landed_id")]
 

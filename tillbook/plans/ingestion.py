@@ -12,7 +12,7 @@ from tillbook.sources import catalog, pages, webhooks
 from tillbook.sources.schemas import EVENT_ENVELOPE, HISTORY
 from tillbook.sources.warehouse import Warehouse
 
-_ORDER_EVENT = (*EVENT_ENVELOPE, "order_id", *ORDER_FIELDS)
+_ORDER_EVENT = (*EVENT_ENVELOPE, "order_id", *ORDER_FIELDS, "line_items")
 _PAYMENT_EVENT = tuple(name for name in HISTORY["gateway_events"] if name != "refund_id")
 
 

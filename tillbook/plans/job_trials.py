@@ -11,12 +11,16 @@ from pyspark.sql import functions as F
 from tillbook.functions.aggregates import or_zero
 from tillbook.jobs import (
     backfill,
+    cash_on_delivery,
     cycle,
     dashboard,
+    live_dashboard,
+    lockouts,
     migration,
     onboarding,
     period_export,
     reconciliation,
+    replay,
     restatement,
     shipping_metrics,
     sync,
@@ -65,7 +69,16 @@ def quarantine_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine every webhook delivery that cannot be loaded, with the reason and its untouched body."""
     warehouse = Warehouse.for_trial(spark, data_dir)
     webhook_loader.quarantine_all(warehouse)
-    return warehouse.table(catalog.REJECTED_DELIVERIES).read()
+    quarantined = warehouse.table(catalog.REJECTED_DELIVERIES).read()
+    return quarantined.select("delivery_id", "store_id", "feed", "topic", "received_at", "reason", "body")
+
+
+def quarantine_replay_job(spark: SparkSession, data_dir: str, *, former_secret: str = "dummy-old") -> DataFrame:
+    """Load the landed webhooks, replay the quarantine under a former secret, and return each delivery's outcome."""
+    warehouse = Warehouse.for_trial(spark, data_dir)
+    webhook_loader.start(warehouse, webhook_loader.EVERYTHING).awaitTermination()
+    replay.run(warehouse, [former_secret])
+    return replay.read(warehouse)
 
 
 def order_sync_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -155,6 +168,22 @@ def reconcile_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconciliation.summary(warehouse)
 
 
+def cod_reconcile_job(
+    spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF, days_allowed: int = cash_on_delivery.DAYS_ALLOWED
+) -> DataFrame:
+    """Compare the couriers' remittances with delivered orders: cash that is overdue, short, doubled or unexplained."""
+    warehouse = Warehouse.for_trial(spark, data_dir)
+    cash_on_delivery.run(warehouse, as_of, days_allowed)
+    return cash_on_delivery.read(warehouse)
+
+
+def credential_lockout_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write and return an alert for each time that a vendor refused a store's token, and when access came back."""
+    warehouse = Warehouse.for_trial(spark, data_dir)
+    lockouts.run(warehouse)
+    return lockouts.read(warehouse)
+
+
 def watchdog_job(spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF) -> DataFrame:
     """Judge every expected feed as healthy, failing, stale or never run, and write the alerts."""
     return watchdog.run(Warehouse.for_trial(spark, data_dir), as_of)
@@ -175,6 +204,13 @@ def store_dashboard_job(
     return dashboard.serve(warehouse.without_history(), requested, saved, first, last)
 
 
+def live_dashboard_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream all landed webhooks and pages on top of the history, and return the stored daily figures."""
+    warehouse = Warehouse.for_trial(spark, data_dir)
+    live_dashboard.run(warehouse)
+    return live_dashboard.read(warehouse)
+
+
 def store_onboarding_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create and fill the tables of newly registered stores, and return their row counts and amounts."""
     warehouse = Warehouse.for_trial(spark, data_dir)

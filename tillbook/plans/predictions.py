@@ -116,10 +116,12 @@ def cash_flow_forecast(
     """Project each store's daily cash from expected captures, payouts, refunds, freight and ad spend."""
     warehouse = Warehouse(spark, data_dir, tables_dir)
     return cash_flow.cash_flow_forecast(
+        warehouse.order_headers(),
         warehouse.captures(),
         warehouse.payouts(),
         warehouse.refunds(),
         warehouse.shipments(),
+        warehouse.scans(),
         warehouse.ad_spend(),
         warehouse.stores(),
         first,

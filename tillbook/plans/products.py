@@ -1,6 +1,6 @@
 """Reports on products and stock."""
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,11 +16,12 @@ def product_sales(spark: SparkSession, data_dir: str, tables_dir: str | None = N
 
 
 def stock_cover(
-    spark: SparkSession, data_dir: str, tables_dir: str | None = None, *, last: date = MONTH_LAST
+    spark: SparkSession, data_dir: str, tables_dir: str | None = None, *, last: date = MONTH_LAST, days: int = 28
 ) -> DataFrame:
     """Estimate how many days each product's stock will last, and flag low or idle stock."""
     warehouse = Warehouse(spark, data_dir, tables_dir)
-    return products.stock_cover(warehouse.products(), warehouse.orders(), warehouse.stores(), last)
+    orders = warehouse.orders_near(last - timedelta(days=days - 1), last)
+    return products.stock_cover(warehouse.products(), orders, warehouse.stores(), last, days)
 
 
 def approx_best_sellers(spark: SparkSession, data_dir: str, tables_dir: str | None = None) -> DataFrame:

@@ -11,7 +11,7 @@ def reconcile_payments(
 ) -> DataFrame:
     """Compare each order's total with the money captured for it, and list captures that belong to no order."""
     warehouse = Warehouse(spark, data_dir, tables_dir)
-    return reconcile.reconcile_payments(warehouse.orders(), warehouse.captures(), tolerance_minor)
+    return reconcile.reconcile_payments(warehouse.order_headers(), warehouse.captures(), tolerance_minor)
 
 
 def reconcile_refunds(spark: SparkSession, data_dir: str, tables_dir: str | None = None) -> DataFrame:
@@ -31,7 +31,7 @@ def reconcile_settlements(
 def reconcile_shipments(spark: SparkSession, data_dir: str, tables_dir: str | None = None) -> DataFrame:
     """Find unshipped orders, cancelled orders that were shipped anyway, and waybills without an order."""
     warehouse = Warehouse(spark, data_dir, tables_dir)
-    return reconcile.reconcile_shipments(warehouse.orders(), warehouse.shipments())
+    return reconcile.reconcile_shipments(warehouse.order_headers(), warehouse.shipments())
 
 
 def reconcile_fulfillments(spark: SparkSession, data_dir: str, tables_dir: str | None = None) -> DataFrame:
@@ -43,7 +43,8 @@ def reconcile_fulfillments(spark: SparkSession, data_dir: str, tables_dir: str |
 def order_ledger(spark: SparkSession, data_dir: str, tables_dir: str | None = None) -> DataFrame:
     """Give one row per order with the money captured, fees, refunds, freight and what is left."""
     warehouse = Warehouse(spark, data_dir, tables_dir)
-    return reconcile.order_ledger(warehouse.orders(), warehouse.captures(), warehouse.refunds(), warehouse.shipments())
+    orders = warehouse.order_headers()
+    return reconcile.order_ledger(orders, warehouse.captures(), warehouse.refunds(), warehouse.shipments())
 
 
 def match_orphan_payments(
@@ -51,4 +52,4 @@ def match_orphan_payments(
 ) -> DataFrame:
     """Propose a one-to-one match between captures without an order and unpaid orders, by amount and time."""
     warehouse = Warehouse(spark, data_dir, tables_dir)
-    return matching.match_orphan_payments(warehouse.orders(), warehouse.captures(), max_gap_hours)
+    return matching.match_orphan_payments(warehouse.order_headers(), warehouse.captures(), max_gap_hours)

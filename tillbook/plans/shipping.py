@@ -53,7 +53,7 @@ def order_funnel(spark: SparkSession, data_dir: str, tables_dir: str | None = No
     """Follow each week's orders across the feeds: how many were paid, shipped and delivered, and how fast."""
     warehouse = Warehouse(spark, data_dir, tables_dir)
     tracked = shipment_status(warehouse.shipments(), warehouse.scans())
-    journeys = shipping.order_journeys(warehouse.orders(), warehouse.captures(), tracked)
+    journeys = shipping.order_journeys(warehouse.order_headers(), warehouse.captures(), tracked)
     return shipping.order_funnel(journeys, warehouse.stores())
 
 
@@ -61,5 +61,5 @@ def return_losses(spark: SparkSession, data_dir: str, tables_dir: str | None = N
     """Show what returned parcels cost each store per month, comparing orders paid online with the rest."""
     warehouse = Warehouse(spark, data_dir, tables_dir)
     tracked = shipment_status(warehouse.shipments(), warehouse.scans())
-    journeys = shipping.order_journeys(warehouse.orders(), warehouse.captures(), tracked)
+    journeys = shipping.order_journeys(warehouse.order_headers(), warehouse.captures(), tracked)
     return shipping.return_losses(journeys, warehouse.stores())

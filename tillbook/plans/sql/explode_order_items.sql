@@ -4,8 +4,5 @@ WITH newest AS (
         PARTITION BY store_id, order_id
         ORDER BY event_ts DESC, topic_rank DESC, event_id DESC, received_at DESC, landed_id) = 1
 )
-SELECT store_id, order_id, line_no::INT AS line_no, TRY_CAST(line ->> 'product_id' AS BIGINT) AS product_id,
-    TRY_CAST(line ->> 'quantity' AS BIGINT) AS quantity,
-    TRY_CAST(TRY_CAST(regexp_extract(line ->> 'amount', '^ *(-?\d+(\.\d+)?) *$', 1) AS DECIMAL(30, 2)) * 100 AS BIGINT)
-        AS amount_minor
-FROM (SELECT store_id, order_id, generate_subscripts(items, 1) AS line_no, unnest(items) AS line FROM newest)
+SELECT store_id, order_id, generate_subscripts(line_items, 1)::INT AS line_no, unnest(line_items, recursive := true)
+FROM newest

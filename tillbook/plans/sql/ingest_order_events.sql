@@ -1 +1 @@
-SELECT landed_id AS delivery_id, * EXCLUDE (landed_id, items, topic_rank) FROM landed_order_events WHERE topic <> 'pull'
+SELECT landed_id AS delivery_id, * EXCLUDE (landed_id, topic_rank) FROM landed_order_events WHERE topic <> 'pull'

@@ -1 +1 @@
-SELECT * EXCLUDE (landed_id, items, topic_rank) FROM landed_order_events WHERE topic = 'pull'
+SELECT * EXCLUDE (landed_id, topic_rank) FROM landed_order_events WHERE topic = 'pull'

@@ -1,37 +1,40 @@
 """The tables that the feeds fill. Tables that a single job derives are declared beside that job."""
 
+from functools import partial
+
 from tillbook.operators import state
 from tillbook.sources.schemas import EVENT_ENVELOPE, HISTORY
 from tillbook.sources.table import TableSpec
 
 _DELIVERED = {"landed_id": "bigint"}
 _PULLED = {"fetched_at": "timestamp", "landed_id": "bigint", "pos": "int"}
+_logged = partial(TableSpec, logged=True)
 
-ORDERS = TableSpec("orders", {**HISTORY["order_events"], **_DELIVERED}, state.ORDER_KEY, state.current_orders)
-FULFILLMENTS = TableSpec(
+ORDERS = _logged("orders", {**HISTORY["order_events"], **_DELIVERED}, state.ORDER_KEY, state.current_orders)
+FULFILLMENTS = _logged(
     "fulfillments", {**HISTORY["fulfillment_events"], **_DELIVERED}, state.FULFILLMENT_KEY, state.current_fulfillments
 )
-PAYMENTS = TableSpec(
+PAYMENTS = _logged(
     "payments",
     {name: kind for name, kind in {**HISTORY["gateway_events"], **_DELIVERED}.items() if name != "refund_id"},
     state.PAYMENT_KEY,
     state.current_payments,
     prune=state.decisive_payment_events,
 )
-REFUNDS = TableSpec(
+REFUNDS = _logged(
     "refunds",
     {**EVENT_ENVELOPE, "refund_id": "string", "payment_id": "string", "amount_minor": "bigint", **_DELIVERED},
     state.REFUND_KEY,
     state.current_refunds,
 )
-PAYOUTS = TableSpec(
+PAYOUTS = _logged(
     "payouts",
     {**EVENT_ENVELOPE, "settlement_id": "string", "amount_minor": "bigint", **_DELIVERED},
     state.PAYOUT_KEY,
     state.current_payouts,
 )
-AD_SPEND = TableSpec("ad_spend", {**HISTORY["ad_snapshots"], **_PULLED}, state.AD_SPEND_KEY, state.current_ad_spend)
-SHIPMENTS = TableSpec("shipments", {**HISTORY["shipments"], **_PULLED}, state.SHIPMENT_KEY, state.current_shipments)
+AD_SPEND = _logged("ad_spend", {**HISTORY["ad_snapshots"], **_PULLED}, state.AD_SPEND_KEY, state.current_ad_spend)
+SHIPMENTS = _logged("shipments", {**HISTORY["shipments"], **_PULLED}, state.SHIPMENT_KEY, state.current_shipments)
 SCANS = TableSpec(
     "scans",
     {
@@ -74,7 +77,7 @@ CUSTOMERS = TableSpec(
     state.current_customers,
 )
 
-HEALTH_LOG = TableSpec("health_log", HISTORY["feed_health_log"], ("run_id", "store_id"), per_store=False)
+HEALTH_LOG = _logged("health_log", HISTORY["feed_health_log"], state.RUN_KEY, state.current_runs, per_store=False)
 REJECTED_DELIVERIES = TableSpec(
     "quarantined_deliveries",
     {
@@ -85,8 +88,10 @@ REJECTED_DELIVERIES = TableSpec(
         "received_at": "timestamp",
         "reason": "string",
         "body": "string",
+        **dict.fromkeys(["event_id", "signature", "replay_reason", "replay_outcome"], "string"),
     },
-    ("delivery_id", "store_id"),
+    state.DELIVERY_KEY,
+    state.quarantined_deliveries,
 )
 REJECTED_PULLS = TableSpec(
     "quarantined_pulls",

@@ -87,6 +87,17 @@ HISTORY: dict[str, Schema] = {
         "spend_minor": "bigint",
         "fetched_at": "timestamp",
     },
+    "cod_remittances": {
+        "line_id": "bigint",
+        "store_id": "string",
+        "shipping_partner": "string",
+        "remittance_id": "string",
+        "awb": "string",
+        "collected_minor": "bigint",
+        "fee_minor": "bigint",
+        "remitted_at": "timestamp",
+        "fetched_at": "timestamp",
+    },
     "feed_health_log": {
         "run_id": "bigint",
         "store_id": "string",

@@ -1,38 +1,35 @@
 """Parquet tables that take upserts.
 
-Each write adds one folder, ``<table>/load=<number>-<kind>-<tag>/store_id=<store>/``, and a read picks the current
-version of each key. An upsert therefore costs as much as its own rows, however large the table is. A load is
-written under a hidden name and renamed when complete, so readers never see half of it and several jobs can write
-to a table at once.
-
-Nothing is deleted or overwritten. A ``delta`` load adds rows, a ``bundle`` load stands in for earlier deltas, and a
-``base`` load for all that came before it. The last two list the loads that they replace.
+Each write adds one load, with a folder per store, and a read picks the current version of each key. An upsert
+therefore costs as much as its own rows, however large the table is. Readers never see half a load, and several jobs
+can write to a table at once. Small loads are merged into ever larger bundles as they pile up, so a table consists of
+a number of loads that grows with the logarithm of its upserts.
 """
 
-import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.operators.relational import first_per_key, sharing_key, stack
+from tillbook.operators.relational import first_per_key, stack, with_keys_of
 from tillbook.runtime import estimated_bytes, run_together
 from tillbook.sources import schemas
 from tillbook.sources.files import Location
 from tillbook.sources.inputs import stream_reader
+from tillbook.sources.loads import BASE, BUNDLE, DELTA, FOLDER_COLUMNS, Listing, Loads, kind_of
 
 Transform = Callable[[DataFrame], DataFrame]
 
-# This many upserts in a row are merged into a bundle by the job that writes the last of them.
-BUNDLE_SIZE = 100
+# This many loads of one tier are merged into a bundle of the next, by the job that writes the last of them.
+BUNDLE_SIZE = 16
 
-# Loads with the same number sort in this order, so an upsert wins over a rewrite that ran beside it.
-_BASE, _BUNDLE, _DELTA = "base", "bundle", "delta"
-_REPLACED_LIST = "_replaces"
 _SMALL_LOAD_BYTES = 8 * 2**20
 _SMALL_LOAD_WRITERS = 8
+_SHORT_PAGES = {"parquet.page.row.count.limit": 16, "parquet.page.size.row.check.min": 16}
+# More comparisons than this no longer fit in one generated method.
+_MAX_NAMED_KEYS = 400
 
 
 @dataclass(frozen=True)
@@ -42,6 +39,9 @@ class TableSpec:
     ``fold`` turns versions into current rows; without one, the latest load of each key wins. ``prune`` drops the
     versions that can no longer matter, and is needed only where a current row draws on several versions. Tables that
     are always read for all stores at once turn ``per_store`` off, and get one file per load instead of one per store.
+
+    A ``logged`` table keeps every row ever upserted, through all merges. An ``indexed`` one is sorted by key and cut
+    into short Parquet pages, so that looking a key up reads one page per load.
     """
 
     name: str
@@ -50,6 +50,12 @@ class TableSpec:
     fold: Transform | None = None
     prune: Transform | None = None
     per_store: bool = True
+    logged: bool = False
+    indexed: bool = False
+
+    def __post_init__(self) -> None:
+        if self.logged and not self.fold:
+            raise ValueError(f"The logged table {self.name} needs a fold, since a load may hold a key several times.")
 
     def current(self, versions: DataFrame) -> DataFrame:
         """One row per key."""
@@ -67,48 +73,70 @@ class Table:
     def __init__(self, spec: TableSpec, location: Location, history: Callable[[], DataFrame] | None = None) -> None:
         self.spec = spec
         self.location = location
+        self._loads = Loads(location)
         self._history = history
 
     def read(self) -> DataFrame:
         """The current rows. The frame keeps showing this moment, whatever is written later."""
         loads = self.live_loads()
         versions = self._versions(loads)
-        if len(loads) == 1 and _of_kind(loads, _BASE) and not self.spec.prune:
+        if list(map(kind_of, loads)) == [BASE] and not self.spec.prune:
             return versions.drop("load")
         return self.spec.current(versions)
 
+    def read_where(self, condition: Column, scope: Column | None = None) -> DataFrame:
+        """The current rows that meet ``condition``, of the keys in ``scope``, without folding the others.
+
+        The condition is pushed to the scan to find candidate keys. All versions of those are then folded, because a
+        later one may no longer meet it.
+        """
+        versions = self.versions() if scope is None else self.versions().where(scope)
+        return self.spec.current(with_keys_of(versions, versions.where(condition), self.spec.key)).where(condition)
+
     def versions(self) -> DataFrame:
         """Every stored version that a read would choose from."""
         return self._versions(self.live_loads())
 
     def versions_of(self, rows: DataFrame, key: Sequence[str] | None = None) -> DataFrame:
-        """The stored versions that share their key, or the columns ``key``, with one of ``rows``.
+        """The loaded versions that share their key, or its leading columns ``key``, with one of ``rows``.
 
-        Ids mostly rise with time, so the range of the leading column lets the scan skip the older files.
+        The keys of a small batch are named to the scan, which then reads only their pages of an indexed table.
         """
-        key, loads = key or self.spec.key, self.live_loads()
-        versions = self._versions(loads)
-        if loads:
-            versions = versions.where(F.col(key[0]).between(*rows.agg(F.min(key[0]), F.max(key[0])).first()))
-        return sharing_key(versions, rows, key)
+        key, loads = list(key or self.spec.key), self.live_loads()
+        versions = self._scan(loads)
+        if not loads:
+            return versions
+        few = rows.select(key).dropna().distinct().limit(_MAX_NAMED_KEYS + 1).toArrow()
+        if few.num_rows > _MAX_NAMED_KEYS:
+            return with_keys_of(versions, rows, key)
+        named = versions.where(_equals_any(F.col(key[0]), few[key[0]].unique().to_pylist()))
+        return named.join(F.broadcast(self.location.spark.createDataFrame(few)), key, "left_semi")
 
     def changes(self) -> DataFrame:
-        """Every row ever upserted, whether or not it was superseded or compacted since: the audit trail."""
-        return self._scan(_of_kind(self._loads(), _DELTA)).drop("load")
+        """Every row ever upserted into a logged table. Of another table, the upserts since its last merge."""
+        return self._scan(self._loads.listing().logged).drop("load")
 
     def follow(self, files_per_batch: int | None = None) -> DataFrame:
-        """The ``changes`` as a stream, which goes on with every later upsert."""
+        """The ``changes`` as a stream, which goes on with every later upsert. A row may come more than once.
+
+        Bundles are read only if they exist at the start, since the deltas that they stand in for may have expired.
+        """
         # Spark puts the columns that come from folder names last, and a stream cannot change its order later.
-        in_folders = ["load", "store_id"] if self.spec.per_store else ["load"]
+        in_folders = [*FOLDER_COLUMNS, "store_id"] if self.spec.per_store else FOLDER_COLUMNS
         in_files = {name: kind for name, kind in self.spec.schema.items() if name not in in_folders}
         reader = stream_reader(self.location.spark, in_files | dict.fromkeys(in_folders, "string"), files_per_batch)
         self.location.create_folder()
-        deltas = self.location.pattern(f"load=*-{_DELTA}-*")
-        return reader.option("basePath", self.location.path).parquet(deltas).select(*self.spec.schema)
+        loads = reader.option("basePath", self.location.path).parquet(self.location.pattern("era=*/span=*/load=*"))
+        bundles = [name.rpartition("=")[2] for name in self._loads.listing().logged if kind_of(name) != DELTA]
+        return loads.where(F.col("load").contains(DELTA) | F.col("load").isin(bundles)).select(*self.spec.schema)
 
     def live_loads(self) -> list[str]:
         """The names of the loads that make up the table now."""
-        return self._live(self._loads())
+        return self._loads.listing().live
+
+    def superseded_loads(self) -> list[str]:
+        """The paths of the loads that no new read needs. Removing them changes no table, log or report."""
+        return [(self.location / name).path for name in self._loads.superseded()]
 
     def upsert(self, rows: DataFrame) -> None:
         """Add versions. Doing so twice leaves the same table."""
@@ -121,42 +149,55 @@ class Table:
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows``, which have distinct keys, the whole table."""
-        loads = self._loads()
-        self._publish(self._stage(rows), _BASE, loads, replaced=loads)
+        self._rebase(self._loads.listing(), rows)
 
     def compact(self) -> None:
         """Rewrite history and loads as one load without superseded versions. Other jobs may keep upserting."""
-        loads = self._loads()
-        self._publish(self._stage(self.spec.pruned(self._versions(self._live(loads)))), _BASE, loads, replaced=loads)
-
-    def bundle(self) -> None:
-        """Merge the upserts that are still loads of their own, so that a running stream does not slow reads down."""
-        loads = self._loads()
-        recent = self._scan(_of_kind(self._live(loads), _DELTA))
-        self._publish(self._stage(self.spec.pruned(recent)), _BUNDLE, loads, replaced=_of_kind(loads, _DELTA))
+        if self.spec.logged:
+            self.bundle()
+        before = self._loads.listing()
+        self._rebase(before, self.spec.pruned(self._versions(before.live)))
+
+    def bundle(self, tier: int = 1) -> None:
+        """Merge the deltas and the bundles below ``tier``. If another job merges them first, its bundle counts."""
+        before, lower = self._loads.listing(), [_kind_at(below) for below in range(tier)]
+        merged = [name for name in before.live if kind_of(name) in lower]
+        if not merged:
+            return
+        rows = self._scan(merged) if self.spec.logged else self.spec.pruned(self._scan(merged))
+        bundle = self._loads.file(self._stage(rows), _kind_at(tier), before.next_number)
+        now = self._loads.listing()
+        if set(merged) <= set(now.live):
+            live, logged = ([name for name in names if name not in merged] for names in (now.live, now.logged))
+            self._loads.publish_manifest(now, [*live, bundle], [*logged, bundle] if self.spec.logged else logged)
 
     def create_stores(self, store_ids: Sequence[str]) -> None:
         """Give each store a folder with an empty file, so that any Parquet reader finds the schema there."""
         if not store_ids:
             return
-        staged = self._staging_folder()
+        staged = self._loads.staging()
         no_rows = schemas.empty(self.location.spark, self.spec.schema).drop("store_id")
         for store_id in store_ids:
             no_rows.write.parquet((staged / f"store_id={_escape(store_id)}").path)
-        self._publish(staged, _DELTA, self._loads())
-
-    def _loads(self) -> list[str]:
-        return [name for name in self.location.names() if name.startswith("load=")]
-
-    def _live(self, loads: list[str]) -> list[str]:
-        bases = _of_kind(loads, _BASE)
-        replaced = set(bases[:-1])
-        for newest in bases[-1:] + _of_kind(loads, _BUNDLE)[-1:]:
-            replaced.update((self.location / newest / _REPLACED_LIST).read_text().split())
-        return [name for name in loads if name not in replaced]
+        self._loads.publish_delta(staged)
+
+    def _rebase(self, before: Listing, rows: DataFrame) -> None:
+        base = self._loads.file(self._stage(rows), BASE, before.next_number)
+        now = self._loads.listing()
+        newer = [name for name in now.live if name not in before.live]
+        logged = [name for name in now.logged if self.spec.logged or name in newer]
+        self._loads.publish_manifest(now, [base, *newer], logged)
+
+    def _bundle_if_due(self, live: list[str]) -> None:
+        """Loads carry over like the digits of a counter: a bundle that would fill its tier joins the next at once."""
+        kinds, tier = list(map(kind_of, live)), 0
+        while kinds.count(_kind_at(tier)) + (tier > 0) >= BUNDLE_SIZE:
+            tier += 1
+        if tier:
+            self.bundle(tier)
 
     def _versions(self, loads: list[str]) -> DataFrame:
-        if self._history is None or _of_kind(loads, _BASE):
+        if self._history is None or BASE in map(kind_of, loads):
             return self._scan(loads)
         history = schemas.conform(self._history(), {**self.spec.schema, "load": "string"})
         return stack([history, self._scan(loads)]) if loads else history
@@ -169,39 +210,38 @@ class Table:
         return reader.parquet(*[(self.location / name).path for name in loads]).selectExpr(*schema)
 
     def _stage(self, rows: DataFrame) -> Location:
-        rows, staged = schemas.conform(rows, self.spec.schema), self._staging_folder()
+        rows, staged = schemas.conform(rows, self.spec.schema), self._loads.staging()
         by_store = ["store_id"] if self.spec.per_store else []
-        if by_store and estimated_bytes(rows) <= _SMALL_LOAD_BYTES:
+        if self.spec.indexed:
+            rows = rows.orderBy(*by_store, *self.spec.key)
+        elif by_store and estimated_bytes(rows) <= _SMALL_LOAD_BYTES:
             # Creating files is most of a small load's cost, and rebalancing would leave all of them to one task.
             rows = rows.repartition(_SMALL_LOAD_WRITERS, *by_store)
         elif by_store:
             rows = rows.hint("rebalance", *by_store)
-        rows.write.partitionBy(by_store).parquet(staged.path)
+        rows.write.options(**(_SHORT_PAGES if self.spec.indexed else {})).partitionBy(by_store).parquet(staged.path)
         return staged
 
-    def _staging_folder(self) -> Location:
-        return self.location / f"_staging-{uuid.uuid4().hex}"
-
-    def _publish(self, staged: Location, kind: str, earlier: list[str], replaced: list[str] | None = None) -> None:
-        if replaced is not None:
-            (staged / _REPLACED_LIST).write_text("\n".join(replaced))
-        number = int(earlier[-1].removeprefix("load=").split("-")[0]) + 1 if earlier else 1
-        staged.rename(self.location / f"load={number:010d}-{kind}-{uuid.uuid4().hex[:8]}")
-
 
 def upsert_together(upserts: Sequence[tuple[Table, DataFrame]]) -> None:
     """Write several upserts side by side, then make them visible one by one, in the order given."""
     spark = upserts[0][0].location.spark
     folders = run_together(spark, [partial(table._stage, rows) for table, rows in upserts])
-    for (table, _), staged in zip(upserts, folders):
-        table._publish(staged, _DELTA, table._loads())
-    for table, _ in upserts:
-        if len(_of_kind(table._loads()[-BUNDLE_SIZE:], _DELTA)) == BUNDLE_SIZE:
-            table.bundle()
+    published = [(table, table._loads.publish_delta(staged)) for (table, _), staged in zip(upserts, folders)]
+    for table, listing in dict(published).items():
+        table._bundle_if_due(listing.live)
+
+
+def _kind_at(tier: int) -> str:
+    return f"{BUNDLE}{tier}" if tier else DELTA
 
 
-def _of_kind(loads: list[str], kind: str) -> list[str]:
-    return [name for name in loads if name.split("-")[1] == kind]
+def _equals_any(column: Column, values: Sequence) -> Column:
+    """Parquet skips pages by each of a tree of equalities, but by only the two ends of an ``IN`` list."""
+    if len(values) < 2:
+        return column == values[0] if values else F.lit(False)
+    half = len(values) // 2
+    return _equals_any(column, values[:half]) | _equals_any(column, values[half:])
 
 
 def _escape(value: str) -> str:

@@ -1,14 +1,16 @@
 """One handle on all data of a group of stores."""
 
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.operators import state
-from tillbook.operators.relational import stack
+from tillbook.operators.calendar import near_period
+from tillbook.operators.relational import join_small, stack
 from tillbook.operators.tracking import translate_codes
-from tillbook.runtime import scratch_folder
+from tillbook.runtime import materialize, scratch_folder
 from tillbook.sources import catalog, pages, schemas
 from tillbook.sources.files import Location
 from tillbook.sources.inputs import InputFolder
@@ -67,6 +69,15 @@ class Warehouse:
         """One current row per order, cancelled or not."""
         return self.table(catalog.ORDERS).read()
 
+    def orders_near(self, first: date, last: date) -> DataFrame:
+        """The current orders that were created in a period by the clock of some zone. No other order is folded."""
+        return self.table(catalog.ORDERS).read_where(near_period("created_at", first, last))
+
+    def order_headers(self) -> DataFrame:
+        """The current orders without their lines, folded once for a report that reads them several times."""
+        headers = self.orders().select(*state.ORDER_KEY, "order_ref", "created_at", "total_minor", "cancelled_at")
+        return materialize(headers)
+
     def fulfillments(self) -> DataFrame:
         """One current row per fulfillment."""
         return self.table(catalog.FULFILLMENTS).read()
@@ -100,6 +111,10 @@ class Warehouse:
         """Every sighting of a courier scan. Repeats are left in, because no report is affected by them."""
         return self.table(catalog.SCANS).versions()
 
+    def remittances(self) -> DataFrame:
+        """One row per line of the couriers' cash-on-delivery statements."""
+        return state.remittance_lines(self.inputs.read("cod_remittances"))
+
     def products(self) -> DataFrame:
         """One current record per product."""
         return self.table(catalog.PRODUCTS).read()
@@ -128,10 +143,16 @@ class Warehouse:
                 return self.inputs.read(name)
         if spec is catalog.SCANS:
             return translate_codes(self.inputs.read("tracking_scans"), self.inputs.read("courier_codes"))
-        # Products and customers exist only in pulled pages, so those are their history.
-        if self.inputs.has("api_pages"):
-            return pages.records(self.inputs.read("api_pages"), spec.name)
-        return schemas.empty(self.spark, spec.schema)
+        return self._unloaded_records(spec) if self.inputs.has("api_pages") else schemas.empty(self.spark, spec.schema)
+
+    def _unloaded_records(self, spec: TableSpec) -> DataFrame:
+        """Products and customers exist only in pulled pages, so the pages that no sync has loaded are their history."""
+        landed = pages.of_resources(self.inputs.read("api_pages"), [spec.name])
+        loaded = self.without_history().table(spec)
+        if loaded.live_loads():
+            taken = loaded.versions().select(F.col("landed_id").alias("page_id"), "store_id").distinct()
+            landed = join_small(landed, taken, ["page_id", "store_id"], "left_anti")
+        return pages.records(landed, spec.name)
 
 
 def _news(changes: DataFrame) -> DataFrame:

@@ -6,13 +6,14 @@ All of it is row by row. Bodies are never shuffled, and the same code serves bat
 from collections.abc import Collection
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.signatures import hmac_key, hmac_sha256
 from tillbook.operators.relational import join_small, with_computed_once
 from tillbook.sources import layouts
 from tillbook.sources.layouts import Layout, parse_bodies, parsed
+from tillbook.sources.schemas import LANDED
 
 UNHANDLED = "unhandled"
 
@@ -46,16 +47,27 @@ def route_topics(deliveries: DataFrame) -> DataFrame:
 
 
 def verify_signatures(deliveries: DataFrame, store_feeds: DataFrame) -> DataFrame:
-    """Add a ``verdict``: no_secret, unsigned, valid or invalid. Nothing derived from a secret is passed on."""
+    """Add a ``verdict``: no_secret, unsigned, valid or invalid. Nothing derived from a secret is passed on.
+
+    If ``store_feeds`` has a list of ``former_secrets``, a signature under one of those is valid too.
+    """
     secret, signature = F.col("signing_secret"), F.col("signature")
-    keys = store_feeds.where(secret.isNotNull()).select("store_id", "feed", hmac_key(secret).alias("key"))
+
+    def signed_with(key: Column) -> Column:
+        return F.lower(signature) == hmac_sha256(key, F.col("body"))
+
+    prepared, is_valid = {"key": hmac_key(secret)}, signed_with(F.col("key"))
+    if "former_secrets" in store_feeds.columns:
+        prepared["former_keys"] = F.transform("former_secrets", hmac_key)
+        is_valid |= F.exists("former_keys", signed_with)
+    keys = store_feeds.where(secret.isNotNull()).withColumns(prepared).select("store_id", "feed", *prepared)
     verdict = (
         F.when(F.col("key").isNull(), "no_secret")
         .when(signature.isNull(), "unsigned")
-        .when(F.lower(signature) == hmac_sha256(F.col("key"), F.col("body")), "valid")
+        .when(is_valid, "valid")
         .otherwise("invalid")
     )
-    return join_small(deliveries, keys, ["store_id", "feed"]).withColumn("verdict", verdict).drop("key")
+    return join_small(deliveries, keys, ["store_id", "feed"]).withColumn("verdict", verdict).drop(*prepared)
 
 
 def screen(deliveries: DataFrame, store_feeds: DataFrame, entities: Collection[str] = tuple(ROUTES)) -> DataFrame:
@@ -86,9 +98,7 @@ def screen(deliveries: DataFrame, store_feeds: DataFrame, entities: Collection[s
         )
         reason = reason.when(kind == entity, flaw)
     judged = decoded.withColumn("reason", reason).withColumn("body", F.when(F.col("reason").isNotNull(), F.col("body")))
-    return judged.select(
-        "delivery_id", "store_id", "feed", "topic", "event_id", "received_at", "entity", "reason", "body", *routes
-    )
+    return judged.select(*LANDED["webhook_inbox"], "entity", "reason", *routes)
 
 
 def accepted(screened: DataFrame, entity: str) -> DataFrame:
@@ -102,9 +112,8 @@ def accepted(screened: DataFrame, entity: str) -> DataFrame:
 
 
 def rejected(screened: DataFrame) -> DataFrame:
-    """The deliveries that cannot be loaded, with the reason and their untouched body."""
-    refused = screened.where(F.col("reason").isNotNull())
-    return refused.select("delivery_id", "store_id", "feed", "topic", "received_at", "reason", "body")
+    """The deliveries that cannot be loaded, untouched, and the reason."""
+    return screened.where(F.col("reason").isNotNull()).select(*LANDED["webhook_inbox"], "reason")
 
 
 def events(deliveries: DataFrame, store_feeds: DataFrame, entity: str) -> DataFrame:

@@ -1,54 +1,36 @@
-"""The live dashboard's daily sales and cash figures, corrected as edits, cancellations and late fees arrive."""
-
-from dataclasses import replace
+"""Daily sales and cash figures, corrected as edits, cancellations and late fees arrive."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillbook.operators.finance import capture_facts, refund_facts, sales_facts
-from tillbook.operators.relational import stack
 from tillbook.operators.state import captures
 from tillbook.sources import catalog
-from tillbook.sources.table import TableSpec
 from tillbook.sources.warehouse import Warehouse
 from tillbook.streaming.intake import Intake
-from tillbook.streaming.summaries import Contribution, apply_batch, read_summary, summary_spec
+from tillbook.streaming.summaries import Contribution, apply_batch, counted_copy, read_summary, summary_spec
 
 DAILY_FINANCE = summary_spec(
     "live_daily_finance",
     {"store_id": "string", "business_date": "date"},
     ["orders", "sales_minor", "captured_minor", "fees_minor", "refunds_minor"],
 )
-
-_UNUSED = ("line_items", "customer_id")
-
-
-def _own_copy(spec: TableSpec) -> TableSpec:
-    """Other jobs fill the shared tables at their own pace, so the summary keeps the facts that it has counted."""
-    schema = {name: kind for name, kind in spec.schema.items() if name not in _UNUSED}
-    return replace(spec, name=f"{DAILY_FINANCE.name}_{spec.name}", schema=schema, per_store=False)
-
-
-COUNTED_ORDERS = _own_copy(catalog.ORDERS)
-COUNTED_PAYMENTS = _own_copy(catalog.PAYMENTS)
-COUNTED_REFUNDS = _own_copy(catalog.REFUNDS)
+COUNTED_ORDERS = counted_copy(DAILY_FINANCE, catalog.ORDERS)
+COUNTED_PAYMENTS = counted_copy(DAILY_FINANCE, catalog.PAYMENTS)
+COUNTED_REFUNDS = counted_copy(DAILY_FINANCE, catalog.REFUNDS)
 TABLES = (DAILY_FINANCE, COUNTED_ORDERS, COUNTED_PAYMENTS, COUNTED_REFUNDS)
 
 
 def start(warehouse: Warehouse, intake: Intake = Intake()) -> StreamingQuery:
     """Follow the order and gateway logs in one query, so that the summary has a single writer."""
-    events = stack(
-        intake.stream(warehouse, log).drop(*_UNUSED).withColumn("log", F.lit(log))
-        for log in ("order_events", "gateway_events")
-    )
+    events = intake.streams(warehouse, "order_events", "gateway_events").drop("line_items")
 
     def update(batch: DataFrame, run: str) -> None:
         stores = warehouse.stores()
         contributions = [
-            Contribution(COUNTED_ORDERS, lambda orders: sales_facts(orders, stores), _storefront),
-            Contribution(COUNTED_PAYMENTS, lambda payments: capture_facts(captures(payments), stores), _gateway),
-            Contribution(COUNTED_REFUNDS, lambda refunds: refund_facts(refunds, stores), _gateway),
+            Contribution(COUNTED_ORDERS, lambda rows: sales_facts(rows, stores), "order_events"),
+            Contribution(COUNTED_PAYMENTS, lambda rows: capture_facts(captures(rows), stores), "gateway_events"),
+            Contribution(COUNTED_REFUNDS, lambda rows: refund_facts(rows, stores), "gateway_events"),
         ]
         apply_batch(warehouse, DAILY_FINANCE, contributions, batch, run)
 
@@ -58,11 +40,3 @@ def start(warehouse: Warehouse, intake: Intake = Intake()) -> StreamingQuery:
 def read(warehouse: Warehouse) -> DataFrame:
     """The figures so far, per store and business date."""
     return read_summary(warehouse.table(DAILY_FINANCE))
-
-
-def _storefront(events: DataFrame) -> DataFrame:
-    return events.where(F.col("log") == "order_events")
-
-
-def _gateway(events: DataFrame) -> DataFrame:
-    return events.where(F.col("log") == "gateway_events")

@@ -8,34 +8,43 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillbook.operators.relational import first_per_key
+from tillbook.operators.relational import first_per_key, stack
 from tillbook.sources.schemas import LANDED
 from tillbook.sources.table import TableSpec
 from tillbook.sources.warehouse import Warehouse
 from tillbook.streaming.intake import Intake
 
-_EVENT = ("event_id", "store_id", "feed")
-
-
-def first_deliveries(deliveries: DataFrame) -> DataFrame:
-    """The first delivery of each event. Deliveries without an event id cannot be compared, so each is kept."""
-    told_apart = deliveries.withColumn("_alone", F.when(F.col("event_id").isNull(), F.col("delivery_id")))
-    return first_per_key(told_apart, [*_EVENT, "_alone"], "received_at", "delivery_id").drop("_alone")
-
-
-FIRST_DELIVERIES = TableSpec("first_deliveries", LANDED["webhook_inbox"], _EVENT, first_deliveries, per_store=False)
+_EVENT = ("event_key", "store_id", "feed")
+_ARRIVAL = ("received_at", "delivery_id")
+
+FIRST_DELIVERIES = TableSpec(
+    "first_deliveries",
+    {**LANDED["webhook_inbox"], "event_key": "string"},
+    _EVENT,
+    lambda deliveries: first_per_key(deliveries, _EVENT, *_ARRIVAL),
+    per_store=False,
+    indexed=True,
+)
 TABLES = (FIRST_DELIVERIES,)
 
 
 def start(warehouse: Warehouse, intake: Intake = Intake()) -> StreamingQuery:
-    """Follow the inbox. A batch sheds its own repeats, and the table those that span batches."""
+    """Follow the inbox, and store a delivery only if its event is new or it came before the stored one.
+
+    Deliveries without an event id cannot be compared, so each is an event of its own.
+    """
+    event_key = F.coalesce(F.concat(F.lit("event "), "event_id"), F.format_string("delivery %d", "delivery_id"))
+    inbox = intake.stream(warehouse, "webhook_inbox").withColumn("event_key", event_key)
 
     def keep_first(batch: DataFrame, _run: str) -> None:
-        warehouse.table(FIRST_DELIVERIES).upsert(first_deliveries(batch))
+        table = warehouse.table(FIRST_DELIVERIES)
+        stored = table.versions_of(batch).select(*_EVENT, *_ARRIVAL, "load")
+        firsts = first_per_key(stack([stored, batch]), _EVENT, *_ARRIVAL, F.asc_nulls_last("load"))
+        table.upsert(firsts.where(F.col("load").isNull()))
 
-    return intake.start(warehouse, FIRST_DELIVERIES.name, intake.stream(warehouse, "webhook_inbox"), keep_first)
+    return intake.start(warehouse, FIRST_DELIVERIES.name, inbox, keep_first)
 
 
 def read(warehouse: Warehouse) -> DataFrame:
     """The kept deliveries, bodies included."""
-    return warehouse.table(FIRST_DELIVERIES).read()
+    return warehouse.table(FIRST_DELIVERIES).read().drop("event_key")

@@ -29,6 +29,7 @@ COUNTED_ATTEMPTS = TableSpec(
     (*_ATTEMPT, "slide"),
     lambda reports: reports.groupBy(*_ATTEMPT, "slide").agg(F.bool_and("failed").alias("failed")),
     per_store=False,
+    indexed=True,
 )
 TABLES = (FAILURE_WINDOWS, COUNTED_ATTEMPTS)
 

@@ -1,9 +1,10 @@
 """How a job consumes landed files: each file once, remembered in a checkpoint."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillbook.operators.relational import stack
@@ -12,18 +13,20 @@ from tillbook.sources.warehouse import Warehouse
 
 BatchHandler = Callable[[DataFrame, str], None]
 
+FILES_PER_BATCH = 1000
+
 
 @dataclass(frozen=True)
 class Intake:
     """Where files land and at what pace they are taken.
 
-    By default a job reads the warehouse's input folder, keeps its checkpoint beside the tables, takes all new files
-    in one batch and stops. With ``every_seconds`` it keeps running.
+    By default a job reads the warehouse's input folder, keeps its checkpoint beside the tables, takes all new files,
+    a thousand at a time, and stops. With ``every_seconds`` it keeps running.
     """
 
     input_dir: str | None = None
     checkpoint_dir: str | None = None
-    files_per_batch: int | None = None
+    files_per_batch: int | None = FILES_PER_BATCH
     every_seconds: int | None = None
 
     def stream(self, warehouse: Warehouse, table: str) -> DataFrame:
@@ -31,6 +34,10 @@ class Intake:
         folder = InputFolder(warehouse.spark, self.input_dir) if self.input_dir else warehouse.inputs
         return stack([folder.stream(table, self.files_per_batch), *warehouse.follow_loads(table, self.files_per_batch)])
 
+    def streams(self, warehouse: Warehouse, *tables: str) -> DataFrame:
+        """Several input tables as one stream, in which ``log`` names each row's table."""
+        return stack(self.stream(warehouse, table).withColumn("log", F.lit(table)) for table in tables)
+
     def start(self, warehouse: Warehouse, job: str, stream: DataFrame, handle: BatchHandler) -> StreamingQuery:
         """Pass each batch to ``handle``, with a name for the run. After a stop, a batch returns under the same name."""
 
@@ -43,3 +50,13 @@ class Intake:
         if self.every_seconds is None:
             return writer.trigger(availableNow=True).start()
         return writer.trigger(processingTime=f"{self.every_seconds} seconds").start()
+
+
+def await_all(queries: Sequence[StreamingQuery]) -> None:
+    """Wait until all queries have ended. If one fails, stop the others and raise its error."""
+    try:
+        while not all([query.awaitTermination(1) for query in queries]):
+            continue
+    finally:
+        for query in queries:
+            query.stop()

@@ -16,6 +16,7 @@ from tillbook.sources import schemas
 from tillbook.sources.table import TableSpec, upsert_together
 from tillbook.sources.warehouse import Warehouse
 from tillbook.streaming.intake import Intake
+from tillbook.streaming.summaries import known_versions
 
 MATCHES = TableSpec(
     "live_order_payments",
@@ -37,6 +38,7 @@ SEEN_CREATIONS = TableSpec(
     ORDER_KEY,
     lambda creations: first_per_key(creations, ORDER_KEY, "event_ts", "event_id", "received_at"),
     per_store=False,
+    indexed=True,
 )
 SEEN_CAPTURES = TableSpec(
     "live_order_payments_captures",
@@ -44,6 +46,7 @@ SEEN_CAPTURES = TableSpec(
     (*ORDER_KEY, "payment_id", "event_ts"),
     lambda captures: captures.drop("load").distinct(),
     per_store=False,
+    indexed=True,
 )
 TABLES = (MATCHES, SEEN_CREATIONS, SEEN_CAPTURES)
 
@@ -61,7 +64,7 @@ def start(warehouse: Warehouse, intake: Intake = Intake(), within_minutes: int =
             sides, upserts = [], []
             for spec, belongs in ((SEEN_CREATIONS, is_creation), (SEEN_CAPTURES, ~is_creation)):
                 table, arrived = warehouse.table(spec), batch.where(belongs).select(*spec.schema)
-                sides.append(spec.current(stack([table.versions_of(batch, ORDER_KEY), arrived])))
+                sides.append(spec.current(stack([known_versions(table, batch, ORDER_KEY), arrived])))
                 upserts.append((table, spec.pruned(arrived)))
             upsert_together([*upserts, (warehouse.table(MATCHES), match_payments(*sides, within_minutes))])
 

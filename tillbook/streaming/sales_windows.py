@@ -26,6 +26,7 @@ COUNTED_CREATIONS = TableSpec(
     ORDER_KEY,
     lambda creations: first_per_key(creations, ORDER_KEY, "received_at", "event_id"),
     per_store=False,
+    indexed=True,
 )
 TABLES = (HOURLY_SALES, COUNTED_CREATIONS)
 

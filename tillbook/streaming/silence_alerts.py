@@ -1,49 +1,58 @@
 """One alert each time a feed goes two cadences without a success, raised while the silence still lasts.
 
-A feed's successes form a session whose gap is the allowed silence, and a session that closes is an alert. The runs
-of all stores move the clock, so this cannot notice that everything has stopped, nor a feed that never succeeded.
+All that is remembered is each feed's last success and the newest time in the log, which serves as the clock. The runs
+of all stores move that clock, so this cannot notice that everything has stopped, nor a feed that never succeeded.
 The scheduled watchdog covers both.
 """
 
-from pyspark.sql import DataFrame
+from dataclasses import replace
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tillbook.functions.times import MINUTE, shifted
 from tillbook.operators.health import MISSED_CADENCES, STORE_FEED
-from tillbook.operators.relational import join_small
-from tillbook.runtime import overridden
+from tillbook.operators.relational import join_small, stack
+from tillbook.runtime import materialize
 from tillbook.sources.table import TableSpec
 from tillbook.sources.warehouse import Warehouse
 from tillbook.streaming.intake import Intake
 
+_FEED = {"store_id": "string", "feed": "string"}
+
 SILENCES = TableSpec(
     "silence_alerts",
-    {"store_id": "string", "feed": "string", "last_ok_at": "timestamp", "alert_at": "timestamp"},
+    {**_FEED, "last_ok_at": "timestamp", "alert_at": "timestamp"},
     (*STORE_FEED, "last_ok_at"),
     per_store=False,
 )
-TABLES = (SILENCES,)
-
-# Runs are merged into sessions before the shuffle, however many a feed logs. What is left, like the state, is about
-# one row per expected feed, so a few partitions are enough for any size of log.
-_STREAM_SETTINGS = {
-    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
-    "spark.sql.shuffle.partitions": "8",
-}
+LAST_RUNS = TableSpec(
+    "silence_alerts_last_runs",
+    {**_FEED, "last_ok_at": "timestamp", "last_run_at": "timestamp"},
+    STORE_FEED,
+    lambda rows: rows.groupBy(*STORE_FEED).agg(*[F.max(name).alias(name) for name in ("last_ok_at", "last_run_at")]),
+    per_store=False,
+)
+TABLES = (SILENCES, LAST_RUNS)
 
 
-def start(warehouse: Warehouse, intake: Intake = Intake(), disorder: str = "1 millisecond") -> StreamingQuery:
-    """Follow the health log, whose files arrive in time order give or take ``disorder``.
+def start(warehouse: Warehouse, intake: Intake = Intake()) -> StreamingQuery:
+    """Follow the health log, whose runs arrive in time order.
 
-    The default is one tick of the watermark, because a success exactly at the deadline is still in time.
+    A backlog is always taken whole, since it is only summed up and never cached. Cut into batches, the runs that
+    jobs log now would overtake the older files of the history, and their time would raise false alerts.
     """
-    runs = intake.stream(warehouse, "feed_health_log").withWatermark("finished_at", disorder)
 
-    def record(alerts: DataFrame, _run: str) -> None:
-        warehouse.table(SILENCES).upsert(alerts)
+    def watch(batch: DataFrame, _run: str) -> None:
+        last_runs = warehouse.table(LAST_RUNS)
+        slots = materialize(_slots(batch, last_runs.read(), warehouse.store_feeds()))
+        # Alerts go first: once a later success is remembered, a replay could not find the silence before it.
+        warehouse.table(SILENCES).insert_missing(_silences(slots))
+        last_runs.upsert(LAST_RUNS.pruned(slots))
 
-    with overridden(warehouse.spark, _STREAM_SETTINGS):
-        return intake.start(warehouse, SILENCES.name, silences(runs, warehouse.store_feeds()), record)
+    runs = replace(intake, files_per_batch=None).stream(warehouse, "feed_health_log")
+    return intake.start(warehouse, SILENCES.name, runs.select(*STORE_FEED, "finished_at", "status"), watch)
 
 
 def read(warehouse: Warehouse) -> DataFrame:
@@ -51,11 +60,31 @@ def read(warehouse: Warehouse) -> DataFrame:
     return warehouse.table(SILENCES).read()
 
 
-def silences(runs: DataFrame, store_feeds: DataFrame) -> DataFrame:
-    """The last success and the deadline of each session of an expected feed."""
-    expected = join_small(runs, store_feeds.select(*STORE_FEED, "cadence_minutes"), STORE_FEED)
-    # A gap of zero opens no session. Filtering those runs out instead would also hide them from the watermark.
-    minutes = F.coalesce(F.when(F.col("status") == "ok", F.col("cadence_minutes") * MISSED_CADENCES), F.lit(0))
-    session = F.session_window("finished_at", F.make_interval(mins=minutes))
-    sessions = expected.groupBy(*STORE_FEED, session).agg(F.max("finished_at").alias("last_ok_at"))
-    return sessions.select(*STORE_FEED, "last_ok_at", F.col("session_window.end").alias("alert_at"))
+def _slots(runs: DataFrame, remembered: DataFrame, store_feeds: DataFrame) -> DataFrame:
+    """Each feed's first and last success per slot of time, from the one remembered onwards.
+
+    A slot is as long as the ``allowed`` silence, so none can hide inside it, and the calendar bounds their number.
+    """
+    time, known = F.col("finished_at"), F.col("last_ok_at")
+    is_news = (F.col("status") == "ok") & (known.isNull() | (time > known))
+    arrived = join_small(runs, remembered, STORE_FEED).select(
+        *STORE_FEED, F.when(is_news, time).alias("last_ok_at"), time.alias("last_run_at")
+    )
+    allowed = (F.col("cadence_minutes").cast("long") * MISSED_CADENCES * MINUTE).alias("allowed")
+    timed = join_small(stack([remembered, arrived]), store_feeds.select(*STORE_FEED, allowed), STORE_FEED)
+    micros = F.unix_micros(known)
+    slot = F.when(F.col("allowed") > 0, micros - F.pmod(micros, F.col("allowed"))).when(F.col("allowed") <= 0, micros)
+    return timed.groupBy(*STORE_FEED, "allowed", slot.alias("slot")).agg(
+        F.min(known).alias("first_ok_at"), F.max(known).alias("last_ok_at"), F.max("last_run_at").alias("last_run_at")
+    )
+
+
+def _silences(slots: DataFrame) -> DataFrame:
+    clock = slots.agg(F.max("last_run_at")).scalar()
+    next_ok_at = F.lead("first_ok_at").over(Window.partitionBy(*STORE_FEED).orderBy("slot"))
+    deadline = F.col("alert_at")
+    return (
+        slots.dropna(subset="slot")
+        .withColumns({"alert_at": shifted("last_ok_at", F.col("allowed")), "next_ok_at": next_ok_at})
+        .where(deadline < F.coalesce("next_ok_at", clock))
+    )

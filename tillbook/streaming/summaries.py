@@ -1,19 +1,20 @@
 """Stored summaries that stay exact under late rows, repeats and corrections.
 
 A watermark would drop late rows, and streaming state without one would grow for ever. So the facts are kept in
-narrow tables instead. A batch looks up only the entities that it mentions, works out what they contributed before
-and what they contribute now, and posts the difference to the summary rows concerned.
+narrow, indexed tables instead. A batch looks up only the entities that it mentions, works out what they contributed
+before and what they contribute now, and posts the difference to the summary rows concerned, which it looks up too.
 """
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.aggregates import or_zero, total
 from tillbook.operators.relational import stack
-from tillbook.runtime import cached
+from tillbook.runtime import cached, materialize, run_together
 from tillbook.sources import schemas
 from tillbook.sources.table import Table, TableSpec, Transform, upsert_together
 from tillbook.sources.warehouse import Warehouse
@@ -24,20 +25,34 @@ class Contribution:
     """One kind of entity that feeds a summary.
 
     ``facts`` stores and folds its rows, and ``figures`` turns folded rows into the summary's key and any of its
-    measures. ``select`` picks the rows from a mixed batch. Rows that share ``entity``, by default the key of
-    ``facts``, affect each other's figures.
+    measures. In a mixed batch, its rows are those from the input table ``log``. Rows that share ``entity``, by default
+    the key of ``facts``, affect each other's figures.
     """
 
     facts: TableSpec
     figures: Transform
-    select: Transform = lambda batch: batch
+    log: str | None = None
     entity: tuple[str, ...] | None = None
 
+    def rows_in(self, batch: DataFrame) -> DataFrame:
+        """This kind's part of a batch, in the shape of its facts."""
+        return schemas.conform(batch.where(F.col("log") == self.log) if self.log else batch, self.facts.schema)
 
-def summary_spec(name: str, key: Mapping[str, str], measures: Sequence[str]) -> TableSpec:
-    """A table of integer sums. Each row also knows how many ``facts`` it holds and which ``run`` last changed it."""
+
+def summary_spec(name: str, key: Mapping[str, str], measures: Sequence[str], per_store: bool = False) -> TableSpec:
+    """A table of integer sums, indexed by the last column of ``key``, which is a time.
+
+    Each row also knows how many ``facts`` it holds and which ``run`` last changed it.
+    """
     schema = {**key, **dict.fromkeys([*measures, "facts"], "bigint"), "run": "string"}
-    return TableSpec(name, schema, tuple(key), per_store=False)
+    return TableSpec(name, schema, tuple(reversed(key)), per_store=per_store, indexed=True)
+
+
+def counted_copy(summary: TableSpec, shared: TableSpec) -> TableSpec:
+    """Other jobs fill the shared tables at their own pace, so a summary keeps the facts that it has counted."""
+    schema = {name: kind for name, kind in shared.schema.items() if name not in ("line_items", "customer_id")}
+    name = f"{summary.name}_{shared.name}"
+    return replace(shared, name=name, schema=schema, per_store=False, logged=False, indexed=True)
 
 
 def read_summary(summary: Table) -> DataFrame:
@@ -45,6 +60,12 @@ def read_summary(summary: Table) -> DataFrame:
     return summary.read().where(F.col("facts") > 0).drop("facts", "run")
 
 
+def known_versions(table: Table, arrived: DataFrame, key: Sequence[str] | None = None) -> DataFrame:
+    """The stored versions of the entities in a batch, looked up once however often they are used."""
+    known = table.versions_of(arrived, key)
+    return materialize(known) if table.live_loads() else known
+
+
 def changed_rows(summary: Table, before: DataFrame, after: DataFrame, run: str) -> DataFrame:
     """The new state of the summary rows in which the figures ``after`` take the place of those ``before``.
 
@@ -56,25 +77,29 @@ def changed_rows(summary: Table, before: DataFrame, after: DataFrame, run: str)
         schemas.conform(figures, summary.spec.schema).withColumns({"facts": F.lit(1), "sign": F.lit(sign)})
         for figures, sign in ((before, -1), (after, 1))
     )
-    moves = signed.groupBy(key).agg(*[total(F.col("sign") * F.col(name)).alias(f"moved_{name}") for name in measures])
-    pending = moves.join(summary.read(), key, "left").where(~F.col("run").eqNullSafe(run))
-    return pending.select(
-        *key, *[(or_zero(name) + F.col(f"moved_{name}")).alias(name) for name in measures], F.lit(run).alias("run")
-    )
+    moves = signed.groupBy(key).agg(*[total(F.col("sign") * F.col(name)).alias(name) for name in measures])
+    if not summary.live_loads():
+        return moves.withColumn("run", F.lit(run))
+    moves = materialize(moves.where(F.greatest(*map(F.abs, measures)) > 0))
+    stored = summary.spec.current(summary.versions_of(moves)).select(*key, F.struct(*measures, "run").alias("was"))
+    pending = moves.join(stored, key, "left").where(~F.col("was.run").eqNullSafe(run))
+    sums = [(or_zero(f"was.{name}") + F.col(name)).alias(name) for name in measures]
+    return pending.select(*key, *sums, F.lit(run).alias("run"))
 
 
 def apply_batch(
     warehouse: Warehouse, spec: TableSpec, contributions: Sequence[Contribution], batch: DataFrame, run: str
 ) -> None:
     """Bring a summary and its fact tables up to date with one batch."""
+
+    def work_out(part: Contribution) -> tuple[DataFrame, DataFrame, tuple[Table, DataFrame]]:
+        table, arrived = warehouse.table(part.facts), part.rows_in(batch)
+        known = known_versions(table, arrived, part.entity)
+        was, now = (part.figures(part.facts.current(versions)) for versions in (known, stack([known, arrived])))
+        return was, now, (table, part.facts.pruned(arrived))
+
     with cached(batch):
-        before, after, new_facts = [], [], []
-        for part in contributions:
-            table, arrived = warehouse.table(part.facts), schemas.conform(part.select(batch), part.facts.schema)
-            known = table.versions_of(arrived, part.entity)
-            before.append(part.figures(part.facts.current(known)))
-            after.append(part.figures(part.facts.current(stack([known, arrived]))))
-            new_facts.append((table, part.facts.pruned(arrived)))
+        before, after, new_facts = zip(*run_together(warehouse.spark, [partial(work_out, p) for p in contributions]))
         summary = warehouse.table(spec)
         # The summary goes first: once the facts are stored, a replay would find no difference left to post.
         upsert_together([(summary, changed_rows(summary, stack(before), stack(after), run)), *new_facts])
