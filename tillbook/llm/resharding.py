@@ -62,7 +62,7 @@ class ShardSet:
     def adopt(cls, spark: SparkSession, path: str, max_shards: int = 256) -> "ShardSet":
         """A Parquet file or flat folder, with each file as a shard. Beyond ``max_shards`` they take turns."""
         table = spark.read.option("recursiveFileLookup", True).parquet(path)
-        files = [replace(file, shard=place % max_shards) for place, file in enumerate(_survey(table))]
+        files = [replace(file, shard=place % max_shards) for place, file in enumerate(_measured(table))]
         return cls(spark, table.schema, min(len(files), max_shards), files)
 
     @classmethod
@@ -134,7 +134,7 @@ class ShardSet:
         routed = unpack(join_small(rows, by_rows, ["uri"]), **{_FOLDER_COLUMN: _shard_at(index)})
         routed.sortWithinPartitions(_FOLDER_COLUMN).write.partitionBy(_FOLDER_COLUMN).parquet(path)
 
-        written = _survey(self.spark.read.schema(self.schema).option("recursiveFileLookup", True).parquet(path))
+        written = _measured(self.spark.read.schema(self.schema).option("recursiveFileLookup", True).parquet(path))
         return [replace(file, shard=int(file.uri.split("/")[-2].split("=")[1])) for file in written]
 
 
@@ -182,7 +182,7 @@ def _located(table: DataFrame) -> DataFrame:
     return table.select(F.struct("*").alias("row"), uri.alias("uri"), origin["row_index"].alias("index"))
 
 
-def _survey(table: DataFrame) -> list[ShardFile]:
+def _measured(table: DataFrame) -> list[ShardFile]:
     """The files that hold rows, in the order of their names and not yet in a shard."""
     totals = _located(table).groupBy("uri").agg(F.count("*"), F.sum(size_of("row.text")))
     return [ShardFile(uri, -1, rows, size) for uri, rows, size in sorted(totals.collect())]

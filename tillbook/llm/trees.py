@@ -80,10 +80,10 @@ class BoostedTrees:
     trees: list[Tree]
 
     @classmethod
-    def fit(cls, x: np.ndarray, y: np.ndarray, rounds: int = 60, depth: int = 4, rate: float = 0.3) -> "BoostedTrees":
+    def fit(cls, x: np.ndarray, y: np.ndarray, steps: int = 60, depth: int = 4, rate: float = 0.3) -> "BoostedTrees":
         """Fit labels of 0 and 1 from features that are whole numbers from 0 to 255."""
         trees, log_odds = [], np.zeros(len(x))
-        for _ in range(rounds):
+        for _ in range(steps):
             chance = logistic(log_odds)
             trees.append(_newton_tree(x, y - chance, chance * (1 - chance), depth, rate))
             log_odds += trees[-1].predict(x)
