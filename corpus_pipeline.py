@@ -4,9 +4,12 @@ Each stage takes the documents that the stage before it left. Its result is writ
 lost executor never sends the work back further than one stage.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillbook import build_session
 from tillbook.llm import mixing, packing
 from tillbook.llm.near_dedup import drop_near_copies
 from tillbook.llm.quality_classifier import drop_low_quality
@@ -63,3 +66,11 @@ def _recounted(docs: DataFrame) -> DataFrame:
     if "n_chars" not in docs.columns:
         return docs
     return docs.withColumn("n_chars", F.coalesce(F.length("text"), "n_chars").cast(docs.schema["n_chars"].dataType))
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("data", help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="new folder for the result of each stage")
+    options = parser.parse_args()
+    run(build_session(), options.data, options.output)
