@@ -99,7 +99,11 @@ def apply_batch(
         return was, now, (table, part.facts.pruned(arrived))
 
     with cached(batch):
-        before, after, new_facts = zip(*run_together(warehouse.spark, [partial(work_out, p) for p in contributions]))
+        logs = {row["log"] for row in batch.select("log").distinct().collect()} if "log" in batch.columns else {None}
+        steps = [partial(work_out, part) for part in contributions if part.log in logs]
+        if not steps:
+            return
+        before, after, new_facts = zip(*run_together(warehouse.spark, steps))
         summary = warehouse.table(spec)
         # The summary goes first: once the facts are stored, a replay would find no difference left to post.
         upsert_together([(summary, changed_rows(summary, stack(before), stack(after), run)), *new_facts])
