@@ -1,7 +1,8 @@
 """Operators that turn a text corpus into training data: filter, deduplicate, redact, mix, pack and shard.
 
-A corpus is a DataFrame with an integer ``doc_id`` and a ``text``. Any column may be null and rows may repeat. An
-operator that adds a column replaces one of the same name, and leaves all other columns as they are.
+A corpus is a DataFrame with an integer ``doc_id`` and a ``text``. Any column may be null and rows may repeat. Texts
+are read whole however long they are, and an empty corpus gives an empty result with the usual columns. An operator
+that adds a column replaces one of the same name, and leaves all other columns as they are.
 """
 
 from tillbook.runtime import send_with_tasks

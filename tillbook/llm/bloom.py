@@ -63,12 +63,6 @@ def sparse_join(
     return (joined if how == "inner" else joined.unionByName(ruled_out, allowMissingColumns=True)).drop("key")
 
 
-def unpack(joined: DataFrame, **columns: Column) -> DataFrame:
-    """The fields of ``row`` as columns again, with ``columns`` added or put in the place of their namesakes."""
-    row = reduce(lambda struct, name: struct.withField(name, columns[name]), columns, F.col("row"))
-    return joined.select(row.alias("row")).select("row.*")
-
-
 def _mask(hashed: Column, word: int) -> Column:
     """The two bits that a key sets in one 64-bit word of its block."""
     positions = F.xxhash64(hashed)

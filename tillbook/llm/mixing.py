@@ -10,8 +10,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillbook.llm.bloom import unpack
 from tillbook.llm.prefix_sums import hash_range, with_total_before
+from tillbook.llm.rows import unpack
 from tillbook.llm.text import count_words, text_column
 from tillbook.operators.relational import join_small
 from tillbook.runtime import materialize
@@ -28,7 +28,8 @@ def allot(docs: DataFrame, weights: Weights, *, volume: float = 1.0, max_epochs:
 
     A source's ``taken`` add up to its rounded target, with one document taken in part. Rows with the same id and text
     are treated alike; if the cut falls on them, each is short by less than a word. A null or blank text has size 0.
-    The result depends on the rows and the seed, not on their order or partitioning.
+    The result depends on the rows and the seed, not on their order or partitioning. Long texts count whole, no rows
+    give none, and columns named like the new ones are replaced.
     """
     allotted = _allotted(docs, weights, volume, max_epochs, seed)
     return unpack(allotted, **{name: F.col(name) for name in ("size", "source_size", "target", "taken")})

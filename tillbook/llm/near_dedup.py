@@ -15,8 +15,8 @@ from tillbook.llm.bloom import BloomFilter
 from tillbook.llm.hamming_join import BLOCK_SHINGLES, HammingJoin
 from tillbook.llm.minhash import MinHash
 from tillbook.llm.prefix_sums import shuffle_partitions
+from tillbook.llm.rows import row_key
 from tillbook.llm.text import shingle_sets, text_column
-from tillbook.llm.verdicts import row_key
 from tillbook.operators.relational import lookup
 from tillbook.runtime import materialize
 
@@ -26,7 +26,8 @@ def group_near_copies(docs: DataFrame, minhash: MinHash = MinHash(), block_shing
 
     ``component_id`` is the lowest id in the document's group, and the document with that id is ``kept``. A null id
     counts as the highest. A text with fewer words than a shingle is one shingle. A null or blank text has none and
-    is a group by itself.
+    is a group by itself. Long texts are compared whole, repeated rows get the same answer each, no rows give none, and
+    other columns are ignored.
     """
     texts = docs.select(row_key().alias("key"), "text")
     summary = text_column(partial(_summarize, minhash), "struct<set_id: binary, n_shingles: bigint, signature: binary>")

@@ -15,8 +15,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.llm.bloom import unpack
 from tillbook.llm.prefix_sums import hash_range, with_total_before
+from tillbook.llm.rows import unpack
 from tillbook.llm.text import Ragged, slices
 from tillbook.llm.tokens import ID_TYPE, Encoder
 from tillbook.operators.relational import join_small
@@ -39,8 +39,8 @@ def cut_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, capacity: int
     """Each document's ids, followed by ``end_id``, in pieces of ``capacity`` and a shorter last one.
 
     A piece has ``doc_id``, its ``start`` and ``length`` in the document, ``doc_tokens``, and ``ids`` as little-endian
-    unsigned 32-bit numbers. A null or blank text is the end id alone, and a repeated row is cut again. The vocabulary
-    file is read here and sent to the executors.
+    unsigned 32-bit numbers. A null or blank text is the end id alone, and a repeated row is cut again. No text is
+    truncated, a null id stays null, and other columns are ignored. The vocabulary file is sent to the executors.
     """
     if capacity < 1:
         raise ValueError("A sequence must hold at least one token.")
@@ -61,7 +61,8 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY, seed: int = 0) -> DataFram
     """Add each piece's ``sequence_id`` and its ``offset`` there. Both count from 0 without gaps.
 
     Pieces of one length are dealt out in the order of a hash, so that a sequence mixes unrelated documents. They are
-    written to the shared scratch folder and shuffled once, with whatever other columns they have.
+    written to the shared scratch folder and shuffled once, with whatever other columns they have. No pieces give
+    no sequences.
     """
     spark = pieces.sparkSession
     folder = scratch_folder(spark, "pieces")

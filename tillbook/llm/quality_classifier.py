@@ -12,11 +12,11 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillbook.llm.rows import row_key, without_rejected
 from tillbook.llm.text_stats import shares, text_counts
 from tillbook.llm.training import as_matrix, bounded_sample, with_labels
 from tillbook.llm.trees import logistic
 from tillbook.llm.urls import host_of, path_of
-from tillbook.llm.verdicts import row_key, without_rejected
 from tillbook.operators.relational import join_small
 from tillbook.runtime import materialize
 
@@ -46,7 +46,8 @@ def classify(
     The regression is fitted on at most ``max_training_rows`` labelled documents. ``host_prior`` and ``path_prior`` rest
     on all documents: on their labels where they have one, else on the regression. A null host or path is a site of
     its own. A document is kept if it has a word and its probability of being good reaches ``threshold``. Without any
-    label, every probability is one half.
+    label, every probability is one half. Long texts are counted whole, repeated rows get the same verdict each, and a
+    null id is unlabelled. No rows give none, and other columns are ignored.
     """
     sites = _site_keys(host, path)
     measured = docs.select(

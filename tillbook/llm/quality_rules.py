@@ -7,10 +7,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillbook.llm.rows import row_key, without_rejected
 from tillbook.llm.text_stats import shares, text_counts
 from tillbook.llm.training import as_matrix, best_thresholds, bounded_sample, with_labels
 from tillbook.llm.trees import IsolationForest
-from tillbook.llm.verdicts import row_key, without_rejected
 from tillbook.runtime import materialize
 
 
@@ -34,6 +34,9 @@ def apply_rules(
 
     The forest is fitted on at most ``max_training_rows`` of those documents, without looking at their labels. If they
     are not both good and bad, no threshold can be set, and the base rules alone decide.
+
+    Long texts are counted whole, repeated rows get the same verdict each, and a null id is unlabelled. No rows give
+    none, and other columns are ignored.
     """
     counts = F.col("counts")
     repetitive = 100 * counts["n_repeat_words"] > max_repeat_percent * counts["n_words"]

@@ -21,8 +21,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillbook.llm.bloom import unpack
 from tillbook.llm.prefix_sums import with_total_before
+from tillbook.llm.rows import unpack
 from tillbook.llm.transport import cheapest_flow
 from tillbook.operators.relational import join_small
 from tillbook.runtime import materialize
@@ -97,8 +97,9 @@ class ShardSet:
 
         ``cost(old, new)`` is the whole price of moving a byte between two different shards, by default 1. Documents
         are never split, so a shard misses its share by up to half a document at each end of a block that it gives or
-        takes. Null and repeated rows are rows like any other. ``target`` is a new folder; its manifest is written last,
-        so a run that is cut short leaves no set behind.
+        takes; beside a document larger than that share, a shard may stay empty, as all do for an empty set. Null and
+        repeated rows are rows like any other, and all columns are kept. ``target`` is a new folder; its manifest is
+        written last, so a run that is cut short leaves no set behind.
         """
         folder = Location(self.spark, target)
         if folder.names():

@@ -1,4 +1,4 @@
-"""Carrying a filter's verdicts back to the documents, without shuffling the texts that stay."""
+"""Carrying results back to a caller's rows, which travel in a struct so that no name of theirs meets one of ours."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,7 +11,13 @@ def row_key(*deciding: Column) -> Column:
     return F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text", *deciding).alias("content"))
 
 
+def unpack(joined: DataFrame, **columns: Column) -> DataFrame:
+    """The fields of ``row`` as columns again, with ``columns`` added or put in the place of their namesakes."""
+    row = reduce(lambda struct, name: struct.withField(name, columns[name]), columns, F.col("row"))
+    return joined.select(row.alias("row")).select("row.*")
+
+
 def without_rejected(docs: DataFrame, key: Column, verdicts: DataFrame) -> DataFrame:
-    """The documents for which no row of ``verdicts`` has that ``key`` and a false ``kept``."""
+    """The documents for which no row of ``verdicts`` has that ``key`` and a false ``kept``. Few are shuffled."""
     rejected = verdicts.where(~F.col("kept")).select("key").distinct()
     return sparse_join(docs, key, rejected).where(F.col("partner").isNull()).select("row.*")

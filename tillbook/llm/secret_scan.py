@@ -16,7 +16,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.llm.bloom import BloomFilter, sparse_join, unpack
+from tillbook.llm.bloom import BloomFilter, sparse_join
+from tillbook.llm.rows import unpack
 from tillbook.llm.spans import ARROW_SPANS, SPANS, redacted
 from tillbook.runtime import materialize
 from tillbook.sources.files import Location
@@ -82,7 +83,8 @@ class BlobLedger:
         """Every row of ``versions`` without its ``text``, and with its ``blob_id`` and ``spans``.
 
         The other columns say where the version lives, such as a path and a commit. Spans are ordered by start and
-        then by rule. A null text is the empty blob, and repeated rows stay repeated.
+        then by rule. Texts of any length are scanned whole, and a null one is the empty blob, which has no spans.
+        Repeated rows stay repeated, no rows give none, and columns named like the two new ones are replaced.
         """
         paths = materialize(versions.withColumn("blob_id", _blob_id()).drop("text"))
         self._record_unseen(versions, paths)

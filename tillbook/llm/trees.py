@@ -50,7 +50,10 @@ class IsolationForest:
 
     @classmethod
     def fit(cls, x: np.ndarray, trees: int, rows_per_tree: int, seed: int = 0) -> "IsolationForest":
-        """Grow each tree on its own draw from ``x``, cutting a random feature at a random point of its range."""
+        """Grow each tree on its own draw from ``x``, cutting a random feature at a random point of its range.
+
+        Features are drawn in proportion to their ranges, so they should share a scale, as proportions do.
+        """
         random = np.random.default_rng(seed)
         size = min(rows_per_tree, len(x))
 

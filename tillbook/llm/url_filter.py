@@ -11,7 +11,8 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.llm.bloom import MAX_BLOCKS, sparse_join, unpack
+from tillbook.llm.bloom import MAX_BLOCKS, sparse_join
+from tillbook.llm.rows import unpack
 from tillbook.llm.urls import canonical_url, host_of, path_of
 
 
@@ -41,6 +42,7 @@ def judge_urls(
     The longest rule that fits decides, and of equally long ones the first. Without one, ``rule`` is null and a page
     is blocked exactly if the list has its canonical address. A url that is null or lacks ``://`` has an empty host
     and path and is allowed; on the list it is ignored. Repeated pages stay repeated, and repeated entries count once.
+    Either frame may be empty. Columns named like the new ones are replaced, and all others stay.
     """
     listed = blocklist.select(canonical_url("url").alias("key")).dropna().distinct()
     joined = sparse_join(pages, canonical_url("url"), listed, max_blocks=max_blocks)
