@@ -133,6 +133,7 @@ def test_after_a_thousand_upserts_a_write_lists_few_folders(table, monkeypatch):
     monkeypatch.setattr(Table, "_stage", stage_no_rows)
     monkeypatch.setattr(Location, "names", counted_names)
     monkeypatch.setattr(Location, "read_text", lambda file: Path(file.path).read_text())
+    monkeypatch.setattr(Location, "write_text", lambda file, text: Path(file.path).write_text(text))
     monkeypatch.setattr(Location, "rename", lambda folder, target: Path(folder.path).rename(target.path))
     monkeypatch.setattr(Location, "create_folder", lambda folder: Path(folder.path).mkdir(parents=True, exist_ok=True))
     monkeypatch.setattr("tillbook.sources.table.run_together", lambda _, steps: [step() for step in steps])

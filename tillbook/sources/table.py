@@ -126,7 +126,8 @@ class Table:
         in_files = {name: kind for name, kind in self.spec.schema.items() if name not in in_folders}
         reader = stream_reader(self.location.spark, in_files | dict.fromkeys(in_folders, "string"), files_per_batch)
         self.location.create_folder()
-        loads = reader.option("basePath", self.location.path).parquet(self.location.pattern("era=*/span=*/load=*"))
+        deltas_and_bundles = self.location.pattern(f"era=*/span=*/load=*-{{{DELTA},{BUNDLE}*}}-*")
+        loads = reader.option("basePath", self.location.path).parquet(deltas_and_bundles)
         bundles = [name.rpartition("=")[2] for name in self._loads.listing().logged if kind_of(name) != DELTA]
         return loads.where(F.col("load").contains(DELTA) | F.col("load").isin(bundles)).select(*self.spec.schema)
 
