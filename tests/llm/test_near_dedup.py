@@ -9,6 +9,7 @@ import pytest
 
 from tests.comparison import rows_of
 from tests.llm.corpus import ODD_TEXTS, assert_own_columns_survive, documents, edited, prose, shingles_of
+from tests.metering import metered
 from tillbook.llm.minhash import MinHash, hamming_distances
 from tillbook.llm.near_dedup import drop_near_copies, group_near_copies
 from tillbook.llm.text import shingle_sets
@@ -52,6 +53,19 @@ def test_groups_equal_those_from_all_pairs_at_any_block_size(spark, minhash, blo
     assert rows_of(groups, "doc_id", "n_shingles", "component_id", "kept") == lowest_reachable(texts, minhash)
 
 
+def test_variants_that_are_close_only_to_their_original_cost_linear_work(spark, tmp_path):
+    def rows_shuffled(count: int) -> int:
+        random = Random(count)
+        original = " ".join(f"n{number}" for number in range(160))
+        texts = [*[edited(random, original, 4) for _ in range(count)], original]
+        with metered(spark, tmp_path / str(count)) as tasks:
+            groups = group_near_copies(documents(spark, enumerate(texts)), MinHash(3, 85), block_shingles=20_000)
+            assert set(rows_of(groups, "component_id")) == {(0,)}
+        return sum(task.rows_sent for task in tasks)
+
+    assert rows_shuffled(1_500) <= 5 * rows_shuffled(300)
+
+
 def test_one_row_of_each_group_stays_whatever_repeats(spark):
     random = Random(3)
     long, other = prose(random, 250_000), prose(random, 50)

@@ -5,8 +5,8 @@ one or two blocks of bounded size. A tile measures Hamming distances, confirms c
 and reports only who is connected to whom. No list of pairs is ever built, however large a bucket is.
 
 1. Every node with a shared key joins the neighbourhood of the lowest node in its buckets. Each block of a
-   neighbourhood is a tile. If there are several, a few anchors visit all of them, so that a large group of near
-   copies comes out with one label at linear cost.
+   neighbourhood is a tile. If there are several, its most central nodes visit all of them as anchors, so that the
+   many variants of one text come out with one label at linear cost, even if each is close only to the original.
 2. The rest is exact. Wherever a bucket still holds nodes that have neither met nor been connected, their blocks form
    a tile. Signatures go there first, and a shingle set follows only if its node has a close partner.
 """
@@ -29,6 +29,7 @@ BLOCK_SHINGLES = 2**19
 # Every node weighs this much more than its shingles, which bounds the number of short texts in a block.
 NODE_WEIGHT = 2**10
 _ANCHORS = 8
+_BEYOND_LABELS = 2**62
 _MIXED = -(2**63)
 
 
@@ -46,8 +47,8 @@ class HammingJoin:
         ``key`` under which ``texts`` holds its ``text``.
         """
         buckets = self._shared_buckets(nodes)
-        neighbours = buckets.groupBy("node").agg(F.min("leader").alias("neighbourhood")).join(nodes, "node")
-        neighbours = materialize(self._in_blocks(neighbours, F.col("neighbourhood")))
+        placed = buckets.groupBy("node").agg(F.min("leader").alias("neighbourhood"), F.sum("members").alias("company"))
+        neighbours = materialize(self._in_blocks(placed.join(nodes, "node"), F.col("neighbourhood")))
         sets = self._shingle_sets(neighbours, texts)
 
         stars = materialize(self._confirm(_home_tiles(neighbours), sets))
@@ -60,7 +61,7 @@ class HammingJoin:
         return found.select(*nodes.columns, F.coalesce("component", "label").alias("component"))
 
     def _shared_buckets(self, nodes: DataFrame) -> DataFrame:
-        """``(bucket, node, leader)`` for every key that several nodes have."""
+        """``(bucket, node)`` for every key that several nodes have, with the bucket's ``leader`` and ``members``."""
 
         @F.arrow_udf("array<bigint>")
         def keys(signatures: pa.Array) -> pa.Array:
@@ -69,8 +70,8 @@ class HammingJoin:
 
         entries = nodes.select("node", F.explode(keys("signature")).alias("key"))
         counted = entries.groupBy("key").agg(F.min("node").alias("leader"), F.count("*").alias("members"))
-        shared = sparse_join(entries, F.col("key"), counted.where(F.col("members") > 1).drop("members"), "inner")
-        return materialize(shared.select(F.col("row.key").alias("bucket"), "row.node", "partner.leader"))
+        shared = sparse_join(entries, F.col("key"), counted.where(F.col("members") > 1), "inner")
+        return materialize(shared.select("row.node", "partner.*").withColumnRenamed("key", "bucket"))
 
     def _in_blocks(self, nodes: DataFrame, group: Column) -> DataFrame:
         """Deal each group out over as many ``blocks`` as its weight needs, and add each node's ``block``."""
@@ -94,11 +95,12 @@ class HammingJoin:
         return tiles.groupBy("tile").applyInArrow(screen, tiles.drop("signature").schema)
 
     def _confirm(self, tiles: DataFrame, sets: DataFrame) -> DataFrame:
-        """For each ``label`` in each tile, the lowest label that confirmed links connect it to there."""
+        """For each ``label`` in each tile, the ``root`` of its links there: their lowest anchor, else label."""
 
         def confirm(tile: pa.Table) -> pa.Table:
             shingles = Ragged.of_binary(tile["shingles"].to_pylist(), np.dtype(np.uint64))
-            roots = _link(shingles, self._close_pairs(tile), tile["label"].to_numpy(), self.minhash.percent)
+            anchors_first = tile["label"].to_numpy() - _BEYOND_LABELS * tile["anchor"].to_numpy()
+            roots = _link(shingles, self._close_pairs(tile), anchors_first, self.minhash.percent) % _BEYOND_LABELS
             found = tile.select(["label", "anchor"]).append_column("root", pa.array(roots))
             return found.group_by(found.column_names, use_threads=False).aggregate([])
 
@@ -116,13 +118,14 @@ class HammingJoin:
 
 
 def _home_tiles(neighbours: DataFrame) -> DataFrame:
-    """Every node in its own block, and the lowest nodes of a divided neighbourhood in all of its blocks."""
-    place = F.row_number().over(Window.partitionBy("group").orderBy("node"))
+    """Every node in its own block, and those of a divided neighbourhood with most company in all its blocks."""
+    place = F.row_number().over(Window.partitionBy("group").orderBy(F.desc("company"), "node"))
     anchors = neighbours.where(F.col("blocks") > 1).withColumn("place", place).where(F.col("place") <= _ANCHORS)
     visits = anchors.withColumn("number", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
         "node", F.xxhash64("group", "number").alias("block"), F.lit(True).alias("anchor")
     )
-    members = neighbours.select("node", "block", F.lit(False).alias("anchor")).unionByName(visits)
+    at_home = neighbours.join(anchors, "node", "left_anti").select("node", "block", F.lit(False).alias("anchor"))
+    members = at_home.unionByName(visits)
     return members.withColumns({"tile": F.col("block"), "label": F.col("node"), "circle": F.col("node")})
 
 
