@@ -105,9 +105,11 @@ def _solve(days: DataFrame, spent: DataFrame, group_roas: float, store_variance:
     unexplained = F.col("y") - group_roas * F.col("x")
     state = days.withColumns({"solution": F.lit(0.0), "residual": unexplained, "direction": unexplained})
     state = state.withColumns({"size": F.sum(residual**2).over(store), "weight": _faded("direction", ahead=True)})
-    state = materialize(state.withColumn("goal", _TOLERANCE**2 * size))
+    state = materialize(state.withColumn("goal", _TOLERANCE**2 * (size + 1)))
 
-    while not state.where(size > F.col("goal")).isEmpty():
+    # A store that has reached its goal takes no further step, since it would only chase rounding errors.
+    unsolved = size > F.col("goal")
+    while not state.where(unsolved).isEmpty():
         pulls = join_small(spent, state.select(*_STORE_DAY, weight), _STORE_DAY)
         pulls = pulls.withColumn("pull", F.sum(spend * weight).over(campaign))
         by_day = pulls.groupBy(_STORE_DAY).agg(F.sum(spend * F.col("pull")).alias("own"))
@@ -118,7 +120,7 @@ def _solve(days: DataFrame, spent: DataFrame, group_roas: float, store_variance:
         step, new_size = F.col("step"), F.sum(residual**2).over(store)
         state = materialize(
             _beyond_pattern(echoed, "echo")
-            .withColumn("step", or_zero(ratio(size, F.sum(direction * response).over(store))))
+            .withColumn("step", or_zero(ratio(F.when(unsolved, size), F.sum(direction * response).over(store))))
             .withColumns({"solution": F.col("solution") + step * direction, "residual": residual - step * response})
             .withColumns({"direction": residual + or_zero(ratio(new_size, size)) * direction, "size": new_size})
             .withColumn("weight", _faded("direction", ahead=True))
