@@ -50,7 +50,7 @@ def cut_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, capacity: int
         encoder = None
         for batch in batches:
             encoder = encoder or Encoder(definition.value)
-            for rows in slices(batch["text"], 2**22):
+            for rows in slices(batch["text"]):
                 yield _pieces(batch["doc_id"][rows], encoder.encode(batch["text"][rows]), end_id, capacity)
 
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
