@@ -20,26 +20,31 @@ from tillbook.runtime import scratch_folder
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the quality classifier rejects."""
+    _use_small_batches(spark)
     return drop_low_quality(docs, read_table(spark, sf_dir, "labels"))
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the lowest id of each group of near copies, at 80% similarity of five-word shingles."""
+    _use_small_batches(spark)
     return drop_near_copies(docs)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Put a placeholder in the place of every password, key and token."""
+    _use_small_batches(spark)
     return _recounted(BlobLedger(spark, scratch_folder(spark, "ledger")).redact(docs))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat and cut the sources to their target weights. A document that is read twice keeps its id in both rows."""
+    _use_small_batches(spark)
     return _recounted(mixing.mix(docs, **MIX))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The token ids of every document in pieces, each with its sequence and its offset there."""
+    _use_small_batches(spark)
     return packing.pack(packing.cut_pieces(docs, vocabulary_path(), END_ID))
 
 
@@ -62,6 +67,14 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
     return docs
 
 
+def _use_small_batches(spark: SparkSession) -> None:
+    """Send texts to Python a few megabytes at a time, for the rest of the session, since stages run lazily.
+
+    The JVM's buffers and every idle Python worker hold on to memory in proportion to the largest batch they saw.
+    """
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", 2**21)
+
+
 def _recounted(docs: DataFrame) -> DataFrame:
     if "n_chars" not in docs.columns:
         return docs
