@@ -16,7 +16,7 @@ from tests.llm.corpus import ODD_TEXTS, documents, prose
 from tests.samples import frame
 from tillbook.llm.packing import assemble, cut_pieces, fill_sequences, fullest_subset, pack
 from tillbook.llm.queries import vocabulary_path
-from tillbook.llm.tokens import Encoder
+from tillbook.llm.tokens import MEMORY_BYTES, Encoder
 
 HISTOGRAMS = st.dictionaries(st.integers(1, 30), st.integers(0, 6), max_size=4)
 
@@ -26,14 +26,16 @@ def ids_in(raw: bytes) -> list[int]:
 
 
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
-def test_the_encoder_gives_the_tokenizers_own_ids(name, monkeypatch):
-    monkeypatch.setattr("tillbook.llm.tokens._REMEMBERED_WORDS", 1_000)
+@pytest.mark.parametrize("memory_bytes", [0, 1_000, MEMORY_BYTES])
+def test_the_encoder_gives_the_tokenizers_own_ids_whatever_it_may_remember(name, memory_bytes):
     tokenizer, random = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], name)), Random(1)
-    encoder = Encoder(tokenizer.to_str())
+    encoder = Encoder(tokenizer.to_str(), memory_bytes)
     odd = [*ODD_TEXTS[1:], "a<|endoftext|>b it 's it's   12,5"]
-    for texts in (odd, [prose(random, 3_000), *odd], odd, [""]):
+    batches = ([""], odd, [prose(random, 3_000), *odd], odd, [""])
+    for texts, text_type in product(batches, (pa.string(), pa.large_string())):
         wanted = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
-        assert [ids.tolist() for ids in encoder.encode(pa.array(texts))] == wanted
+        assert [ids.tolist() for ids in encoder.encode(pa.array(texts, text_type))] == wanted
+        assert encoder.remembered_bytes <= memory_bytes
 
 
 @given(HISTOGRAMS, st.integers(0, 60))

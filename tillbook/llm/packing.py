@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tillbook.llm.prefix_sums import hash_range, with_total_before
 from tillbook.llm.rows import unpack
-from tillbook.llm.text import Ragged, slices
+from tillbook.llm.text import Ragged, release_memory, slices
 from tillbook.llm.tokens import ID_TYPE, Encoder
 from tillbook.operators.relational import join_small
 from tillbook.runtime import scratch_folder
@@ -52,6 +52,8 @@ def cut_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, capacity: int
             encoder = encoder or Encoder(definition.value)
             for rows in slices(batch["text"]):
                 yield _pieces(batch["doc_id"][rows], encoder.encode(batch["text"][rows]), end_id, capacity)
+        del encoder
+        release_memory()
 
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
     return texts.mapInArrow(cut, "doc_id long, start long, length long, doc_tokens long, ids binary")

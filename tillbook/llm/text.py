@@ -30,6 +30,12 @@ def slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[slice]:
     return map(slice, [0, *starts], [*starts, len(texts)])
 
 
+def release_memory() -> None:
+    """Hand freed memory back to the system. Spark keeps a worker after its task, and an idle one never does so."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 @dataclass(frozen=True)
 class Ragged:
     """A list of numbers per text: text ``i`` owns ``values[offsets[i]:offsets[i + 1]]``."""
@@ -73,6 +79,15 @@ class Ragged:
         shifts = np.repeat(self.offsets[lists] - (np.cumsum(sizes) - sizes), sizes)
         return Ragged.of_sizes(self.values[shifts + np.arange(len(shifts))], sizes)
 
+    def first(self, count: int) -> "Ragged":
+        """The first ``count`` lists."""
+        return Ragged(self.values[: self.offsets[count]], self.offsets[: count + 1])
+
+    def followed_by(self, more: "Ragged") -> "Ragged":
+        """These lists and then those of ``more``."""
+        offsets = np.concatenate([self.offsets, more.offsets[1:] + self.offsets[-1]])
+        return Ragged(np.concatenate([self.values, more.values]), offsets)
+
     def where(self, kept: np.ndarray) -> "Ragged":
         """The same lists with only the values that are marked in ``kept``."""
         return Ragged.of_sizes(self.values[kept], self.totals(kept))

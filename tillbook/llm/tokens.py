@@ -1,15 +1,17 @@
 """Token ids of whole texts, from a vocabulary file of the ``tokenizers`` library."""
 
 import os
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import AddedToken, Tokenizer
 
 from tillbook.llm.text import Ragged, split_words
 
 ID_TYPE = np.dtype("<u4")
-_REMEMBERED_WORDS = 750_000
+MEMORY_BYTES = 2**24
 _WORDS_PER_CALL = 500
 _PROBE = " Two  words,\tit's 12 o'clock \r\n\nÉté <b> end. "
 
@@ -19,15 +21,20 @@ class Encoder:
 
     Most words of a corpus are repeats. If the tokenizer drops white space, a text's ids are those of its words, so
     each distinct word is encoded once and remembered. Any other tokenizer is given the whole texts.
+
+    Words and ids are remembered in flat arrays, since a worker never gets back the memory of a million small objects.
+    Beyond ``memory_bytes`` the later half is forgotten: common words turn up early. That never changes the ids.
     """
 
-    def __init__(self, definition: str) -> None:
+    def __init__(self, definition: str, memory_bytes: int = MEMORY_BYTES) -> None:
         # Spark already runs a task on every core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._known: dict[str, bytes] = {}
+        self._memory_bytes = memory_bytes
+        self._known = pa.array([], pa.string())
+        self._known_ids = Ragged.of_binary([], ID_TYPE)
         self._by_word = self._ids(_PROBE) == [token for word in _PROBE.split() for token in self._ids(word)]
         if self._by_word:
             self._tokenizer.add_tokens([AddedToken("\n", normalized=False)])
@@ -38,22 +45,38 @@ class Encoder:
             whole = [np.array(self._ids(text), ID_TYPE).tobytes() for text in texts.to_pylist()]
             return Ragged.of_binary(whole, ID_TYPE)
         words, vocabulary = split_words(texts)
-        per_word = self._encode_words(vocabulary.to_numpy(zero_copy_only=False).tolist()).take(words.values)
+        per_word = self._encode_words(vocabulary.cast(pa.string())).take(words.values)
         return Ragged(per_word.values, per_word.offsets[words.offsets])
 
-    def _encode_words(self, words: list[str]) -> Ragged:
-        if len(self._known) > _REMEMBERED_WORDS:
-            self._known.clear()
-        new = [word for word in words if word not in self._known]
-        for start in range(0, len(new), _WORDS_PER_CALL):
-            some = new[start : start + _WORDS_PER_CALL]
-            # No word holds a line feed, so its added token marks where each word ends.
-            ids = np.array(self._ids("\n".join([*some, ""])), ID_TYPE)
-            ends = (np.flatnonzero(ids == ids[-1]) * ids.itemsize).tolist()
-            raw = ids.tobytes()
-            spelled = (raw[after + ids.itemsize : end] for after, end in zip([-ids.itemsize, *ends], ends))
-            self._known.update(zip(some, spelled, strict=True))
-        return Ragged.of_binary([self._known[word] for word in words], ID_TYPE)
+    @property
+    def remembered_bytes(self) -> int:
+        """The size of the known words and their ids."""
+        return self._known.nbytes + self._known_ids.values.nbytes + self._known_ids.offsets[1:].nbytes
+
+    def _encode_words(self, words: pa.Array) -> Ragged:
+        # The hash table is built from the few words at hand, and probed with the many that are known.
+        found = pc.index_in(self._known, value_set=words)
+        places = np.full(len(words), -1)
+        places[found.drop_null().to_numpy()] = pc.indices_nonzero(found.is_valid()).to_numpy()
+        new = np.flatnonzero(places < 0)
+        places[new] = len(self._known) + np.arange(len(new))
+        self._learn(words.take(new))
+        encoded = self._known_ids.take(places)
+        while len(self._known) and self.remembered_bytes > self._memory_bytes:
+            half = len(self._known) // 2
+            self._known, self._known_ids = self._known[:half], self._known_ids.first(half)
+        return encoded
+
+    def _learn(self, words: pa.Array) -> None:
+        # No word holds a line feed, so its added token marks where each word ends.
+        groups = (words[start : start + _WORDS_PER_CALL] for start in range(0, len(words), _WORDS_PER_CALL))
+        lines = ("\n".join([*group.to_numpy(zero_copy_only=False), ""]) for group in groups)
+        ids = np.fromiter(chain.from_iterable(map(self._ids, lines)), ID_TYPE)
+        ends = ids == self._tokenizer.token_to_id("\n")
+        spelled = Ragged.of_sizes(ids[~ends], np.diff(np.flatnonzero(ends), prepend=-1) - 1)
+        if len(spelled) != len(words):
+            raise ValueError("The tokenizer puts line feeds inside words.")
+        self._known, self._known_ids = pa.concat_arrays([self._known, words]), self._known_ids.followed_by(spelled)
 
     def _ids(self, text: str) -> list[int]:
         return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
