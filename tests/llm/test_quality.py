@@ -8,11 +8,21 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.comparison import rows_of
-from tests.llm.corpus import ODD_TEXTS, assert_own_columns_survive, documents, junk, prose, words_of
+from tests.llm.corpus import ODD_TEXTS, assert_own_columns_survive, documents, edited, junk, prose, words_of
 from tests.samples import frame
 from tillbook.llm.quality_classifier import classify, drop_low_quality, site_of
 from tillbook.llm.quality_rules import apply_rules, drop_rule_breakers
 from tillbook.llm.trees import BoostedTrees, IsolationForest
+from tillbook.llm.word_cues import WordCues
+
+# Insults that are made up for the tests.
+INSULTS = ("zork", "blimpwick", "grubbä")
+
+
+def insulting(random: Random, words: int, insult: str) -> str:
+    plain = prose(random, words).split()
+    plain.insert(random.randrange(words), insult)
+    return " ".join(plain)
 
 
 def labels(spark, rows):
@@ -67,6 +77,44 @@ def test_unlabelled_junk_goes_and_unlabelled_prose_stays(spark, drop):
     assert_own_columns_survive(result)
 
 
+def test_unlabelled_toxic_texts_go_and_clean_ones_stay(spark):
+    random = Random(7)
+    toxic = [random.random() < 0.15 for _ in range(1_200)]
+    spellings = [f"{insult}{ending}" for insult in INSULTS for ending in ("", "s", "ish", "er!")]
+    sized = [(bad, random.randrange(30, 300)) for bad in toxic]
+    texts = [insulting(random, size, random.choice(spellings)) if bad else prose(random, size) for bad, size in sized]
+    long_text = prose(random, 200_000)
+    unseen = [f"{long_text} zork", insulting(random, 50, '"BLIMPWICKERY",'), long_text, *ODD_TEXTS]
+    docs = documents(spark, [*enumerate(texts), *enumerate(unseen, 2_000), (2_001, unseen[1]), (None, unseen[1])])
+    known = [(doc_id, 1, int(toxic[doc_id])) for doc_id in range(800)]
+    odd = [(None, 1, 1), (0, None, None), known[1], *[(doc_id, 1, 0) for doc_id in range(2_003, 2_010)]]
+    marked = frame(spark, "doc_id bigint, quality int, toxic int", known + odd)
+
+    verdicts = classify(docs, marked).collect()
+    caught = Counter(row.doc_id for row in verdicts if row.toxicity > 0.5)
+    assert caught == Counter([*np.flatnonzero(toxic).tolist(), 2_000, 2_001, 2_001, None])
+    assert not any(row.kept for row in verdicts if row.doc_id in caught)
+    assert all(row.kept for row in verdicts if row.doc_id not in caught and row.doc_id < 2_000)
+
+    for unconcerned in (classify(docs, marked, toxic_label=None), classify(docs, marked.where("false"))):
+        assert rows_of(unconcerned.where("doc_id = 2001"), "toxicity", "kept") == [(0.0, True)] * 2
+
+
+def test_copies_of_one_toxic_text_neither_crowd_out_cues_nor_taint_their_other_words(spark):
+    random = Random(8)
+    bystanders = " ".join(f"{number}quux" for number in range(300))
+    copies = [f"{edited(random, bystanders, 2)} zork" for _ in range(400)]
+    others = [insulting(random, 60, insult) for insult in INSULTS for _ in range(12)]
+    texts = [*copies, *others, *[prose(random, 60) for _ in range(400)]]
+    examples = documents(spark, enumerate(texts)).withColumn("flagged", F.col("doc_id") < len(copies + others))
+
+    cues = WordCues.screen(examples, max_cues=100)
+    log_odds, _ = cues.fit(examples.withColumn("cues", cues.found_in()), 1_000)
+    probes = documents(spark, enumerate([*INSULTS, bystanders])).withColumn("cues", cues.found_in())
+    judged = probes.withColumn("toxic", log_odds > 0)
+    assert rows_of(judged, "doc_id", "toxic") == [(0, True), (1, True), (2, True), (3, False)]
+
+
 def test_a_long_record_decides_and_a_short_one_is_shrunk(spark):
     random = Random(4)
     shares = {f"host{n}.example/{path}": random.uniform(0.6, 1.0) for n in range(8) for path in ("news", "blog")}

@@ -4,6 +4,9 @@ A logistic regression turns a text's statistics into evidence, a log likelihood
 documents at the same site. A path's share is shrunk towards its host's and a host's towards that of the corpus, as
 strongly as the spread between sites warrants, so a site with three documents says little and one with a million
 says much. No document counts towards its own prior.
+
+A toxic text has the statistics of good prose. Where the labels mark such texts, the same model is applied a second
+time, to the evidence of a text's words.
 """
 
 from collections.abc import Sequence
@@ -14,9 +17,10 @@ from pyspark.sql import functions as F
 
 from tillbook.llm.rows import row_key, without_rejected
 from tillbook.llm.text_stats import shares, text_counts
-from tillbook.llm.training import as_matrix, bounded_sample, with_labels
+from tillbook.llm.training import as_matrix, base_log_odds, bounded_sample, votes, with_labels
 from tillbook.llm.trees import logistic
 from tillbook.llm.urls import host_of, path_of
+from tillbook.llm.word_cues import WordCues
 from tillbook.operators.relational import join_small
 from tillbook.runtime import materialize
 
@@ -38,22 +42,38 @@ def classify(
     host: Column | str = "source",
     path: Column | str = "lang",
     label: str = "quality",
+    toxic_label: str | None = "toxic",
     threshold: float = 0.5,
     max_training_rows: int = 50_000,
 ) -> DataFrame:
-    """One row per row of ``docs``: ``doc_id``, ``key``, ``evidence``, two priors, ``probability`` and ``kept``.
+    """Per row of ``docs``: ``doc_id``, ``key``, ``evidence``, two priors, ``probability``, ``toxicity`` and ``kept``.
+
+    The regressions are fitted on at most ``max_training_rows`` labelled documents. ``host_prior`` and ``path_prior``
+    rest on all documents: on their labels where they have one, else on the regression. A null host or path is a site
+    of its own. A document is kept if it has a word, and its chances of being good (``probability``) and of not being
+    toxic (1 less ``toxicity``) both reach ``threshold``. Without any label, every probability is one half. The
+    toxicity is 0 if ``labels`` has no column ``toxic_label``, or no word sets the toxic examples apart.
 
-    The regression is fitted on at most ``max_training_rows`` labelled documents. ``host_prior`` and ``path_prior`` rest
-    on all documents: on their labels where they have one, else on the regression. A null host or path is a site of
-    its own. A document is kept if it has a word and its probability of being good reaches ``threshold``. Without any
-    label, every probability is one half. Long texts are counted whole, repeated rows get the same verdict each, and a
-    null id is unlabelled. No rows give none, and other columns are ignored.
+    Long texts are read whole, repeated rows get the same verdict each, and a null id is unlabelled. No rows give none,
+    and other columns are ignored.
     """
     sites = _site_keys(host, path)
+    flaws = {"flagged": toxic_label} if toxic_label in labels.columns else {}
+    cues = _learn_cues(docs, votes(labels, **flaws), max_training_rows) if flaws else WordCues()
     measured = docs.select(
-        "doc_id", row_key(sites["path"]).alias("key"), text_counts().alias("counts"), *sites.values()
+        "doc_id",
+        row_key(sites["path"]).alias("key"),
+        text_counts().alias("counts"),
+        cues.found_in().alias("cues"),
+        *sites.values(),
     )
-    measured = materialize(with_labels(measured, labels, label))
+    measured = materialize(with_labels(measured, labels, label, **flaws))
+
+    rows = measured.withColumn("toxicity", F.lit(0.0))
+    if cues.terms:
+        by_words = cues.fit(measured.dropna(subset="flagged"), max_training_rows)
+        judged = _with_posterior(measured, measured, "flagged", *by_words)
+        rows = judged.select(*measured.columns, F.col("probability").alias("toxicity"))
 
     counts = F.col("counts")
     features = [
@@ -61,26 +81,10 @@ def classify(
         F.log1p(counts["n_words"]),
         F.log1p(counts["n_distinct_words"]),
     ]
-    log_odds, base_log_odds = _fit_regression(measured.dropna(subset="good"), features, max_training_rows)
-    rows = measured.select(
-        "doc_id",
-        "key",
-        *sites,
-        (counts["n_words"] > 0).alias("has_words"),
-        (log_odds - base_log_odds).alias("evidence"),
-        F.coalesce(F.col("good").cast("double"), _logistic(log_odds)).alias("belief"),
-    )
-
-    prior = F.least(F.greatest("path_prior", F.lit(_LEAST_PRIOR)), F.lit(1 - _LEAST_PRIOR))
-    probability = _logistic(F.col("evidence") + F.log(prior / (1 - prior)))
-    return _with_site_priors(rows).select(
-        "doc_id",
-        "key",
-        "evidence",
-        "host_prior",
-        "path_prior",
-        probability.alias("probability"),
-        (F.col("has_words") & (probability >= threshold)).alias("kept"),
+    by_statistics = _fit_regression(measured.dropna(subset="good"), features, max_training_rows)
+    kept = (counts["n_words"] > 0) & (F.least("probability", 1 - F.col("toxicity")) >= threshold)
+    return _with_posterior(rows, measured, "good", *by_statistics).select(
+        "doc_id", "key", "evidence", "host_prior", "path_prior", "probability", "toxicity", kept.alias("kept")
     )
 
 
@@ -99,6 +103,12 @@ def _site_keys(host: Column | str, path: Column | str) -> dict[str, Column]:
     }
 
 
+def _learn_cues(docs: DataFrame, flags: DataFrame, max_rows: int) -> WordCues:
+    """At most ``max_rows`` labels are broadcast to where the texts are read, so no text is shuffled."""
+    sample = docs.sparkSession.createDataFrame(bounded_sample(flags.dropna(), max_rows))
+    return WordCues.screen(docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id"))
+
+
 def _fit_regression(labelled: DataFrame, features: Sequence[Column], max_rows: int) -> tuple[Column, float]:
     """A document's log-odds of being good, and the log-odds of a document of which nothing is known."""
     sample = bounded_sample(labelled.select("doc_id", "good", F.array(*features).alias("features")), max_rows)
@@ -117,15 +127,23 @@ def _fit_regression(labelled: DataFrame, features: Sequence[Column], max_rows: i
 
     slopes = weights[1:] / spread
     terms = [feature * slope for feature, slope in zip(features, slopes.tolist())]
-    base = np.log((good.sum() + 1) / (len(good) - good.sum() + 1))
-    return sum(terms, F.lit(float(weights[0] - slopes @ centre))), float(base)
+    return sum(terms, F.lit(float(weights[0] - slopes @ centre))), base_log_odds(good)
+
+
+def _with_posterior(rows: DataFrame, corpus: DataFrame, label: str, log_odds: Column, base: float) -> DataFrame:
+    """Add a regression's ``evidence`` for ``label``, the sites' priors, and the ``probability`` that both give."""
+    belief = F.coalesce(F.col(label).cast("double"), _logistic(log_odds))
+    prior = F.least(F.greatest("path_prior", F.lit(_LEAST_PRIOR)), F.lit(1 - _LEAST_PRIOR))
+    believed = rows.withColumns({"evidence": log_odds - base, "belief": belief})
+    placed = _with_site_priors(believed, corpus.withColumn("belief", belief))
+    return placed.withColumn("probability", _logistic(F.col("evidence") + F.log(prior / (1 - prior))))
 
 
-def _with_site_priors(rows: DataFrame) -> DataFrame:
-    """Add the posterior mean quality of each row's host and path, given the beliefs about all other rows."""
+def _with_site_priors(rows: DataFrame, corpus: DataFrame) -> DataFrame:
+    """Add the posterior mean of each row's host and path, given the beliefs about all other rows of its corpus."""
     belief = F.col("belief")
     paths = materialize(
-        rows.groupBy("host", "path").agg(
+        corpus.groupBy("host", "path").agg(
             F.count("*").alias("path_n"), F.sum(belief).alias("path_sum"), F.sum(belief**2).alias("squares")
         )
     )

@@ -13,10 +13,20 @@ from tillbook.operators.relational import lookup
 _SCORE_STEPS = 1000
 
 
-def with_labels(rows: DataFrame, labels: DataFrame, column: str) -> DataFrame:
-    """Add ``good``: true if at least half of a ``doc_id``'s non-null labels are 1, and null if it has none."""
-    votes = labels.groupBy("doc_id").agg((F.avg(F.col(column).cast("int")) >= 0.5).alias("good"))
-    return lookup(rows, votes, ["doc_id"])
+def votes(labels: DataFrame, **columns: str) -> DataFrame:
+    """Per ``doc_id`` and label column: true if at least half of its non-null labels are 1, and null if it has none."""
+    majorities = [(F.avg(F.col(column).cast("int")) >= 0.5).alias(name) for name, column in columns.items()]
+    return labels.groupBy("doc_id").agg(*majorities)
+
+
+def with_labels(rows: DataFrame, labels: DataFrame, good: str, **more: str) -> DataFrame:
+    """Add the ``votes`` of each row's ``doc_id``, as ``good`` and under the names of ``more``."""
+    return lookup(rows, votes(labels, good=good, **more), ["doc_id"])
+
+
+def base_log_odds(outcomes: np.ndarray) -> float:
+    """The log-odds of a true outcome, with one more of each kind so that they stay finite."""
+    return float(np.log((outcomes.sum() + 1) / (len(outcomes) - outcomes.sum() + 1)))
 
 
 def bounded_sample(rows: DataFrame, size: int, seed: int = 0) -> pa.Table:
