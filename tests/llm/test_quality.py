@@ -29,6 +29,16 @@ def labels(spark, rows):
     return frame(spark, "doc_id bigint, quality int", rows)
 
 
+def flagged_texts(spark, toxic: list[str], clean: list[str]):
+    return documents(spark, enumerate(toxic + clean)).withColumn("flagged", F.col("doc_id") < len(toxic))
+
+
+def log_odds_of(spark, cues: WordCues, examples, texts: list[str]) -> list[float]:
+    log_odds, _ = cues.fit(examples.withColumn("cues", cues.found_in()), 1_000)
+    probes = documents(spark, enumerate(texts)).withColumn("cues", cues.found_in())
+    return [odds for _, odds in sorted(probes.select("doc_id", log_odds).collect())]
+
+
 def plain_counts(text: str | None) -> tuple:
     words = words_of(text)
     lines = [line for line in (text or "").split("\n") if words_of(line)]
@@ -108,13 +118,41 @@ def test_copies_of_one_toxic_text_neither_crowd_out_cues_nor_taint_their_other_w
     texts = [*copies, *others, *[prose(random, 60) for _ in range(400)]]
     examples = documents(spark, enumerate(texts)).withColumn("flagged", F.col("doc_id") < len(copies + others))
 
-    cues = WordCues.screen(examples, max_cues=100)
+    cues = WordCues.screen(examples)
     log_odds, _ = cues.fit(examples.withColumn("cues", cues.found_in()), 1_000)
     probes = documents(spark, enumerate([*INSULTS, bystanders])).withColumn("cues", cues.found_in())
     judged = probes.withColumn("toxic", log_odds > 0)
     assert rows_of(judged, "doc_id", "toxic") == [(0, True), (1, True), (2, True), (3, False)]
 
 
+def test_every_insult_is_learnt_however_many_share_their_texts(spark):
+    random = Random(9)
+    # These insults are made up for the test.
+    insults = [f"{number:04d}zork" for number in range(2_100)]
+    toxic = [f"{prose(random, 30)} {' '.join(random.sample(insults, len(insults)))}" for _ in range(5)]
+    examples = flagged_texts(spark, toxic, [prose(random, 60) for _ in range(50)])
+
+    cues = WordCues.screen(examples)
+    assert {f"{insult} " for insult in insults} <= set(cues.terms)
+    *insulted, blank = log_odds_of(spark, cues, examples, [*insults, ""])
+    assert min(insulted) > blank
+
+
+def test_a_group_of_near_copies_counts_as_one_text(spark):
+    random = Random(10)
+    rant, quotation = prose(random, 200), prose(random, 200)
+    toxic = [insulting(random, 60, "zork") for _ in range(12)]
+    toxic += [f"{edited(random, rant, 1)} quux" for _ in range(30)]
+    clean = [prose(random, 60) for _ in range(100)]
+    clean += [f"{edited(random, quotation, 1)} zork" for _ in range(30)]
+    examples = flagged_texts(spark, toxic, clean)
+
+    cues = WordCues.screen(examples)
+    assert "zork " in cues.terms and "quux " not in cues.terms
+    insult, bystander = log_odds_of(spark, cues, examples, ["zork", "quux"])
+    assert insult > 0 > bystander
+
+
 def test_a_long_record_decides_and_a_short_one_is_shrunk(spark):
     random = Random(4)
     shares = {f"host{n}.example/{path}": random.uniform(0.6, 1.0) for n in range(8) for path in ("news", "blog")}

@@ -20,7 +20,7 @@ from tillbook.llm.text_stats import shares, text_counts
 from tillbook.llm.training import as_matrix, base_log_odds, bounded_sample, votes, with_labels
 from tillbook.llm.trees import logistic
 from tillbook.llm.urls import host_of, path_of
-from tillbook.llm.word_cues import WordCues
+from tillbook.llm.word_cues import WordCues, with_copy_weights
 from tillbook.operators.relational import join_small
 from tillbook.runtime import materialize
 
@@ -59,7 +59,8 @@ def classify(
     """
     sites = _site_keys(host, path)
     flaws = {"flagged": toxic_label} if toxic_label in labels.columns else {}
-    cues = _learn_cues(docs, votes(labels, **flaws), max_training_rows) if flaws else WordCues()
+    examples = _labelled_texts(docs, votes(labels, **flaws), max_training_rows) if flaws else None
+    cues = WordCues.screen(examples) if flaws else WordCues()
     measured = docs.select(
         "doc_id",
         row_key(sites["path"]).alias("key"),
@@ -71,7 +72,7 @@ def classify(
 
     rows = measured.withColumn("toxicity", F.lit(0.0))
     if cues.terms:
-        by_words = cues.fit(measured.dropna(subset="flagged"), max_training_rows)
+        by_words = cues.fit(examples.withColumn("cues", cues.found_in()), max_training_rows)
         judged = _with_posterior(measured, measured, "flagged", *by_words)
         rows = judged.select(*measured.columns, F.col("probability").alias("toxicity"))
 
@@ -103,10 +104,11 @@ def _site_keys(host: Column | str, path: Column | str) -> dict[str, Column]:
     }
 
 
-def _learn_cues(docs: DataFrame, flags: DataFrame, max_rows: int) -> WordCues:
-    """At most ``max_rows`` labels are broadcast to where the texts are read, so no text is shuffled."""
-    sample = docs.sparkSession.createDataFrame(bounded_sample(flags.dropna(), max_rows))
-    return WordCues.screen(docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id"))
+def _labelled_texts(docs: DataFrame, flags: DataFrame, max_rows: int) -> DataFrame:
+    """The texts to learn wording from. At most ``max_rows`` labels are broadcast to where the texts are read."""
+    usable = flags.dropna().join(docs.select("doc_id"), "doc_id", "left_semi")
+    sample = docs.sparkSession.createDataFrame(bounded_sample(usable, max_rows))
+    return with_copy_weights(docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id"))
 
 
 def _fit_regression(labelled: DataFrame, features: Sequence[Column], max_rows: int) -> tuple[Column, float]:

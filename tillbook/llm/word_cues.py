@@ -1,31 +1,32 @@
 """The quality classifier's evidence from wording: a few words can spoil a text whose statistics look like prose.
 
 A term is a word in lower case and without outer punctuation, or its first few letters, which reach forms of the word
-that no labelled text has. Grouped counts over labelled texts pick the terms that may be cues. A sparse logistic
-regression then gives weight only to those that no stronger cue explains.
+that no labelled text has. Grouped counts over labelled texts pick the terms that may be cues. A logistic regression
+then weighs every one of them. In both steps, a group of near copies counts as one text.
 """
 
 import string
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.llm.text import Ragged, slices, split_words, text_column
-from tillbook.llm.training import base_log_odds, bounded_sample
+from tillbook.llm.minhash import SYMBOL_TYPE, MinHash
+from tillbook.llm.text import Ragged, shingle_sets, slices, split_words, text_column
+from tillbook.llm.training import bounded_sample
 from tillbook.llm.trees import logistic
+from tillbook.runtime import materialize
 
 STEM_LENGTHS = range(4, 8)
-MAX_CUES = 2048
 # Among thousands of rare terms, some occur in three flagged texts and no others by chance alone.
 _LEAST_TEXTS = 4
-_CUES_PER_WITNESS = 16
-_MAX_STEPS = 1000
-_LONGEST_STEP = 2.0
+_COPIES = MinHash()
+_RIDGE = 0.1
+_TOLERANCE = 1e-8
 
 
 @dataclass(frozen=True)
@@ -35,23 +36,18 @@ class WordCues:
     terms: tuple[str, ...] = ()
 
     @classmethod
-    def screen(cls, examples: DataFrame, max_cues: int = MAX_CUES) -> "WordCues":
-        """The terms of ``text`` that are most clearly confined to the ``flagged`` rows of ``examples``.
-
-        A term's witness is the flagged text with the lowest hash that holds it. Terms that occur together share
-        their witness, and each witness names only a few, so the many copies of one text cannot fill the model.
-        """
-        texts = examples.where(F.isnotnull("text")).select("text", "flagged", F.xxhash64("text").alias("witness"))
-        counted = (
-            texts.mapInArrow(_count_terms, "term string, flagged long, others long, witness long")
+    def screen(cls, examples: DataFrame) -> "WordCues":
+        """All terms of ``text`` that are clearly confined to the ``flagged`` rows of the sample ``examples``."""
+        texts = with_copy_weights(examples).where(F.isnotnull("text"))
+        vote = F.when(F.col("flagged"), 1).otherwise(-2) * F.col("copy_weight")
+        leading = (
+            texts.select("text", vote.alias("vote"))
+            .mapInArrow(_count_terms, "term string, lead double")
             .groupBy("term")
-            .agg((F.sum("flagged") - 2 * F.sum("others")).alias("lead"), F.min("witness").alias("witness"))
-            .where(F.col("lead") >= _LEAST_TEXTS)
+            .agg(F.sum("lead").alias("lead"))
+            .where(F.col("lead") >= _LEAST_TEXTS - _TOLERANCE)
         )
-        best_first = (F.desc("lead"), F.length("term").desc(), "term")
-        place = F.row_number().over(Window.partitionBy("witness").orderBy(*best_first))
-        named = counted.withColumn("place", place).where(F.col("place") <= _CUES_PER_WITNESS)
-        return cls(tuple(row["term"] for row in named.orderBy(*best_first).limit(max_cues).collect()))
+        return cls(tuple(sorted(leading.select("term").toArrow()["term"].to_pylist())))
 
     def found_in(self, text: Column | str = "text") -> Column:
         """The numbers of the terms that occur anywhere in a text. A null or blank text has none."""
@@ -66,12 +62,51 @@ class WordCues:
 
     def fit(self, labelled: DataFrame, max_rows: int) -> tuple[Column, float]:
         """The log-odds of being ``flagged`` given a row's ``cues``, and those of a row of which nothing is known."""
-        sample = bounded_sample(labelled.select("doc_id", "flagged", "cues"), max_rows)
+        rows = materialize(with_copy_weights(labelled).select("doc_id", "flagged", "copy_weight", "cues"))
+        sample = bounded_sample(rows, max_rows)
         found, flagged = sample["cues"].combine_chunks(), sample["flagged"].to_numpy()
         cues = Ragged.of_sizes(found.flatten().to_numpy(), found.value_lengths().to_numpy())
-        weights, bias = _stagewise_regression(cues, flagged, len(self.terms))
+        counts = sample["copy_weight"].to_numpy()
+        base = float(np.log((counts[flagged].sum() + 1) / (counts[~flagged].sum() + 1)))
+        weights, bias = _ridge_regression(cues, flagged, counts, base, len(self.terms))
         log_odds = F.aggregate("cues", F.lit(bias), lambda so_far, cue: so_far + F.lit(weights)[cue])
-        return log_odds, base_log_odds(flagged)
+        return log_odds, base
+
+
+def with_copy_weights(examples: DataFrame) -> DataFrame:
+    """Add ``copy_weight``, unless it is there: near copies that are ``flagged`` alike share a weight of one.
+
+    ``examples`` is a training sample: a MinHash signature of each of its texts is collected.
+    """
+    if "copy_weight" in examples.columns:
+        return examples
+    keyed, key = examples.dropna(subset="flagged").withColumn("text_hash", F.xxhash64("text")), ["text_hash", "flagged"]
+    signed = keyed.select(*key, text_column(_signatures, "binary").alias("signature")).toArrow().sort_by("text_hash")
+    signatures = np.frombuffer(b"".join(signed["signature"].to_pylist()), SYMBOL_TYPE).reshape(-1, _COPIES.symbols)
+    groups = 2 * _copy_groups(signatures) + signed["flagged"].to_numpy()
+    weights = signed.select(key).append_column("copy_weight", pa.array(1 / np.bincount(groups)[groups]))
+    distinct = examples.sparkSession.createDataFrame(weights.group_by(weights.column_names).aggregate([]))
+    return keyed.join(F.broadcast(distinct), key).drop("text_hash")
+
+
+def _signatures(texts: pa.Array) -> pa.Array:
+    signatures = _COPIES.signatures(shingle_sets(texts, _COPIES.shingle_words))
+    return pa.array((row.tobytes() for row in signatures), pa.binary())
+
+
+def _copy_groups(signatures: np.ndarray) -> np.ndarray:
+    """Each row's group. For every band of four symbols, a row joins the first one with that band if they are alike."""
+    groups = np.arange(len(signatures))
+    for band in signatures.view(np.uint64).T:
+        _, firsts, buckets = np.unique(band, return_index=True, return_inverse=True)
+        rows = np.flatnonzero(groups != groups[firsts[buckets]])
+        pairs = np.stack([rows, firsts[buckets[rows]]])
+        pairs = pairs[:, 100 * np.equal(*signatures[pairs]).mean(axis=1) >= _COPIES.percent]
+        while np.not_equal(*groups[pairs]).any():
+            np.minimum.at(groups, groups[pairs].max(axis=0), groups[pairs].min(axis=0))
+            while (groups != groups[groups]).any():
+                groups = groups[groups]
+    return groups
 
 
 def _word_forms(texts: pa.Array) -> tuple[Ragged, pa.Array]:
@@ -97,32 +132,50 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             words, forms = _word_forms(batch["text"][rows])
             terms = forms.unique()
             sets = _term_sets(words, forms, terms)
-            flagged = sets.where(batch["flagged"][rows].to_numpy(zero_copy_only=False)[sets.owners()])
-            witnesses = np.full(len(terms), np.iinfo(np.int64).max)
-            np.minimum.at(witnesses, flagged.values, batch["witness"][rows].to_numpy()[flagged.owners()])
-            n_flagged, n_all = (np.bincount(some.values, minlength=len(terms)) for some in (flagged, sets))
-            columns = {"term": terms, "flagged": n_flagged, "others": n_all - n_flagged, "witness": witnesses}
-            yield pa.record_batch(columns)
-
-
-def _stagewise_regression(cues: Ragged, flagged: np.ndarray, size: int) -> tuple[np.ndarray, float]:
-    """Again and again, raise the weight of the cue with most flagged rows unexplained, while that is a whole row."""
-    owners, weights, bias = cues.owners(), np.zeros(size), base_log_odds(flagged)
-    from_cues = np.zeros(len(flagged))
-    for _ in range(_MAX_STEPS):
-        bias += _newton_step(flagged, bias + from_cues)
-        unexplained = np.bincount(cues.values, (flagged - logistic(bias + from_cues))[owners], size)
-        best = unexplained.argmax()
-        if unexplained[best] < 1:
-            break
-        rows = owners[cues.values == best]
-        step = _newton_step(flagged[rows], bias + from_cues[rows])
-        weights[best] += step
-        from_cues[rows] += step
-    return weights, bias
-
-
-def _newton_step(flagged: np.ndarray, log_odds: np.ndarray) -> float:
-    chance = logistic(log_odds)
-    step = (flagged - chance).sum() / ((chance * (1 - chance)).sum() + 1)
-    return float(np.clip(step, -_LONGEST_STEP, _LONGEST_STEP))
+            leads = np.bincount(sets.values, batch["vote"][rows].to_numpy()[sets.owners()], len(terms))
+            yield pa.record_batch({"term": terms, "lead": pa.array(leads, pa.float64())})
+
+
+def _ridge_regression(
+    cues: Ragged, flagged: np.ndarray, counts: np.ndarray, base: float, size: int
+) -> tuple[np.ndarray, float]:
+    """The cues' weights and the bias, by Newton steps until they converge. Row ``i`` counts ``counts[i]`` times.
+
+    No matrix is formed, so memory grows only with the cues found. The bias is ``base`` plus the last weight.
+    """
+    owners = np.concatenate([cues.owners(), np.arange(len(cues))])
+    terms = np.concatenate([cues.values, np.full(len(cues), size)])
+
+    def per_row(weights: np.ndarray) -> np.ndarray:
+        return np.bincount(owners, weights[terms], len(cues))
+
+    def per_term(amounts: np.ndarray) -> np.ndarray:
+        return np.bincount(terms, (counts * amounts)[owners], size + 1)
+
+    def loss(weights: np.ndarray) -> float:
+        log_odds = base + per_row(weights)
+        return counts @ np.logaddexp(0, np.where(flagged, -log_odds, log_odds)) + _RIDGE * weights @ weights / 2
+
+    def newton_step(weights: np.ndarray) -> np.ndarray:
+        chance = logistic(base + per_row(weights))
+        slope, spread = per_term(flagged - chance) - _RIDGE * weights, chance * (1 - chance)
+        return _conjugate_gradients(lambda step: per_term(spread * per_row(step)) + _RIDGE * step, slope)
+
+    weights, gain = np.zeros(size + 1), np.inf
+    while gain > _TOLERANCE:
+        before, step = loss(weights), newton_step(weights)
+        while (gain := before - loss(weights + step)) < 0:
+            step /= 2
+        weights += step
+    return weights[:-1], base + float(weights[-1])
+
+
+def _conjugate_gradients(times: Callable[[np.ndarray], np.ndarray], wanted: np.ndarray) -> np.ndarray:
+    """The vector that ``times``, the product with a positive definite matrix, turns into ``wanted``."""
+    solution, residual, direction = np.zeros_like(wanted), wanted, wanted
+    while (error := residual @ residual) > _TOLERANCE * (wanted @ wanted):
+        product = times(direction)
+        length = error / (direction @ product)
+        solution, residual = solution + length * direction, residual - length * product
+        direction = residual + (residual @ residual) / error * direction
+    return solution
