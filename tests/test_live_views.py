@@ -21,6 +21,7 @@ from tests.samples import (
     order_body,
     order_event,
     payment_body,
+    refund,
 )
 from tests.steering import stopped_before_publishing, wait_until
 from tillbook.jobs import run_log, webhook_loader
@@ -143,6 +144,33 @@ def test_a_small_batch_costs_about_the_same_on_ten_times_the_history(spark, tmp_
         assert 0 < large <= 1.5 * small
 
 
+def test_a_first_batch_is_folded_once_for_its_figures_and_its_facts(spark, sample, tmp_path):
+    orders = 1_000
+    sample.land("order_events", [order_event(number, hours) for number in range(orders) for hours in (0, 1)])
+    with metered(spark, tmp_path / "log") as tasks:
+        daily_finance.start(sample.warehouse).awaitTermination()
+    assert rows_of(daily_finance.read(sample.warehouse), "orders") == [(orders,)]
+    # Each order leaves one shuffle to be folded, and one more to be written in order.
+    assert sum(task.rows_received for task in tasks) < 2.1 * orders
+
+
+def test_daily_figures_of_null_ids_repeats_and_an_empty_batch(sample):
+    def figures_after(orders: list[dict], payments: list[dict]) -> list[tuple]:
+        sample.land("order_events", orders * 2)
+        sample.land("gateway_events", payments * 2)
+        daily_finance.start(sample.warehouse).awaitTermination()
+        measures = ["orders", "sales_minor", "captured_minor", "fees_minor", "refunds_minor"]
+        return rows_of(daily_finance.read(sample.warehouse), "store_id", *measures)
+
+    orders = [order_event(None), order_event(None, 1, total_minor=7), order_event(1), order_event(1, store_id=None)]
+    payments = [gateway_event(None), gateway_event("p", 1), refund(None, "p", 1), refund("r", "p", 30)]
+    first = [(None, 1, 10_000, 0, 0, 0), (SHOP, 2, 10_007, 10_000, 0, 30)]
+    assert figures_after(orders, payments) == first
+    assert figures_after([], []) == first
+    late = [gateway_event("p", amount_minor=900), gateway_event("p", 2, fee_minor=20), gateway_event("p", 3)]
+    assert figures_after([order_event(1, 1, total_minor=None)], late) == [first[0], (SHOP, 2, 7, 900, 20, 30)]
+
+
 def test_a_lost_checkpoint_doubles_nothing(sample, tmp_path):
     sample.land("order_events", [order_event(1), order_event(2)])
     for checkpoints in ("first", "second"):

stream_daily_finance: fold each batch once for figures and facts

Symptom: Each batch's orders, payments and refunds were folded three times: for the daily figures, to sample the sort order of the stored facts, and to write them.
Evidence: On 1.05 million events the plans scanned the cached batch 8 times and had 14 exchanges; 163 MB of shuffle were written and 236 MB read. The input files were already read only once.
Fix: Reduce each kind's rows once into a checkpoint, which the key lookup, the figures and the write share. All stored summaries get this.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 759 -> 578 s, shuffle 1.69 -> 1.15 GB, spill 0.00 -> 0.00 GB, read 9.00 -> 4.82 GB, longest task 11 -> 7 s, peak JVM execution memory of a task 277 -> 143 MB; at 6 GB of input CPU 2454 -> 1807 s, shuffle 10.05 -> 6.80 GB, spill 0.00 -> 0.00 GB, read 53.40 -> 28.83 GB, longest task 19 -> 18 s, peak JVM execution memory of a task 403 -> 336 MB; with hot keys, at 1 GB of input CPU 736 -> 604 s, shuffle 1.59 -> 1.09 GB, spill 0.00 -> 0.00 GB, read 8.95 -> 4.81 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 277 -> 143 MB.

@@ -93,10 +93,13 @@ def apply_batch(
     """Bring a summary and its fact tables up to date with one batch."""
 
     def work_out(part: Contribution) -> tuple[DataFrame, DataFrame, tuple[Table, DataFrame]]:
-        table, arrived = warehouse.table(part.facts), part.rows_in(batch)
+        table = warehouse.table(part.facts)
+        # The lookup, the figures and both passes of the sorted write share this one fold of the batch.
+        arrived = materialize(part.facts.pruned(part.rows_in(batch)))
         known = known_versions(table, arrived, part.entity)
-        was, now = (part.figures(part.facts.current(versions)) for versions in (known, stack([known, arrived])))
-        return was, now, (table, part.facts.pruned(arrived))
+        has_several_versions = table.live_loads() or part.facts.prune
+        now = part.facts.current(stack([known, arrived])) if has_several_versions else arrived
+        return part.figures(part.facts.current(known)), part.figures(now), (table, arrived)
 
     with cached(batch):
         logs = {row["log"] for row in batch.select("log").distinct().collect()} if "log" in batch.columns else {None}
