@@ -1,6 +1,7 @@
 """Live views end in the same state whatever the batches, the arrival order and the restarts. Payloads are made up."""
 
 import shutil
+from dataclasses import replace
 from random import Random
 
 import pytest
@@ -171,6 +172,28 @@ def test_daily_figures_of_null_ids_repeats_and_an_empty_batch(sample):
     assert figures_after([order_event(1, 1, total_minor=None)], late) == [first[0], (SHOP, 2, 7, 900, 20, 30)]
 
 
+def test_only_the_reports_that_decide_amount_and_fee_are_counted(sample):
+    told = [{}, {"fee_minor": 20}, {"order_id": 1}, {"settlement_id": "s"}]
+    sample.land("gateway_events", [gateway_event("p", hours, **fields) for hours, fields in enumerate(told)])
+    daily_finance.start(sample.warehouse).awaitTermination()
+    assert rows_of(daily_finance.read(sample.warehouse), "captured_minor", "fees_minor") == [(10_000, 20)]
+    counted = sample.warehouse.table(daily_finance.COUNTED_PAYMENTS).versions()
+    assert rows_of(counted, "event_ts") == [(at(0),), (at(1),)]
+    assert "pay_method" not in counted.columns
+
+
+def test_facts_that_were_stored_with_further_columns_are_corrected_too(sample):
+    sample.land("gateway_events", [gateway_event("p", fee_minor=5), gateway_event("p", 1, settlement_id="s")])
+    with pytest.MonkeyPatch.context() as patch:
+        wide = replace(daily_finance.COUNTED_PAYMENTS, schema=catalog.PAYMENTS.schema)
+        patch.setattr(daily_finance, "COUNTED_PAYMENTS", wide)
+        daily_finance.start(sample.warehouse).awaitTermination()
+    sample.warehouse.table(daily_finance.COUNTED_PAYMENTS).compact()
+    sample.land("gateway_events", [gateway_event("p", 2, fee_minor=20)])
+    daily_finance.start(sample.warehouse).awaitTermination()
+    assert rows_of(daily_finance.read(sample.warehouse), "captured_minor", "fees_minor") == [(10_000, 20)]
+
+
 def test_a_lost_checkpoint_doubles_nothing(sample, tmp_path):
     sample.land("order_events", [order_event(1), order_event(2)])
     for checkpoints in ("first", "second"):

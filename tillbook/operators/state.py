stream_daily_finance: carry only the columns that the figures need

Symptom: References, payment methods, settlement ids and the like were cached, shuffled and stored with a summary's private copy of its facts, though no figure uses them.
Evidence: On 1.05 million events, picking each payment's decisive reports wrote 56 of 148 MB of shuffle, and two of its four picks served unused fields. The two fact writes were the costliest stages.
Fix: Leave those columns out of the cached batch and the counted copies, and pick reports only for the late fields that a table has. The shared tables keep every column, and copies stored earlier stay readable.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 759 -> 578 s, shuffle 1.69 -> 1.15 GB, spill 0.00 -> 0.00 GB, read 9.00 -> 4.82 GB, longest task 11 -> 7 s, peak JVM execution memory of a task 277 -> 143 MB; at 6 GB of input CPU 2454 -> 1807 s, shuffle 10.05 -> 6.80 GB, spill 0.00 -> 0.00 GB, read 53.40 -> 28.83 GB, longest task 19 -> 18 s, peak JVM execution memory of a task 403 -> 336 MB; with hot keys, at 1 GB of input CPU 736 -> 604 s, shuffle 1.59 -> 1.09 GB, spill 0.00 -> 0.00 GB, read 8.95 -> 4.81 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 277 -> 143 MB.

@@ -74,8 +74,8 @@ def current_payments(events: DataFrame) -> DataFrame:
 
 def decisive_payment_events(events: DataFrame) -> DataFrame:
     """The four or fewer reports per payment that can still affect it, whatever else arrives."""
-    row = F.struct(*events.columns)
-    picks = [F.min_by(row, _first_report()), *[F.max_by(row, _last_telling(field)) for field in _LATE_PAYMENT_FIELDS]]
+    row, late = F.struct(*events.columns), [field for field in _LATE_PAYMENT_FIELDS if field in events.columns]
+    picks = [F.min_by(row, _first_report()), *[F.max_by(row, _last_telling(field)) for field in late]]
     picked = payment_reports(events).groupBy(*PAYMENT_KEY).agg(F.array_distinct(F.array(*picks)).alias("picks"))
     return picked.select(F.inline("picks"))
 

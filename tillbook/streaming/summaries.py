@@ -19,6 +19,16 @@ from tillbook.sources import schemas
 from tillbook.sources.table import Table, TableSpec, Transform, upsert_together
 from tillbook.sources.warehouse import Warehouse
 
+# The columns of each table that neither decide which version is the current one nor enter a figure.
+_UNCOUNTED = {
+    "orders": ("order_ref", "customer_id", "line_items"),
+    "payments": ("order_id", "order_ref", "pay_method", "settlement_id"),
+    "refunds": ("payment_id",),
+    "shipments": ("order_ref", "dest_zone", "weight_grams"),
+    "ad_spend": ("campaign_name",),
+    "remittances": ("shipping_partner", "remittance_id", "awb"),
+}
+
 
 @dataclass(frozen=True)
 class Contribution:
@@ -50,9 +60,14 @@ def summary_spec(name: str, key: Mapping[str, str], measures: Sequence[str], per
 
 def counted_copy(summary: TableSpec, shared: TableSpec) -> TableSpec:
     """Other jobs fill the shared tables at their own pace, so a summary keeps the facts that it has counted."""
-    schema = {name: kind for name, kind in shared.schema.items() if name not in ("line_items", "customer_id")}
+    uncounted = _UNCOUNTED.get(shared.name, ())
+
+    def fold(versions: DataFrame) -> DataFrame:
+        return shared.current(schemas.conform(versions, {**shared.schema, "load": "string"})).drop(*uncounted)
+
+    schema = {name: kind for name, kind in shared.schema.items() if name not in uncounted}
     name = f"{summary.name}_{shared.name}"
-    return replace(shared, name=name, schema=schema, per_store=False, logged=False, indexed=True)
+    return replace(shared, name=name, schema=schema, fold=fold, per_store=False, logged=False, indexed=True)
 
 
 def read_summary(summary: Table) -> DataFrame:
@@ -101,6 +116,8 @@ def apply_batch(
         now = part.facts.current(stack([known, arrived])) if has_several_versions else arrived
         return part.figures(part.facts.current(known)), part.figures(now), (table, arrived)
 
+    needed = {"log"}.union(*[part.facts.schema for part in contributions])
+    batch = batch.select([name for name in batch.columns if name in needed])
     with cached(batch):
         logs = {row["log"] for row in batch.select("log").distinct().collect()} if "log" in batch.columns else {None}
         steps = [partial(work_out, part) for part in contributions if part.log in logs]
