@@ -5,6 +5,7 @@ from datetime import UTC, date, datetime
 import pyarrow.parquet as pq
 
 from tests.comparison import rows_of
+from tests.metering import metered
 from tests.samples import (
     OTHER_SHOP,
     SHOP,
@@ -64,6 +65,24 @@ def test_the_dashboard_follows_corrections_across_days_and_a_stop(sample):
     assert 0 < timed["orders"] < 600 < timed["payments"]
 
 
+def test_the_dashboard_reads_a_batch_once_for_its_figures_and_its_latency(spark, sample, tmp_path):
+    warehouse, history = sample.warehouse, 2_000
+    sample.land("order_events", map(order_event, range(history)))
+    created = delivery("orders/create", order_body(history))
+    paid = delivery("order.paid", payment_body("p", amount=900), feed="payments", received_at=None)
+    sample.land("webhook_inbox", [created, created, paid])
+    webhook_loader.start(warehouse, ["order", "payment"]).awaitTermination()
+    with metered(spark, tmp_path / "log") as tasks:
+        live_dashboard.start(warehouse).awaitTermination()
+    sample.land("order_events", [])
+    live_dashboard.start(warehouse).awaitTermination()
+
+    assert rows_of(live_dashboard.read(warehouse), "orders", "captured_minor") == [(history + 1, 900)]
+    timed = warehouse.table(live_dashboard.LATENCY).read()
+    assert rows_of(timed, "feed", "events", "within_target") == [("orders", 2, 0), ("payments", 1, 0)]
+    assert history < sum(task.rows_scanned for task in tasks) < 1.1 * history
+
+
 def test_each_finding_on_cash_on_delivery(sample):
     sample.land("order_events", map(order_event, range(8)))
     sample.land("gateway_events", [gateway_event(f"p{order}", order_id=order) for order in (5, 6)])

live_dashboard_job: time a batch without reading it again

Symptom: Every batch of the daily figures was read from its files twice.
Evidence: The latency table was written after the batch had left the cache, so that stage scanned all 2,175,257 rows again, out of 4,739,256 that the job read.
Fix: Record the latency once the figures are published but while the batch is still cached.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 2173 -> 1930 s, shuffle 3.48 -> 2.49 GB, spill 0.00 -> 0.00 GB, read 65.98 -> 41.12 GB, longest task 35 -> 38 s, peak JVM execution memory of a task 377 -> 176 MB; at 6 GB of input CPU 7364 -> 6106 s, shuffle 20.79 -> 14.80 GB, spill 0.32 -> 0.32 GB, read 376.48 -> 241.68 GB, longest task 51 -> 52 s, peak JVM execution memory of a task 403 -> 336 MB; with hot keys, at 1 GB of input CPU 2154 -> 1839 s, shuffle 3.38 -> 2.42 GB, spill 0.00 -> 0.00 GB, read 65.81 -> 41.28 GB, longest task 34 -> 34 s, peak JVM execution memory of a task 344 -> 176 MB.

@@ -65,10 +65,12 @@ def run(warehouse: Warehouse, intake: Intake = Intake()) -> None:
 def start(warehouse: Warehouse, intake: Intake = Intake()) -> StreamingQuery:
     """Keep the figures current with the history and with whatever the loaders add."""
 
-    def update(batch: DataFrame, run_name: str) -> None:
-        apply_batch(warehouse, DAYS, _contributions(warehouse.stores()), batch, run_name)
+    def record_latency(batch: DataFrame, run_name: str) -> None:
         warehouse.table(LATENCY).upsert(_latencies(batch, datetime.now(UTC)).withColumn("run", F.lit(run_name)))
 
+    def update(batch: DataFrame, run_name: str) -> None:
+        apply_batch(warehouse, DAYS, _contributions(warehouse.stores()), batch, run_name, afterwards=record_latency)
+
     return intake.start(warehouse, DAYS.name, intake.streams(warehouse, *_LOGS).drop("line_items"), update)
 
 

@@ -5,7 +5,7 @@ narrow, indexed tables instead. A batch looks up only the entities that it menti
 before and what they contribute now, and posts the difference to the summary rows concerned, which it looks up too.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
 
@@ -103,9 +103,17 @@ def changed_rows(summary: Table, before: DataFrame, after: DataFrame, run: str)
 
 
 def apply_batch(
-    warehouse: Warehouse, spec: TableSpec, contributions: Sequence[Contribution], batch: DataFrame, run: str
+    warehouse: Warehouse,
+    spec: TableSpec,
+    contributions: Sequence[Contribution],
+    batch: DataFrame,
+    run: str,
+    afterwards: Callable[[DataFrame, str], None] | None = None,
 ) -> None:
-    """Bring a summary and its fact tables up to date with one batch."""
+    """Bring a summary and its fact tables up to date with one batch.
+
+    Once they are, ``afterwards`` gets the batch, still cached and cut to ``log`` and the facts' columns, and ``run``.
+    """
 
     def work_out(part: Contribution) -> tuple[DataFrame, DataFrame, tuple[Table, DataFrame]]:
         table = warehouse.table(part.facts)
@@ -121,9 +129,10 @@ def apply_batch(
     with cached(batch):
         logs = {row["log"] for row in batch.select("log").distinct().collect()} if "log" in batch.columns else {None}
         steps = [partial(work_out, part) for part in contributions if part.log in logs]
-        if not steps:
-            return
-        before, after, new_facts = zip(*run_together(warehouse.spark, steps))
-        summary = warehouse.table(spec)
-        # The summary goes first: once the facts are stored, a replay would find no difference left to post.
-        upsert_together([(summary, changed_rows(summary, stack(before), stack(after), run)), *new_facts])
+        if steps:
+            before, after, new_facts = zip(*run_together(warehouse.spark, steps))
+            summary = warehouse.table(spec)
+            # The summary goes first: once the facts are stored, a replay would find no difference left to post.
+            upsert_together([(summary, changed_rows(summary, stack(before), stack(after), run)), *new_facts])
+        if afterwards:
+            afterwards(batch, run)
