@@ -151,3 +151,55 @@ def test_a_replay_recovers_each_genuine_event_once_even_after_a_stop(spark, samp
     assert bodies == [(row["delivery_id"], row["body"]) for row, *_ in cases]
     written = [str(pq.ParquetFile(file).read().to_pylist()) for file in sample.tables.rglob("part-*.parquet")]
     assert not any(FORMER_SECRET in text for text in written)
+
+
+def test_a_replay_marks_deliveries_without_joining_them_to_themselves(spark, sample, tmp_path):
+    quarantine, forged = sample.warehouse.table(catalog.REJECTED_DELIVERIES), 1_000
+    rows = [delivery("orders/create", {}, signature="made-up", reason="bad_signature") for _ in range(forged)]
+    quarantine.upsert(sample.rows(quarantine.spec, rows))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        with metered(spark, tmp_path / "log") as tasks:
+            replay.run(sample.warehouse, [FORMER_SECRET])
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert rows_of(replay.read(sample.warehouse), "outcome") == [("rejected",)] * forged
+    # A delivery is shuffled to find its last version, to meet the recovered ones, and to its store's folder.
+    assert sum(task.rows_sent for task in tasks) < 3.1 * forged
+
+
+def test_a_replay_of_nulls_repeats_and_ids_that_other_topics_use(sample):
+    def refused(event_id: str | None, **columns) -> dict:
+        row = delivery("orders/create", order_body(1), event_id=event_id, reason="bad_signature")
+        return {**row, "signature": sign(FORMER_SECRET, row["body"]), **columns}
+
+    warehouse = sample.warehouse
+    replay.run(warehouse, [FORMER_SECRET])
+    assert replay.read(warehouse).isEmpty()
+
+    cases = [
+        (refused("no delivery id", delivery_id=None), None, None),
+        (refused(None), "missing_key", "rejected"),
+        (refused("no body", body=None), "bad_signature", "rejected"),
+        (refused("no store", store_id=None), "bad_signature", "rejected"),
+        (refused("no topic", topic=None), "unhandled_topic", "rejected"),
+        (refused("in another log"), None, "recovered"),
+        (refused("on this feed"), None, "duplicate"),
+        (refused("on another feed"), None, "recovered"),
+        (refused("pulled"), None, "recovered"),
+    ]
+    sample.land("fulfillment_events", [order_event(2, event_id="in another log")])
+    for spec, rows in (
+        (catalog.FULFILLMENTS, [order_event(2, event_id="on this feed", topic="fulfillments/create", landed_id=0)]),
+        (catalog.PAYMENTS, [gateway_event("p", event_id="on another feed", landed_id=-1)]),
+        (catalog.ORDERS, [order_event(2, event_id="pulled", topic="pull", landed_id=-2)]),
+        (catalog.REJECTED_DELIVERIES, [row for row, *_ in cases] * 2),
+    ):
+        warehouse.table(spec).upsert(sample.rows(spec, rows))
+    replay.run(warehouse, [FORMER_SECRET])
+
+    marked = warehouse.table(catalog.REJECTED_DELIVERIES).read()
+    wanted = [(row["delivery_id"], row["body"], "bad_signature", *verdict) for row, *verdict in cases]
+    assert rows_of(marked, "delivery_id", "body", "reason", "replay_reason", "replay_outcome") == wanted
+    loaded = rows_of(warehouse.table(catalog.ORDERS).changes().where("order_id = 1"), "event_id")
+    assert loaded == [("in another log",), ("no delivery id",), ("on another feed",), ("pulled",)]

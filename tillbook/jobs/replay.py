@@ -28,14 +28,18 @@ def run(warehouse: Warehouse, former_secrets: Sequence[str]) -> None:
     accepted now is a ``duplicate`` if its event is known already, and else ``recovered``. Any other stays ``rejected``.
     """
     quarantine = warehouse.table(catalog.REJECTED_DELIVERIES)
-    waiting = materialize(quarantine.read().where(F.coalesce("replay_outcome", F.lit("rejected")) == "rejected"))
-    judged = materialize(webhooks.screen(waiting, _with_former_secrets(warehouse.store_feeds(), former_secrets)))
-    recovered = materialize(_first_of_new_events(warehouse, judged.where(F.col("reason").isNull())))
+    waiting = quarantine.read().where(F.coalesce("replay_outcome", F.lit("rejected")) == "rejected")
+    feeds = _with_former_secrets(warehouse.store_feeds(), former_secrets)
+    # Screening replaces these two, and the quarantine has to keep them as they were.
+    stored = {"old_reason": F.col("reason"), "old_body": F.col("body")}
+    judged = materialize(webhooks.screen(waiting.withColumns(stored), feeds, keep=stored).drop("body"))
+    recovered = materialize(_first_of_new_events(warehouse, judged.where(F.col("reason").isNull()).drop("old_body")))
 
     outcome = F.when(F.isnotnull("replay_reason"), "rejected").when(F.col("is_new"), "recovered").otherwise("duplicate")
     marked = (
-        waiting.drop("replay_reason")
-        .join(judged.select("delivery_id", F.col("reason").alias("replay_reason")), "delivery_id")
+        judged.where(F.isnotnull("delivery_id"))
+        .withColumnRenamed("reason", "replay_reason")
+        .withColumnsRenamed({"old_reason": "reason", "old_body": "body"})
         .join(recovered.select("delivery_id", F.lit(True).alias("is_new")), "delivery_id", "left")
         .withColumn("replay_outcome", outcome)
     )
@@ -65,15 +69,17 @@ def _first_of_new_events(warehouse: Warehouse, accepted: DataFrame) -> DataFrame
         for log, entities in _HISTORY_OF.items()
     )
     loaded = stack(
-        warehouse.table(spec).changes().withColumn("feed", F.lit(webhooks.ROUTES[entity].feed))
+        warehouse.table(spec).changes().withColumn("entities", F.lit(_on_same_feed(entity)))
         for entity, spec in TARGETS.items()
     )
-    pushed = loaded.where(F.col("topic") != "pull").select(*_EVENT, "feed", F.col("landed_id").alias("delivery_id"))
-    known = {
-        "entity": with_keys_of(history, accepted, _EVENT).withColumn("entity", F.explode("entities")),
-        "feed": with_keys_of(pushed, accepted, _EVENT).join(accepted, "delivery_id", "left_anti"),
-    }
-    new = first_per_key(accepted, [*_EVENT, "feed"], "received_at", "delivery_id")
-    for scope, events in known.items():
-        new = lookup(new, events.select(*_EVENT, scope).distinct(), [*_EVENT, scope], "left_anti")
-    return new
+    pushed = loaded.where(F.col("topic") != "pull").select(*_EVENT, "entities", F.col("landed_id").alias("delivery_id"))
+    seen = with_keys_of(stack([history, pushed]), accepted, _EVENT)
+    # What a stopped replay has loaded from these very deliveries does not make them duplicates.
+    elsewhere = seen.join(accepted, "delivery_id", "left_anti")
+    known = elsewhere.select(*_EVENT, F.explode("entities").alias("entity")).distinct()
+    firsts = first_per_key(accepted, [*_EVENT, "feed"], "received_at", "delivery_id")
+    return lookup(firsts, known, [*_EVENT, "entity"], "left_anti")
+
+
+def _on_same_feed(entity: str) -> list[str]:
+    return [name for name, route in webhooks.ROUTES.items() if route.feed == webhooks.ROUTES[entity].feed]
